@@ -11,14 +11,12 @@ _PACKAGE = Path(__file__).parent
 _INCLUDE = re.compile(r"\{\{(\w+)\}\}")
 
 
-def sql_definition(name: str) -> str:
-    """The self-contained statement kept in `name.sql`."""
-    path = next(_PACKAGE.glob(f"*/{name}.sql"), None)
-    if path is None:
-        raise KeyError(f"no SQL definition is named {name!r}")
-    return expand_includes(path.read_text(encoding="utf-8"))
+def sql_definitions(*other_packages: Path) -> dict[str, str]:
+    """Every statement by its name, self-contained, with included statements in place as subqueries."""
+    files = [path for package in (_PACKAGE, *other_packages) for path in package.glob("*/*.sql")]
+    texts = {path.stem: path.read_text(encoding="utf-8") for path in files}
 
+    def expand(name: str) -> str:
+        return _INCLUDE.sub(lambda match: f"(\n{expand(match[1])})", texts[name])
 
-def expand_includes(statement: str) -> str:
-    """Put each included definition in its place, as a subquery."""
-    return _INCLUDE.sub(lambda match: f"(\n{sql_definition(match[1])})", statement)
+    return {name: expand(name) for name in texts}

@@ -5,14 +5,14 @@ through the session time zone and shift them at clock changes, so these helpers
 and days from 1970 instead.
 """
 
+import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from forgelake.functions.columns import ColumnOrName, column
 from forgelake.hours import ARCHIVE_SUFFIX
 
-DAY_SECONDS = 86_400
-
 # The only accepted form of an event time, YYYY-MM-DDTHH:MM:SSZ. The calendar has no year 0.
 EVENT_TIME_PATTERN = r"\A(?!0000)\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z\z"
 
@@ -58,6 +58,11 @@ def week_start(time: ColumnOrName) -> Column:
     return F.date_sub(calendar_day(time), iso_weekday(time) - 1)
 
 
+def weeks_before(today: datetime.date, date: ColumnOrName = "date") -> Column:
+    """0 for `today` and the six days before it, 1 for the seven days before those, and so on."""
+    return F.floor(F.datediff(F.lit(today), calendar_day(date)) / 7)
+
+
 def hour_number(time: ColumnOrName) -> Column:
     """Whole hours from 1970 to the clock hour that holds `time`."""
     return archive_hour_number(time, F.hour(time))

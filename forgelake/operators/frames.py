@@ -21,3 +21,17 @@ def melt_names(rows: DataFrame, label: str, names: Mapping[str, ColumnOrName], *
     """
     entries = [F.struct(F.lit(key).alias(label), column(value).alias("name")) for key, value in names.items()]
     return rows.select(*keep, F.inline(F.array(*entries)))
+
+
+def suffixed(rows: DataFrame, side: str, *shared: str) -> DataFrame:
+    """One side of a self-join: every column but the `shared` ones is renamed to `column_side`."""
+    return rows.toDF(*[name if name in shared else f"{name}_{side}" for name in rows.columns])
+
+
+def count_up(rows: DataFrame, limit: str, name: str, block: int = 100_000) -> DataFrame:
+    """Repeat each row with `name` running from 1 to its positive `limit`. Long runs are spread over tasks."""
+    short = rows.where(F.col(limit) <= block).withColumn(name, F.lit(1))
+    starts = F.explode(F.sequence(F.lit(1), limit, F.lit(block)))
+    long = rows.where(F.col(limit) > block).withColumn(name, starts).repartition(name)
+    numbers = F.sequence(name, F.least(F.col(name) + (block - 1), F.col(limit)))
+    return short.unionByName(long).withColumn(name, F.explode(numbers))

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forgelake.functions.columns import ColumnOrName
+from forgelake.storage.folders import Folder
+from forgelake.storage.scratch import materialize
 
 
 def top_positions(rows: DataFrame, order: Sequence[ColumnOrName], count: int) -> DataFrame:
@@ -23,6 +25,20 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOr
     return rows.withColumn("position", position).where(F.col("position") <= count)
 
 
+def with_position(rows: DataFrame, order: Sequence[ColumnOrName], scratch: Folder | None = None) -> DataFrame:
+    """Every row with its `position` from 1 in `order`.
+
+    Rows are numbered inside the ranges of a distributed sort, then shifted by the sizes of the ranges before.
+    The numbering is written down, because a sort that runs again may choose other ranges.
+    """
+    numbers = {"part": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}
+    numbered = materialize(rows.orderBy(*order).withColumns(numbers), scratch)
+    parts = numbered.groupBy("part").agg(F.count("*").alias("size"), F.max("serial").alias("last"))
+    shifts = parts.select("part", (F.sum("size").over(Window.orderBy("part")) - F.col("last")).alias("shift"))
+    position = (F.col("serial") + F.col("shift")).alias("position")
+    return numbered.join(F.broadcast(shifts), "part").select(*rows.columns, position)
+
+
 def size_histogram(members: DataFrame, keys: Sequence[str], size: str) -> DataFrame:
     """Per group and `size`: its `members`, and the count and summed size of all larger members.
 

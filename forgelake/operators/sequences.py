@@ -4,7 +4,7 @@ A window over a whole key would put a hot account or repository in one task. The
 slices of time first, then connect the slices through a summary that grows with the calendar only.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,24 +12,17 @@ from pyspark.sql import functions as F
 from forgelake.functions.times import calendar_day, seconds_between, time_slot
 
 
-def consecutive_pairs(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Each distinct step of a key together with the step before it, in the struct `previous`.
+def with_previous(steps: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add the struct `previous`: the `order` columns of the key's preceding row, null for its first row.
 
-    A step is a combination of the `order` columns, of which the first is a time. None may be null. The
-    first step of a key has no predecessor and gives no row.
+    The first `order` column is a time. The `order` columns must be non-null and unique within a key.
     """
-    step = F.struct(*order)
-    within_day = Window.partitionBy(*keys, calendar_day(order[0])).orderBy(*order)
-    steps = rows.select(*keys, *order).distinct()
-    linked = steps.withColumns(
-        {"previous": F.lag(step).over(within_day), "ends_day": F.lead(order[0]).over(within_day).isNull()}
-    )
-    across_days = Window.partitionBy(*keys).orderBy(*order)
-    overnight = (
-        linked.where(F.isnull("previous") | F.col("ends_day"))
-        .withColumn("previous", F.when(F.isnull("previous"), F.lag(step).over(across_days)))
-    )
-    return linked.unionByName(overnight).where(F.isnotnull("previous")).drop("ends_day")
+    return _with_neighbour(steps, keys, order, "previous", F.asc)
+
+
+def with_next(steps: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Like `with_previous`, but adds `next` from the following row."""
+    return _with_neighbour(steps, keys, order, "next", F.desc)
 
 
 def asof_join(left: DataFrame, right: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
@@ -79,3 +72,21 @@ def with_session_start(spans: DataFrame, keys: Sequence[str], gap_seconds: int)
         .withColumn("session_start", F.max(F.when(opens, F.col("start"))).over(in_order))
         .drop("reach")
     )
+
+
+def _with_neighbour(
+    steps: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, direction: Callable[[str], Column]
+) -> DataFrame:
+    step, sorting = F.struct(*order), [direction(column) for column in order]
+    within_day = Window.partitionBy(*keys, "step_day").orderBy(sorting)
+    linked = steps.withColumn("step_day", calendar_day(order[0])).withColumns(
+        {name: F.lag(step).over(within_day), "ends_day": F.lead(order[0]).over(within_day).isNull()}
+    )
+    opens_day = F.isnull(name)
+    overnight = (
+        linked.where(opens_day | F.col("ends_day"))
+        .withColumn("overnight", F.lag(step).over(Window.partitionBy(*keys).orderBy(sorting)))
+        .where(opens_day)
+        .select(*steps.columns, F.col("overnight").alias(name))
+    )
+    return linked.where(~opens_day).select(overnight.columns).unionByName(overnight)

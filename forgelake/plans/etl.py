@@ -29,6 +29,8 @@ log = logging.getLogger(__name__)
 
 Result = TypeVar("Result")
 
+DEFAULT_HOUR = ArchiveHour("2024-01-01", 1)
+
 
 class ArchiveUnavailable(OSError):
     """The source did not deliver an hour's archive."""
@@ -85,10 +87,10 @@ class HourLedger:
 
 def run_hour(
     lake: Lake,
-    year: int = 2024,
-    month: int = 1,
-    day: int = 1,
-    hour: int = 1,
+    year: int = DEFAULT_HOUR.start.year,
+    month: int = DEFAULT_HOUR.start.month,
+    day: int = DEFAULT_HOUR.start.day,
+    hour: int = DEFAULT_HOUR.hour,
     source: ArchiveSource | None = None,
     bronze_retry: Retry = BRONZE_RETRY,
     silver_retry: Retry = SILVER_RETRY,

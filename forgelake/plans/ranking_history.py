@@ -14,7 +14,7 @@ from forgelake.operators.ranking import top_per_group
 from forgelake.plans.bronze import in_hours, rows_per_hour
 from forgelake.plans.gold import RANKING_SIZE, busiest_first
 from forgelake.storage.lake import Lake
-from forgelake.storage.tables import PartitionedTable, in_partitions
+from forgelake.storage.tables import DailyTable
 
 HOURLY_RANKING = f"date string, hour int, position int, repo_name string, {schemas.REPO_MEASURES}"
 
@@ -32,17 +32,8 @@ def hourly_rankings(silver: DataFrame) -> DataFrame:
 def update_ranking_history(
     lake: Lake, silver: DataFrame, hours: Collection[ArchiveHour] | None = None
 ) -> DataFrame:
-    """Replace the rankings of `hours`, by default all that `silver` spans, and return the whole history.
-
-    An hour has at most 100 rows, so the table is partitioned by date alone; the other hours of a touched
-    date are carried over.
-    """
-    history = PartitionedTable(lake.marts / "hourly_rankings", HOURLY_RANKING, ["date"])
+    """Replace the rankings of `hours`, by default all that `silver` spans, and return the whole history."""
+    history = DailyTable(lake.marts / "hourly_rankings", HOURLY_RANKING)
     rankings = hourly_rankings(in_hours(silver, hours))
-    if hours is None:
-        hours = hours_spanning(rows_per_hour(silver))
-    dates = {(hour.date,) for hour in hours}
-    history.recover()
-    other_hours = history.read(dates).where(~in_partitions(schemas.HOUR_COLUMNS, hours))
-    history.revise(other_hours.unionByName(rankings), dates)
+    history.replace_hours(rankings, hours_spanning(rows_per_hour(silver)) if hours is None else hours)
     return history.read()

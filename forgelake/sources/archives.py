@@ -68,7 +68,10 @@ def stream_archives(raw: Folder) -> DataFrame:
         "maxBytesPerTrigger": batch_bytes(raw.spark),
         # By default Spark passes over a file that is a week older than the newest it has seen.
         "maxFileAge": "36500d",
+        # A damaged file would fail its batch for ever. The consumer drops what was read of it.
+        "ignoreCorruptFiles": True,
     }
+    raw.create()
     return _named_lines(raw.spark.readStream.options(**options).text(raw.path))
 
 

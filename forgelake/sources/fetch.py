@@ -38,10 +38,13 @@ def landed_archives(raw: Folder) -> set[str]:
     return set(raw.glob(f"*{ARCHIVE_SUFFIX}"))
 
 
-def fetch_hours(hours: Collection[ArchiveHour], source: ArchiveSource, raw: Folder) -> DataFrame:
-    """`fetch_archives` for a list of hours, against the present content of the raw folder."""
+def fetch_hours(
+    hours: Collection[ArchiveHour], source: ArchiveSource, raw: Folder, landed: DataFrame | None = None
+) -> DataFrame:
+    """`fetch_archives` for a list of hours. Without the listing `landed`, the raw folder is listed now."""
     wanted = small_table(raw.spark, [(hour.file_name,) for hour in hours], "file_name string")
-    landed = small_table(raw.spark, [(name,) for name in landed_archives(raw)], "file_name string")
+    if landed is None:
+        landed = small_table(raw.spark, [(name,) for name in landed_archives(raw)], "file_name string")
     return fetch_archives(wanted, landed, source, raw)
 
 

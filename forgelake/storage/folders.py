@@ -39,6 +39,9 @@ class Folder:
     def exists(self) -> bool:
         return self._file_system().exists(self._hadoop_path())
 
+    def create(self) -> None:
+        self._file_system().mkdirs(self._hadoop_path())
+
     def glob(self, pattern: str) -> list[str]:
         """The matching entries as sorted paths relative to this folder."""
         jvm = self.spark._jvm
@@ -90,7 +93,7 @@ class Folder:
     def temporary(self) -> Iterator[Folder]:
         """A new subfolder that is removed when the block succeeds. After a failure it stays for recovery."""
         folder = self / uuid4().hex
-        self._file_system().mkdirs(folder._hadoop_path())
+        folder.create()
         yield folder
         self._file_system().delete(folder._hadoop_path(), True)
 

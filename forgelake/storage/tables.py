@@ -170,13 +170,27 @@ class PartitionedTable(Table):
                 (self.folder / subfolder).write_table(rows.drop(*self.partition_by).limit(0))
 
 
+class DailyTable(PartitionedTable):
+    """Rows of archive hours that are partitioned by date alone, where hourly files would be too small."""
+
+    def __init__(self, folder: Folder, schema: str):
+        super().__init__(folder, schema, ["date"])
+
+    def replace_hours(self, rows: DataFrame, hours: Collection[Partition]) -> None:
+        """Make `rows` the whole content of `hours`, carrying over the other hours of their dates."""
+        self.recover()
+        days = {(date,) for date, _ in hours}
+        other_hours = self.read(days).where(~in_partitions(HOUR_COLUMNS, hours))
+        self.revise(other_hours.unionByName(rows.select(*self.columns)), days)
+
+
 class EventTable(Table):
     """Events by archive hour. A day is stored in `hourly` folders until compaction moves it to `daily`."""
 
     def __init__(self, folder: Folder, schema: str):
         super().__init__(folder, schema, HOUR_COLUMNS)
         self.hourly = PartitionedTable(folder / "hourly", schema, HOUR_COLUMNS)
-        self.daily = PartitionedTable(folder / "daily", schema, ["date"])
+        self.daily = DailyTable(folder / "daily", schema)
 
     def _scan(self, partitions: Collection[Partition] | None) -> DataFrame:
         compacted = set(self.daily.leading_values())
@@ -196,7 +210,4 @@ class EventTable(Table):
         is_compacted = in_partitions(HOUR_COLUMNS, in_days)
         self.hourly.replace(rows.where(~is_compacted), in_hours, clustered)
         if in_days:
-            self.daily.recover()
-            days = {(date,) for date, _ in in_days}
-            other_hours = self.daily.read(days).where(~is_compacted)
-            self.daily.revise(other_hours.unionByName(rows.where(is_compacted).select(*self.columns)), days)
+            self.daily.replace_hours(rows.where(is_compacted), in_days)
