@@ -10,10 +10,12 @@ from forgelake.functions.events import (
     PUSH,
     REVIEW,
     has_type,
+    is_complete,
     is_declared_bot,
 )
 from forgelake.functions.times import seconds_between
 from forgelake.operators.sequences import with_next, with_previous
+from forgelake.plans.gold import RANKING_SIZE, busiest_first
 from forgelake.sources.payloads import detailed_events
 from forgelake.storage.scratch import materialize
 
@@ -49,6 +51,19 @@ def name_history(lines: DataFrame) -> DataFrame:
     )
 
 
+def top_repos_across_renames(lines: DataFrame) -> DataFrame:
+    """The 100 busiest repositories by id, under their latest name. A ranking by name splits a renamed one."""
+    events = detailed_events(lines).where(is_complete() & F.isnotnull("repo_id"))
+    names = events.groupBy("repo_id", "repo_name")
+    names = names.agg(F.count("*").alias("total_events"), F.max("created_at").alias("last_seen"))
+    repos = names.groupBy("repo_id").agg(
+        F.max(F.struct("last_seen", "repo_name"))["repo_name"].alias("repo_name"),
+        F.count("*").alias("names"),
+        F.sum("total_events").alias("total_events"),
+    )
+    return repos.orderBy(busiest_first("repo_id")).limit(RANKING_SIZE)
+
+
 def pull_request_lead_time(lines: DataFrame) -> DataFrame:
     """Each opened pull request with its first review, its last closing and whether it was merged."""
     number = F.when(has_type(REVIEW), F.col("pull_request_number")).otherwise(F.col("number"))

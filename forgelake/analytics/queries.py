@@ -23,6 +23,11 @@ def repo_name_history(spark: SparkSession, data_dir: str, lake: Lake | None = No
     return ((lake or Lake.fresh(spark)).marts / "repo_names").write_table(history)
 
 
+def top_repos_across_renames(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The busiest repositories, counting all names of a renamed one together."""
+    return development.top_repos_across_renames(read_dataset(spark, data_dir, "archive_lines"))
+
+
 def pull_request_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pull request from opening to first review and closing."""
     return development.pull_request_lead_time(read_dataset(spark, data_dir, "archive_lines"))
@@ -78,6 +83,11 @@ def repo_star_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return repos.star_history(silver_history(spark, data_dir))
 
 
+def repo_contributor_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The contributors that each repository wins, keeps and loses week by week."""
+    return repos.contributor_flow(silver_history(spark, data_dir), latest_date(spark, data_dir))
+
+
 def repo_bus_factor(spark: SparkSession, data_dir: str) -> DataFrame:
     """How few people each repository's pushes depend on."""
     return repos.bus_factor(silver_history(spark, data_dir))

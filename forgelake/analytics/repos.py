@@ -5,13 +5,15 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from forgelake.functions.events import PUSH, STAR, has_type, is_declared_bot
-from forgelake.functions.times import calendar_day, weeks_before
+from forgelake.functions.events import PULL_REQUEST, PUSH, STAR, has_type, is_declared_bot
+from forgelake.functions.times import calendar_day, week_start, weeks_before
 from forgelake.operators.ranking import size_histogram, top_per_group, top_positions, with_larger_totals
 from forgelake.plans.gold import RANKING_SIZE, busiest_first
 from forgelake.plans.silver import timed
 from forgelake.storage.scratch import materialize, scratch_folder
 
+_FLOW_STATES = ("new", "retained", "returning", "lost")
+
 
 def first_stars(silver: DataFrame) -> DataFrame:
     """When each account first starred each repository, as `starred_at`."""
@@ -74,6 +76,27 @@ def star_history(silver: DataFrame) -> DataFrame:
     return daily.agg(F.count("*").alias("new_stargazers")).withColumn("total_stargazers", running)
 
 
+def contributor_flow(silver: DataFrame, today: date) -> DataFrame:
+    """Per repository and week up to `today`: its new, retained and returning contributors, and those it lost.
+
+    A contributor pushes or works on a pull request and is not a declared bot. One is lost in the first week
+    without such an event.
+    """
+    pair = ["repo_name", "actor_login"]
+    contributions = silver.where(has_type(PUSH, PULL_REQUEST) & ~is_declared_bot())
+    weeks = contributions.groupBy(pair).agg(F.collect_set(week_start("date")).alias("weeks"))
+    with_following = F.array_union("weeks", F.transform("weeks", lambda week: F.date_add(week, 7)))
+    state = (
+        F.when(~F.array_contains("weeks", F.col("week")), "lost")
+        .when(F.col("week") == F.array_min("weeks"), "new")
+        .when(F.array_contains("weeks", F.date_sub("week", 7)), "retained")
+        .otherwise("returning")
+    )
+    counts = [F.count_if(F.col("state") == name).alias(f"{name}_contributors") for name in _FLOW_STATES]
+    states = weeks.withColumn("week", F.explode(with_following)).withColumn("state", state)
+    return states.where(F.col("week") <= F.lit(today)).groupBy("repo_name", "week").agg(*counts)
+
+
 def bus_factor(silver: DataFrame) -> DataFrame:
     """Per repository, the fewest accounts that made more than half of its pushes, declared bots aside.
 

@@ -1,8 +1,8 @@
 """Strict reading of JSON lines with Spark's own parser.
 
 `from_json` stops after the first value, so it accepts trailing text and glued objects. Each line is
-therefore parsed as the first element of an array whose second element is a marker: the marker comes out in
-second place only if the line was exactly one value.
+therefore parsed inside an array, between two markers: they come out first and third only if the line was
+exactly one value.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 from forgelake.functions.columns import ColumnOrName, column
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_MARKER = "_end_of_line"
+_MARKER = "_line_edge"
 
 
 def is_json(line: ColumnOrName) -> Column:
     """True if `line`, white space aside, is exactly one strict JSON value."""
-    values = F.from_json(F.concat(F.lit("["), line, F.lit(f',"{_MARKER}"]')), "array<string>", _STRICT)
-    return F.coalesce((F.array_size(values) == 2) & (F.get(values, 1) == _MARKER), F.lit(False))
+    values = F.from_json(F.concat(F.lit(f'["{_MARKER}",'), line, F.lit(f',"{_MARKER}"]')), "array<string>", _STRICT)
+    return F.coalesce(F.slice(values, 3, 2) == F.array(F.lit(_MARKER)), F.lit(False))
 
 
 def opens_object(line: ColumnOrName) -> Column:
@@ -30,12 +30,13 @@ def with_document(lines: DataFrame, schema: str) -> DataFrame:
     `conforms` is true if the line is exactly one object whose values all fit the schema. In an object that
     does not conform, the values that do not fit are null.
     """
-    wrapped = F.concat(F.lit('{"values":['), "line", F.lit(f',{{"{_MARKER}":true}}]}}'))
+    marker = f'{{"{_MARKER}":true}}'
+    wrapped = F.concat(F.lit(f'{{"values":[{marker},'), "line", F.lit(f",{marker}]}}"))
     envelope = f"values array<struct<{schema}, {_MARKER} boolean>>, misfit string"
     parsed = F.from_json(wrapped, envelope, {**_STRICT, "columnNameOfCorruptRecord": "misfit"})
     values = F.col("envelope.values")
-    document = F.get(values, 0)
-    whole = (F.array_size(values) == 2) & F.get(values, 1)[_MARKER]
+    document = F.get(values, 1)
+    whole = (F.array_size(values) == 3) & F.get(values, 0)[_MARKER] & F.get(values, 2)[_MARKER]
     conforms = whole & document.isNotNull() & F.isnull("envelope.misfit")
     # Behind a generator the parse stays in one place; as a plain column it is copied into every filter.
     return (

@@ -12,6 +12,7 @@ from datetime import datetime, timedelta
 from typing import NamedTuple
 
 ARCHIVE_SUFFIX = ".json.gz"
+ARCHIVE_GLOB = "[0-9][0-9][0-9][0-9]-[01][0-9]-[0-3][0-9]-{[0-9],1[0-9],2[0-3]}" + ARCHIVE_SUFFIX
 _HOUR_NAME = re.compile(r"(\d{4})-(\d{2})-(\d{2})-(\d{1,2})")
 
 

@@ -2,13 +2,13 @@
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forgelake.functions.events import CATEGORIES, category_counts
 from forgelake.session import run_together
 from forgelake.storage.folders import Folder
-from forgelake.storage.scratch import materialize, materialize_measured, scratch_folder
+from forgelake.storage.scratch import materialize
 
 SEGMENTS = 5
 MIN_EVENTS = 5
@@ -25,23 +25,28 @@ def work_profiles(silver: DataFrame) -> DataFrame:
 
 def segment_accounts(silver: DataFrame, folder: Folder, segments: int = SEGMENTS) -> DataFrame:
     """Each profile with its k-means `segment`. The centre and size of each segment are stored in `folder`."""
-    with scratch_folder(silver.sparkSession) as scratch:
-        profiles, seen = materialize_measured(work_profiles(silver), scratch, accounts=F.count("*"))
-        if seen["accounts"]:
-            points = VectorAssembler(inputCols=SHARES, outputCol="features").transform(profiles)
-            assigned = _best_clustering(points, segments).transform(points).drop("features")
-        else:
-            assigned = profiles.withColumn("segment", F.lit(0))
-        assigned = materialize(assigned)
-    centres = assigned.groupBy("segment").agg(F.count("*").alias("accounts"), *[F.avg(n).alias(n) for n in SHARES])
-    (folder / "centres").write_table(centres)
+    profiles = materialize(work_profiles(silver))
+    assigned = profiles.withColumn("segment", _nearest(_find_centres(profiles, segments)))
+    means = [F.avg(share).alias(share) for share in SHARES]
+    (folder / "centres").write_table(assigned.groupBy("segment").agg(F.count("*").alias("accounts"), *means))
     return assigned
 
 
-def _best_clustering(points: DataFrame, segments: int) -> KMeansModel:
+def _find_centres(profiles: DataFrame, segments: int) -> list[list[float]]:
     """K-means can settle on a poor split, so the tightest of several starts is kept."""
+    few = profiles.select(SHARES).distinct().take(segments + 1)
+    if len(few) <= segments:
+        return sorted(map(list, few))
+    points = VectorAssembler(inputCols=SHARES, outputCol="features").transform(profiles)
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=segments, seed=seed, tol=1e-2, predictionCol="segment").fit(points)
+        return KMeans(k=segments, seed=seed, tol=1e-2).fit(points)
 
-    return min(run_together(points.sparkSession, fit, range(RESTARTS)), key=lambda model: model.summary.trainingCost)
+    best = min(run_together(points.sparkSession, fit, range(RESTARTS)), key=lambda model: model.summary.trainingCost)
+    return sorted(centre.tolist() for centre in best.clusterCenters())
+
+
+def _nearest(centres: list[list[float]]) -> Column:
+    squares = [sum(F.pow(F.col(share) - value, 2) for share, value in zip(SHARES, centre)) for centre in centres]
+    distances = F.array(*squares).cast("array<double>")
+    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")

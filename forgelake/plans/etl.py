@@ -7,9 +7,9 @@ separately so that a load never changes what is being served.
 from __future__ import annotations
 
 import logging
-import time
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
+from time import sleep
 from typing import TypeVar
 
 from pyspark.sql import DataFrame
@@ -49,7 +49,7 @@ class Retry:
                 return step()
             except Exception as error:
                 log.warning("%s failed, retry %d of %d follows: %s", name, attempt, self.retries, error)
-                time.sleep(self.wait_seconds)
+                sleep(self.wait_seconds)
         return step()
 
 

@@ -67,6 +67,12 @@ def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return etl.count_layers(history, silver, {name: build(silver) for name, build in gold.AGGREGATES.items()})
 
 
+def reissue_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a reload would change in each reissued hour."""
+    history = read_dataset(spark, data_dir, "bronze_events")
+    return reissues.preview_changes(history, read_dataset(spark, data_dir, "reissued_events"))
+
+
 def reload_reissued_hours(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Store the history, replace the reissued hours in it, and report on every hour."""
     lake = lake or Lake.fresh(spark)

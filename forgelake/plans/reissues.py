@@ -27,6 +27,35 @@ from forgelake.storage.tables import PartitionedTable
 log = logging.getLogger(__name__)
 
 SET_ASIDE = f"{schemas.PARSED_EVENT}, reason string, date string, hour int"
+_CHANGE_KINDS = ("unchanged", "changed", "added", "withdrawn")
+
+
+def preview_changes(bronze: DataFrame, reissued: DataFrame) -> DataFrame:
+    """Per reissued hour, how many event ids a reload would leave `unchanged`, `changed`, `added` or `withdrawn`.
+
+    An id is unchanged if both sides have the same contents for it, however often. A malformed time reads as
+    null here. Only the reissued hours of bronze are read.
+    """
+    new = to_bronze(reissued)
+    old = in_hours(bronze, list(rows_per_hour(new)))
+    rows = old.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
+    before, after = F.col("before"), F.col("after")
+    outcome = (
+        F.when(~F.bool_or(before), "added")
+        .when(~F.bool_or(after), "withdrawn")
+        .when(F.bool_and(before & after), "unchanged")
+        .otherwise("changed")
+    )
+    counts = [F.count_if(F.col("outcome") == name).alias(name) for name in _CHANGE_KINDS]
+    return (
+        rows.where(F.isnotnull("id"))
+        .groupBy(*schemas.BRONZE_COLUMNS)
+        .agg(F.bool_or(~F.col("is_new")).alias("before"), F.bool_or("is_new").alias("after"))
+        .groupBy(*schemas.HOUR_COLUMNS, "id")
+        .agg(outcome.alias("outcome"))
+        .groupBy(*schemas.HOUR_COLUMNS)
+        .agg(*counts)
+    )
 
 
 def reload_hours(lake: Lake, reissued: DataFrame) -> dict[ArchiveHour, str]:

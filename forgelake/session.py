@@ -30,6 +30,8 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+_BATCH_BYTES_PER_CORE = 128 * 2**20
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. Leave `master` unset under spark-submit."""
@@ -56,6 +58,15 @@ def scoped_settings(spark: SparkSession, settings: Mapping[str, str], override:
                 spark.conf.set(key, value)
 
 
+def backlog_options(spark: SparkSession) -> dict[str, str]:
+    """Options for a file stream that must work through a backlog of any size and age."""
+    return {
+        "maxBytesPerTrigger": str(_BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism),
+        # By default Spark passes over a file that is a week older than the newest it has seen.
+        "maxFileAge": "36500d",
+    }
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A DataFrame of control data, such as hours or a run report, that needs no Python worker to read."""
     struct = StructType.fromDDL(schema)

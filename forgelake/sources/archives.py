@@ -15,9 +15,8 @@ from pyspark.sql import functions as F
 from forgelake import schemas
 from forgelake.functions.strict_json import is_json, opens_object, typed_value, with_document
 from forgelake.functions.times import is_bad_time
-from forgelake.hours import ARCHIVE_SUFFIX, ArchiveHour, describe_hours
-from forgelake.session import small_table
-from forgelake.sources.datasets import batch_bytes
+from forgelake.hours import ARCHIVE_GLOB, ArchiveHour, describe_hours
+from forgelake.session import backlog_options, small_table
 from forgelake.sources.fetch import ArchiveSource, fetch_hours, landed_archives
 from forgelake.sources.integrity import damaged_archives
 from forgelake.storage.folders import Folder
@@ -25,8 +24,6 @@ from forgelake.storage.scratch import materialize_measured
 
 log = logging.getLogger(__name__)
 
-_ARCHIVE_GLOB = "[0-9][0-9][0-9][0-9]-[01][0-9]-[0-3][0-9]-{[0-9],1[0-9],2[0-3]}" + ARCHIVE_SUFFIX
-
 
 @dataclass(frozen=True)
 class ArchiveStock:
@@ -63,14 +60,8 @@ def scan_archives(raw: Folder, hours: Collection[ArchiveHour]) -> DataFrame:
 
 def stream_archives(raw: Folder) -> DataFrame:
     """`scan_archives` as a stream of the files that land in the raw folder. Stray names are ignored."""
-    options = {
-        "pathGlobFilter": _ARCHIVE_GLOB,
-        "maxBytesPerTrigger": batch_bytes(raw.spark),
-        # By default Spark passes over a file that is a week older than the newest it has seen.
-        "maxFileAge": "36500d",
-        # A damaged file would fail its batch for ever. The consumer drops what was read of it.
-        "ignoreCorruptFiles": True,
-    }
+    # A damaged file would fail its batch for ever, so it is read as far as it goes; the consumer drops it.
+    options = backlog_options(raw.spark) | {"pathGlobFilter": ARCHIVE_GLOB, "ignoreCorruptFiles": "true"}
     raw.create()
     return _named_lines(raw.spark.readStream.options(**options).text(raw.path))
 

@@ -1,4 +1,8 @@
-"""The input tables that the named queries read: one Parquet file or folder each, side by side."""
+"""The input tables that the named queries read: one Parquet file or folder each, side by side.
+
+The root of a lake also serves as such a folder. It supplies `bronze_events`, `archive_lines` and
+`landed_files` from its own layers.
+"""
 
 from datetime import date
 
@@ -6,22 +10,36 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgelake import schemas
+from forgelake.hours import ArchiveHour
+from forgelake.session import backlog_options, small_table
+from forgelake.sources.archives import scan_archives, take_stock
+from forgelake.sources.fetch import landed_archives
+from forgelake.storage.lake import Lake
 
 DATASETS = {
     "bronze_events": schemas.BRONZE,
     "reissued_events": schemas.PARSED_EVENT,
     "archive_lines": "line_id bigint, file_name string, line string",
     "archive_chunks": "chunk_id bigint, file_name string, content binary",
-    "landed_files": "file_name string, size_bytes bigint, modified_at timestamp_ntz",
+    "landed_files": "file_name string",
     "backfill_requests": "request_id bigint, first_hour timestamp_ntz, last_hour timestamp_ntz",
     "actor_labels": "actor_login string, is_automated boolean, held_out boolean",
 }
 
-_BATCH_BYTES_PER_CORE = 128 * 2**20
-
 
 def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(DATASETS[name]).parquet(f"{data_dir}/{name}.parquet")
+    lake = Lake(spark, data_dir)
+    table = lake.root / f"{name}.parquet"
+    if name in _FROM_LAKE and not table.exists() and (lake.raw.exists() or lake.bronze.folder.exists()):
+        return _FROM_LAKE[name](lake)
+    return table.read_table(DATASETS[name])
+
+
+def stream_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A Parquet table as a stream of its files, those added later included."""
+    reader = spark.readStream.schema(DATASETS[name]).options(**backlog_options(spark))
+    # A stream takes a folder or a pattern; the braces make a pattern that also matches a single file.
+    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
 def latest_date(spark: SparkSession, data_dir: str) -> date:
@@ -30,13 +48,17 @@ def latest_date(spark: SparkSession, data_dir: str) -> date:
     return date.fromisoformat(latest or "1970-01-01")
 
 
-def stream_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table as a stream of its files, those added later included."""
-    reader = spark.readStream.schema(DATASETS[name]).option("maxBytesPerTrigger", batch_bytes(spark))
-    # A stream takes a folder or a pattern; the braces make a pattern that also matches a single file.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+def _landed_files(lake: Lake) -> DataFrame:
+    return small_table(lake.spark, [(name,) for name in landed_archives(lake.raw)], DATASETS["landed_files"])
 
 
-def batch_bytes(spark: SparkSession) -> int:
-    """How much of a backlog one micro-batch takes: about one input split per core."""
-    return _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+def _archive_lines(lake: Lake) -> DataFrame:
+    hours = sorted(map(ArchiveHour.parse, landed_archives(lake.raw)))
+    return scan_archives(lake.raw, take_stock(lake.raw, hours).readable)
+
+
+_FROM_LAKE = {
+    "bronze_events": lambda lake: lake.bronze.read(),
+    "archive_lines": _archive_lines,
+    "landed_files": _landed_files,
+}

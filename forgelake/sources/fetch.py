@@ -11,7 +11,7 @@ from http.client import HTTPException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forgelake.hours import ARCHIVE_SUFFIX, ArchiveHour
+from forgelake.hours import ARCHIVE_GLOB, ArchiveHour
 from forgelake.session import small_table
 from forgelake.sources.file_tasks import map_records, read_blocks, store_blocks
 from forgelake.storage.folders import Folder
@@ -34,8 +34,8 @@ class ArchiveSource:
 
 
 def landed_archives(raw: Folder) -> set[str]:
-    """The names of the archives in the raw folder."""
-    return set(raw.glob(f"*{ARCHIVE_SUFFIX}"))
+    """The names of the archives in the raw folder, without stray and unfinished files."""
+    return set(raw.glob(ARCHIVE_GLOB))
 
 
 def fetch_hours(

@@ -34,15 +34,6 @@ REPO_SHARES_SQL = """
 _HEADLINE_TABLES = ("top_repos", "event_distribution", "top_contributors")
 
 
-def history_warehouse(spark: SparkSession, data_dir: str, tables: Sequence[str] = GOLD_TABLES) -> Warehouse:
-    """A new warehouse whose `tables` describe the whole history."""
-    lake = Lake.fresh(spark)
-    build_gold(lake, silver=silver_history(spark, data_dir), tables=tables)
-    warehouse = Warehouse(lake)
-    warehouse.rebuild(tables=tables)
-    return warehouse
-
-
 def warehouse_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the warehouse as of the day before, then rebuild it from a newer gold that lacks org_summary."""
     silver, latest = silver_history(spark, data_dir), latest_date(spark, data_dir).isoformat()
@@ -56,49 +47,58 @@ def warehouse_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_refresh(spark: SparkSession, data_dir: str, repos: int = dashboard.DEFAULT_REPOS) -> DataFrame:
     """The data behind every dashboard chart."""
-    return dashboard.dashboard_panels(history_warehouse(spark, data_dir, _HEADLINE_TABLES), repos)
+    return dashboard.dashboard_panels(_history_warehouse(spark, data_dir, _HEADLINE_TABLES), repos)
 
 
 def summary_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline figures."""
-    return serving.summary_stats(history_warehouse(spark, data_dir, _HEADLINE_TABLES))
+    return serving.summary_stats(_history_warehouse(spark, data_dir, _HEADLINE_TABLES))
 
 
 def serve_top_repos(spark: SparkSession, data_dir: str, limit: int = serving.DEFAULT_LIMIT) -> DataFrame:
     """The busiest repositories in rank order."""
-    return serving.top_repos(history_warehouse(spark, data_dir, ["top_repos"]), limit)
+    return serving.top_repos(_history_warehouse(spark, data_dir, ["top_repos"]), limit)
 
 
 def serve_top_contributors(spark: SparkSession, data_dir: str, limit: int = serving.DEFAULT_LIMIT) -> DataFrame:
     """The busiest accounts in rank order."""
-    return serving.top_contributors(history_warehouse(spark, data_dir, ["top_contributors"]), limit)
+    return serving.top_contributors(_history_warehouse(spark, data_dir, ["top_contributors"]), limit)
 
 
 def serve_event_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored events per type, largest first."""
-    return serving.event_distribution(history_warehouse(spark, data_dir, ["event_distribution"]))
+    return serving.event_distribution(_history_warehouse(spark, data_dir, ["event_distribution"]))
 
 
 def serve_hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored activity per hour of the day, in hour order."""
-    return serving.hourly_activity(history_warehouse(spark, data_dir, ["hourly_activity"]))
+    return serving.hourly_activity(_history_warehouse(spark, data_dir, ["hourly_activity"]))
 
 
 def most_common_event(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event type with most events."""
-    return serving.most_common_event(history_warehouse(spark, data_dir, ["event_distribution"]))
+    return serving.most_common_event(_history_warehouse(spark, data_dir, ["event_distribution"]))
 
 
 def top_event_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most frequent event types."""
-    return dashboard.top_event_types(history_warehouse(spark, data_dir, ["event_distribution"]))
+    return dashboard.top_event_types(_history_warehouse(spark, data_dir, ["event_distribution"]))
 
 
 def contributor_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events against distinct repositories for the twenty busiest accounts."""
-    return dashboard.contributor_profile(history_warehouse(spark, data_dir, ["top_contributors"]))
+    return dashboard.contributor_profile(_history_warehouse(spark, data_dir, ["top_contributors"]))
 
 
 def warehouse_sql_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ask in SQL for each top repository's share of events, and whether its owner is a top contributor."""
-    return history_warehouse(spark, data_dir).sql(REPO_SHARES_SQL, {"separator": "/"})
+    return _history_warehouse(spark, data_dir).sql(REPO_SHARES_SQL, {"separator": "/"})
+
+
+def _history_warehouse(spark: SparkSession, data_dir: str, tables: Sequence[str] = GOLD_TABLES) -> Warehouse:
+    """A new warehouse whose `tables` describe the whole history."""
+    lake = Lake.fresh(spark)
+    build_gold(lake, silver=silver_history(spark, data_dir), tables=tables)
+    warehouse = Warehouse(lake)
+    warehouse.rebuild(tables=tables)
+    return warehouse

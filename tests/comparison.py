@@ -6,6 +6,7 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
+from forgelake.definitions import sql_definitions
 from forgelake.sources.datasets import DATASETS
 
 SPARK_TYPES = {
@@ -35,6 +36,11 @@ def run_sql(statement: str, data_dir: str) -> list[tuple]:
         return connection.sql(statement).fetchall()
 
 
+def silver_rows(data_dir: str, columns: str) -> list[tuple]:
+    """The chosen columns of the cleaned history, without going through Spark."""
+    return run_sql(f"SELECT {columns} FROM ({sql_definitions()['silver_build']})", data_dir)
+
+
 def tuples(frame: DataFrame, *columns: str) -> list[tuple]:
     """The rows of `frame` in the order it delivers them."""
     return [tuple(row) for row in (frame.select(*columns) if columns else frame).collect()]
