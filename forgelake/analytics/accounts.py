@@ -13,6 +13,7 @@ from forgelake.functions.columns import leader, or_zero, sums
 from forgelake.functions.events import type_counts
 from forgelake.functions.times import calendar_day, week_start
 from forgelake.operators.sequences import slot_spans, with_session_start
+from forgelake.operators.skew import HOT_KEY_ROWS, by_key_size
 from forgelake.plans.silver import timed
 
 ACTIVE_WINDOWS_DAYS = (1, 7, 28)
@@ -67,26 +68,33 @@ def retention_cohorts(silver: DataFrame) -> DataFrame:
     )
 
 
-def sessions(silver: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+def sessions(silver: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Each account's working sessions: runs of events with at most `gap_seconds` between neighbours.
 
-    Sessions are found on the account's time slots and joined back to its work per slot and repository, so
-    the endless session of an automated account is counted by many tasks.
+    A hot account's sessions are found on its time slots and joined back to its work per slot and repository,
+    so the endless session of an automated account is counted by many tasks.
     """
-    measures = [F.count("*").alias("events"), *type_counts("push_count")]
-    work = slot_spans(timed(silver), ["actor_login", "repo_name"], "created_at", gap_seconds, *measures)
-    slot = ["actor_login", "slot"]
-    spans = work.groupBy(slot).agg(F.min("start").alias("start"), F.max("end").alias("end"))
-    labels = with_session_start(spans, ["actor_login"], gap_seconds).select(*slot, "session_start")
-    return (
-        work.join(labels, slot)
-        .groupBy("actor_login", "session_start")
-        .agg(
+
+    def work(events: DataFrame) -> DataFrame:
+        measures = [F.count("*").alias("events"), *type_counts("push_count")]
+        return slot_spans(events, ["actor_login", "repo_name"], "created_at", gap_seconds, *measures)
+
+    def totals(labelled: DataFrame) -> DataFrame:
+        return labelled.groupBy("actor_login", "session_start").agg(
             F.max("end").alias("session_end"),
             *sums("events", "push_count"),
             F.count_distinct("repo_name").alias("unique_repos"),
         )
-    )
+
+    def whole(events: DataFrame) -> DataFrame:
+        return totals(with_session_start(work(events), ["actor_login"], gap_seconds))
+
+    def sliced(events: DataFrame) -> DataFrame:
+        spans = slot_spans(events, ["actor_login"], "created_at", gap_seconds)
+        labels = with_session_start(spans, ["actor_login"], gap_seconds).drop("start", "end")
+        return totals(work(events).join(labels, ["actor_login", "slot"]))
+
+    return by_key_size(timed(silver), "actor_login", whole, sliced, hot_rows)
 
 
 def streaks(silver: DataFrame, today: date) -> DataFrame:

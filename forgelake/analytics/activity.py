@@ -105,11 +105,8 @@ def bot_share(silver: DataFrame) -> DataFrame:
 
 
 def _cell_bit() -> Column:
-    bits = [
-        F.when((F.col("event_category") == category) & (F.col("is_org_event") == flag), 1 << place)
-        for place, (category, flag) in enumerate(_CELLS)
-    ]
-    return F.coalesce(*bits)
+    category = F.array_position(F.lit(list(CATEGORIES)), F.col("event_category")).cast("int") - 1
+    return F.call_function("shiftleft", F.lit(1), 2 * category + F.col("is_org_event").cast("int"))
 
 
 def _drill_downs() -> Column:

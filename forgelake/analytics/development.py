@@ -40,13 +40,13 @@ def push_commits(lines: DataFrame) -> DataFrame:
 def name_history(lines: DataFrame) -> DataFrame:
     """The periods in which each repository id went by each name. A name that returns opens a new period."""
     sightings = detailed_events(lines).select("repo_id", "created_at", "repo_name").dropna()
-    names = sightings.groupBy("repo_id", "created_at").agg(F.max("repo_name").alias("repo_name"))
-    renames = (
-        with_previous(names, ["repo_id"], ["created_at", "repo_name"])
-        .where(~F.col("previous.repo_name").eqNullSafe(F.col("repo_name")))
-        .select("repo_id", F.col("created_at").alias("valid_from"), "repo_name")
-    )
-    return with_next(renames, ["repo_id"], ["valid_from"]).select(
+    with scratch_folder(lines.sparkSession) as scratch:
+        names = sightings.groupBy("repo_id", F.col("created_at").alias("valid_from"))
+        names = materialize(names.agg(F.max("repo_name").alias("repo_name")), scratch)
+        order = ["valid_from", "repo_name"]
+        is_rename = ~F.col("previous.repo_name").eqNullSafe(F.col("repo_name"))
+        renames = materialize(with_previous(names, ["repo_id"], order).where(is_rename).drop("previous"))
+    return with_next(renames, ["repo_id"], order).select(
         *renames.columns, F.col("next.valid_from").alias("valid_to"), F.isnull("next").alias("is_current")
     )
 

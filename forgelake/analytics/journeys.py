@@ -40,9 +40,8 @@ def star_fork_funnel(silver: DataFrame) -> DataFrame:
 
 def type_transitions(silver: DataFrame) -> DataFrame:
     """How often, and how soon, one type of event follows another for an account in a repository."""
-    steps = timed(silver).select(*_PAIR, "created_at", "type").distinct()
     moves = (
-        with_previous(steps, _PAIR, ["created_at", "type"])
+        with_previous(timed(silver), ["actor_login", "repo_name"], ["created_at", "type"])
         .where(F.isnotnull("previous"))
         .groupBy(F.col("previous.type").alias("from_type"), F.col("type").alias("to_type"))
         .agg(
@@ -60,7 +59,7 @@ def push_before_pull_request(silver: DataFrame) -> DataFrame:
     def occurrences(event_type: str) -> DataFrame:
         return timed(silver).where(has_type(event_type)).select(*_PAIR, "created_at")
 
-    return asof_join(occurrences(PULL_REQUEST).distinct(), occurrences(PUSH), ["repo_name"], "created_at").select(
+    return asof_join(occurrences(PULL_REQUEST), occurrences(PUSH), "repo_name", "created_at").select(
         *_PAIR,
         "created_at",
         F.col("match.created_at").alias("pushed_at"),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from forgelake.analytics.activity import DIMENSIONS
 from forgelake.functions.columns import sums
 from forgelake.functions.times import archive_hour_number, calendar_day, hour_start, seconds_between, week_start
-from forgelake.hours import ArchiveHour, hours_spanning
+from forgelake.hours import ArchiveHour
 from forgelake.operators.frames import melt_names
 from forgelake.operators.sequences import with_previous
 from forgelake.plans.bronze import in_hours, rows_per_hour
@@ -36,7 +36,7 @@ GAP_PERCENTILES = (50, 90, 99)
 
 
 def store_hourly_sketches(lake: Lake, silver: DataFrame, hours: Collection[ArchiveHour] | None = None) -> DataFrame:
-    """Replace the summaries of `hours`, by default all that `silver` spans, and return all stored ones."""
+    """Replace the summaries of `hours`, by default all that `silver` has, and return all stored ones."""
     table = DailyTable(lake.marts / "hourly_sketches", HOURLY_SKETCH)
     # Names are hashed first because the sketch would pass over the empty name.
     summaries = in_hours(silver, hours).groupBy(*HOUR_COLUMNS)
@@ -45,7 +45,7 @@ def store_hourly_sketches(lake: Lake, silver: DataFrame, hours: Collection[Archi
         F.hll_sketch_agg(F.xxhash64("actor_login"), SKETCH_BITS).alias("actors"),
         F.hll_sketch_agg(F.xxhash64("repo_name"), SKETCH_BITS).alias("repos"),
     )
-    table.replace_hours(summaries, hours_spanning(rows_per_hour(silver)) if hours is None else hours)
+    table.replace_hours(summaries, list(rows_per_hour(silver)) if hours is None else hours)
     return table.read()
 
 
@@ -79,7 +79,7 @@ def heavy_hitters(silver: DataFrame) -> DataFrame:
 def gap_quantiles(silver: DataFrame) -> DataFrame:
     """Per event type, the typical and the extreme wait between two events of one account."""
     keys = ["actor_login", "type"]
-    moments = with_previous(timed(silver).select(*keys, "created_at").distinct(), keys, ["created_at"])
+    moments = with_previous(timed(silver), keys, ["created_at"])
     gaps = moments.select("type", seconds_between("previous.created_at", "created_at").alias("seconds")).dropna()
     levels = [percentile / 100 for percentile in GAP_PERCENTILES]
     summary = gaps.groupBy("type").agg(

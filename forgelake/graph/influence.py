@@ -26,10 +26,11 @@ def influence_rank(silver: DataFrame, iterations: int = ITERATIONS, shard_links:
         named = materialize(named.where("source != target").distinct(), scratch)
         accounts, seen = materialize_measured(_accounts(named, shard_links), scratch, accounts=F.count("*"))
         everyone = max(seen["accounts"], 1)
-        links = materialize(_numbered_links(named, accounts), scratch)
+        links, seen = materialize_measured(_numbered_links(named, accounts), scratch, links=F.count("*"))
+        tasks = min(seen["links"] // shard_links + 1, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
         base, received = 1 / everyone, small_table(spark, [], "node bigint, shards bigint, received double")
-        with cached(links.repartition("source", "shard").sortWithinPartitions("source", "shard")) as placed:
+        with cached(links.repartition(tasks, "source", "shard").sortWithinPartitions("source", "shard")) as placed:
             for _ in range(iterations):
                 passed = _pass_scores(placed, received, base)
                 received, seen = materialize_measured(passed, scratch, total=or_zero(F.sum("received")))

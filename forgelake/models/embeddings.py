@@ -57,8 +57,7 @@ def _length(axes: list[str]) -> Column:
 
 def _hops(silver: DataFrame) -> DataFrame:
     """Each account's distinct moves from an `origin` to another repository."""
-    visits = timed(silver).groupBy("actor_login", "created_at").agg(F.min("repo_name").alias("repo_name"))
-    moves = with_previous(visits, ["actor_login"], ["created_at", "repo_name"])
+    moves = with_previous(timed(silver), ["actor_login"], ["created_at", "repo_name"])
     hops = moves.select("actor_login", F.col("previous.repo_name").alias("origin"), "repo_name")
     return hops.where("origin != repo_name").distinct()
 

@@ -4,6 +4,8 @@ This is an item-based nearest-neighbour model of a random walk: from an account
 another account active there, and on to one of that account's repositories. The walk moves between
 repositories that an account took up close together in time, so its size is linear in the history even for an
 account that is everywhere. Where it offers too little, popular repositories fill the list.
+
+Inside the job a repository goes by its place in the order of popularity, the number `repo`.
 """
 
 from __future__ import annotations
@@ -14,12 +16,12 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from forgelake.functions.columns import sums
 from forgelake.functions.times import archive_hour_number, weeks_before
 from forgelake.graph.network import both_directions
 from forgelake.operators.frames import count_up
 from forgelake.operators.ranking import top_per_group, with_position
 from forgelake.plans.gold import busiest_first
+from forgelake.session import small_table
 from forgelake.storage.folders import Folder
 from forgelake.storage.scratch import materialize, scratch_folder
 
@@ -30,7 +32,9 @@ CONTEXT_STEPS = 4
 NEIGHBOURS = 30
 SHARD_REPOS = 10_000
 
-_PAIR = ["actor_login", "repo_name"]
+# Sums are cut to this many digits, so that ties do not depend on the order of addition.
+_DIGITS = 9
+_PAIR = ["actor_login", "repo"]
 
 
 def recommend_repos(silver: DataFrame, today: date, folder: Folder, count: int = RECOMMENDATIONS) -> DataFrame:
@@ -40,65 +44,68 @@ def recommend_repos(silver: DataFrame, today: date, folder: Folder, count: int =
     """
     is_last_week = weeks_before(today) <= 0
     with scratch_folder(silver.sparkSession) as scratch:
-        known = silver.where(~is_last_week).groupBy(_PAIR).agg(F.min(archive_hour_number()).alias("since"))
-        known = materialize(known, scratch)
-        actors = materialize(known.groupBy("actor_login").agg(F.count("*").alias("repos")), scratch)
-        popularity = known.groupBy("repo_name").agg(F.count("*").alias("actors"))
-        popular = with_position(popularity, busiest_first("repo_name", "actors"), scratch)
-
-        walked = _walk_scores(known, _neighbours(known, actors, popular)).join(known, _PAIR, "left_anti")
+        history = silver.where(~is_last_week).groupBy("actor_login", "repo_name")
+        history = materialize(history.agg(F.min(archive_hour_number()).alias("since")), scratch)
+        actors = materialize(history.groupBy("actor_login").agg(F.count("*").alias("repos")), scratch)
+        popularity = history.groupBy("repo_name").agg(F.count("*").alias("actors"))
+        catalogue = with_position(popularity, busiest_first("repo_name", "actors"), scratch)
+        catalogue = materialize(catalogue.withColumnRenamed("position", "repo"), scratch)
+        known = materialize(history.join(catalogue, "repo_name").select(*_PAIR, "since"), scratch)
+
+        walked = _walk_scores(known, _neighbours(known, actors, catalogue)).join(known, _PAIR, "left_anti")
         walked = materialize(_best(walked, count).drop("position"), scratch)
         served = walked.groupBy("actor_login").count().where(F.col("count") == count)
-        fillers = _popular_unseen(actors.join(served, "actor_login", "left_anti"), popular, known, count)
+        fillers = _popular_unseen(actors.join(served, "actor_login", "left_anti"), known, count)
         offers = walked.unionByName(fillers).groupBy(_PAIR).agg(F.max("score").alias("score"))
-        lists = _best(offers, count).select("actor_login", "position", "repo_name", "score")
+        lists = _best(offers, count).join(catalogue, "repo").select("actor_login", "position", "repo_name", "score")
         stored = (folder / "recommendations").write_table(lists)
 
-        baseline = _best(_popular_unseen(actors, popular, known, count), count)
-        _report_hits(stored, baseline, silver.where(is_last_week), folder)
+        visited = materialize(silver.where(is_last_week).select("actor_login", "repo_name").distinct(), scratch)
+        hits = stored.join(visited, visited.columns, "left_semi").select("actor_login").distinct().count()
+        baseline_hits = _baseline_hits(visited.join(catalogue, "repo_name"), known, count)
+    log.info("recommendations hit for %d accounts, the most-popular baseline for %d", hits, baseline_hits)
+    quality = small_table(folder.spark, [(hits, baseline_hits)], "hits bigint, baseline_hits bigint")
+    (folder / "quality").write_table(quality)
     return stored
 
 
 def _best(offers: DataFrame, count: int) -> DataFrame:
-    return top_per_group(offers, ["actor_login"], busiest_first("repo_name", "score"), count)
+    return top_per_group(offers, ["actor_login"], busiest_first("repo", "score"), count)
 
 
-def _neighbours(known: DataFrame, actors: DataFrame, popular: DataFrame) -> DataFrame:
+def _neighbours(known: DataFrame, actors: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Each repository's likeliest next repositories, with the `weight` of the step."""
-    shard = F.pmod(F.xxhash64("repo_name"), F.ceil(F.col("repos") / SHARD_REPOS))
-    taken_up = Window.partitionBy("actor_login", "shard").orderBy("since", "repo_name")
-    context = F.array(*[F.lead("repo_name", steps).over(taken_up) for steps in range(1, CONTEXT_STEPS + 1)])
+    shard = F.pmod(F.xxhash64("repo"), F.ceil(F.col("repos") / SHARD_REPOS))
+    taken_up = Window.partitionBy("actor_login", "shard").orderBy("since", "repo")
+    context = F.array(*[F.lead("repo", steps).over(taken_up) for steps in range(1, CONTEXT_STEPS + 1)])
     links = known.join(actors, "actor_login").withColumn("shard", shard).withColumn("context", context)
-    links = links.select("repo_name", F.explode("context").alias("other"), (1 / F.col("repos")).alias("weight"))
-    # Rounding keeps the order of equal weights independent of the order in which they were summed.
-    weights = both_directions(links.dropna(), "repo_name", "other").groupBy("node", "neighbour")
-    weights = weights.agg(F.round(F.sum("weight"), 9).alias("weight"))
+    links = links.select("repo", F.explode("context").alias("other"), (1 / F.col("repos")).alias("weight"))
+    weights = both_directions(links.dropna(), "repo", "other").groupBy("node", "neighbour")
+    weights = weights.agg(F.round(F.sum("weight"), _DIGITS).alias("weight"))
     nearest = top_per_group(weights, ["node"], busiest_first("neighbour", "weight"), NEIGHBOURS)
-    return nearest.join(popular, F.col("node") == F.col("repo_name")).select(
-        "repo_name", "neighbour", (F.col("weight") / F.col("actors")).alias("weight")
+    return nearest.join(catalogue, F.col("node") == F.col("repo")).select(
+        "repo", "neighbour", (F.col("weight") / F.col("actors")).alias("weight")
     )
 
 
 def _walk_scores(known: DataFrame, neighbours: DataFrame) -> DataFrame:
-    reached = known.join(neighbours, "repo_name").groupBy("actor_login", "neighbour").agg(*sums("weight"))
-    return reached.select("actor_login", F.col("neighbour").alias("repo_name"), F.round("weight", 9).alias("score"))
+    reached = known.join(neighbours, "repo").select("actor_login", F.col("neighbour").alias("repo"), "weight")
+    return reached.groupBy(_PAIR).agg(F.round(F.sum("weight"), _DIGITS).alias("score"))
 
 
-def _popular_unseen(actors: DataFrame, popular: DataFrame, known: DataFrame, count: int) -> DataFrame:
-    """At least the `count` most popular repositories new to each account, scored below every walk score.
+def _popular_unseen(actors: DataFrame, known: DataFrame, count: int) -> DataFrame:
+    """At least the first `count` places that are new to each account, scored below every walk score.
 
-    An account that knows n repositories finds them within the first n + `count` of the popularity order.
+    An account that knows n repositories finds them within the first n + `count` places. Places beyond the
+    catalogue come last, and fall away when the names are joined.
     """
-    places = count_up(actors.withColumn("depth", F.col("repos") + count), "depth", "position")
-    offers = places.join(popular, "position").select(*_PAIR, (-F.col("position")).cast("double").alias("score"))
-    return offers.join(known, _PAIR, "left_anti")
-
-
-def _report_hits(lists: DataFrame, baseline: DataFrame, last_week: DataFrame, folder: Folder) -> None:
-    """A hit is an account that went on to work in a repository recommended to it."""
-    offered = lists.select(*_PAIR, F.lit(True).alias("by_model"))
-    offered = offered.unionByName(baseline.select(*_PAIR, F.lit(False).alias("by_model")))
-    hits = offered.join(last_week.select(_PAIR).distinct(), _PAIR).select("actor_login", "by_model").distinct()
-    report = hits.agg(F.count_if("by_model").alias("hits"), F.count_if(~F.col("by_model")).alias("baseline_hits"))
-    [figures] = (folder / "quality").write_table(report).collect()
-    log.info("recommendations hit for %d accounts, the most-popular baseline for %d", *figures)
+    places = count_up(actors.withColumn("depth", F.col("repos") + count), "depth", "repo")
+    return places.select(*_PAIR, (-F.col("repo")).cast("double").alias("score")).join(known, _PAIR, "left_anti")
+
+
+def _baseline_hits(visited: DataFrame, known: DataFrame, count: int) -> int:
+    """The accounts that visited one of the `count` most popular repositories that were new to them."""
+    finds = visited.join(known, _PAIR, "left_anti").groupBy("actor_login").agg(F.min("repo").alias("find"))
+    passed_over = F.count_if(F.col("repo") < F.col("find")).alias("passed_over")
+    places = known.join(finds, "actor_login").groupBy("actor_login", "find").agg(passed_over)
+    return places.where(F.col("find") - F.col("passed_over") <= count).count()

@@ -19,8 +19,7 @@ def melt_names(rows: DataFrame, label: str, names: Mapping[str, ColumnOrName], *
 
     This lets one scan and one aggregation serve accounts, repositories and organizations alike.
     """
-    entries = [F.struct(F.lit(key).alias(label), column(value).alias("name")) for key, value in names.items()]
-    return rows.select(*keep, F.inline(F.array(*entries)))
+    return rows.unpivot(list(keep), [column(value).alias(key) for key, value in names.items()], label, "name")
 
 
 def suffixed(rows: DataFrame, side: str, *shared: str) -> DataFrame:

@@ -1,7 +1,7 @@
-"""Operators over each key's rows in time order: predecessors, as-of joins and sessions.
+"""Operators over each key's rows in time order: neighbours, as-of joins and sessions.
 
-A window over a whole key would put a hot account or repository in one task. These operators work inside
-slices of time first, then connect the slices through a summary that grows with the calendar only.
+An ordinary key is handled by one window. That would put a hot account or repository in one task, so a hot key
+is handled inside slices of time, which are then connected through a summary that grows with the calendar only.
 """
 
 from collections.abc import Callable, Sequence
@@ -9,48 +9,51 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from forgelake.functions.times import calendar_day, seconds_between, time_slot
+from forgelake.functions.times import calendar_day, hour_number, seconds_between, time_slot
+from forgelake.operators.skew import HOT_KEY_ROWS, by_key_size
 
 
-def with_previous(steps: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add the struct `previous`: the `order` columns of the key's preceding row, null for its first row.
+def with_previous(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], hot_rows: int = HOT_KEY_ROWS
+) -> DataFrame:
+    """Each key's distinct steps, with the step before in the struct `previous`, or null for the first.
 
-    The first `order` column is a time. The `order` columns must be non-null and unique within a key.
+    A step is a combination of the `order` columns, of which the first is a time. None may be null.
     """
-    return _with_neighbour(steps, keys, order, "previous", F.asc)
+    return _with_neighbour(rows, keys, order, "previous", F.asc, hot_rows)
 
 
-def with_next(steps: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Like `with_previous`, but adds `next` from the following row."""
-    return _with_neighbour(steps, keys, order, "next", F.desc)
+def with_next(rows: DataFrame, keys: Sequence[str], order: Sequence[str], hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """Like `with_previous`, but with the step after in `next`."""
+    return _with_neighbour(rows, keys, order, "next", F.desc, hot_rows)
 
 
-def asof_join(left: DataFrame, right: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
-    """Add to each left row the struct `match`: its key's latest right row at or before `time`, or null.
+def asof_join(left: DataFrame, right: DataFrame, key: str, time: str, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """Each distinct left row with the struct `match`: its key's latest right row at or before `time`, or null.
 
     Of several right rows at one time, the smallest by their other columns is taken. Keys and times must not
     be null.
     """
-    details = [name for name in right.columns if name not in (*keys, time)]
-    offers = right.select(*keys, time, F.struct(time, *details).alias("match"))
-    timeline = (
-        offers.unionByName(left.select(*keys, time), allowMissingColumns=True)
-        .groupBy(*keys, time)
-        .agg(F.min("match").alias("match"), F.bool_or(F.isnull("match")).alias("asked"))
-        .withColumn("day", calendar_day(time))
-    )
-    within_day = Window.partitionBy(*keys, "day").orderBy(time)
-    filled = timeline.withColumn("match", F.last("match", ignorenulls=True).over(within_day))
-    earlier_days = Window.partitionBy(*keys).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        timeline.groupBy(*keys, "day")
-        .agg(F.max("match").alias("closing"), F.bool_or("asked").alias("asked"))
-        .withColumn("opening", F.last("closing", ignorenulls=True).over(earlier_days))
-        .where("asked")
-        .select(*keys, "day", "opening")
-    )
-    answers = filled.where("asked").join(carried, [*keys, "day"])
-    return left.join(answers.select(*keys, time, F.coalesce("match", "opening").alias("match")), [*keys, time])
+    asked = left.select(key, time, F.struct(*left.drop(key, time).columns).alias("question"))
+    offered = right.select(key, time, F.struct(time, *right.drop(key, time).columns).alias("match"))
+    latest = F.last("match", ignorenulls=True)
+
+    def whole(rows: DataFrame) -> DataFrame:
+        in_order = Window.partitionBy(key).orderBy(time, F.desc_nulls_last("match"))
+        so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+        return rows.distinct().withColumn("match", latest.over(so_far)).where(F.isnotnull("question"))
+
+    def sliced(rows: DataFrame) -> DataFrame:
+        timeline = rows.groupBy(key, time).agg(F.min("match").alias("match")).withColumn("day", calendar_day(time))
+        filled = timeline.withColumn("match", latest.over(Window.partitionBy(key, "day").orderBy(time)))
+        earlier_days = Window.partitionBy(key).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+        closings = timeline.groupBy(key, "day").agg(F.max("match").alias("match"))
+        carried = closings.select(key, "day", latest.over(earlier_days).alias("carried"))
+        answers = filled.join(carried, [key, "day"]).select(key, time, F.coalesce("match", "carried").alias("match"))
+        return rows.where(F.isnotnull("question")).drop("match").distinct().join(answers, [key, time])
+
+    matched = by_key_size(asked.unionByName(offered, allowMissingColumns=True), key, whole, sliced, hot_rows)
+    return matched.select("*", "question.*").select(*left.columns, "match")
 
 
 def slot_spans(rows: DataFrame, keys: Sequence[str], time: str, gap_seconds: int, *measures: Column) -> DataFrame:
@@ -75,18 +78,31 @@ def with_session_start(spans: DataFrame, keys: Sequence[str], gap_seconds: int)
 
 
 def _with_neighbour(
-    steps: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, direction: Callable[[str], Column]
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    name: str,
+    direction: Callable[[str], Column],
+    hot_rows: int,
 ) -> DataFrame:
-    step, sorting = F.struct(*order), [direction(column) for column in order]
-    within_day = Window.partitionBy(*keys, "step_day").orderBy(sorting)
-    linked = steps.withColumn("step_day", calendar_day(order[0])).withColumns(
-        {name: F.lag(step).over(within_day), "ends_day": F.lead(order[0]).over(within_day).isNull()}
-    )
-    opens_day = F.isnull(name)
-    overnight = (
-        linked.where(opens_day | F.col("ends_day"))
-        .withColumn("overnight", F.lag(step).over(Window.partitionBy(*keys).orderBy(sorting)))
-        .where(opens_day)
-        .select(*steps.columns, F.col("overnight").alias(name))
-    )
-    return linked.where(~opens_day).select(overnight.columns).unionByName(overnight)
+    sorting = [direction(column) for column in order]
+    neighbour = F.lag(F.struct(*order))
+    within_key = Window.partitionBy(*keys).orderBy(sorting)
+
+    def whole(steps: DataFrame) -> DataFrame:
+        return steps.distinct().withColumn(name, neighbour.over(within_key))
+
+    def sliced(steps: DataFrame) -> DataFrame:
+        within_hour = Window.partitionBy(*keys, "step_hour").orderBy(sorting)
+        links = {name: neighbour.over(within_hour), "ends_hour": F.lead(order[0]).over(within_hour).isNull()}
+        linked = steps.distinct().withColumn("step_hour", hour_number(order[0])).withColumns(links)
+        opens_hour = F.isnull(name)
+        bridged = (
+            linked.where(opens_hour | F.col("ends_hour"))
+            .withColumn("bridge", neighbour.over(within_key))
+            .where(opens_hour)
+            .select(*steps.columns, F.col("bridge").alias(name))
+        )
+        return linked.where(~opens_hour).select(bridged.columns).unionByName(bridged)
+
+    return by_key_size(rows.select(*keys, *order), keys[0], whole, sliced, hot_rows)

@@ -13,13 +13,11 @@ from time import sleep
 from typing import TypeVar
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from forgelake import schemas
 from forgelake.hours import ArchiveHour, hours_between
-from forgelake.operators.frames import stack
 from forgelake.plans.bronze import LOADED, MISSING, REJECTED, HourLoad, load_bronze, loaded_hours, rows_per_hour
-from forgelake.plans.gold import build_gold, table_size
+from forgelake.plans.gold import build_gold, table_sizes
 from forgelake.plans.silver import build_silver
 from forgelake.session import small_table
 from forgelake.sources.fetch import ArchiveSource, fetch_hours
@@ -178,8 +176,6 @@ def layer_sizes(lake: Lake, hours: Collection[ArchiveHour] | None = None) -> Dat
 
 
 def count_layers(bronze: DataFrame, silver: DataFrame, gold: dict[str, DataFrame]) -> DataFrame:
-    """`layer_sizes` of any tables. In the event layers every row stands for one event."""
-    layers = {"bronze": bronze, "silver": silver}
-    tables = [(layer, "events", rows.select(F.lit(1).alias("total_events"))) for layer, rows in layers.items()]
-    tables += [("gold", name, rows) for name, rows in gold.items()]
-    return stack(table_size(name, rows).select(F.lit(layer).alias("layer"), "*") for layer, name, rows in tables)
+    """`layer_sizes` of any tables."""
+    tables = {("bronze", "events"): bronze, ("silver", "events"): silver}
+    return table_sizes(tables | {("gold", name): rows for name, rows in gold.items()}, ("layer", "table_name"))

@@ -7,19 +7,19 @@ repository or account is thus spread over all tasks, and only partial counts mee
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from contextlib import nullcontext
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forgelake import schemas
-from forgelake.functions.columns import or_zero, sums
+from forgelake.functions.columns import sums
 from forgelake.functions.events import COUNTED_TYPES, type_counts
 from forgelake.hours import ArchiveHour
 from forgelake.operators.frames import stack
 from forgelake.plans.bronze import in_hours
-from forgelake.session import run_together
+from forgelake.session import run_together, small_table
 from forgelake.storage.lake import GoldStore, Lake
 from forgelake.storage.scratch import cached
 
@@ -32,7 +32,7 @@ def busiest_first(name: str, events: str = "total_events") -> list[Column]:
 
 
 def pair_counts(silver: DataFrame) -> DataFrame:
-    """What each account did in each repository. Three of the gold tables are sums of this."""
+    """What each account did in each repository. Both rankings are sums of this."""
     return silver.groupBy("repo_name", "actor_login").agg(
         F.count("*").alias("total_events"),
         *type_counts(*COUNTED_TYPES),
@@ -72,18 +72,10 @@ def hourly_activity(silver: DataFrame) -> DataFrame:
 
 def org_summary(silver: DataFrame) -> DataFrame:
     """Events, accounts and repositories of organizations against personal ones. Either can be on both sides."""
-    events = {True: F.col("org_events"), False: F.col("total_events") - F.col("org_events")}
-    sides = [F.struct(F.lit(flag).alias("is_org_event"), count.alias("events")) for flag, count in events.items()]
-    return (
-        pair_counts(silver)
-        .select("repo_name", "actor_login", F.inline(F.array(*sides)))
-        .where("events > 0")
-        .groupBy("is_org_event")
-        .agg(
-            F.sum("events").alias("total_events"),
-            F.count_distinct("actor_login").alias("unique_actors"),
-            F.count_distinct("repo_name").alias("unique_repos"),
-        )
+    return silver.groupBy("is_org_event").agg(
+        F.count("*").alias("total_events"),
+        F.count_distinct("actor_login").alias("unique_actors"),
+        F.count_distinct("repo_name").alias("unique_repos"),
     )
 
 
@@ -94,7 +86,6 @@ AGGREGATES = {
     "top_contributors": top_contributors,
     "org_summary": org_summary,
 }
-_FROM_PAIRS = {"top_repos", "top_contributors", "org_summary"}
 
 
 def build_gold(
@@ -108,20 +99,27 @@ def build_gold(
     `silver` stands in for the lake's own silver table when the history is kept elsewhere.
     """
     events = lake.silver.read(hours) if silver is None else in_hours(silver, hours)
-    share_pairs = len(_FROM_PAIRS.intersection(tables)) > 1
-    # Spark finds the cached pair counts inside each plan that starts with them: one scan serves three tables.
+    share_pairs = "top_repos" in tables and "top_contributors" in tables
+    # Spark finds the cached pair counts inside each plan that starts with them: one shuffle serves both rankings.
     with cached(pair_counts(events)) if share_pairs else nullcontext():
         run_together(lake.spark, lambda name: lake.gold.write(name, AGGREGATES[name](events)), tables)
 
 
-def table_size(name: str, table: DataFrame) -> DataFrame:
-    """One row for a gold table: its `row_count`, and the `event_count` that those rows stand for."""
-    events = "count" if name == "event_distribution" else "total_events"
-    return table.agg(
-        F.lit(name).alias("table_name"),
-        F.count("*").alias("row_count"),
-        or_zero(F.sum(events)).alias("event_count"),
-    )
+def table_sizes(tables: Mapping[tuple[str, str], DataFrame], labels: tuple[str, str]) -> DataFrame:
+    """One row per table, in the given order: its key as `labels`, its `row_count`, and its `event_count`.
+
+    A gold row stands for the events it counts, and a row of any other table for one event.
+    """
+
+    def weights(place: int, table: DataFrame) -> DataFrame:
+        events = next((name for name in ("total_events", "count") if name in table.columns), "1L")
+        return table.selectExpr(f"{place} AS place", f"{events} AS events")
+
+    sizes = stack(weights(*entry) for entry in enumerate(tables.values())).groupBy("place")
+    sizes = sizes.agg(F.count("*").alias("row_count"), F.sum("events").alias("event_count"))
+    keys = [(place, *key) for place, key in enumerate(tables)]
+    named = small_table(sizes.sparkSession, keys, f"place int, {labels[0]} string, {labels[1]} string")
+    return named.join(F.broadcast(sizes), "place", "left").fillna(0).coalesce(1).orderBy("place").drop("place")
 
 
 def gold_measures(gold: GoldStore) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from forgelake import schemas
 from forgelake.functions.events import COUNTED_TYPES, type_counts
-from forgelake.hours import ArchiveHour, hours_spanning
+from forgelake.hours import ArchiveHour
 from forgelake.operators.ranking import top_per_group
 from forgelake.plans.bronze import in_hours, rows_per_hour
 from forgelake.plans.gold import RANKING_SIZE, busiest_first
@@ -32,8 +32,8 @@ def hourly_rankings(silver: DataFrame) -> DataFrame:
 def update_ranking_history(
     lake: Lake, silver: DataFrame, hours: Collection[ArchiveHour] | None = None
 ) -> DataFrame:
-    """Replace the rankings of `hours`, by default all that `silver` spans, and return the whole history."""
+    """Replace the rankings of `hours`, by default all that `silver` has, and return the whole history."""
     history = DailyTable(lake.marts / "hourly_rankings", HOURLY_RANKING)
     rankings = hourly_rankings(in_hours(silver, hours))
-    history.replace_hours(rankings, hours_spanning(rows_per_hour(silver)) if hours is None else hours)
+    history.replace_hours(rankings, list(rows_per_hour(silver)) if hours is None else hours)
     return history.read()

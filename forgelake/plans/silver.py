@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Collection
+from functools import cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgelake import schemas
@@ -21,15 +22,8 @@ log = logging.getLogger(__name__)
 
 def to_silver(bronze: DataFrame) -> DataFrame:
     """Drop the rows without a type, account or repository and enrich the rest. Repeats are kept."""
-    return bronze.where(is_complete()).select(
-        *schemas.BRONZE_COLUMNS,
-        repo_owner().alias("repo_owner"),
-        repo_short_name().alias("repo_short_name"),
-        F.hour("created_at").alias("hour_of_day"),
-        iso_weekday("created_at").alias("day_of_week"),
-        event_category().alias("event_category"),
-        F.isnotnull("org").alias("is_org_event"),
-    )
+    keep, enriched = _silver_expressions()
+    return bronze.where(keep).select(*enriched)
 
 
 def timed(silver: DataFrame) -> DataFrame:
@@ -45,17 +39,33 @@ def silver_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_silver(
     lake: Lake, hours: Collection[ArchiveHour] | None = None, bronze: DataFrame | None = None
 ) -> list[ArchiveHour]:
-    """Replace `hours` in silver, by default all that bronze spans. Returns those without bronze rows.
+    """Replace `hours` in silver, by default all. Returns the hours of that range without bronze rows.
 
     An hour without complete rows ends up empty. `bronze` stands in for the lake's own bronze table when
     the history is kept elsewhere; only then do rows need a shuffle to gather by hour.
     """
     source = lake.bronze.read(hours) if bronze is None else in_hours(bronze, hours)
     present = rows_per_hour(source)
-    if hours is None:
-        hours = hours_spanning(present)
-    absent = sorted(hour for hour in hours if hour not in present)
+    absent = sorted(set(hours_spanning(present) if hours is None else hours) - set(present))
     if absent:
         log.warning("no bronze rows for %s", describe_hours(absent))
-    lake.silver.replace(to_silver(source), hours, clustered=bronze is None)
+    if hours is None:
+        hours = {*present, *rows_per_hour(lake.silver.read())}
+    if bronze is not None:
+        source = source.hint("rebalance", *schemas.HOUR_COLUMNS)
+    lake.silver.replace(to_silver(source), hours, clustered=True)
     return absent
+
+
+@cache
+def _silver_expressions() -> tuple[Column, tuple[Column, ...]]:
+    """Built once, because nearly every job starts with them and building takes hundreds of JVM calls."""
+    return is_complete(), (
+        *map(F.col, schemas.BRONZE_COLUMNS),
+        repo_owner().alias("repo_owner"),
+        repo_short_name().alias("repo_short_name"),
+        F.hour("created_at").alias("hour_of_day"),
+        iso_weekday("created_at").alias("day_of_week"),
+        event_category().alias("event_category"),
+        F.isnotnull("org").alias("is_org_event"),
+    )

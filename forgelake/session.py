@@ -8,6 +8,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import cache
 from typing import TypeVar
 
 import pyarrow as pa
@@ -27,6 +28,9 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python call site of every column costs several JVM calls each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One application, one set of classes: generated code compiles faster and is reused across iterations.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
 }
 
@@ -67,9 +71,15 @@ def backlog_options(spark: SparkSession) -> dict[str, str]:
     }
 
 
+@cache
+def struct_type(schema: str) -> StructType:
+    """A schema text, parsed once."""
+    return StructType.fromDDL(schema)
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A DataFrame of control data, such as hours or a run report, that needs no Python worker to read."""
-    struct = StructType.fromDDL(schema)
+    struct = struct_type(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 

@@ -14,10 +14,14 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from forgelake.session import scoped_settings
 from forgelake.storage.folders import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Let adaptive execution fit the number of cached partitions to the data.
+_CACHE_SETTINGS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
 
 def shared_folder(spark: SparkSession) -> Folder:
     """This application's part of the folder that every executor can reach."""
@@ -59,7 +63,8 @@ def materialize_measured(
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors during the block. A lost executor's share is computed again."""
-    rows.persist()
+    with scoped_settings(rows.sparkSession, _CACHE_SETTINGS):
+        rows.persist()
     try:
         yield rows
     finally:

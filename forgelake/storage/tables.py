@@ -9,10 +9,9 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from forgelake.schemas import HOUR_COLUMNS
-from forgelake.session import scoped_settings, small_table
+from forgelake.session import scoped_settings, small_table, struct_type
 from forgelake.storage.folders import Folder
 
 # The values of a table's partition columns: non-null numbers, or text that is safe in a folder name.
@@ -52,7 +51,7 @@ class Table(ABC):
 
     @property
     def columns(self) -> list[str]:
-        return StructType.fromDDL(self.schema).names
+        return struct_type(self.schema).fieldNames()
 
     def partitions_of(self, rows: DataFrame) -> list[Partition]:
         """The partitions that `rows` belong to."""

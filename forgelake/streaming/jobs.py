@@ -78,15 +78,19 @@ class AppendJob(StreamJob):
 class UpdateJob(StreamJob):
     """A job that emits the rows which a batch changed, and stores them itself."""
 
+    # False suits a job without Spark state whose `store` reads the batch only once.
+    caches_batches = True
+
     @abstractmethod
     def store(self, changes: DataFrame, batch: int) -> None:
         """Apply one batch. It may be called again with the same batch after a stop."""
 
-    def _writer(self, output: DataFrame) -> DataStreamWriter:
-        def store_batch(changes: DataFrame, batch: int) -> None:
-            with cached(changes):
-                # State is committed only by a full pass over the batch, which `store` need not make.
-                changes.count()
-                self.store(changes, batch)
+    def _store_cached(self, changes: DataFrame, batch: int) -> None:
+        with cached(changes):
+            # State is committed only by a full pass over the batch, which `store` need not make.
+            changes.count()
+            self.store(changes, batch)
 
-        return output.writeStream.outputMode("update").foreachBatch(store_batch)
+    def _writer(self, output: DataFrame) -> DataStreamWriter:
+        store = self._store_cached if self.caches_batches else self.store
+        return output.writeStream.outputMode("update").foreachBatch(store)

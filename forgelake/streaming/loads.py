@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from forgelake import schemas
 from forgelake.functions.times import calendar_day, is_bad_time
 from forgelake.hours import ArchiveHour
+from forgelake.operators.skew import first_occurrences
 from forgelake.plans.bronze import in_hours, to_bronze
 from forgelake.plans.silver import to_silver
 from forgelake.quality.quarantine import bad_line_table, bad_lines, rejection_reason
@@ -47,4 +48,4 @@ class DistinctEvents(AppendJob):
     partition_by = ("day",)
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
-        return arrivals.select(*schemas.EVENT_COLUMNS).dropDuplicates().withColumn("day", calendar_day("created_at"))
+        return first_occurrences(arrivals.select(*schemas.EVENT_COLUMNS)).withColumn("day", calendar_day("created_at"))

@@ -9,6 +9,7 @@ from forgelake.functions.columns import sums
 from forgelake.functions.events import FORK, STAR, has_type, type_counts
 from forgelake.functions.times import calendar_day, seconds_between, time_slot
 from forgelake.operators.sequences import slot_spans, with_session_start
+from forgelake.operators.skew import first_occurrences
 from forgelake.plans.silver import timed, to_silver
 from forgelake.storage.scratch import materialize, materialize_measured, scratch_folder
 from forgelake.storage.tables import PartitionedTable
@@ -25,6 +26,7 @@ class RepoBursts(UpdateJob):
 
     name = "repo_bursts"
     schema = "repo_name string, start timestamp_ntz, end timestamp_ntz, events bigint, push_count bigint, day string"
+    caches_batches = False
     gap_seconds = 600
     min_events = 5
 
@@ -83,10 +85,10 @@ class StarSurges(UpdateJob):
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
         stars = timed(to_silver(arrivals)).where(has_type(STAR))
+        windowed = stars.select("repo_name", "actor_login", F.window("created_at", "60 minutes", "15 minutes"))
         return (
-            stars.select("repo_name", "actor_login", F.window("created_at", "60 minutes", "15 minutes"))
-            .dropDuplicates()
-            .groupBy("repo_name", F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"))
+            first_occurrences(windowed.select("repo_name", "actor_login", "window.*"))
+            .groupBy("repo_name", F.col("start").alias("window_start"), F.col("end").alias("window_end"))
             .agg(F.count("*").alias("stargazers"))
             .where(F.col("stargazers") >= self.min_stargazers)
         )
@@ -114,7 +116,7 @@ class ForksAfterStars(AppendJob):
 
         def distinct_moments(event_type: str, name: str) -> DataFrame:
             events = timed(to_silver(arrivals)).where(has_type(event_type))
-            moments = events.select(*pair, F.col("created_at").alias(name)).dropDuplicates()
+            moments = first_occurrences(events.select(*pair, F.col("created_at").alias(name)))
             return moments.withColumn("slot", time_slot(name, self.max_wait_seconds))
 
         # With the time slot in the join key, a star meets only the forks of its own and the next slot.

@@ -1,7 +1,7 @@
 """Running totals over a stream of bronze rows.
 
-A stream cannot count distinct values directly. These jobs let each pair through once with `dropDuplicates`
-and add the pairs up, so a hot hour or account is many small state entries rather than one large set.
+A stream cannot count distinct values directly. These jobs let each pair through once and add the pairs
+up, so a hot hour or account is many small state entries rather than one large set.
 """
 
 from collections.abc import Sequence
@@ -13,6 +13,7 @@ from forgelake import schemas
 from forgelake.functions.events import PULL_REQUEST, PUSH, has_type, type_counts
 from forgelake.functions.times import calendar_day, hour_number, hour_start
 from forgelake.operators.ranking import top_positions
+from forgelake.operators.skew import first_occurrences
 from forgelake.plans.gold import RANKING_SIZE, busiest_first
 from forgelake.plans.silver import timed, to_silver
 from forgelake.storage.tables import PartitionedTable
@@ -22,7 +23,7 @@ from forgelake.streaming.jobs import UpdateJob
 
 def _with_first_sightings(events: DataFrame, pair: Sequence[str]) -> DataFrame:
     """The events, plus one row without a `type` for each value of `pair` when it first appears."""
-    firsts = events.select(*pair).dropDuplicates().withColumn("first_sighting", F.lit(True))
+    firsts = first_occurrences(events.select(*pair)).withColumn("first_sighting", F.lit(True))
     return events.unionByName(firsts, allowMissingColumns=True)
 
 

@@ -9,13 +9,10 @@ from threading import Lock
 from typing import Any
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from forgelake import schemas
-from forgelake.operators.frames import stack
-from forgelake.plans.gold import table_size
-from forgelake.session import run_together, small_table
+from forgelake.plans.gold import table_sizes
+from forgelake.session import run_together, small_table, struct_type
 from forgelake.storage.lake import GoldStore, Lake
 
 log = logging.getLogger(__name__)
@@ -48,18 +45,16 @@ class Warehouse:
         """
         gold = gold or self._lake.gold
 
-        def load(name: str) -> DataFrame:
-            status = "loaded" if gold.has(name) else "skipped"
-            if status == "loaded":
+        def load(name: str) -> tuple[tuple[str, str], DataFrame]:
+            if gold.has(name):
                 writer = gold.read(name).write.format("parquet").option("path", self._location(name))
                 writer.mode("overwrite").saveAsTable(self._qualified(name))
-            else:
-                log.warning("gold has no %s; the warehouse keeps its older table", name)
-            rows = self.table(name) if self._attach(name) else small_table(self._spark, [], schemas.GOLD[name])
-            size = table_size(name, rows)
-            return size.select("table_name", F.lit(status).alias("status"), "row_count", "event_count")
+                return (name, "loaded"), self._spark.table(self._qualified(name))
+            log.warning("gold has no %s; the warehouse keeps its older table", name)
+            older = self.table(name) if self._files.has(name) else small_table(self._spark, [], schemas.GOLD[name])
+            return (name, "skipped"), older
 
-        return stack(run_together(self._spark, load, tables))
+        return table_sizes(dict(run_together(self._spark, load, tables)), ("table_name", "status"))
 
     def missing_tables(self) -> list[str]:
         """The tables that have never been loaded. The warehouse is ready when there are none."""
@@ -90,7 +85,7 @@ class Warehouse:
         if catalog.tableExists(table):
             catalog.refreshTable(table)
         else:
-            catalog.createTable(table, self._location(name), "parquet", StructType.fromDDL(schemas.GOLD[name]))
+            catalog.createTable(table, self._location(name), "parquet", struct_type(schemas.GOLD[name]))
         return True
 
     def _qualified(self, name: str) -> str:

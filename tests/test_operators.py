@@ -7,16 +7,21 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from forgelake.analytics.accounts import sessions
+from forgelake.definitions import sql_definitions
 from forgelake.operators.frames import count_up
 from forgelake.operators.joins import tiled_join
 from forgelake.operators.ranking import with_position, with_rank
 from forgelake.operators.sequences import asof_join, slot_spans, with_next, with_previous, with_session_start
+from forgelake.plans.silver import silver_history
 from forgelake.session import scoped_settings, small_table
 from tests.builders import START
-from tests.comparison import assert_same_rows, tuples
+from tests.comparison import assert_matches_sql, assert_same_rows, tuples
 
 STEPS = "key string, time timestamp_ntz, label string"
 
+all_some_or_no_keys_hot = pytest.mark.parametrize("hot_rows", [0, 40, 10_000])
+
 
 def random_steps(seed: int, count: int = 200) -> list[tuple]:
     """Distinct steps that crowd around midnight, skip days and share times; one key has most of them."""
@@ -30,23 +35,25 @@ def random_steps(seed: int, count: int = 200) -> list[tuple]:
 
 
 @pytest.mark.parametrize("operator, direction", [(with_previous, 1), (with_next, -1)])
-def test_neighbours_are_found_across_days(spark, operator, direction):
+@all_some_or_no_keys_hot
+def test_neighbours_are_found_across_hours(spark, operator, direction, hot_rows):
     steps = random_steps(1)[::direction]
     expected = [
         (*step, before[1:] if before and before[0] == step[0] else None) for before, step in zip([None, *steps], steps)
     ]
-    found = operator(small_table(spark, steps, STEPS), ["key"], ["time", "label"])
+    found = operator(small_table(spark, steps + steps[::7], STEPS), ["key"], ["time", "label"], hot_rows)
     assert sorted(tuples(found)) == sorted(expected)
 
 
-def test_asof_join_takes_the_latest_row_and_the_smallest_on_ties(spark):
-    left, right = random_steps(2) * 2, random_steps(3, 60)
+@all_some_or_no_keys_hot
+def test_asof_join_takes_the_latest_row_and_the_smallest_on_ties(spark, hot_rows):
+    left, right = random_steps(2), random_steps(3, 60)
 
     def match(key, time):
         earlier = [step[1:] for step in right if step[0] == key and step[1] <= time]
         return min(earlier, key=lambda step: (time - step[0], step[1]), default=None)
 
-    joined = asof_join(small_table(spark, left, STEPS), small_table(spark, right, STEPS), ["key"], "time")
+    joined = asof_join(small_table(spark, left * 2, STEPS), small_table(spark, right, STEPS), "key", "time", hot_rows)
     assert sorted(tuples(joined)) == sorted((*step, match(*step[:2])) for step in left)
 
 
@@ -61,6 +68,12 @@ def test_sessions_break_only_after_more_than_the_gap(spark):
     assert set(tuples(with_session_start(spans, ["key"], 600), "key", "session_start")) == expected
 
 
+@all_some_or_no_keys_hot
+def test_account_sessions_do_not_depend_on_which_accounts_are_hot(spark, odd_tables, hot_rows):
+    found = sessions(silver_history(spark, odd_tables), hot_rows=hot_rows)
+    assert_matches_sql(found, sql_definitions()["actor_sessions"], odd_tables)
+
+
 def test_positions_run_on_across_partitions(spark):
     with scoped_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         positions = with_position(spark.range(500), [F.desc("id")])

@@ -38,6 +38,11 @@ def test_rankings_read_three_columns_and_keep_only_the_top(spark, odd_tables):
     assert "TakeOrderedAndProject" in plan
 
 
+@pytest.mark.parametrize("name", ["actor_sessions", "push_before_pull_request"])
+def test_sequences_of_ordinary_keys_take_one_shuffle(spark, odd_tables, name):
+    assert len(re.findall(r"\(\d+\) Exchange", plan_of(named_queries()[name](spark, odd_tables)))) == 1
+
+
 def test_rankings_per_group_are_cut_before_the_shuffle(spark, odd_tables):
     assert "row_number(), 100, Partial" in plan_of(hourly_rankings(silver_history(spark, odd_tables)))
 
