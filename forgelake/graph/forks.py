@@ -30,20 +30,21 @@ def _trace_roots(parents: DataFrame, scratch: Folder) -> DataFrame:
     A pass roots at least the shallowest open fork of a finite chain, so once a pass roots none, the forks
     still open lead into cycles.
     """
-    forks = parents.withColumns({"ancestor": F.col("parent_id"), "depth": F.lit(1).cast("long"), "rooted": F.lit(False)})
+    forks = parents.selectExpr("*", "parent_id AS ancestor", "1L AS depth", "false AS rooted")
     before = None
     while True:
         forks, seen = materialize_measured(forks, scratch, open=F.count_if(~F.col("rooted")))
         if seen["open"] in (0, before):
             return forks
-        before = seen["open"]
-        ancestors = forks.select(F.col("fork_id").alias("ancestor"), F.struct("ancestor", "depth", "rooted").alias("up"))
-        jumped = forks.where("NOT rooted").join(ancestors, "ancestor", "left")
-        jumped = jumped.withColumns(
-            {
-                "ancestor": F.coalesce("up.ancestor", "ancestor"),
-                "depth": F.col("depth") + or_zero("up.depth"),
-                "rooted": F.coalesce("up.rooted", F.lit(True)),
-            }
-        )
-        forks = forks.where("rooted").unionByName(jumped.drop("up"))
+        forks, before = forks.where("rooted").unionByName(_jump(forks)), seen["open"]
+
+
+def _jump(forks: DataFrame) -> DataFrame:
+    """The open forks, moved on to where their ancestor points. An ancestor that is no fork is the root."""
+    ancestors = forks.select(F.col("fork_id").alias("ancestor"), F.struct("ancestor", "depth", "rooted").alias("up"))
+    moved = {
+        "ancestor": F.coalesce("up.ancestor", "ancestor"),
+        "depth": F.col("depth") + or_zero("up.depth"),
+        "rooted": F.coalesce("up.rooted", F.lit(True)),
+    }
+    return forks.where("NOT rooted").join(ancestors, "ancestor", "left").withColumns(moved).drop("up")

@@ -45,7 +45,8 @@ def link_ends(links: DataFrame) -> DataFrame:
 
 def both_directions(edges: DataFrame, first: str, second: str) -> DataFrame:
     """Every edge once from each end, as `node` and `neighbour`, with its other columns."""
-    ways = [F.struct(F.col(a).alias("node"), F.col(b).alias("neighbour")) for a, b in ((first, second), (second, first))]
+    orders = ((first, second), (second, first))
+    ways = [F.struct(F.col(one).alias("node"), F.col(other).alias("neighbour")) for one, other in orders]
     return edges.select(F.inline(F.array(*ways)), *edges.drop(first, second).columns)
 
 

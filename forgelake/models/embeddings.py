@@ -25,6 +25,7 @@ def repo_embeddings(silver: DataFrame, dimensions: int = DIMENSIONS, steps: int
     A repository without neighbours keeps its random direction and resembles no other.
     """
     axes = [f"x{axis}" for axis in range(dimensions)]
+    pulled = [F.expr(f"float(sum({axis} * weight / length)) AS {axis}") for axis in axes]
     with scratch_folder(silver.sparkSession) as scratch:
         hops = materialize(_hops(silver), scratch)
         pulls = materialize(_pulls(hops, silver.select(F.col("repo_name").alias("node"))), scratch)
@@ -32,7 +33,6 @@ def repo_embeddings(silver: DataFrame, dimensions: int = DIMENSIONS, steps: int
         points = pulls.where("node = neighbour").select("node", F.lit(0).alias("neighbours"), *start)
         for _ in range(steps):
             sources = points.select(F.col("node").alias("neighbour"), _length(axes).alias("length"), *axes)
-            pulled = [F.sum(F.col(axis) * (F.col("weight") / F.col("length"))).alias(axis) for axis in axes]
             moved = pulls.join(sources, "neighbour").groupBy("node")
             points = materialize(moved.agg((F.count("*") - 1).alias("neighbours"), *pulled), scratch)
         vector = F.array(*[(F.col(axis) / F.col("length")).cast("float") for axis in axes]).alias("vector")

@@ -1,12 +1,12 @@
 """An inventory of the fields in the raw events, to notice when the source adds, drops or retypes one."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forgelake.functions.strict_json import is_json, json_kind, opens_object, typed_value
 from forgelake.functions.times import archive_hour_number, file_hour_columns, hour_start
 from forgelake.session import scoped_settings
-from forgelake.storage.scratch import materialize
+from forgelake.storage.scratch import materialize, scratch_folder
 
 _MEMBERS = "map<string, variant>"
 
@@ -19,32 +19,44 @@ def field_inventory(lines: DataFrame) -> DataFrame:
 
     Fields are the top-level keys and, written `parent.key`, the keys one level below.
     """
-    with scoped_settings(lines.sparkSession, _PARSE_SETTINGS):
-        sightings = _fields(lines).groupBy("event_type", "field", "json_kind")
-        fields = sightings.agg(
-            F.count("*").alias("line_count"),
-            hour_start(F.min("hour_number")).alias("first_hour"),
-            hour_start(F.max("hour_number")).alias("last_hour"),
+    members = F.map_entries(F.parse_json("example").cast(_MEMBERS))
+    fields = F.array_distinct(F.flatten(F.transform(members, _member_and_children)))
+    keys = ["event_type", "field", "json_kind"]
+    with scoped_settings(lines.sparkSession, _PARSE_SETTINGS), scratch_folder(lines.sparkSession) as scratch:
+        shapes = materialize(_shapes(lines), scratch)
+        totals = shapes.groupBy(F.col("event_type").alias("of_type")).agg(F.sum("lines").alias("type_lines"))
+        inventory = (
+            shapes.join(totals, F.col("event_type").eqNullSafe(F.col("of_type")))
+            .select("*", F.inline(fields))
+            .groupBy(keys)
+            .agg(
+                F.sum("lines").alias("line_count"),
+                (F.sum("lines") / F.max("type_lines")).alias("share"),
+                hour_start(F.min("first")).alias("first_hour"),
+                hour_start(F.max("last")).alias("last_hour"),
+            )
         )
-        share = F.col("line_count") / F.max("line_count").over(Window.partitionBy("event_type"))
-        columns = ["event_type", "field", "json_kind", "line_count", share.alias("share"), "first_hour", "last_hour"]
-        return materialize(fields.select(columns).where(F.isnotnull("field")))
+        return materialize(inventory)
 
 
-def _fields(lines: DataFrame) -> DataFrame:
-    """One row per object line and field, plus one with a null field that counts the line itself."""
-    members = F.try_parse_json("line").try_cast(_MEMBERS)
+def _shapes(lines: DataFrame) -> DataFrame:
+    """Object lines, counted by type and structure. Lines of one shape have the same fields as its `example`."""
     objects = lines.where(opens_object("line") & is_json("line")).select(
+        "line",
         archive_hour_number(*file_hour_columns()).alias("hour_number"),
-        F.explode(F.array(members)).alias("members"),
+        F.explode(F.array(F.try_parse_json("line"))).alias("document"),
     )
-    fields = F.array_distinct(F.flatten(F.transform(F.map_entries("members"), _member_and_children)))
-    listed = objects.select(
-        "hour_number",
-        typed_value(F.col("members")["type"], "string").alias("event_type"),
-        F.explode(F.array(F.array_append(fields, F.lit(None)))).alias("fields"),
+    event_type = typed_value(F.try_variant_get("document", "$.type", "variant"), "string")
+    return (
+        objects.where(F.isnotnull("document"))
+        .groupBy(event_type.alias("event_type"), F.md5(F.schema_of_variant("document")).alias("shape"))
+        .agg(
+            F.first("line").alias("example"),
+            F.count("*").alias("lines"),
+            F.min("hour_number").alias("first"),
+            F.max("hour_number").alias("last"),
+        )
     )
-    return listed.select("hour_number", "event_type", F.inline("fields"))
 
 
 def _member_and_children(member: Column) -> Column:
