@@ -14,6 +14,7 @@ from forgelake.functions.events import (
     is_declared_bot,
 )
 from forgelake.functions.times import seconds_between
+from forgelake.operators.joins import lookup
 from forgelake.operators.sequences import with_next, with_previous
 from forgelake.plans.gold import RANKING_SIZE, busiest_first
 from forgelake.sources.payloads import detailed_events
@@ -78,7 +79,7 @@ def pull_request_lead_time(lines: DataFrame) -> DataFrame:
 
     closed_at = F.max(F.when(counts_as("closed"), F.col("created_at")))
     return (
-        steps.join(openings, _THREAD)
+        lookup(steps, openings, *_THREAD)
         .groupBy(*_THREAD, "opened_at")
         .agg(
             F.min(F.when(counts_as("reviewed"), F.col("created_at"))).alias("first_review_at"),
@@ -103,7 +104,7 @@ def issue_first_response(lines: DataFrame) -> DataFrame:
         & ~is_declared_bot()
     )
     return (
-        posts.join(openings, _THREAD)
+        lookup(posts, openings, *_THREAD)
         .groupBy(openings.columns)
         .agg(
             F.min(F.when(is_response, seconds_between("opened_at", "created_at"))).alias("response_seconds"),

@@ -1,10 +1,12 @@
 """What leads to what: from stars to contributions, from one event to the next, from pushes to requests."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from forgelake.analytics.repos import first_stars
 from forgelake.functions.events import FORK, PULL_REQUEST, PUSH, STAR, has_type
 from forgelake.functions.times import seconds_between
+from forgelake.operators.joins import lookup
 from forgelake.operators.sequences import asof_join, with_previous
 from forgelake.plans.silver import timed
 
@@ -13,26 +15,22 @@ _PAIR = ["repo_name", "actor_login"]
 
 def star_fork_funnel(silver: DataFrame) -> DataFrame:
     """Per repository: its stargazers, those who then forked it, and those who then worked on a pull request."""
-
-    def time_of(event_type: str) -> Column:
-        return F.when(has_type(event_type), F.col("created_at"))
-
-    events = timed(silver).where(has_type(STAR, FORK, PULL_REQUEST))
-    stargazers = (
-        events.groupBy(_PAIR)
-        .agg(F.min(time_of(STAR)).alias("starred_at"), F.max(time_of(PULL_REQUEST)).alias("last_request_at"))
-        .where(F.isnotnull("starred_at"))
-    )
-    forks = events.where(has_type(FORK)).select(*_PAIR, "created_at").distinct()
-    after_star = F.when(F.col("created_at") >= F.col("starred_at"), F.col("created_at"))
-    journeys = stargazers.join(forks, _PAIR, "left").groupBy(*_PAIR, "last_request_at")
+    steps = timed(silver).where(has_type(STAR, FORK, PULL_REQUEST))
+    # An account's stars and pull requests in a repository shrink to one row each; every fork time is kept.
+    steps = steps.groupBy(*_PAIR, "type", F.when(has_type(FORK), F.col("created_at")).alias("forked_at"))
+    steps = steps.agg(F.max("created_at").alias("last_at"))
     return (
-        journeys.agg(F.min(after_star).alias("forked_at"))
+        lookup(steps, first_stars(silver), *_PAIR)
+        .groupBy(_PAIR)
+        .agg(
+            F.min(F.when(F.col("forked_at") >= F.col("starred_at"), F.col("forked_at"))).alias("forked_at"),
+            F.max(F.when(has_type(PULL_REQUEST), F.col("last_at"))).alias("requested_at"),
+        )
         .groupBy("repo_name")
         .agg(
             F.count("*").alias("starred"),
             F.count("forked_at").alias("forked"),
-            F.count_if(F.col("last_request_at") >= F.col("forked_at")).alias("contributed"),
+            F.count_if(F.col("requested_at") >= F.col("forked_at")).alias("contributed"),
         )
         .withColumn("conversion", F.col("contributed") / F.col("starred"))
     )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from forgelake.analytics.repos import first_stars
 from forgelake.functions.times import epoch_seconds, time_slot
 from forgelake.operators.frames import suffixed
-from forgelake.operators.joins import tiled_join
+from forgelake.operators.joins import lookup, tiled_join, with_group_size
 from forgelake.operators.ranking import top_per_group
 from forgelake.storage.scratch import materialize, scratch_folder
 
@@ -63,10 +63,9 @@ def _eligible_stars(silver: DataFrame, step_seconds: int, min_repos: int) -> Dat
         epoch_seconds("starred_at").alias("second"),
         time_slot("starred_at", step_seconds).alias("slot"),
     )
-    totals = stars.groupBy("actor").agg(F.count("second").alias("stars")).where(F.col("stars") >= min_repos)
-    eligible = stars.join(totals, "actor")
+    eligible = with_group_size(stars, "actor", "stars", at_least=min_repos)
     crowds = eligible.groupBy("repo_name", "slot").count().groupBy("repo_name").agg(F.max("count").alias("crowd"))
-    return eligible.join(crowds, "repo_name")
+    return lookup(eligible, crowds, "repo_name")
 
 
 def _meetings(stars: DataFrame, step_seconds: int) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from forgelake.functions.columns import or_zero
 from forgelake.functions.events import STAR, has_type
 from forgelake.operators.frames import suffixed
-from forgelake.operators.joins import tiled_join
+from forgelake.operators.joins import lookup, tiled_join, with_group_size
 from forgelake.operators.ranking import top_per_group
 from forgelake.storage.folders import Folder
 from forgelake.storage.scratch import materialize, materialize_measured, scratch_folder
@@ -59,9 +59,8 @@ def _most_similar_first() -> list[Column]:
 def _usable_stars(silver: DataFrame) -> DataFrame:
     """The stars that can be shared, with the repository's `size` and the account's `reach` in stars."""
     stars = silver.where(has_type(STAR)).select(F.col("repo_name").alias("repo"), "actor_login").distinct()
-    sizes = stars.groupBy("repo").agg(F.count("*").alias("size")).where(F.col("size") >= MIN_SHARED)
-    sized = stars.join(sizes, "repo")
-    return sized.join(sized.groupBy("actor_login").agg(F.count("*").alias("reach")).where("reach > 1"), "actor_login")
+    sized = with_group_size(stars, "repo", "size", at_least=MIN_SHARED)
+    return with_group_size(sized, "actor_login", "reach", at_least=2)
 
 
 def _pairs_through_accounts(stars: DataFrame) -> DataFrame:
@@ -96,7 +95,7 @@ def _add_collectors(pairs: DataFrame, stars: DataFrame, count: int, scratch: Fol
         .join(suffixed(shelved.select("shelf", "size").distinct(), "a"), "shelf_a")
         .transform(top_per_group, ["shelf_a", "size_a"], _most_similar_first(), count + 1)
     )
-    offered = suffixed(shelved, "a").join(offers, ["shelf_a", "size_a"]).where("repo_a != repo_b")
+    offered = lookup(suffixed(shelved, "a"), offers, "shelf_a", "size_a").where("repo_a != repo_b")
     lower_bounds = pairs.unionByName(completed).unionByName(offered.select(pairs.columns))
     return lower_bounds.groupBy(_PAIR).agg(F.max("shared").alias("shared"))
 
@@ -108,9 +107,8 @@ def _shelf_overlaps(collectors: DataFrame, asked: DataFrame, scratch: Folder) ->
     collector that is on every shelf pairs none. Of the two left out, only the less widespread can be on both
     shelves, and one lookup settles that.
     """
-    spread = collectors.groupBy("actor_login").agg(F.count("*").alias("shelves"))
     standing = F.struct("shelves", "actor_login")
-    ranked = collectors.join(spread, "actor_login")
+    ranked = with_group_size(collectors, "actor_login", "shelves")
     left_out = materialize(ranked.groupBy("shelf").agg(F.max(standing).alias("left_out")), scratch)
     kept = ranked.join(left_out, "shelf").where(standing < F.col("left_out")).drop("left_out")
     sides = [suffixed(kept, side, "actor_login", "shelves") for side in "ab"]

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forgelake.operators.frames import suffixed
-from forgelake.operators.joins import tiled_join
+from forgelake.operators.joins import tiled_join, with_group_size
 from forgelake.operators.ranking import size_histogram
 from forgelake.storage.scratch import materialize, scratch_folder
 
@@ -51,10 +51,8 @@ def _reaches(part: Column, share: Fraction, whole: Column) -> Column:
 def _shareable_visits(silver: DataFrame, min_repos: int) -> DataFrame:
     """Pairs of account and repository that another account visits too, with `size` and `visitors`."""
     visits = silver.select(F.col("actor_login").alias("actor"), "repo_name").distinct()
-    sizes = visits.groupBy("actor").agg(F.count("*").alias("size")).where(F.col("size") >= min_repos)
-    sized = visits.join(sizes, "actor")
-    visitors = sized.groupBy("repo_name").agg(F.count("*").alias("visitors"))
-    return sized.join(visitors.where("visitors > 1"), "repo_name")
+    sized = with_group_size(visits, "actor", "size", at_least=min_repos)
+    return with_group_size(sized, "repo_name", "visitors", at_least=2)
 
 
 def _candidates(visits: DataFrame, threshold: Fraction) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from forgelake.functions.columns import or_zero, sums
 from forgelake.functions.events import is_declared_bot
 from forgelake.graph.network import Network, both_directions, relabel
+from forgelake.operators.joins import lookup
 from forgelake.storage.folders import Folder
 from forgelake.storage.scratch import materialize, materialize_measured, scratch_folder
 
@@ -37,11 +38,12 @@ def _move_nodes(network: Network, labels: DataFrame, scratch: Folder) -> DataFra
     moved, standing = [], labels.where(F.col("kind") == "repo")
     for side, other in (("actor", "repo"), ("repo", "actor")):
         volumes = standing.groupBy("target").agg(F.sum("links").alias("volume"))
-        neighbours = standing.join(volumes, "target").select(F.col("node").alias(other), "target", "volume")
+        neighbours = lookup(standing, volumes, "target").select(F.col("node").alias(other), "target", "volume")
         ties = network.links.join(neighbours, other).groupBy(F.col(side).alias("node"), "target", "volume").count()
         gain = F.col("count") - F.col("links") * (F.col("volume") / max(network.link_count, 1))
         best = F.max_by("target", F.struct(gain, F.xxhash64("target"))).alias("target")
-        standing = materialize(ties.join(network.nodes, "node").groupBy("node", "kind", "links").agg(best), scratch)
+        choices = lookup(ties, network.nodes, "node").groupBy("node", "kind", "links").agg(best)
+        standing = materialize(choices, scratch)
         moved.append(standing)
     return moved[0].unionByName(moved[1])
 
@@ -62,9 +64,8 @@ def _mergers(ties: DataFrame, link_count: int) -> DataFrame:
     """The communities that join their best neighbour now, each with its `gain` in modularity."""
     ends = 2.0 * max(link_count, 1)
     shares = ties.groupBy("node").agg((F.sum("weight") / ends).alias("share"))
-    options = (
-        ties.where("node != neighbour").join(shares, "node").join(shares.toDF("neighbour", "other_share"), "neighbour")
-    )
+    options = lookup(ties.where("node != neighbour"), shares, "node")
+    options = lookup(options, shares.toDF("neighbour", "other_share"), "neighbour")
     option = F.struct(
         (2 * (F.col("weight") / ends - F.col("share") * F.col("other_share"))).alias("gain"),
         F.xxhash64("neighbour").alias("lot"),
@@ -73,4 +74,4 @@ def _mergers(ties: DataFrame, link_count: int) -> DataFrame:
     )
     wishes = options.groupBy("node").agg(F.max(option).alias("best")).where("best.gain > 0 AND best.is_larger")
     wishes = wishes.select("node", "best.target", "best.gain")
-    return wishes.join(wishes.select(F.col("node").alias("target")), "target", "left_anti")
+    return lookup(wishes, wishes.select(F.col("node").alias("target")), "target", how="anti")

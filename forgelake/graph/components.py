@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from forgelake.functions.events import is_declared_bot
 from forgelake.graph.network import Network, both_directions, relabel
+from forgelake.operators.joins import lookup
 from forgelake.storage.folders import Folder
 from forgelake.storage.scratch import materialize, materialize_measured, scratch_folder
 
@@ -28,7 +29,7 @@ def collaboration_components(silver: DataFrame) -> DataFrame:
             F.count_if(~is_repo).alias("component_actors"),
         )
         repos = members.where(is_repo).select("node", F.col("name").alias("repo_name"))
-        return materialize(repos.join(components, "node").drop("node"))
+        return materialize(lookup(repos, components, "node").drop("node"))
 
 
 def component_moves(edges: DataFrame, scratch: Folder) -> DataFrame:

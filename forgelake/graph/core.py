@@ -3,11 +3,17 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forgelake.graph.network import SIDES, Network, link_ends
+from forgelake.graph.components import component_moves
+from forgelake.graph.network import SIDES, Network, link_ends, relabel
+from forgelake.operators.joins import lookup
+from forgelake.storage.folders import Folder
 from forgelake.storage.scratch import materialize, materialize_measured, scratch_folder
 
 CORE_LINKS = 3
 
+# Peeling that takes this many passes is taken to be crawling along chains.
+PATIENCE = 10
+
 
 def collaboration_core(silver: DataFrame, min_links: int = CORE_LINKS) -> DataFrame:
     """The largest set of accounts and repositories in which each member links to `min_links` others.
@@ -16,12 +22,38 @@ def collaboration_core(silver: DataFrame, min_links: int = CORE_LINKS) -> DataFr
     """
     with scratch_folder(silver.sparkSession) as scratch:
         network = Network.of(silver, scratch)
-        links, remaining, before = network.links, network.link_count, None
+        links, remaining, before, passes = network.links, network.link_count, None, 0
         while remaining and remaining != before:
-            for side in SIDES:
-                weak = links.groupBy(side).count().where(F.col("count") < min_links)
-                links = links.join(weak, side, "left_anti")
+            passes += 1
+            links = _peel(links, min_links) if passes % PATIENCE else _drop_doomed_chains(links, min_links, scratch)
             links, seen = materialize_measured(links, scratch, links=F.count("*"))
             before, remaining = remaining, seen["links"]
         members = link_ends(links).select(F.col("name").alias("node"), F.col("links").alias("core_links"))
         return materialize(network.nodes.join(members, "node").select("kind", "name", "core_links"))
+
+
+def _peel(links: DataFrame, min_links: int) -> DataFrame:
+    for side in SIDES:
+        links = lookup(links, links.groupBy(side).count().where(F.col("count") < min_links), side, how="anti")
+    return links
+
+
+def _drop_doomed_chains(links: DataFrame, min_links: int, scratch: Folder) -> DataFrame:
+    """Drop the weak nodes, and all that are connected to one through nodes without a link to spare.
+
+    Such nodes fall like dominoes. As connected components they are found in logarithmically many steps,
+    where peeling would take one pass for each.
+    """
+    fragile = link_ends(links).where(F.col("links") <= min_links).select(F.col("name").alias("node"), "links")
+    fragile = materialize(fragile, scratch)
+    moves = component_moves(materialize(_filter_ends(links, fragile, "semi"), scratch).toDF("a", "b"), scratch)
+    chained = materialize(relabel(fragile.withColumn("chain", F.col("node")), moves, "chain"), scratch)
+    broken = chained.where(F.col("links") < min_links).select("chain").distinct()
+    return _filter_ends(links, lookup(chained, broken, "chain", how="semi"), "anti")
+
+
+def _filter_ends(links: DataFrame, nodes: DataFrame, how: str) -> DataFrame:
+    """The links with both ends (`semi`) or with neither end (`anti`) among `nodes`."""
+    for side in SIDES:
+        links = lookup(links, nodes.select(F.col("node").alias(side)), side, how=how)
+    return links

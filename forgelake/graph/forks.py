@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from forgelake.functions.columns import or_zero
 from forgelake.functions.events import FORK
+from forgelake.operators.joins import with_group_size
 from forgelake.sources.payloads import detailed_events
 from forgelake.storage.folders import Folder
 from forgelake.storage.scratch import materialize, materialize_measured, scratch_folder
@@ -17,8 +18,7 @@ def fork_lineage(lines: DataFrame) -> DataFrame:
     with scratch_folder(lines.sparkSession) as scratch:
         traced = _trace_roots(parents, scratch)
         rooted = traced.where("rooted").select("fork_id", "parent_id", F.col("ancestor").alias("root_id"), "depth")
-        families = rooted.groupBy("root_id").agg(F.count("*").alias("family_size"))
-        sized = rooted.join(families, "root_id").select(*rooted.columns, "family_size")
+        sized = with_group_size(rooted, "root_id", "family_size").select(*rooted.columns, "family_size")
         endless = traced.where("NOT rooted").select("fork_id", "parent_id")
         lineage = sized.unionByName(endless, allowMissingColumns=True)
         return materialize(lineage.withColumn("depth", F.col("depth").cast("int")))

@@ -5,15 +5,15 @@ from pyspark.sql import functions as F
 
 from forgelake.functions.columns import or_zero
 from forgelake.operators.frames import melt_names
+from forgelake.operators.skew import HOT_KEY_ROWS
 from forgelake.session import small_table
 from forgelake.storage.scratch import cached, materialize, materialize_measured, scratch_folder
 
 DAMPING = 0.85
 ITERATIONS = 20
-SHARD_LINKS = 100_000
 
 
-def influence_rank(silver: DataFrame, iterations: int = ITERATIONS, shard_links: int = SHARD_LINKS) -> DataFrame:
+def influence_rank(silver: DataFrame, iterations: int = ITERATIONS, shard_links: int = HOT_KEY_ROWS) -> DataFrame:
     """Every account with its incoming and outgoing links and its `score`. Scores add up to 1.
 
     A score is a `base` that all accounts share, plus what the account `received` over its links. Only the

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forgelake.operators.frames import melt_names
+from forgelake.operators.joins import lookup
 from forgelake.storage.folders import Folder
 from forgelake.storage.scratch import materialize, materialize_measured
 
@@ -54,5 +55,5 @@ def relabel(rows: DataFrame, moves: DataFrame, *columns: str) -> DataFrame:
     """In each of `columns`, replace a `node` of `moves` by its `target`. Other values stay."""
     for name in columns:
         targets = moves.select(F.col("node").alias(name), F.col("target").alias("new_label"))
-        rows = rows.join(targets, name, "left").withColumn(name, F.coalesce("new_label", name)).drop("new_label")
+        rows = lookup(rows, targets, name, how="left").withColumn(name, F.coalesce("new_label", name)).drop("new_label")
     return rows

@@ -7,7 +7,8 @@ as ordinary Python values.
 from __future__ import annotations
 
 import re
-from collections.abc import Collection
+from collections.abc import Collection, Iterable
+from contextlib import suppress
 from datetime import datetime, timedelta
 from typing import NamedTuple
 
@@ -67,6 +68,15 @@ def hours_spanning(hours: Collection[ArchiveHour]) -> list[ArchiveHour]:
     return hours_between(min(hours), max(hours)) if hours else []
 
 
+def hours_of_files(file_names: Iterable[str]) -> list[ArchiveHour]:
+    """The hours that the files stand for, in order. A name that is no real hour is passed over."""
+    hours = []
+    for name in file_names:
+        with suppress(ValueError):
+            hours.append(ArchiveHour.parse(name))
+    return sorted(hours)
+
+
 def describe_hours(hours: Collection[ArchiveHour]) -> str:
     """All of `hours` for a log message, consecutive ones folded into ranges."""
     runs: list[list[ArchiveHour]] = []

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from forgelake.functions.columns import sums
 from forgelake.graph.network import both_directions
+from forgelake.operators.joins import with_group_size
 from forgelake.operators.sequences import with_previous
 from forgelake.plans.gold import busiest_first
 from forgelake.plans.silver import timed
@@ -68,8 +69,8 @@ def _pulls(hops: DataFrame, repos: DataFrame) -> DataFrame:
     Every account has the same total weight, so one that roams everywhere says little about any pair. A
     repository also pulls itself, as strongly as its strongest neighbour, which stops pairs from swapping.
     """
-    votes = hops.join(hops.groupBy("actor_login").count(), "actor_login")
-    votes = votes.select("origin", "repo_name", (1 / F.col("count")).alias("weight"))
+    votes = with_group_size(hops, "actor_login", "hops")
+    votes = votes.select("origin", "repo_name", (1 / F.col("hops")).alias("weight"))
     ties = both_directions(votes, "origin", "repo_name").groupBy("node", "neighbour").agg(*sums("weight"))
     inertia = (
         ties.unionByName(repos, allowMissingColumns=True)

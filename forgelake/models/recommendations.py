@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from forgelake.functions.times import archive_hour_number, weeks_before
 from forgelake.graph.network import both_directions
 from forgelake.operators.frames import count_up
+from forgelake.operators.joins import lookup
 from forgelake.operators.ranking import top_per_group, with_position
 from forgelake.plans.gold import busiest_first
 from forgelake.session import small_table
@@ -78,7 +79,7 @@ def _neighbours(known: DataFrame, actors: DataFrame, catalogue: DataFrame) -> Da
     shard = F.pmod(F.xxhash64("repo"), F.ceil(F.col("repos") / SHARD_REPOS))
     taken_up = Window.partitionBy("actor_login", "shard").orderBy("since", "repo")
     context = F.array(*[F.lead("repo", steps).over(taken_up) for steps in range(1, CONTEXT_STEPS + 1)])
-    links = known.join(actors, "actor_login").withColumn("shard", shard).withColumn("context", context)
+    links = lookup(known, actors, "actor_login").withColumn("shard", shard).withColumn("context", context)
     links = links.select("repo", F.explode("context").alias("other"), (1 / F.col("repos")).alias("weight"))
     weights = both_directions(links.dropna(), "repo", "other").groupBy("node", "neighbour")
     weights = weights.agg(F.round(F.sum("weight"), _DIGITS).alias("weight"))
@@ -89,7 +90,7 @@ def _neighbours(known: DataFrame, actors: DataFrame, catalogue: DataFrame) -> Da
 
 
 def _walk_scores(known: DataFrame, neighbours: DataFrame) -> DataFrame:
-    reached = known.join(neighbours, "repo").select("actor_login", F.col("neighbour").alias("repo"), "weight")
+    reached = lookup(known, neighbours, "repo").select("actor_login", F.col("neighbour").alias("repo"), "weight")
     return reached.groupBy(_PAIR).agg(F.round(F.sum("weight"), _DIGITS).alias("score"))
 
 
@@ -107,5 +108,5 @@ def _baseline_hits(visited: DataFrame, known: DataFrame, count: int) -> int:
     """The accounts that visited one of the `count` most popular repositories that were new to them."""
     finds = visited.join(known, _PAIR, "left_anti").groupBy("actor_login").agg(F.min("repo").alias("find"))
     passed_over = F.count_if(F.col("repo") < F.col("find")).alias("passed_over")
-    places = known.join(finds, "actor_login").groupBy("actor_login", "find").agg(passed_over)
+    places = lookup(known, finds, "actor_login").groupBy("actor_login", "find").agg(passed_over)
     return places.where(F.col("find") - F.col("passed_over") <= count).count()

@@ -1,4 +1,4 @@
-"""A many-to-many join whose large groups are spread over many tasks."""
+"""Joins whose large groups are spread over many tasks."""
 
 from collections.abc import Sequence
 
@@ -8,6 +8,22 @@ from pyspark.sql import functions as F
 TILE_ROWS = 1024
 
 
+def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
+    """Join `rows`, in which a key may be hot, with a `table` that has few rows per key.
+
+    Adaptive execution splits a hot key only if both sides come straight from a shuffle and nothing relies on
+    the join's partitioning afterwards. A join with an aggregate on the same key, or followed by one, fails
+    that test silently. Recomputing the key on the way in and out hides the partitioning from the planner.
+    """
+    same_key = F.when(F.isnotnull(keys[0]), F.col(keys[0]))
+    return rows.join(table.withColumn(keys[0], same_key), list(keys), how).withColumn(keys[0], same_key)
+
+
+def with_group_size(rows: DataFrame, key: str, name: str, at_least: int = 1) -> DataFrame:
+    """The rows whose `key` has `at_least` rows, with that number in the column `name`."""
+    return lookup(rows, rows.groupBy(key).agg(F.count("*").alias(name)).where(F.col(name) >= at_least), key)
+
+
 def tiled_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], group_size: str, tile_rows: int = TILE_ROWS
 ) -> DataFrame:

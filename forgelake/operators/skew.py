@@ -6,6 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forgelake.operators.joins import lookup
 from forgelake.storage.scratch import materialize_measured
 
 # A key with no more rows than this is small enough to be sorted whole in one task.
@@ -25,7 +26,7 @@ def by_key_size(rows: DataFrame, key: str, whole: Step, sliced: Step, hot_rows:
     hot_keys, seen = materialize_measured(sizes.where(F.col("count") > hot_rows).select(key), keys=F.count("*"))
     if not seen["keys"]:
         return whole(rows.repartition(key))
-    ordinary, hot = (rows.join(hot_keys, key, how).select(rows.columns) for how in ("left_anti", "left_semi"))
+    ordinary, hot = (lookup(rows, hot_keys, key, how=how).select(rows.columns) for how in ("anti", "semi"))
     return whole(ordinary.repartition(key)).unionByName(sliced(hot))
 
 

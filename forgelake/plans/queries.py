@@ -3,16 +3,19 @@
 A query that stores tables puts them in `lake`, or without one in a fresh lake in the shared folder.
 """
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgelake.functions.times import is_bad_time
+from forgelake.hours import ArchiveHour
 from forgelake.plans import bronze, compaction, etl, gold, reissues
 from forgelake.plans.deduplication import store_first_deliveries
 from forgelake.plans.ranking_history import update_ranking_history
 from forgelake.plans.repo_totals import RepoTotals
 from forgelake.plans.silver import build_silver, silver_history, to_silver
-from forgelake.sources.datasets import latest_date, read_dataset
+from forgelake.sources.datasets import has_dataset, latest_date, read_dataset
 from forgelake.storage.lake import Lake
 
 
@@ -76,7 +79,7 @@ def reissue_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 def reload_reissued_hours(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Store the history, replace the reissued hours in it, and report on every hour."""
     lake = lake or Lake.fresh(spark)
-    build_silver(lake, bronze.import_history(lake, read_dataset(spark, data_dir, "bronze_events")))
+    build_silver(lake, _import_history(lake, data_dir))
     outcomes = reissues.reload_hours(lake, read_dataset(spark, data_dir, "reissued_events"))
     return reissues.reload_report(lake, outcomes)
 
@@ -84,8 +87,10 @@ def reload_reissued_hours(spark: SparkSession, data_dir: str, lake: Lake | None
 def merge_reissued_events(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Store the history, upsert the reissued events into it by id, and return the merged table."""
     lake = lake or Lake.fresh(spark)
-    bronze.import_history(lake, read_dataset(spark, data_dir, "bronze_events"))
-    actions, _ = reissues.merge_events(lake, read_dataset(spark, data_dir, "reissued_events"))
+    _import_history(lake, data_dir)
+    actions, changed = reissues.merge_events(lake, read_dataset(spark, data_dir, "reissued_events"))
+    if lake.silver.folder.exists():
+        build_silver(lake, changed)
     return reissues.with_actions(lake.bronze.read(), actions)
 
 
@@ -95,15 +100,18 @@ def deduplicate_events(spark: SparkSession, data_dir: str, lake: Lake | None = N
 
 
 def gold_incremental_refresh(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
-    """Bring the all-time repository totals up to the latest date, seeding them from the earlier history."""
+    """Bring the all-time repository totals up to the latest date, seeding them from the earlier history.
+
+    A batch is named after its last date. It is offered a second time to confirm that it has been recorded.
+    """
     totals = RepoTotals(lake or Lake.fresh(spark))
-    silver, latest = silver_history(spark, data_dir), latest_date(spark, data_dir).isoformat()
+    silver, today = silver_history(spark, data_dir), latest_date(spark, data_dir)
     if not totals.applied_batches():
-        totals.apply(f"before-{latest}", silver.where(F.col("date") < latest))
-    new_day = silver.where(F.col("date") == latest)
-    totals.apply(latest, new_day)
-    if totals.apply(latest, new_day):
-        raise RuntimeError(f"the receipt for {latest} was not kept, so the day is now counted twice")
+        totals.apply(str(today - timedelta(days=1)), silver.where(F.col("date") < str(today)))
+    new_days = silver.where(F.col("date") > totals.applied_batches()[-1])
+    totals.apply(str(today), new_days)
+    if totals.apply(str(today), new_days):
+        raise RuntimeError(f"the receipt for {today} was not kept, so the day is now counted twice")
     return totals.read()
 
 
@@ -115,6 +123,13 @@ def top_repos_per_hour(spark: SparkSession, data_dir: str, lake: Lake | None = N
 def compact_bronze_days(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Store the history by hour, compact it into daily files, and report on every day."""
     lake = lake or Lake.fresh(spark)
-    bronze.import_history(lake, read_dataset(spark, data_dir, "bronze_events"))
+    _import_history(lake, data_dir)
     compaction.compact_days(lake.bronze)
     return compaction.daily_report(lake.bronze)
+
+
+def _import_history(lake: Lake, data_dir: str) -> list[ArchiveHour]:
+    """Store the input history in bronze and return its hours, unless the lake's own bronze is the input."""
+    if data_dir == lake.root.path and not has_dataset(lake.spark, data_dir, "bronze_events"):
+        return []
+    return bronze.import_history(lake, read_dataset(lake.spark, data_dir, "bronze_events"))

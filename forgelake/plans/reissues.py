@@ -15,6 +15,7 @@ from forgelake import schemas
 from forgelake.functions.columns import nulls_last_key, or_zero
 from forgelake.functions.times import archive_hour_number, file_hour_columns, is_bad_time
 from forgelake.hours import ArchiveHour, describe_hours
+from forgelake.operators.joins import lookup
 from forgelake.plans.bronze import in_hours, rows_per_hour, to_bronze
 from forgelake.plans.deduplication import TIE_ORDER
 from forgelake.plans.silver import build_silver
@@ -111,7 +112,7 @@ def merge_events(lake: Lake, reissued: DataFrame) -> tuple[DataFrame, list[Archi
     with scratch_folder(lake.spark) as scratch:
         winners = materialize(_latest_versions(to_bronze(reissued.where(reason.isNull()))), scratch)
         locations = lake.bronze.read().select("id", *schemas.HOUR_COLUMNS)
-        matches = materialize(locations.join(winners, "id", "left_semi").distinct(), scratch)
+        matches = materialize(lookup(locations, winners, "id", how="semi").distinct(), scratch)
         changed = sorted(rows_per_hour(matches.unionByName(winners.select(matches.columns))))
         known = matches.select("id", F.lit("updated").alias("action")).distinct()
         actions = materialize(winners.select("id").join(known, "id", "left").fillna({"action": "inserted"}))

@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgelake import schemas
-from forgelake.hours import ArchiveHour
+from forgelake.hours import hours_of_files
 from forgelake.session import backlog_options, small_table
 from forgelake.sources.archives import scan_archives, take_stock
 from forgelake.sources.fetch import landed_archives
+from forgelake.storage.folders import Folder
 from forgelake.storage.lake import Lake
 
 DATASETS = {
@@ -27,16 +28,29 @@ DATASETS = {
 }
 
 
+class MissingDataset(ValueError):
+    def __init__(self, data_dir: str, name: str):
+        super().__init__(f"{data_dir} has no table {name}.parquet")
+
+
+def has_dataset(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether the folder holds the table as Parquet of its own."""
+    return (Folder(spark, data_dir) / f"{name}.parquet").exists()
+
+
 def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     lake = Lake(spark, data_dir)
-    table = lake.root / f"{name}.parquet"
-    if name in _FROM_LAKE and not table.exists() and (lake.raw.exists() or lake.bronze.folder.exists()):
+    if has_dataset(spark, data_dir, name):
+        return (lake.root / f"{name}.parquet").read_table(DATASETS[name])
+    if name in _FROM_LAKE and (lake.raw.exists() or lake.bronze.folder.exists()):
         return _FROM_LAKE[name](lake)
-    return table.read_table(DATASETS[name])
+    raise MissingDataset(data_dir, name)
 
 
 def stream_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A Parquet table as a stream of its files, those added later included."""
+    if not has_dataset(spark, data_dir, name):
+        raise MissingDataset(data_dir, name)
     reader = spark.readStream.schema(DATASETS[name]).options(**backlog_options(spark))
     # A stream takes a folder or a pattern; the braces make a pattern that also matches a single file.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
@@ -53,7 +67,7 @@ def _landed_files(lake: Lake) -> DataFrame:
 
 
 def _archive_lines(lake: Lake) -> DataFrame:
-    hours = sorted(map(ArchiveHour.parse, landed_archives(lake.raw)))
+    hours = hours_of_files(landed_archives(lake.raw))
     return scan_archives(lake.raw, take_stock(lake.raw, hours).readable)
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections import defaultdict
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
@@ -87,14 +87,8 @@ class Table(ABC):
             self._changes.write_json(name, entry)
             self._publish(name)
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Insert `rows` or put them in place of those with the same `keys`. A key keeps its partition."""
-        self.recover()
-        touched = self.partitions_of(rows)
-        self.revise(self.read(touched).join(rows, list(keys), "left_anti").unionByName(rows), touched)
-
     def has_change(self, change: str) -> bool:
-        return any((self._changes / f"{change}.{state}").exists() for state in ("pending", "done"))
+        return (self._changes / f"{change}.pending").exists() or (self._changes / "done" / change).exists()
 
     def recover(self) -> None:
         """Finish a revision that an earlier run staged but did not publish."""
@@ -108,7 +102,7 @@ class Table(ABC):
 
     def _publish(self, name: str) -> None:
         self._overwrite(*self._staged_change(name), clustered=True)
-        (self._changes / name).move_to(self._changes / f"{name.removesuffix('.pending')}.done")
+        (self._changes / name).move_to(self._changes / "done" / name.removesuffix(".pending"))
 
     @abstractmethod
     def _scan(self, partitions: Collection[Partition] | None) -> DataFrame:
@@ -122,6 +116,10 @@ class Table(ABC):
 class PartitionedTable(Table):
     """One Parquet folder with a `column=value` subfolder per partition."""
 
+    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Insert `rows` or put them in place of those with the same `keys`. A key keeps its partition."""
+        self._combine(rows, self.partitions_of(rows), lambda stored: stored.join(rows, list(keys), "left_anti"))
+
     def data_files(self, partitions: Collection[Partition] | None = None) -> dict[str, list[str]]:
         """The file names in each partition folder: of all partitions, or of at least the given ones."""
         pattern = "/".join([self._leading_glob(partitions), *["*=*"] * (len(self.partition_by) - 1)])
@@ -138,6 +136,16 @@ class PartitionedTable(Table):
     def subfolder(self, partition: Partition) -> str:
         return "/".join(f"{name}={value}" for name, value in zip(self.partition_by, partition))
 
+    def _combine(
+        self, rows: DataFrame, partitions: Collection[Partition], keep: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        """Store `rows` together with what `keep` leaves of the partitions. New partitions need no revision."""
+        self.recover()
+        if self.data_files(partitions):
+            self.revise(keep(self.read(partitions)).unionByName(rows.select(*self.columns)), partitions)
+        else:
+            self.replace(rows, partitions)
+
     def _leading_glob(self, partitions: Collection[Partition] | None) -> str:
         if partitions is None:
             return f"{self.partition_by[0]}=*"
@@ -177,10 +185,8 @@ class DailyTable(PartitionedTable):
 
     def replace_hours(self, rows: DataFrame, hours: Collection[Partition]) -> None:
         """Make `rows` the whole content of `hours`, carrying over the other hours of their dates."""
-        self.recover()
         days = {(date,) for date, _ in hours}
-        other_hours = self.read(days).where(~in_partitions(HOUR_COLUMNS, hours))
-        self.revise(other_hours.unionByName(rows.select(*self.columns)), days)
+        self._combine(rows, days, lambda stored: stored.where(~in_partitions(HOUR_COLUMNS, hours)))
 
 
 class EventTable(Table):

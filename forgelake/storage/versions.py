@@ -59,10 +59,12 @@ class UpsertTable:
         self._fold_after = fold_after
 
     def read(self) -> DataFrame:
-        base, batches = self._base.read(), self._unfolded()
-        if not batches:
-            return base
-        layers = {-1: base} | {version: slot.read_table(self._schema) for version, slot in batches.items()}
+        base = self._base.read()
+        layers = {version: slot.read_table(self._schema) for version, slot in self._unfolded().items()}
+        if self._base.version() >= 0:
+            layers[-1] = base
+        if len(layers) <= 1:
+            return next(iter(layers.values()), base)
         rows = stack(layer.withColumn("version", F.lit(version)) for version, layer in layers.items())
         newest = F.max_by(F.struct(*base.drop(*self._keys).columns), "version").alias("newest")
         return rows.groupBy(self._keys).agg(newest).select(*self._keys, "newest.*").select(base.columns)

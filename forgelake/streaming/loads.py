@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from forgelake import schemas
 from forgelake.functions.times import calendar_day, is_bad_time
-from forgelake.hours import ArchiveHour
+from forgelake.hours import hours_of_files
 from forgelake.operators.skew import first_occurrences
 from forgelake.plans.bronze import in_hours, to_bronze
 from forgelake.plans.silver import to_silver
@@ -29,7 +29,7 @@ class ArchiveLoader(UpdateJob):
         return parse_lines(arrivals).withColumn("line", F.when(rejection_reason().isNotNull(), F.col("line")))
 
     def store(self, changes: DataFrame, batch: int) -> None:
-        landed = [ArchiveHour.parse(name) for (name,) in changes.select("file_name").distinct().collect()]
+        landed = hours_of_files(name for (name,) in changes.select("file_name").distinct().collect())
         hours = take_stock(self.lake.raw, landed).readable
         bronze = in_hours(to_bronze(only_events(changes).where(~is_bad_time("created_at"))), hours)
         self.lake.bronze.replace(bronze, hours, clustered=True)

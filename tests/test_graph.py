@@ -90,9 +90,11 @@ def test_components_follow_chains_of_any_length(spark):
     assert_same_rows(tuples(collaboration_components(events_of(spark, links))), expected)
 
 
-@pytest.mark.parametrize("count, has_core", [(220, True), (90, False)])
-def test_core_is_what_repeated_peeling_leaves(spark, count, has_core):
-    links = random_links(3, 55, count) + ODD_LINKS
+@pytest.mark.parametrize("count, ladder_rungs, has_core", [(220, 0, True), (90, 0, False), (220, 400, True)])
+def test_core_is_what_repeated_peeling_leaves(spark, count, ladder_rungs, has_core):
+    ladder = [(f"rung{rung}", f"ladder/{rung + step}") for rung in range(ladder_rungs) for step in range(3)]
+    ring = [(f"arc{rung}", f"ring/{(rung + step) % 400}") for rung in range(ladder_rungs) for step in range(3)]
+    links = random_links(3, 55, count) + ODD_LINKS + ladder + ring
     core = neighbours_of(links)
     while weak := {node for node, others in core.items() if len(others) < 3}:
         core = {node: others - weak for node, others in core.items() if node not in weak}

@@ -3,13 +3,17 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from forgelake.operators.joins import with_group_size
 from forgelake.plans import gold
 from forgelake.plans.bronze import import_history, to_bronze
 from forgelake.plans.ranking_history import hourly_rankings
 from forgelake.plans.silver import silver_history, to_silver
 from forgelake.registry import named_queries
+from forgelake.session import scoped_settings
 from forgelake.sources.archives import only_events, parse_lines, scan_archives
+from forgelake.storage.scratch import materialize
 from tests.builders import bronze, event, hour, land, line
 
 
@@ -43,6 +47,20 @@ def test_sequences_of_ordinary_keys_take_one_shuffle(spark, odd_tables, name):
     assert len(re.findall(r"\(\d+\) Exchange", plan_of(named_queries()[name](spark, odd_tables)))) == 1
 
 
+def test_a_hot_key_is_split_in_a_join_between_aggregations_on_that_key(spark):
+    as_if_large = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+    }
+    rows = materialize(spark.range(0, 100_000, 1, 8).selectExpr("id", "if(id % 20 > 0, 0, id) AS key"))
+    with scoped_settings(spark, as_if_large, override=True):
+        totals = with_group_size(rows, "key", "size").groupBy("key", "size").agg(F.max("id"))
+        assert (0, 95_001, 99_999) in totals.collect()
+    assert "skew=true" in plan_of(totals)
+
+
 def test_rankings_per_group_are_cut_before_the_shuffle(spark, odd_tables):
     assert "row_number(), 100, Partial" in plan_of(hourly_rankings(silver_history(spark, odd_tables)))
 
