@@ -6,9 +6,11 @@ import json
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from contextlib import suppress
 from inspect import signature
 from typing import Any
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from forgelake.hours import ArchiveHour, hours_between
@@ -35,6 +37,7 @@ VIEWS = {
     "dashboard": dashboard.dashboard_panels,
 }
 _VIEWS_WITH_LIMIT = ("repos", "contributors", "dashboard")
+_SETTINGS = {"spark.ui.showConsoleProgress": "false"}
 
 
 class CommandFailed(RuntimeError):
@@ -47,8 +50,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("forgelake").setLevel(logging.INFO)
     try:
-        args.run(Lake(build_session(args.master), args.lake), args)
-    except (CommandFailed, WarehouseNotBuilt, ValueError) as problem:
+        args.run(Lake(build_session(args.master, _SETTINGS), args.lake), args)
+    except (CommandFailed, WarehouseNotBuilt, AnalysisException, ValueError) as problem:
         log.error("%s", problem)
         return 1
     return 0
@@ -119,8 +122,9 @@ def _query(lake: Lake, args: Namespace) -> None:
 
 
 def _print(rows: DataFrame) -> None:
-    for row in rows.toLocalIterator():
-        print(json.dumps(row.asDict(recursive=True), default=str))
+    with suppress(BrokenPipeError):
+        for row in rows.toLocalIterator():
+            print(json.dumps(row.asDict(recursive=True), default=str))
 
 
 def _parameter(text: str) -> tuple[str, Any]:

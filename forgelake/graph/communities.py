@@ -6,6 +6,8 @@ merges only into a larger one that stays. Labels spread along links alone, so a
 components.
 """
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,13 +23,16 @@ MIN_GAIN = 0.01
 REFINEMENTS = 2
 
 
-def communities(silver: DataFrame) -> DataFrame:
-    """Every account and repository with its number of `links` and its `community`, declared bots aside."""
+def communities(silver: DataFrame, max_levels: int | None = None, refinements: int = REFINEMENTS) -> DataFrame:
+    """Every account and repository with its number of `links` and its `community`, declared bots aside.
+
+    Stopping after `max_levels` of merging gives smaller communities.
+    """
     with scratch_folder(silver.sparkSession) as scratch:
         network = Network.of(silver.where(~is_declared_bot()), scratch)
         labels = _move_nodes(network, network.nodes.withColumn("target", F.col("node")), scratch)
-        labels = _merge_communities(network, labels, scratch)
-        for _ in range(REFINEMENTS):
+        labels = _merge_communities(network, labels, max_levels, scratch)
+        for _ in range(refinements):
             labels = _move_nodes(network, labels, scratch)
         placed = network.nodes.join(labels.select("node", F.col("target").alias("community")), "node")
         return materialize(placed.drop("node"))
@@ -48,15 +53,17 @@ def _move_nodes(network: Network, labels: DataFrame, scratch: Folder) -> DataFra
     return moved[0].unionByName(moved[1])
 
 
-def _merge_communities(network: Network, labels: DataFrame, scratch: Folder) -> DataFrame:
+def _merge_communities(network: Network, labels: DataFrame, max_levels: int | None, scratch: Folder) -> DataFrame:
     """Merge whole communities, level by level, on the shrinking graph of the ties between them."""
     ties = both_directions(network.links, "actor", "repo").withColumn("weight", F.lit(1))
-    moves, gain = labels, 1.0
-    while gain >= MIN_GAIN:
+    moves = labels
+    for level in count(1):
         ties = relabel(ties, moves, "node", "neighbour").groupBy("node", "neighbour").agg(*sums("weight"))
         ties = materialize(ties, scratch)
         moves, seen = materialize_measured(_mergers(ties, network.link_count), scratch, gain=or_zero(F.sum("gain")))
-        labels, gain = relabel(labels, moves, "target"), seen["gain"]
+        labels = relabel(labels, moves, "target")
+        if seen["gain"] < MIN_GAIN or level == max_levels:
+            break
     return materialize(labels, scratch)
 
 

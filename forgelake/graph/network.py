@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from forgelake.operators.frames import melt_names
 from forgelake.operators.joins import lookup
+from forgelake.operators.ranking import with_position
 from forgelake.storage.folders import Folder
 from forgelake.storage.scratch import materialize, materialize_measured
 
@@ -17,7 +18,7 @@ SIDES = ("actor", "repo")
 
 @dataclass(frozen=True)
 class Network:
-    """Numbered nodes, so that iterations shuffle numbers instead of names.
+    """Nodes numbered in name order, so that iterations shuffle numbers and break ties alike in every run.
 
     `nodes` has `kind`, `name`, `links` and the number `node`; `links` has the numbers `actor` and `repo`.
     """
@@ -31,7 +32,8 @@ class Network:
         """Link each account to the repositories in which it has an event."""
         pairs = silver.select(F.col("actor_login").alias("actor"), F.col("repo_name").alias("repo")).distinct()
         links, seen = materialize_measured(pairs, scratch, links=F.count("*"))
-        nodes = materialize(link_ends(links).withColumn("node", F.monotonically_increasing_id()), scratch)
+        numbered = with_position(link_ends(links), ["name", "kind"], scratch)
+        nodes = materialize(numbered.withColumnRenamed("position", "node"), scratch)
         for side in SIDES:
             numbers = nodes.where(F.col("kind") == side).select(F.col("name").alias(side), "node")
             links = links.join(numbers, side).drop(side).withColumnRenamed("node", side)

@@ -1,9 +1,8 @@
 """Recommend new repositories to each account from what similar accounts work on.
 
-This is an item-based nearest-neighbour model of a random walk: from an account to one of its repositories, to
-another account active there, and on to one of that account's repositories. The walk moves between
-repositories that an account took up close together in time, so its size is linear in the history even for an
-account that is everywhere. Where it offers too little, popular repositories fill the list.
+An account's peers are the accounts of its community, and it is offered the repositories in which most of its
+peers work. Each community has one chart, so neither accounts nor repositories are ever compared in pairs. Where
+a chart offers too little, the most popular repositories of all fill the list.
 
 Inside the job a repository goes by its place in the order of popularity, the number `repo`.
 """
@@ -13,11 +12,11 @@ from __future__ import annotations
 import logging
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forgelake.functions.times import archive_hour_number, weeks_before
-from forgelake.graph.network import both_directions
+from forgelake.functions.times import weeks_before
+from forgelake.graph.communities import communities
 from forgelake.operators.frames import count_up
 from forgelake.operators.joins import lookup
 from forgelake.operators.ranking import top_per_group, with_position
@@ -29,12 +28,10 @@ from forgelake.storage.scratch import materialize, scratch_folder
 log = logging.getLogger(__name__)
 
 RECOMMENDATIONS = 10
-CONTEXT_STEPS = 4
-NEIGHBOURS = 30
-SHARD_REPOS = 10_000
 
-# Sums are cut to this many digits, so that ties do not depend on the order of addition.
-_DIGITS = 9
+# Merging for longer gives communities too broad to say much about one member.
+PEER_GROUP_LEVELS = 4
+
 _PAIR = ["actor_login", "repo"]
 
 
@@ -45,19 +42,20 @@ def recommend_repos(silver: DataFrame, today: date, folder: Folder, count: int =
     """
     is_last_week = weeks_before(today) <= 0
     with scratch_folder(silver.sparkSession) as scratch:
-        history = silver.where(~is_last_week).groupBy("actor_login", "repo_name")
-        history = materialize(history.agg(F.min(archive_hour_number()).alias("since")), scratch)
+        training = silver.where(~is_last_week)
+        history = materialize(training.select("actor_login", "repo_name").distinct(), scratch)
         actors = materialize(history.groupBy("actor_login").agg(F.count("*").alias("repos")), scratch)
         popularity = history.groupBy("repo_name").agg(F.count("*").alias("actors"))
         catalogue = with_position(popularity, busiest_first("repo_name", "actors"), scratch)
         catalogue = materialize(catalogue.withColumnRenamed("position", "repo"), scratch)
-        known = materialize(history.join(catalogue, "repo_name").select(*_PAIR, "since"), scratch)
+        known = materialize(history.join(catalogue, "repo_name").select(_PAIR), scratch)
 
-        walked = _walk_scores(known, _neighbours(known, actors, catalogue)).join(known, _PAIR, "left_anti")
-        walked = materialize(_best(walked, count).drop("position"), scratch)
-        served = walked.groupBy("actor_login").count().where(F.col("count") == count)
+        peers = communities(history, PEER_GROUP_LEVELS, refinements=0).where(F.col("kind") == "actor")
+        peers = peers.select(F.col("name").alias("actor_login"), "links", "community")
+        favourites = materialize(_best(_peer_favourites(peers, known, count, scratch), count), scratch)
+        served = favourites.where(F.col("position") == count)
         fillers = _popular_unseen(actors.join(served, "actor_login", "left_anti"), known, count)
-        offers = walked.unionByName(fillers).groupBy(_PAIR).agg(F.max("score").alias("score"))
+        offers = favourites.drop("position").unionByName(fillers).groupBy(_PAIR).agg(F.max("score").alias("score"))
         lists = _best(offers, count).join(catalogue, "repo").select("actor_login", "position", "repo_name", "score")
         stored = (folder / "recommendations").write_table(lists)
 
@@ -74,31 +72,25 @@ def _best(offers: DataFrame, count: int) -> DataFrame:
     return top_per_group(offers, ["actor_login"], busiest_first("repo", "score"), count)
 
 
-def _neighbours(known: DataFrame, actors: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """Each repository's likeliest next repositories, with the `weight` of the step."""
-    shard = F.pmod(F.xxhash64("repo"), F.ceil(F.col("repos") / SHARD_REPOS))
-    taken_up = Window.partitionBy("actor_login", "shard").orderBy("since", "repo")
-    context = F.array(*[F.lead("repo", steps).over(taken_up) for steps in range(1, CONTEXT_STEPS + 1)])
-    links = lookup(known, actors, "actor_login").withColumn("shard", shard).withColumn("context", context)
-    links = links.select("repo", F.explode("context").alias("other"), (1 / F.col("repos")).alias("weight"))
-    weights = both_directions(links.dropna(), "repo", "other").groupBy("node", "neighbour")
-    weights = weights.agg(F.round(F.sum("weight"), _DIGITS).alias("weight"))
-    nearest = top_per_group(weights, ["node"], busiest_first("neighbour", "weight"), NEIGHBOURS)
-    return nearest.join(catalogue, F.col("node") == F.col("repo")).select(
-        "repo", "neighbour", (F.col("weight") / F.col("actors")).alias("weight")
-    )
-
+def _peer_favourites(peers: DataFrame, known: DataFrame, count: int, scratch: Folder) -> DataFrame:
+    """At least the first `count` entries of its community's chart that are new to each account.
 
-def _walk_scores(known: DataFrame, neighbours: DataFrame) -> DataFrame:
-    reached = lookup(known, neighbours, "repo").select("actor_login", F.col("neighbour").alias("repo"), "weight")
-    return reached.groupBy(_PAIR).agg(F.round(F.sum("weight"), _DIGITS).alias("score"))
+    The score is the number of peers in the repository. An account that knows n repositories finds its new
+    entries within the first n + `count`, so no more of the chart is read for it.
+    """
+    votes = lookup(known, peers, "actor_login").groupBy("community", "repo").count()
+    charts = with_position(votes, ["community", F.desc("count"), "repo"], scratch)
+    extents = charts.groupBy("community").agg(F.min("position").alias("top"), F.count("*").alias("entries"))
+    readers = lookup(peers, extents, "community").withColumn("depth", F.least(F.col("links") + count, "entries"))
+    places = count_up(readers, "depth", "place").selectExpr("actor_login", "top + place - 1 AS position")
+    offers = lookup(places, charts, "position").select(*_PAIR, F.col("count").cast("double").alias("score"))
+    return offers.join(known, _PAIR, "left_anti")
 
 
 def _popular_unseen(actors: DataFrame, known: DataFrame, count: int) -> DataFrame:
-    """At least the first `count` places that are new to each account, scored below every walk score.
+    """The same for the order of popularity, scored below every favourite.
 
-    An account that knows n repositories finds them within the first n + `count` places. Places beyond the
-    catalogue come last, and fall away when the names are joined.
+    Places beyond the catalogue come last, and fall away when the names are joined.
     """
     places = count_up(actors.withColumn("depth", F.col("repos") + count), "depth", "repo")
     return places.select(*_PAIR, (-F.col("repo")).cast("double").alias("score")).join(known, _PAIR, "left_anti")

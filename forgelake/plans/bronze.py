@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from forgelake import schemas
 from forgelake.functions.times import file_hour_columns, parse_event_time
 from forgelake.hours import ArchiveHour
-from forgelake.sources.archives import count_lines, only_events, parse_lines, scan_archives, take_stock
+from forgelake.sources.archives import count_lines, only_events, parse_lines, take_stock
 from forgelake.storage.lake import Lake
 from forgelake.storage.scratch import cached
 from forgelake.storage.tables import in_partitions
@@ -56,10 +56,10 @@ def load_bronze(lake: Lake, hours: Collection[ArchiveHour]) -> list[HourLoad]:
 
     Malformed lines are skipped and counted. One malformed time rejects its whole hour, because it suggests
     that the source changed its format. A rejected, damaged or missing hour keeps whatever it held before.
-    Each file is parsed once and written by the task that read it, without a shuffle.
+    Each line is parsed once and written by the task that parsed it.
     """
     stock = take_stock(lake.raw, hours)
-    with cached(parse_lines(scan_archives(lake.raw, stock.readable)).drop("line")) as parsed:
+    with cached(parse_lines(stock.lines()).drop("line")) as parsed:
         counts = {file_name: figures for file_name, *figures in count_lines(parsed).collect()}
         loads = [_judge(hour, *counts.get(hour.file_name, ())) for hour in stock.readable]
         accepted = loaded_hours(loads)

@@ -1,6 +1,6 @@
 """Read hourly archives of gzipped JSON lines and flatten the lines into event records.
 
-Gzip cannot be split, so each hourly file is read by one task and parallelism comes from the many files.
+Gzip cannot be split, so each hourly file is unpacked by one task and parallelism comes from the many files.
 """
 
 from __future__ import annotations
@@ -8,6 +8,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Collection
 from dataclasses import dataclass
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,30 +19,52 @@ from forgelake.functions.times import is_bad_time
 from forgelake.hours import ARCHIVE_GLOB, ArchiveHour, describe_hours
 from forgelake.session import backlog_options, small_table
 from forgelake.sources.fetch import ArchiveSource, fetch_hours, landed_archives
-from forgelake.sources.integrity import damaged_archives
+from forgelake.sources.integrity import sound_archives
 from forgelake.storage.folders import Folder
 from forgelake.storage.scratch import materialize_measured
 
 log = logging.getLogger(__name__)
 
+# Less text than this is parsed sooner than it is shuffled.
+MIN_TASK_TEXT_BYTES = 16 * 2**20
+
 
 @dataclass(frozen=True)
 class ArchiveStock:
     """Requested hours, sorted by the state of their file in the raw folder."""
 
-    readable: list[ArchiveHour]
+    raw: Folder
+    text_bytes: dict[ArchiveHour, int]
     damaged: list[ArchiveHour]
     missing: list[ArchiveHour]
 
+    @property
+    def readable(self) -> list[ArchiveHour]:
+        return list(self.text_bytes)
+
+    def lines(self, min_task_bytes: int = MIN_TASK_TEXT_BYTES) -> DataFrame:
+        """`scan_archives` of the readable hours, without leaving a large file to one task.
+
+        Parsing costs far more than unpacking. The lines of a file with over twice a core's share of the text,
+        such as a flooded hour or the only hour of a run, are therefore dealt out before they are parsed.
+        """
+        share = max(sum(self.text_bytes.values()) // self.raw.spark.sparkContext.defaultParallelism, min_task_bytes)
+        large = {hour: size for hour, size in self.text_bytes.items() if size > 2 * share}
+        usual = scan_archives(self.raw, [hour for hour in self.text_bytes if hour not in large])
+        if not large:
+            return usual
+        tasks = ceil(sum(large.values()) / share)
+        return usual.unionByName(scan_archives(self.raw, large).repartition(tasks, F.monotonically_increasing_id()))
+
 
 def take_stock(raw: Folder, hours: Collection[ArchiveHour]) -> ArchiveStock:
     """Find out which of `hours` can be read, and warn about the others."""
     landed = landed_archives(raw).intersection(hour.file_name for hour in hours)
-    damaged = damaged_archives(raw, sorted(landed))
-    sound = landed - damaged
+    sound = sound_archives(raw, sorted(landed))
     stock = ArchiveStock(
-        readable=[hour for hour in hours if hour.file_name in sound],
-        damaged=[hour for hour in hours if hour.file_name in damaged],
+        raw,
+        text_bytes={hour: sound[hour.file_name] for hour in hours if hour.file_name in sound},
+        damaged=[hour for hour in hours if hour.file_name in landed and hour.file_name not in sound],
         missing=[hour for hour in hours if hour.file_name not in landed],
     )
     if stock.damaged:
@@ -112,7 +135,7 @@ def count_lines(parsed: DataFrame) -> DataFrame:
 def ingest_archives(hours: Collection[ArchiveHour], source: ArchiveSource, raw: Folder) -> DataFrame:
     """Fetch the archives of `hours` that have not landed, and return the events of all sound ones."""
     fetch_hours(hours, source, raw)
-    lines = scan_archives(raw, take_stock(raw, hours).readable)
+    lines = take_stock(raw, hours).lines()
     parsed, seen = materialize_measured(
         parse_lines(lines).drop("line"), lines=F.count("*"), skipped=F.count("problem")
     )

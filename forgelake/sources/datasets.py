@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from forgelake import schemas
 from forgelake.hours import hours_of_files
 from forgelake.session import backlog_options, small_table
-from forgelake.sources.archives import scan_archives, take_stock
+from forgelake.sources.archives import take_stock
 from forgelake.sources.fetch import landed_archives
 from forgelake.storage.folders import Folder
 from forgelake.storage.lake import Lake
@@ -68,7 +68,7 @@ def _landed_files(lake: Lake) -> DataFrame:
 
 def _archive_lines(lake: Lake) -> DataFrame:
     hours = hours_of_files(landed_archives(lake.raw))
-    return scan_archives(lake.raw, take_stock(lake.raw, hours).readable)
+    return take_stock(lake.raw, hours).lines()
 
 
 _FROM_LAKE = {

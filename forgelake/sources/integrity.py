@@ -26,19 +26,19 @@ _PART = (
 )
 
 
-def damaged_archives(raw: Folder, file_names: Collection[str]) -> set[str]:
-    """Those of the named files in the raw folder that are not wholly gzip of UTF-8 text."""
+def sound_archives(raw: Folder, file_names: Collection[str]) -> dict[str, int]:
+    """The unpacked size of each named file in the raw folder that is wholly gzip of UTF-8 text."""
     raw_uri = raw.uri
 
-    def keep_damaged(files: Iterator[dict]) -> Iterator[dict]:
+    def keep_sound(files: Iterator[dict]) -> Iterator[dict]:
         for file in files:
             address = f"{raw_uri}/{file['file_name']}"
             found = inspect_gzip(read_blocks(address))
-            if found.state != SOUND or (not found.text_bytes and not any(read_blocks(address))):
-                yield file
+            if found.state == SOUND and (found.text_bytes or any(read_blocks(address))):
+                yield file | {"text_bytes": found.text_bytes}
 
     files = small_table(raw.spark, [(name,) for name in file_names], "file_name string")
-    return {row.file_name for row in map_records(files, keep_damaged, "file_name string").collect()}
+    return dict(map_records(files, keep_sound, "file_name string, text_bytes bigint").collect())
 
 
 def check_chunked_archives(chunks: DataFrame) -> DataFrame:

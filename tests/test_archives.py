@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from forgelake import ArchiveSource
 from forgelake.session import small_table
@@ -61,6 +62,17 @@ def test_stock_separates_readable_damaged_and_missing_hours(lake):
     assert (stock.readable, stock.damaged, stock.missing) == (hours[:2], hours[2:-1], hours[-1:])
 
 
+def test_the_lines_of_an_outsized_file_are_dealt_out(spark, lake):
+    land(lake.raw, hour(0), ["quiet"] * 10)
+    land(lake.raw, hour(1), ["flood"] * 5000)
+    lines = take_stock(lake.raw, [hour(0), hour(1)]).lines(min_task_bytes=100)
+    tasks = lines.withColumn("task", F.spark_partition_id()).groupBy("file_name", "line")
+    quiet, flood = sorted(tuples(tasks.agg(F.count("*"), F.count_distinct("task"))))
+    cores = spark.sparkContext.defaultParallelism
+    assert quiet == (hour(0).file_name, "quiet", 10, 1)
+    assert flood == (hour(1).file_name, "flood", 5000, cores if cores > 2 else 1)
+
+
 def test_chunked_archives_are_judged_as_their_joined_bytes(spark, lake):
     accent = "é".encode()
     sound = {

@@ -10,7 +10,7 @@ from tests.builders import hour, land, line
 
 @pytest.fixture
 def run(spark, lake, capsys, monkeypatch):
-    monkeypatch.setattr(cli, "build_session", lambda master: spark)
+    monkeypatch.setattr(cli, "build_session", lambda master, settings: spark)
 
     def command(*arguments, status=0):
         assert cli.main(["--lake", lake.root.path, *arguments]) == status
@@ -50,5 +50,7 @@ def test_a_damaged_archive_can_be_fetched_again(lake, run, tmp_path):
 
 def test_plain_mistakes_end_with_a_message(run, caplog):
     run("show", "summary", status=1)
+    run("sql", "SELECT nothing", status=1)
+    run("query", "top_repos", status=1)
     run("backfill", "2024-01-02-0", "2024-01-01-0", status=1)
     assert "rebuild the warehouse" in caplog.text and "reversed" in caplog.text
