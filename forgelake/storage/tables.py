@@ -60,7 +60,7 @@ class Table(ABC):
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """The rows of the given partitions, or of all. An interrupted revision reads as finished."""
         rows = self._scan(partitions)
-        for name in self._changes.glob("*.pending"):
+        for name in self._pending_changes():
             staged, replaced = self._staged_change(name)
             rows = rows.where(~in_partitions(self.partition_by, replaced)).unionByName(staged)
         return rows if partitions is None else rows.where(in_partitions(self.partition_by, partitions))
@@ -92,9 +92,12 @@ class Table(ABC):
 
     def recover(self) -> None:
         """Finish a revision that an earlier run staged but did not publish."""
-        for name in self._changes.glob("*.pending"):
+        for name in self._pending_changes():
             self._publish(name)
 
+    def _pending_changes(self) -> list[str]:
+        return self._changes.glob("*.pending")
+
     def _staged_change(self, name: str) -> tuple[DataFrame, list[Partition]]:
         entry = self._changes.read_json(name)
         rows = (self._changes / entry["rows"]).read_table(self.schema)
@@ -130,8 +133,10 @@ class PartitionedTable(Table):
         return dict(files)
 
     def leading_values(self) -> list[str]:
-        """The stored values of the first partition column."""
-        return [name.partition("=")[2] for name in self.folder.glob(self._leading_glob(None))]
+        """The stored values of the first partition column, those of an interrupted revision included."""
+        listed = {name.partition("=")[2] for name in self.folder.glob(self._leading_glob(None))}
+        staged = {str(first) for name in self._pending_changes() for first, *_ in self._staged_change(name)[1]}
+        return sorted(listed | staged)
 
     def subfolder(self, partition: Partition) -> str:
         return "/".join(f"{name}={value}" for name, value in zip(self.partition_by, partition))

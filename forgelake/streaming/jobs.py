@@ -89,7 +89,9 @@ class UpdateJob(StreamJob):
         with cached(changes):
             # State is committed only by a full pass over the batch, which `store` need not make.
             changes.count()
-            self.store(changes, batch)
+            # A stateful stream turns adaptive execution off, but the writes need it to size their files.
+            with scoped_settings(changes.sparkSession, {"spark.sql.adaptive.enabled": "true"}, override=True):
+                self.store(changes, batch)
 
     def _writer(self, output: DataFrame) -> DataStreamWriter:
         store = self._store_cached if self.caches_batches else self.store

@@ -25,16 +25,18 @@ class ArchiveLoader(UpdateJob):
     name = "archive_loader"
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
+        # A batch is usually a single file, which one task would otherwise have to parse alone.
+        parsed = parse_lines(arrivals.repartition(self.lake.spark.sparkContext.defaultParallelism))
         # Only the lines bound for quarantine need their text from here on.
-        return parse_lines(arrivals).withColumn("line", F.when(rejection_reason().isNotNull(), F.col("line")))
+        return parsed.withColumn("line", F.when(rejection_reason().isNotNull(), F.col("line")))
 
     def store(self, changes: DataFrame, batch: int) -> None:
         landed = hours_of_files(name for (name,) in changes.select("file_name").distinct().collect())
         hours = take_stock(self.lake.raw, landed).readable
         bronze = in_hours(to_bronze(only_events(changes).where(~is_bad_time("created_at"))), hours)
-        self.lake.bronze.replace(bronze, hours, clustered=True)
-        self.lake.silver.replace(to_silver(bronze), hours, clustered=True)
-        bad_line_table(self.lake).replace(in_hours(bad_lines(changes), hours), hours, clustered=True)
+        self.lake.bronze.replace(bronze, hours)
+        self.lake.silver.replace(to_silver(bronze), hours)
+        bad_line_table(self.lake).replace(in_hours(bad_lines(changes), hours), hours)
 
     def read(self) -> DataFrame:
         return self.lake.silver.read()

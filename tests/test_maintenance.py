@@ -125,6 +125,27 @@ def test_hours_of_a_compacted_day_can_still_be_replaced(spark, loaded):
     assert tuples(loaded.bronze.read([hour(1)]), "id") == [("x",)]
 
 
+def test_a_compacted_day_never_falls_back_to_its_old_hourly_files(spark, loaded, monkeypatch, tmp_path):
+    def lose_day_and_stop(*args, **kwargs):
+        (loaded.bronze.daily.folder / "date=2024-01-01").move_to(Folder(spark, str(tmp_path / "dropped")))
+        raise Stop
+
+    compaction.compact_days(loaded.bronze)
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(loaded.bronze.daily, "_overwrite", lose_day_and_stop)
+        loaded.bronze.replace(bronze(spark, [event(id="x", second=3600)]), [hour(1)])
+    assert sorted(row.id for row in loaded.bronze.read().collect()) == list("acdx")
+    loaded.bronze.replace(bronze(spark, [event(id="y")]), [hour(0)])
+    assert sorted(row.id for row in loaded.bronze.read().collect()) == list("cdxy")
+
+
+def test_refresh_of_a_lake_takes_in_every_day_since_the_last_one(spark, loaded):
+    queries.gold_incremental_refresh(spark, loaded.root.path, loaded)
+    import_history(loaded, bronze(spark, [event("bob", second=86400 * day) for day in (2, 3)]))
+    totals = queries.gold_incremental_refresh(spark, loaded.root.path, loaded)
+    assert tuples(totals) == [("ann/app", 7, 7, 0, 0, 0, 2, "2024-01-04")]
+
+
 def test_repo_totals_survive_repeats_and_stops(spark, lake, monkeypatch):
     days = [silver(spark, [event(actor, second=86400 * day) for actor in ("ann", f"new{day}")]) for day in range(3)]
     totals = RepoTotals(lake)
