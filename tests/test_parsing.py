@@ -1,6 +1,9 @@
 """Hours, raw lines and event times. The broken lines are made up for these tests."""
 
+import json
+from contextlib import suppress
 from datetime import datetime
+from random import Random
 
 import pytest
 
@@ -11,8 +14,8 @@ from forgelake.quality.schema_drift import field_inventory
 from forgelake.session import small_table
 from forgelake.sources.archives import parse_lines
 from forgelake.sources.payloads import detailed_events
-from tests.builders import hour
-from tests.comparison import tuples
+from tests.builders import hour, line
+from tests.comparison import assert_same_rows, tuples
 from tests.odd_tables import BAD_TIMES
 
 
@@ -20,6 +23,44 @@ def lines_of(spark, texts):
     return small_table(spark, [(hour(0).file_name, text) for text in texts], "file_name string, line string")
 
 
+def mangled_lines(count: int) -> list[str]:
+    """Copies of one event, each with a few pieces cut out or put in at random."""
+    random = Random(8)
+    payload = {"commits": [{"sha": "a"}, {"sha": "b"}], "issue": {"number": 3}, "ref": "main"}
+    pieces = ["", "", *'{}[]",:\\ \t0-.e', "null", "[]", "{}", '"x":', '"id":2,', "},{"]
+
+    def mangle(text: str) -> str:
+        for _ in range(random.randint(1, 3)):
+            place = random.randrange(len(text) + 1)
+            text = text[:place] + random.choice(pieces) + text[place + random.choice([0, 0, 1, 4, 16, 27]) :]
+        return text
+
+    return [mangle(line(payload=payload, org={"login": "acme"})) for _ in range(count)]
+
+
+def strict_value(document, path: str, kind: type):
+    for key in path.split("."):
+        document = document.get(key) if isinstance(document, dict) else None
+    return document if type(document) is kind else None
+
+
+def test_mangled_lines_read_as_they_do_with_a_strict_json_parser(spark):
+    texts, objects = mangled_lines(50_000), []
+    for text in texts:
+        with suppress(ValueError):
+            if isinstance(document := json.loads(text), dict):
+                objects.append((text, document))
+    shapes = {"actor": dict, "repo": dict, "org": dict, "public": bool}
+    events = [(text,) for text, doc in objects if all(isinstance(doc.get(k), shapes[k] | None) for k in shapes)]
+    paths = {"actor.login": str, "repo.id": int, "payload.issue.number": int, "payload.ref": str}
+    details = [tuple(strict_value(document, *path) for path in paths.items()) for _, document in objects]
+
+    lines = lines_of(spark, texts)
+
+    assert_same_rows(tuples(parse_lines(lines).where("problem IS NULL"), "line"), events)
+    assert_same_rows(tuples(detailed_events(lines), "actor_login", "repo_id", "issue_number", "ref"), details)
+
+
 def test_file_names_do_not_pad_the_hour():
     assert ArchiveHour.of(2024, 3, 5, 7).file_name == "2024-03-05-7.json.gz"
     assert ArchiveHour.parse("2024-03-05-7.json.gz") == ("2024-03-05", 7)
