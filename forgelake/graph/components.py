@@ -37,13 +37,14 @@ def component_moves(edges: DataFrame, scratch: Folder) -> DataFrame:
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2020): every node takes the name of the
     neighbour with the lowest hash, or keeps its own. The graph shrinks by a constant share at each level, so
-    even a long chain needs only logarithmically many levels.
+    even a long chain needs only logarithmically many levels. Each hash serves two levels, which is all that a star
+    needs: its hub takes the lowest name in the first, and hands it to every leaf in the second.
     """
     levels = []
     for level in count():
         candidates = both_directions(edges, "a", "b")
         candidates = candidates.select("node", F.explode(F.array("node", "neighbour")).alias("target"))
-        lowest = F.min_by("target", F.xxhash64(F.lit(level), "target")).alias("target")
+        lowest = F.min_by("target", F.xxhash64(F.lit(level // 2), "target")).alias("target")
         levels.append(materialize(candidates.groupBy("node").agg(lowest), scratch))
         contracted = relabel(edges, levels[-1], "a", "b").where("a != b")
         contracted = contracted.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()

@@ -69,6 +69,12 @@ def read_blocks(address: str, timeout_seconds: float | None = None) -> Iterator[
                 yield block
 
 
+def open_file(uri: str) -> pa.NativeFile:
+    """A stored file, for reading at any offset."""
+    file_system, path = _open_file_system(uri)
+    return file_system.open_input_file(path)
+
+
 def store_blocks(blocks: Iterable[bytes], folder_uri: str, name: str) -> tuple[int, str]:
     """Write a file that appears under `name` only when it is whole. Returns its size and SHA-256."""
     file_system, folder = _open_file_system(folder_uri)
