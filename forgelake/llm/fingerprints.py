@@ -84,7 +84,7 @@ def fingerprint(text: ColumnOrName, embedding: EditEmbedding = EditEmbedding())
 
 
 def likeness(one: ColumnOrName, other: ColumnOrName) -> Column:
-    """The share of equal samples in two fingerprints: 1 for equal texts, and about 0.1 at most for unrelated ones."""
+    """The share of equal samples in two fingerprints: 1 for equal texts, and by chance up to 0.2 for others."""
     samples = [F.regexp_extract_all(side, F.lit(".."), 0) for side in (one, other)]
     return 2 * F.size(F.array_remove(F.zip_with(*samples, lambda x, y: x == y), False)) / F.length(one)
 

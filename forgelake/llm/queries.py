@@ -13,7 +13,7 @@ from forgelake.storage.scratch import new_folder
 
 TABLES = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
-    "labels": "doc_id long, toxic long",
+    "labels": "doc_id long, quality long, toxic long",
 }
 END_OF_DOCUMENT_ID = 2
 
