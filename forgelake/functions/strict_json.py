@@ -5,13 +5,16 @@ therefore parsed inside an array, between two markers: they come out first and t
 exactly one value.
 """
 
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forgelake.functions.columns import ColumnOrName, column
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_MARKER = "_line_edge"
+# Drawn afresh by each process, so that no line can imitate it.
+_MARKER = f"_{secrets.token_hex(8)}"
 
 
 def is_json(line: ColumnOrName) -> Column:
@@ -46,6 +49,21 @@ def with_document(lines: DataFrame, schema: str) -> DataFrame:
     )
 
 
+def object_entries(path: str, schema: str) -> Column:
+    """The entries of an array in `document`, declared `array<string>`, as structs of `schema`; null unless objects.
+
+    Each entry is parsed on its own, so that a scalar or a repeated key in one costs nothing of the others.
+    """
+    # An entry that is itself a string looks the same here as the object it may spell. Few lines can have one.
+    no_quoted_object = ~F.col("line").rlike(r'[\[,]\s*+"[\s\\{]')
+    as_written = F.get_json_object("line", f"$.{path}")
+    entries = F.col(f"document.{path}")
+    objects = F.when(no_quoted_object, entries).otherwise(
+        F.transform(entries, lambda entry: F.when(as_written.contains(entry), entry))
+    )
+    return F.transform(objects, lambda entry: F.when(opens_object(entry), F.from_json(entry, schema, _STRICT)))
+
+
 def json_kind(value: ColumnOrName) -> Column:
     """The kind of a variant: object, array, string, boolean, null or number. Null for an absent value."""
     spark_type = F.substring_index(F.schema_of_variant(value), "<", 1)

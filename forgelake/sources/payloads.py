@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forgelake.functions.events import has_type
-from forgelake.functions.strict_json import is_json, opens_object, typed_value, with_document
+from forgelake.functions.strict_json import is_json, object_entries, opens_object, typed_value, with_document
 from forgelake.functions.times import parse_event_time
 
 # Leaves are variants, so that a wrongly typed value becomes null instead of being coerced.
@@ -19,7 +18,7 @@ DETAILED_EVENT = """
         action variant,
         number variant,
         ref variant,
-        commits array<variant>,
+        commits array<string>,
         pull_request struct<number variant, merged variant>,
         issue struct<number variant>,
         forkee struct<id variant>
@@ -40,7 +39,7 @@ _FIELDS = {
     "issue_number": ("payload.issue.number", "bigint"),
     "fork_id": ("payload.forkee.id", "bigint"),
 }
-_COMMIT_FIELDS = {"sha": "$.sha", "author_email": "$.author.email", "message": "$.message"}
+_COMMIT = "sha variant, author struct<email variant>, message variant"
 
 
 def detailed_events(lines: DataFrame, *types: str) -> DataFrame:
@@ -48,16 +47,19 @@ def detailed_events(lines: DataFrame, *types: str) -> DataFrame:
 
     Absent and wrongly typed values are null, and so is a malformed `created_at`.
     """
-    if types:
-        lines = lines.where(_may_name(types))
-    documents = with_document(lines, DETAILED_EVENT)
-    objects = documents.where(F.col("conforms") | (opens_object("line") & is_json("line")))
-    events = objects.select(
+    return event_documents(lines, DETAILED_EVENT, *types).select(
         *[typed_value(f"document.{path}", kind).alias(name) for name, (path, kind) in _FIELDS.items()],
         parse_event_time(typed_value("document.created_at", "string")).alias("created_at"),
-        F.transform("document.payload.commits", _commit).alias("commits"),
+        F.transform(object_entries("payload.commits", _COMMIT), _commit).alias("commits"),
     )
-    return events.where(has_type(*types)) if types else events
+
+
+def event_documents(lines: DataFrame, schema: str, *types: str) -> DataFrame:
+    """The lines that are exactly one JSON object, of the given event types or of any, parsed into `document`."""
+    if types:
+        lines = lines.where(_may_name(types))
+    objects = with_document(lines, schema).where(F.col("conforms") | (opens_object("line") & is_json("line")))
+    return objects.where(typed_value("document.type", "string").isin(*types)) if types else objects
 
 
 def _may_name(types: tuple[str, ...]) -> Column:
@@ -70,5 +72,5 @@ def _may_name(types: tuple[str, ...]) -> Column:
 
 
 def _commit(entry: Column) -> Column:
-    fields = {name: F.try_variant_get(entry, path, "variant") for name, path in _COMMIT_FIELDS.items()}
+    fields = {"sha": entry.sha, "author_email": entry.author.email, "message": entry.message}
     return F.struct(*[typed_value(value, "string").alias(name) for name, value in fields.items()])

@@ -94,6 +94,8 @@ def test_each_kind_of_bad_line_is_named(spark):
         '{"id":"1"}{"id":"2"}': "not_json",
         '{"id":"1"},{"id":"2"}': "not_json",
         '{"id":"1"}]}': "not_json",
+        '{"id":"1"},{"_line_edge":true}]} junk': "not_json",
+        '{"id":"2","_line_edge":"x"}': None,
         '{"id":"1"}],"values":[{"id":"2"}': "not_json",
         '{"actor":{"login":"a",}}': "not_json",
         '{"size":NaN}': "not_json",
@@ -147,6 +149,14 @@ def test_wrongly_typed_payload_values_are_null_and_spare_their_neighbours(spark)
     assert [commit.sha for commit in row.commits] == [None, None, "c"]
 
 
+def test_a_repeated_key_or_a_quoted_object_affects_only_its_own_commit(spark):
+    commits = '[{"sha":"a"},{"sha":"b","message":"x","message":"y"},"{\\"sha\\":\\"no\\"}",{"sha":"c 😀"}]'
+    text = f'{{"type":"PushEvent","payload":{{"commits":{commits},"ref":"main"}}}}'
+    [row] = detailed_events(lines_of(spark, [text]), "PushEvent").collect()
+    assert [commit.sha for commit in row.commits] == ["a", "b", None, "c 😀"]
+    assert (row.commits[1].message, row.ref) == ("y", "main")
+
+
 def test_field_inventory_counts_a_line_once_per_field(spark):
     inventory = field_inventory(lines_of(spark, ['{"a":{"b":"x","b":1},"a.b":2}', "{}"]))
     assert sorted(tuples(inventory, "field", "json_kind", "line_count", "share")) == [
