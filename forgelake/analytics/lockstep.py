@@ -1,12 +1,14 @@
 """Pairs of accounts that keep starring the same repositories at nearly the same time. The result is exact.
 
-Stars meet only within neighbouring time slots of one repository. A repository that goes viral would still
-pair up its whole crowd, so each account's two most crowded stars are set aside: two accounts in step on
-three repositories are also in step on one that neither set aside. The stars set aside are then looked up for
-the pairs that were found.
+Stars meet only within neighbouring time slots of one repository. A repository that goes viral would still pair up
+its whole crowd, so crowded stars are set aside, and compared only for accounts that have met in another way: through
+a star that one of them kept, or by sharing two crowded slots at once, which few of a crowd do.
+
+An account with very many crowded stars would have too many such combinations. It sets aside only its two most
+crowded ones, so that anyone in step with it on three repositories meets one of the stars that it kept.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forgelake.analytics.repos import first_stars
@@ -19,8 +21,9 @@ from forgelake.storage.scratch import materialize, scratch_folder
 STEP_SECONDS = 900
 MIN_REPOS = 3
 CROWD_STARS = 64
+MAX_SET_ASIDE = 16
 
-_PAIR = ["actor_a", "actor_b", "stars_a", "stars_b"]
+_PAIR = ["actor_a", "actor_b"]
 
 
 def lockstep_pairs(
@@ -28,35 +31,37 @@ def lockstep_pairs(
 ) -> DataFrame:
     """The pairs whose first stars lie within `step_seconds` of each other on at least `min_repos` repositories.
 
-    A repository is crowded if one slot has more than `crowd_stars` stars. That decides only how the work is
-    done, not the result.
+    A slot with more than `crowd_stars` stars is crowded. That decides only how the work is done, not the result.
     """
     with scratch_folder(silver.sparkSession) as scratch:
         stars = materialize(_eligible_stars(silver, step_seconds, min_repos), scratch)
-        crowded = stars.where(F.col("crowd") > crowd_stars)
-        aside = top_per_group(crowded, ["actor"], [F.desc("crowd"), F.desc("repo_name")], min_repos - 1)
-        aside = materialize(aside.groupBy("actor").agg(F.collect_list("repo_name").alias("aside")), scratch)
-        marked = stars.join(aside, "actor", "left").withColumn("aside", F.coalesce("aside", F.array()))
-        found = _meetings(marked.where(~F.array_contains("aside", F.col("repo_name"))), step_seconds)
-
-        unchecked = F.least(F.array_size("aside_a"), F.array_size("aside_b"))
-        lookups = found.where(F.col("count") + unchecked >= min_repos)
-        lookups = lookups.withColumn("repo_name", F.explode_outer(F.array_union("aside_a", "aside_b")))
+        accounts = materialize(_accounts(stars, min_repos, crowd_stars), scratch)
+        is_aside = F.array_contains("aside.repo_name", F.col("repo_name"))
+        marked = lookup(stars, accounts.drop("stars"), "actor").withColumn("is_aside", is_aside).drop("aside")
+
+        single = _single_meetings(marked, step_seconds).withColumn("counted", F.lit(1))
+        double = _double_meetings(accounts, min_repos).withColumn("counted", F.lit(0))
+        pairs = single.unionByName(double).groupBy(_PAIR).agg(F.sum("counted").alias("counted"))
         for side in "ab":
-            times = suffixed(crowded.select("repo_name", "actor", "second"), side, "repo_name")
-            lookups = lookups.join(times, ["repo_name", f"actor_{side}"], "left")
-        in_step = F.max("count") + F.count_if(_in_step(step_seconds))
-        pairs = lookups.groupBy(_PAIR).agg(in_step.alias("repos_in_step"))
+            pairs = lookup(pairs, suffixed(accounts, side), f"actor_{side}")
+
+        def has_partner(star: Column) -> Column:
+            return F.exists(
+                "aside_b",
+                lambda other: (other.repo_name == star.repo_name) & _in_step(star.second, other.second, step_seconds),
+            )
+
+        pairs = pairs.withColumn("repos_in_step", F.col("counted") + F.size(F.filter("aside_a", has_partner)))
         pairs = pairs.where(F.col("repos_in_step") >= min_repos)
-        return materialize(pairs.select("actor_a", "actor_b", "repos_in_step", "stars_a", "stars_b"))
+        return materialize(pairs.select(*_PAIR, "repos_in_step", "stars_a", "stars_b"))
 
 
-def _in_step(step_seconds: int) -> Column:
-    return F.abs(F.col("second_a") - F.col("second_b")) <= step_seconds
+def _in_step(one: Column, other: Column, step_seconds: int) -> Column:
+    return F.abs(one - other) <= step_seconds
 
 
 def _eligible_stars(silver: DataFrame, step_seconds: int, min_repos: int) -> DataFrame:
-    """The stars of accounts with enough `stars`, each with its repository's `crowd` in the fullest slot."""
+    """The stars of accounts with enough `stars`, each with its slot's `crowd` and its repository's `peak` crowd."""
     stars = first_stars(silver).select(
         "repo_name",
         F.col("actor_login").alias("actor"),
@@ -64,14 +69,48 @@ def _eligible_stars(silver: DataFrame, step_seconds: int, min_repos: int) -> Dat
         time_slot("starred_at", step_seconds).alias("slot"),
     )
     eligible = with_group_size(stars, "actor", "stars", at_least=min_repos)
-    crowds = eligible.groupBy("repo_name", "slot").count().groupBy("repo_name").agg(F.max("count").alias("crowd"))
-    return lookup(eligible, crowds, "repo_name")
+    crowds = eligible.groupBy("repo_name", "slot").agg(F.count("*").alias("crowd"))
+    crowds = crowds.withColumn("peak", F.max("crowd").over(Window.partitionBy("repo_name")))
+    return lookup(eligible, crowds, "repo_name", "slot")
+
+
+def _accounts(stars: DataFrame, min_repos: int, crowd_stars: int) -> DataFrame:
+    """Each account with its number of `stars` and those it sets `aside`, the most crowded repository first."""
+    order = [F.desc("peak"), F.desc("repo_name")]
+    crowded = top_per_group(stars.where(F.col("crowd") > crowd_stars), ["actor"], order, MAX_SET_ASIDE + 1)
+    listed = F.sort_array(F.collect_list(F.struct("peak", "repo_name", "slot", "second")), asc=False)
+    fits = (F.count("*") <= MAX_SET_ASIDE) & F.lit(min_repos >= 2)
+    aside = F.when(fits, listed).otherwise(F.slice(listed, 1, min_repos - 1)).alias("aside")
+    accounts = stars.select("actor", "stars").distinct().join(crowded.groupBy("actor").agg(aside), "actor", "left")
+    return accounts.withColumn("aside", F.coalesce("aside", F.array()))
+
+
+def _single_meetings(stars: DataFrame, step_seconds: int) -> DataFrame:
+    """A row per pair of accounts and repository on which they are in step, unless both have set that star aside."""
+    keys = ["repo_name", "slot"]
+    probes = stars.where("NOT is_aside").drop("crowd").withColumn("slot", F.explode(_around(F.col("slot"))))
+    probes = lookup(probes, stars.select(*keys, "crowd").distinct(), *keys)
+    met = tiled_join(suffixed(probes, "a", *keys, "crowd"), suffixed(stars, "b", *keys, "crowd"), keys, "crowd")
+    in_step = _in_step(F.col("second_a"), F.col("second_b"), step_seconds)
+    met = met.where("is_aside_b OR actor_a < actor_b").where(in_step)
+    return met.select(F.least(*_PAIR).alias("actor_a"), F.greatest(*_PAIR).alias("actor_b"))
+
+
+def _double_meetings(accounts: DataFrame, min_repos: int) -> DataFrame:
+    """The pairs of accounts whose stars set aside are neighbours on two repositories.
+
+    Of `min_repos` repositories in step, the two least crowded suffice, so each account leaves out its most crowded.
+    """
+    usable = accounts.where(F.size("aside") >= min_repos)
+    usable = usable.select("actor", F.slice("aside", max(min_repos - 1, 1), MAX_SET_ASIDE).alias("stars"))
+    twos = usable.withColumn("one", F.explode("stars")).withColumn("other", F.explode("stars"))
+    keys = {"repo_1": "one.repo_name", "slot_1": "one.slot", "repo_2": "other.repo_name", "slot_2": "other.slot"}
+    twos = twos.select("actor", *[F.col(source).alias(name) for name, source in keys.items()]).where("repo_1 < repo_2")
+    nearby = suffixed(twos, "b", *keys)
+    for slot in ("slot_1", "slot_2"):
+        nearby = nearby.withColumn(slot, F.explode(_around(F.col(slot))))
+    return suffixed(twos, "a", *keys).join(nearby, list(keys)).where("actor_a < actor_b").select(_PAIR)
 
 
-def _meetings(stars: DataFrame, step_seconds: int) -> DataFrame:
-    """Per pair of accounts, the `count` of repositories on which these stars are in step."""
-    left, right = (suffixed(stars, side, "repo_name", "slot", "crowd") for side in "ab")
-    nearby = right.withColumn("slot", F.explode(F.sequence(F.col("slot") - 1, F.col("slot") + 1)))
-    met = tiled_join(left, nearby, ["repo_name", "slot"], "crowd")
-    met = met.where((F.col("actor_a") < F.col("actor_b")) & _in_step(step_seconds))
-    return met.groupBy(*_PAIR, "aside_a", "aside_b").count()
+def _around(slot: Column) -> Column:
+    return F.sequence(slot - 1, slot + 1)

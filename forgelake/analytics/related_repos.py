@@ -5,24 +5,35 @@ A *collector*, which starred very many, would link a quadratic number, so its re
 one by one. Repositories with the same collectors form a *shelf*, and overlaps are counted between shelves.
 As far as collectors go, the best partners on a shelf are simply its repositories with the fewest stargazers,
 so only those few can reach a ranking without an ordinary account in common.
+
+Shelves are not paired one by one either. They are numbered in blocks, a collector brings one row to each pair of
+blocks, and the counts of such a tile are added up in a matrix. Only the entries that could rank leave it.
 """
 
+from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
+
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forgelake.functions.columns import or_zero
 from forgelake.functions.events import STAR, has_type
 from forgelake.operators.frames import suffixed
-from forgelake.operators.joins import lookup, tiled_join, with_group_size
-from forgelake.operators.ranking import top_per_group
+from forgelake.operators.joins import lookup, with_group_size
+from forgelake.operators.ranking import top_per_group, with_position
+from forgelake.sources.file_tasks import map_records
 from forgelake.storage.folders import Folder
 from forgelake.storage.scratch import materialize, materialize_measured, scratch_folder
 
 MIN_SHARED = 2
 RELATED_REPOS = 5
 COLLECTOR_STARS = 256
+BLOCK_SHELVES = 1024
 
 _SHELVES = ["shelf_a", "shelf_b"]
+_TILE = ["block_a", "block_b"]
 _PAIR = ["repo_a", "size_a", "repo_b", "size_b"]
 
 
@@ -76,13 +87,16 @@ def _add_collectors(pairs: DataFrame, stars: DataFrame, count: int, scratch: Fol
     """Complete the counts in `pairs`, and add the pairs that could rank by shared collectors alone."""
     # Two independent 64-bit digests identify a set of collectors without gathering it in one row.
     digests = [F.bit_xor(F.xxhash64(F.lit(seed), "actor_login")) for seed in (1, 2)]
-    shelved = materialize(stars.groupBy("repo", "size").agg(F.concat_ws(":", *digests).alias("shelf")), scratch)
+    marked = materialize(stars.groupBy("repo", "size").agg(F.concat_ws(":", *digests).alias("digest")), scratch)
+    best = marked.groupBy("digest").agg(F.min(F.struct("size", "repo")).alias("best"))
+    numbers = with_position(best, ["best"], scratch).select("digest", (F.col("position") - 1).alias("shelf"))
+    shelved = materialize(lookup(marked, numbers, "digest").drop("digest"), scratch)
     located = pairs
     for side in "ab":
         located = located.join(suffixed(shelved, side), [f"repo_{side}", f"size_{side}"])
     located = materialize(located, scratch)
     collectors = materialize(stars.join(shelved, "repo").select("shelf", "actor_login").distinct(), scratch)
-    overlaps = materialize(_shelf_overlaps(collectors, located.select(_SHELVES), scratch), scratch)
+    overlaps = materialize(_shelf_overlaps(collectors, located.select(_SHELVES), count + 1), scratch)
     completed = located.withColumnRenamed("shared", "ordinary").join(overlaps, _SHELVES)
     completed = completed.select(*_PAIR, (F.col("ordinary") + F.col("shared")).alias("shared"))
 
@@ -100,26 +114,52 @@ def _add_collectors(pairs: DataFrame, stars: DataFrame, count: int, scratch: Fol
     return lower_bounds.groupBy(_PAIR).agg(F.max("shared").alias("shared"))
 
 
-def _shelf_overlaps(collectors: DataFrame, asked: DataFrame, scratch: Folder) -> DataFrame:
-    """The collectors `shared` by the `asked` pairs of shelves and by every pair that shares two or more.
+def _shelf_overlaps(collectors: DataFrame, asked: DataFrame, places: int) -> DataFrame:
+    """The collectors `shared` by the `asked` pairs of shelves, and by the pairs that could fill one of `places`.
 
-    Two shelves that share two collectors still meet if each leaves out its most widespread one, so a
-    collector that is on every shelf pairs none. Of the two left out, only the less widespread can be on both
-    shelves, and one lookup settles that.
+    Shelves are numbered by their best repository. A partner is therefore beaten by every earlier one that shares as
+    many collectors, and it can rank only if fewer than `places` do.
     """
-    standing = F.struct("shelves", "actor_login")
-    ranked = with_group_size(collectors, "actor_login", "shelves")
-    left_out = materialize(ranked.groupBy("shelf").agg(F.max(standing).alias("left_out")), scratch)
-    kept = ranked.join(left_out, "shelf").where(standing < F.col("left_out")).drop("left_out")
-    sides = [suffixed(kept, side, "actor_login", "shelves") for side in "ab"]
-    met = tiled_join(*sides, ["actor_login"], "shelves").unionByName(asked, allowMissingColumns=True)
-    counted = met.groupBy(_SHELVES).agg(F.count("actor_login").alias("shared"))
-    for side in "ab":
-        counted = counted.join(suffixed(left_out, side), f"shelf_{side}")
-    a_is_rarer = F.col("left_out_a") < F.col("left_out_b")
-    probe = {
-        "actor_login": F.least("left_out_a", "left_out_b")["actor_login"],
-        "shelf": F.when(a_is_rarer, F.col("shelf_b")).otherwise(F.col("shelf_a")),
-    }
-    probed = counted.withColumns(probe).join(collectors.withColumn("found", F.lit(1)), list(probe), "left")
-    return probed.select(*_SHELVES, (F.col("shared") + or_zero("found")).alias("shared"))
+    size = BLOCK_SHELVES
+
+    def contenders(counts: np.ndarray) -> np.ndarray:
+        bar = counts
+        for _ in range(places):
+            # Each pass turns the highest earlier count into the next highest.
+            bar = np.pad(np.maximum.accumulate(np.minimum(counts, bar), axis=1), ((0, 0), (1, 0)))[:, :-1]
+        return (counts > bar) & (counts >= MIN_SHARED)
+
+    def count_tiles(rows: Iterator[dict]) -> Iterator[dict]:
+        for (block_a, block_b), meetings in groupby(rows, itemgetter(*_TILE)):
+            counts, wanted, visits = np.zeros((size, size), np.int32), np.zeros((size, size), bool), np.zeros((2, size))
+            for meeting in meetings:
+                left, right, is_asked = meeting["members_a"], meeting["members_b"], bool(meeting["is_asked"])
+                (wanted if is_asked else counts)[np.ix_(left, right)] += True
+                visits[0, left] += MIN_SHARED if is_asked else 1
+                visits[1, right] += MIN_SHARED if is_asked else 1
+            left, right = (np.flatnonzero(side >= MIN_SHARED) for side in visits)
+            counts, wanted = counts[np.ix_(left, right)], wanted[np.ix_(left, right)]
+            left, right = (block_a * size + left).tolist(), (block_b * size + right).tolist()
+            views = [(left, right, counts, wanted), (right, left, counts.T, wanted.T)]
+            for own, other, shared, needed in views[: 1 + (block_a != block_b)]:
+                for a, b in zip(*np.nonzero(needed | contenders(shared))):
+                    yield {"shelf_a": own[a], "shelf_b": other[b], "shared": shared.item(a, b)}
+
+    tiles = _tile_rows(collectors, asked).repartition(*_TILE).sortWithinPartitions(_TILE)
+    return map_records(tiles, count_tiles, "shelf_a bigint, shelf_b bigint, shared bigint")
+
+
+def _tile_rows(collectors: DataFrame, asked: DataFrame) -> DataFrame:
+    """Per unordered pair of blocks: each collector's shelves on both sides, and the pairs that are asked for."""
+
+    def block(shelf: str) -> Column:
+        return F.expr(f"{shelf} div {BLOCK_SHELVES}").alias(shelf.replace("shelf", "block"))
+
+    def members(shelf: str) -> Column:
+        return F.collect_set((F.col(shelf) % BLOCK_SHELVES).cast("short")).alias(shelf.replace("shelf", "members"))
+
+    holdings = collectors.groupBy("actor_login", block("shelf")).agg(members("shelf"))
+    met = suffixed(holdings, "a", "actor_login").join(suffixed(holdings, "b", "actor_login"), "actor_login")
+    questions = asked.groupBy("shelf_a", *map(block, _SHELVES)).agg(*map(members, _SHELVES))
+    rows = met.unionByName(questions.withColumn("is_asked", F.lit(True)), allowMissingColumns=True)
+    return rows.where("block_a <= block_b").select(*_TILE, "members_a", "members_b", "is_asked")
