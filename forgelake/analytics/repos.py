@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forgelake.functions.events import PULL_REQUEST, PUSH, STAR, has_type, is_declared_bot
-from forgelake.functions.times import calendar_day, week_start, weeks_before
+from forgelake.functions.times import calendar_day, since_days_before, week_start
+from forgelake.operators.joins import lookup
 from forgelake.operators.ranking import size_histogram, top_per_group, top_positions, with_larger_totals
 from forgelake.plans.gold import RANKING_SIZE, busiest_first
 from forgelake.plans.silver import timed
@@ -23,14 +24,14 @@ def first_stars(silver: DataFrame) -> DataFrame:
 
 def trending_repos(silver: DataFrame, today: date) -> DataFrame:
     """The 100 repositories whose distinct stargazers grew most from the week before to the week to `today`."""
-    stars = silver.where(has_type(STAR)).select("repo_name", "actor_login", weeks_before(today).alias("week"))
+    stars = silver.where(has_type(STAR) & since_days_before(today, 13) & (F.col("date") <= today.isoformat()))
     weekly = (
-        stars.where(F.col("week").isin(0, 1))
+        stars.select("repo_name", "actor_login", since_days_before(today, 6).alias("is_recent"))
         .distinct()
         .groupBy("repo_name")
         .agg(
-            F.count_if(F.col("week") == 0).alias("recent_stars"),
-            F.count_if(F.col("week") == 1).alias("prior_stars"),
+            F.count_if("is_recent").alias("recent_stars"),
+            F.count_if(~F.col("is_recent")).alias("prior_stars"),
         )
     )
     growing = weekly.withColumn("growth", F.col("recent_stars") - F.col("prior_stars")).where("growth > 0")
@@ -42,16 +43,15 @@ def rank_movement(silver: DataFrame, size: int = RANKING_SIZE) -> DataFrame:
     """Each day's `size` busiest repositories, with their position the day before, however low it was.
 
     No day is sorted in full. An earlier position is one plus the repositories with more events, read from a
-    histogram, plus those with as many events and an earlier name. The leaders, `size` rows a day, are the
-    only rows that are broadcast.
+    histogram, plus those with as many events and an earlier name.
     """
     with scratch_folder(silver.sparkSession) as scratch:
         daily = materialize(silver.groupBy("date", "repo_name").agg(F.count("*").alias("total_events")), scratch)
         leaders = materialize(top_per_group(daily, ["date"], busiest_first("repo_name"), size), scratch)
         day_before = F.date_sub(calendar_day("date"), 1).cast("string")
         sought = leaders.select(F.col("date").alias("ranked_on"), day_before.alias("date"), "repo_name")
-        found = daily.join(F.broadcast(sought), ["date", "repo_name"])
-        rivals = daily.withColumnRenamed("repo_name", "rival").join(F.broadcast(found), ["date", "total_events"])
+        found = materialize(daily.join(sought, ["date", "repo_name"]), scratch)
+        rivals = lookup(daily.withColumnRenamed("repo_name", "rival"), found, "date", "total_events")
         ahead = F.count_if(F.col("rival") < F.col("repo_name")).alias("tied_ahead")
         earlier = (
             rivals.groupBy(found.columns)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forgelake.operators.frames import suffixed
-from forgelake.operators.joins import tiled_join, with_group_size
+from forgelake.operators.joins import lookup, tiled_join, with_group_size
 from forgelake.operators.ranking import size_histogram
 from forgelake.storage.scratch import materialize, scratch_folder
 
@@ -27,8 +27,7 @@ def similar_actors(silver: DataFrame, min_repos: int = MIN_REPOS, threshold: Fra
         visits = materialize(_shareable_visits(silver, min_repos), scratch)
         memberships = [suffixed(visits.select("actor", "repo_name"), side, "repo_name") for side in "ab"]
         overlaps = (
-            _candidates(visits, threshold)
-            .join(memberships[0], "actor_a")
+            lookup(memberships[0], _candidates(visits, threshold), "actor_a")
             .join(memberships[1], ["actor_b", "repo_name"], "left_semi")
             .groupBy(_PAIR)
             .agg(F.count("*").alias("shared_repos"))
@@ -64,7 +63,7 @@ def _candidates(visits: DataFrame, threshold: Fraction) -> DataFrame:
     """
     room = (F.col("larger_members") + F.col("members")).alias("room")
     tiers = size_histogram(visits, ["actor"], "visitors").select("actor", "visitors", room)
-    rare = visits.join(tiers, ["actor", "visitors"]).where(_reaches(F.col("room"), threshold, F.col("size")))
+    rare = lookup(visits, tiers, "actor", "visitors").where(_reaches(F.col("room"), threshold, F.col("size")))
     overlap_share = threshold / (1 + threshold)
     rarest = rare.where(_reaches(F.col("room"), 2 * overlap_share, F.col("size")))
     smaller, larger = suffixed(rarest, "a", "repo_name", "visitors"), suffixed(rare, "b", "repo_name", "visitors")

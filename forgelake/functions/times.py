@@ -58,9 +58,9 @@ def week_start(time: ColumnOrName) -> Column:
     return F.date_sub(calendar_day(time), iso_weekday(time) - 1)
 
 
-def weeks_before(today: datetime.date, date: ColumnOrName = "date") -> Column:
-    """0 for `today` and the six days before it, 1 for the seven days before those, and so on."""
-    return F.floor(F.datediff(F.lit(today), calendar_day(date)) / 7)
+def since_days_before(today: datetime.date, days: int) -> Column:
+    """True for the archive dates from `days` before `today` on. As a plain comparison, it reaches the scan."""
+    return F.col("date") >= (today - datetime.timedelta(days=days)).isoformat()
 
 
 def hour_number(time: ColumnOrName) -> Column:

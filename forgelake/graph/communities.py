@@ -6,8 +6,6 @@ merges only into a larger one that stays. Labels spread along links alone, so a
 components.
 """
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,15 +21,16 @@ MIN_GAIN = 0.01
 REFINEMENTS = 2
 
 
-def communities(silver: DataFrame, max_levels: int | None = None, refinements: int = REFINEMENTS) -> DataFrame:
+def communities(silver: DataFrame, resolution: float = 1.0, refinements: int = REFINEMENTS) -> DataFrame:
     """Every account and repository with its number of `links` and its `community`, declared bots aside.
 
-    Stopping after `max_levels` of merging gives smaller communities.
+    A `resolution` above 1 demands that much more than chance of the ties between two communities before they merge,
+    and so gives smaller ones. Merging always runs until it has converged.
     """
     with scratch_folder(silver.sparkSession) as scratch:
         network = Network.of(silver.where(~is_declared_bot()), scratch)
         labels = _move_nodes(network, network.nodes.withColumn("target", F.col("node")), scratch)
-        labels = _merge_communities(network, labels, max_levels, scratch)
+        labels = _merge_communities(network, labels, resolution, scratch)
         for _ in range(refinements):
             labels = _move_nodes(network, labels, scratch)
         placed = network.nodes.join(labels.select("node", F.col("target").alias("community")), "node")
@@ -44,7 +43,7 @@ def _move_nodes(network: Network, labels: DataFrame, scratch: Folder) -> DataFra
     for side, other in (("actor", "repo"), ("repo", "actor")):
         volumes = standing.groupBy("target").agg(F.sum("links").alias("volume"))
         neighbours = lookup(standing, volumes, "target").select(F.col("node").alias(other), "target", "volume")
-        ties = network.links.join(neighbours, other).groupBy(F.col(side).alias("node"), "target", "volume").count()
+        ties = lookup(network.links, neighbours, other).groupBy(F.col(side).alias("node"), "target", "volume").count()
         gain = F.col("count") - F.col("links") * (F.col("volume") / max(network.link_count, 1))
         best = F.max_by("target", F.struct(gain, F.xxhash64("target"))).alias("target")
         choices = lookup(ties, network.nodes, "node").groupBy("node", "kind", "links").agg(best)
@@ -53,28 +52,28 @@ def _move_nodes(network: Network, labels: DataFrame, scratch: Folder) -> DataFra
     return moved[0].unionByName(moved[1])
 
 
-def _merge_communities(network: Network, labels: DataFrame, max_levels: int | None, scratch: Folder) -> DataFrame:
+def _merge_communities(network: Network, labels: DataFrame, resolution: float, scratch: Folder) -> DataFrame:
     """Merge whole communities, level by level, on the shrinking graph of the ties between them."""
     ties = both_directions(network.links, "actor", "repo").withColumn("weight", F.lit(1))
     moves = labels
-    for level in count(1):
+    while True:
         ties = relabel(ties, moves, "node", "neighbour").groupBy("node", "neighbour").agg(*sums("weight"))
         ties = materialize(ties, scratch)
-        moves, seen = materialize_measured(_mergers(ties, network.link_count), scratch, gain=or_zero(F.sum("gain")))
+        mergers = _mergers(ties, network.link_count, resolution)
+        moves, seen = materialize_measured(mergers, scratch, gain=or_zero(F.sum("gain")))
         labels = relabel(labels, moves, "target")
-        if seen["gain"] < MIN_GAIN or level == max_levels:
-            break
-    return materialize(labels, scratch)
+        if seen["gain"] < MIN_GAIN:
+            return materialize(labels, scratch)
 
 
-def _mergers(ties: DataFrame, link_count: int) -> DataFrame:
+def _mergers(ties: DataFrame, link_count: int, resolution: float) -> DataFrame:
     """The communities that join their best neighbour now, each with its `gain` in modularity."""
     ends = 2.0 * max(link_count, 1)
     shares = ties.groupBy("node").agg((F.sum("weight") / ends).alias("share"))
     options = lookup(ties.where("node != neighbour"), shares, "node")
     options = lookup(options, shares.toDF("neighbour", "other_share"), "neighbour")
     option = F.struct(
-        (2 * (F.col("weight") / ends - F.col("share") * F.col("other_share"))).alias("gain"),
+        (2 * (F.col("weight") / ends - resolution * F.col("share") * F.col("other_share"))).alias("gain"),
         F.xxhash64("neighbour").alias("lot"),
         F.expr("share < other_share OR (share = other_share AND node < neighbour)").alias("is_larger"),
         F.col("neighbour").alias("target"),

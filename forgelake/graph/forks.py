@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from forgelake.functions.columns import or_zero
 from forgelake.functions.events import FORK
-from forgelake.operators.joins import with_group_size
+from forgelake.operators.joins import lookup, with_group_size
 from forgelake.sources.payloads import detailed_events
 from forgelake.storage.folders import Folder
 from forgelake.storage.scratch import materialize, materialize_measured, scratch_folder
@@ -47,4 +47,4 @@ def _jump(forks: DataFrame) -> DataFrame:
         "depth": F.col("depth") + or_zero("up.depth"),
         "rooted": F.coalesce("up.rooted", F.lit(True)),
     }
-    return forks.where("NOT rooted").join(ancestors, "ancestor", "left").withColumns(moved).drop("up")
+    return lookup(forks.where("NOT rooted"), ancestors, "ancestor", how="left").withColumns(moved).drop("up")

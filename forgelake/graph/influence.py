@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from forgelake.functions.columns import or_zero
 from forgelake.operators.frames import melt_names
+from forgelake.operators.joins import lookup
 from forgelake.operators.skew import HOT_KEY_ROWS
 from forgelake.session import small_table
 from forgelake.storage.scratch import cached, materialize, materialize_measured, scratch_folder
@@ -51,8 +52,9 @@ def _accounts(links: DataFrame, shard_links: int) -> DataFrame:
 
 
 def _numbered_links(links: DataFrame, accounts: DataFrame) -> DataFrame:
-    ends = links.join(accounts.alias("from"), F.col("source") == F.col("from.account"))
-    return ends.join(accounts.alias("to"), F.col("target") == F.col("to.account")).select(
+    ends = lookup(links, accounts.select(F.col("account").alias("source"), F.struct("*").alias("from")), "source")
+    ends = lookup(ends, accounts.select(F.col("account").alias("target"), F.struct("*").alias("to")), "target")
+    return ends.select(
         F.col("from.node").alias("source"),
         F.pmod(F.xxhash64("to.node"), F.col("from.shards")).alias("shard"),
         "from.out_links",

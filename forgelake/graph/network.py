@@ -36,7 +36,7 @@ class Network:
         nodes = materialize(numbered.withColumnRenamed("position", "node"), scratch)
         for side in SIDES:
             numbers = nodes.where(F.col("kind") == side).select(F.col("name").alias(side), "node")
-            links = links.join(numbers, side).drop(side).withColumnRenamed("node", side)
+            links = lookup(links, numbers, side).drop(side).withColumnRenamed("node", side)
         return cls(nodes, materialize(links, scratch), seen["links"])
 
 

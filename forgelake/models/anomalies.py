@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from forgelake.functions.columns import leader
 from forgelake.functions.events import STAR, has_type
 from forgelake.operators.frames import melt_names
+from forgelake.operators.joins import lookup
 from forgelake.operators.ranking import size_histogram
 from forgelake.storage.scratch import materialize
 
@@ -39,7 +40,7 @@ def anomaly_scores(silver: DataFrame) -> DataFrame:
     surprise = F.log(all_days / (F.col("larger_members") + F.col("members"))).alias("surprise")
     surprises = size_histogram(readings, ["signal"], "level").select("signal", "level", surprise)
     return (
-        readings.join(F.broadcast(surprises), ["signal", "level"])
+        lookup(readings, surprises, "signal", "level")
         .groupBy(keys)
         .agg(F.sum("surprise").alias("anomaly_score"), leader("signal", "surprise").alias("main_signal"))
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from forgelake.functions.columns import sums
 from forgelake.graph.network import both_directions
-from forgelake.operators.joins import with_group_size
+from forgelake.operators.joins import lookup, with_group_size
 from forgelake.operators.sequences import with_previous
 from forgelake.plans.gold import busiest_first
 from forgelake.plans.silver import timed
@@ -34,7 +34,7 @@ def repo_embeddings(silver: DataFrame, dimensions: int = DIMENSIONS, steps: int
         points = pulls.where("node = neighbour").select("node", F.lit(0).alias("neighbours"), *start)
         for _ in range(steps):
             sources = points.select(F.col("node").alias("neighbour"), _length(axes).alias("length"), *axes)
-            moved = pulls.join(sources, "neighbour").groupBy("node")
+            moved = lookup(pulls, sources, "neighbour").groupBy("node")
             points = materialize(moved.agg((F.count("*") - 1).alias("neighbours"), *pulled), scratch)
         vector = F.array(*[(F.col(axis) / F.col("length")).cast("float") for axis in axes]).alias("vector")
         unit = points.withColumn("length", _length(axes)).select(F.col("node").alias("repo_name"), "neighbours", vector)

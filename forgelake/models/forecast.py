@@ -16,21 +16,25 @@ from forgelake.storage.scratch import materialize, scratch_folder
 log = logging.getLogger(__name__)
 
 WEEK_HOURS = 7 * 24
-COMPARABLE_DAYS = 20
+HALF_LIFE_DAYS = 90
+_FULL_WEIGHT = 2**20
 
 
-def forecast_volume(silver: DataFrame, today: date, folder: Folder) -> DataFrame:
+def forecast_volume(
+    silver: DataFrame, today: date, folder: Folder, half_life_days: float = HALF_LIFE_DAYS
+) -> DataFrame:
     """Forecast every hour of the week that ends `today` from earlier rows, beside what happened in it.
 
-    The forecast is the median of the same hour on the latest comparable days, working or weekend, which
-    floods and outages do not move. Its mean absolute error is stored in `folder`, with that of simply
-    repeating the week before. To forecast the coming week, pass a `today` seven days ahead.
+    The forecast is the weighted median of the same hour on all earlier comparable days, working or weekend,
+    which floods and outages do not move. A day's weight halves every `half_life_days`. The mean absolute error is
+    stored in `folder`, with that of simply repeating the week before. To forecast the coming week, pass a `today`
+    seven days ahead.
     """
     first_hour = archive_hour_number(F.lit(today), F.lit(24)) - WEEK_HOURS
     keys = ["hour_number", "event_category"]
     with scratch_folder(silver.sparkSession) as scratch:
         volume = materialize(_hourly_volume(silver), scratch)
-        typical = _typical_volume(volume.where(F.col("hour_number") < first_hour))
+        typical = _typical_volume(volume.where(F.col("hour_number") < first_hour), half_life_days)
         week = typical.withColumn("hour_number", F.explode(F.sequence(first_hour, first_hour + WEEK_HOURS - 1)))
         actual = volume.select(*keys, F.col("events").alias("actual_events"))
         week_ago = volume.withColumn("hour_number", F.col("hour_number") + WEEK_HOURS)
@@ -56,14 +60,14 @@ def _hourly_volume(silver: DataFrame) -> DataFrame:
     return counts.withColumnRenamed("name", "events").withColumn("hour_number", archive_hour_number())
 
 
-def _typical_volume(history: DataFrame) -> DataFrame:
+def _typical_volume(history: DataFrame, half_life_days: float) -> DataFrame:
     """For each category that has events, the map `medians` from weekly slot to typical volume."""
-    recency = F.row_number().over(Window.partitionBy("event_category", "slot").orderBy(F.desc("date")))
+    age = F.datediff(F.max("date").over(Window.partitionBy("event_category", "slot")), "date")
     slots = (
         history.withColumn("slot", _weekly_slot())
-        .withColumn("recent_events", F.when(recency <= COMPARABLE_DAYS, F.col("events")))
+        .withColumn("weight", F.floor(_FULL_WEIGHT * F.pow(F.lit(0.5), age / half_life_days)) + 1)
         .groupBy("event_category", "slot")
-        .agg(F.median("recent_events").alias("median"), F.sum("events").alias("events"))
+        .agg(F.percentile("events", 0.5, F.col("weight")).alias("median"), F.sum("events").alias("events"))
     )
     medians = F.map_from_entries(F.collect_list(F.struct("slot", "median"))).alias("medians")
     return slots.groupBy("event_category").agg(medians, F.sum("events").alias("seen")).where("seen > 0")

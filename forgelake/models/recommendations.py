@@ -15,7 +15,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forgelake.functions.times import weeks_before
+from forgelake.functions.times import since_days_before
 from forgelake.graph.communities import communities
 from forgelake.operators.frames import count_up
 from forgelake.operators.joins import lookup
@@ -29,18 +29,21 @@ log = logging.getLogger(__name__)
 
 RECOMMENDATIONS = 10
 
-# Merging for longer gives communities too broad to say much about one member.
-PEER_GROUP_LEVELS = 4
+# Peers are grouped as finely as in a network of this many links, however large the real one is. Plain modularity
+# would let communities grow with the network, until they say little about one member.
+PEER_SCALE_LINKS = 1000
 
 _PAIR = ["actor_login", "repo"]
 
 
-def recommend_repos(silver: DataFrame, today: date, folder: Folder, count: int = RECOMMENDATIONS) -> DataFrame:
+def recommend_repos(
+    silver: DataFrame, today: date, folder: Folder, count: int = RECOMMENDATIONS, peer_scale: int = PEER_SCALE_LINKS
+) -> DataFrame:
     """Recommend from the rows before the week that ends `today`, and test the lists against that week.
 
     The recommendations are stored in `folder`, with their hits and those of a most-popular baseline.
     """
-    is_last_week = weeks_before(today) <= 0
+    is_last_week = since_days_before(today, 6)
     with scratch_folder(silver.sparkSession) as scratch:
         training = silver.where(~is_last_week)
         history = materialize(training.select("actor_login", "repo_name").distinct(), scratch)
@@ -48,20 +51,21 @@ def recommend_repos(silver: DataFrame, today: date, folder: Folder, count: int =
         popularity = history.groupBy("repo_name").agg(F.count("*").alias("actors"))
         catalogue = with_position(popularity, busiest_first("repo_name", "actors"), scratch)
         catalogue = materialize(catalogue.withColumnRenamed("position", "repo"), scratch)
-        known = materialize(history.join(catalogue, "repo_name").select(_PAIR), scratch)
+        known = materialize(lookup(history, catalogue, "repo_name").select(_PAIR), scratch)
 
-        peers = communities(history, PEER_GROUP_LEVELS, refinements=0).where(F.col("kind") == "actor")
+        resolution = max(known.count() / peer_scale, 1.0)
+        peers = communities(history, resolution, refinements=0).where(F.col("kind") == "actor")
         peers = peers.select(F.col("name").alias("actor_login"), "links", "community")
         favourites = materialize(_best(_peer_favourites(peers, known, count, scratch), count), scratch)
         served = favourites.where(F.col("position") == count)
         fillers = _popular_unseen(actors.join(served, "actor_login", "left_anti"), known, count)
         offers = favourites.drop("position").unionByName(fillers).groupBy(_PAIR).agg(F.max("score").alias("score"))
-        lists = _best(offers, count).join(catalogue, "repo").select("actor_login", "position", "repo_name", "score")
-        stored = (folder / "recommendations").write_table(lists)
+        lists = lookup(_best(offers, count), catalogue, "repo")
+        stored = (folder / "recommendations").write_table(lists.select("actor_login", "position", "repo_name", "score"))
 
         visited = materialize(silver.where(is_last_week).select("actor_login", "repo_name").distinct(), scratch)
         hits = stored.join(visited, visited.columns, "left_semi").select("actor_login").distinct().count()
-        baseline_hits = _baseline_hits(visited.join(catalogue, "repo_name"), known, count)
+        baseline_hits = _baseline_hits(lookup(visited, catalogue, "repo_name"), known, count)
     log.info("recommendations hit for %d accounts, the most-popular baseline for %d", hits, baseline_hits)
     quality = small_table(folder.spark, [(hits, baseline_hits)], "hits bigint, baseline_hits bigint")
     (folder / "quality").write_table(quality)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forgelake.functions.columns import ColumnOrName
+from forgelake.operators.joins import lookup
 from forgelake.storage.folders import Folder
 from forgelake.storage.scratch import materialize
 
@@ -63,4 +64,4 @@ def with_larger_totals(histogram: DataFrame, keys: Sequence[str], size: str) ->
 def with_rank(members: DataFrame, size: str, name: str) -> DataFrame:
     """Add the column `name`: 1 plus the number of rows with a larger `size`, so ties share a rank."""
     ranks = size_histogram(members, [], size).select(size, (F.col("larger_members") + 1).alias(name))
-    return members.join(F.broadcast(ranks), size).select(*members.columns, name)
+    return lookup(members, ranks, size).select(*members.columns, name)

@@ -116,13 +116,19 @@ def merge_events(lake: Lake, reissued: DataFrame) -> tuple[DataFrame, list[Archi
         changed = sorted(rows_per_hour(matches.unionByName(winners.select(matches.columns))))
         known = matches.select("id", F.lit("updated").alias("action")).distinct()
         actions = materialize(winners.select("id").join(known, "id", "left").fillna({"action": "inserted"}))
-        lake.bronze.revise(lake.bronze.read(changed).join(winners, "id", "left_anti").unionByName(winners), changed)
+        lake.bronze.revise(_by_id(lake.bronze.read(changed), winners, "anti").unionByName(winners), changed)
     return actions, changed
 
 
 def with_actions(bronze: DataFrame, actions: DataFrame) -> DataFrame:
     """The merged table with each row's `action`: updated, inserted or kept."""
-    return bronze.join(actions, "id", "left").fillna({"action": "kept"})
+    return _by_id(bronze, actions, "left").fillna({"action": "kept"})
+
+
+def _by_id(events: DataFrame, table: DataFrame, how: str) -> DataFrame:
+    """A left or anti join on `id`. Rows without one can match nothing, and go around the shuffle."""
+    joined = lookup(events.where(F.isnotnull("id")), table, "id", how=how)
+    return joined.unionByName(events.where(F.isnull("id")), allowMissingColumns=True)
 
 
 def _latest_versions(events: DataFrame) -> DataFrame:

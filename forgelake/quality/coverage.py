@@ -17,6 +17,7 @@ from forgelake.functions.times import (
 from forgelake.operators.frames import stack
 from forgelake.schemas import HOUR_COLUMNS
 from forgelake.sources.manifest import each_hour, request_ranges
+from forgelake.storage.tables import in_partitions
 
 ANOMALY_SCORE = 5
 
@@ -63,6 +64,8 @@ def request_coverage(requests: DataFrame, bronze: DataFrame) -> DataFrame:
     """Per requested range: its hours, those that bronze lacks, and the rows and distinct accounts it holds."""
     ranges = request_ranges(requests)
     requested = each_hour(ranges)
+    days = requested.select(hour_columns("hour_number")).select("date").distinct().collect()
+    bronze = bronze.where(in_partitions(["date"], days))
     held = requested.join(hourly_volume(bronze), "hour_number").select(
         "request_id", F.lit(-1).alias("missing_hours"), F.col("events").alias("bronze_rows")
     )

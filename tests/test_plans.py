@@ -6,10 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from forgelake.operators.joins import with_group_size
+from forgelake.operators.sequences import with_previous
 from forgelake.plans import gold
 from forgelake.plans.bronze import import_history, to_bronze
 from forgelake.plans.ranking_history import hourly_rankings
-from forgelake.plans.silver import silver_history, to_silver
+from forgelake.plans.silver import silver_history, timed, to_silver
 from forgelake.registry import named_queries
 from forgelake.session import scoped_settings
 from forgelake.sources.archives import only_events, parse_lines, scan_archives
@@ -47,6 +48,17 @@ def test_sequences_of_ordinary_keys_take_one_shuffle(spark, odd_tables, name):
     assert len(re.findall(r"\(\d+\) Exchange", plan_of(named_queries()[name](spark, odd_tables)))) == 1
 
 
+def test_the_rows_of_a_hot_key_are_windowed_by_the_hour(spark, odd_tables):
+    steps = with_previous(timed(silver_history(spark, odd_tables)), ["actor_login"], ["created_at"], hot_rows=100)
+    assert re.search(r"hashpartitioning\(actor_login#\d+, step_hour", plan_of(steps))
+
+
+@pytest.mark.parametrize("name", ["trending_repos", "scan_requested_hours"])
+def test_date_bounds_reach_every_scan_of_the_history(spark, odd_tables, name):
+    scans = re.findall(r"bronze_events.parquet\]\n(.*)", plan_of(named_queries()[name](spark, odd_tables)))
+    assert scans and all("GreaterThanOrEqual(date," in scan and "LessThanOrEqual(date," in scan for scan in scans)
+
+
 def test_a_hot_key_is_split_in_a_join_between_aggregations_on_that_key(spark):
     as_if_large = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
