@@ -1,6 +1,6 @@
 """Commits, renames, pull requests and issues, from the payloads of raw lines."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forgelake.functions.events import (
@@ -13,7 +13,7 @@ from forgelake.functions.events import (
     is_complete,
     is_declared_bot,
 )
-from forgelake.functions.times import seconds_between
+from forgelake.functions.times import hour_number, hour_start, seconds_between
 from forgelake.operators.joins import lookup
 from forgelake.operators.sequences import with_next, with_previous
 from forgelake.plans.gold import RANKING_SIZE, busiest_first
@@ -111,3 +111,25 @@ def issue_first_response(lines: DataFrame) -> DataFrame:
             F.count_distinct(F.when(is_response, F.col("actor_login"))).alias("responders"),
         )
     )
+
+
+def open_work_backlog(lines: DataFrame) -> DataFrame:
+    """Per repository, kind of item and hour with activity: the items touched, those open at its end, and the change.
+
+    Items start closed, and closing wins at equal times. Actions are first reduced to one state per item and hour, so
+    the windows over an item and over a repository grow with the calendar only.
+    """
+    item = {
+        "kind": F.when(has_type(ISSUE), "issue").otherwise("pull_request"),
+        "number": F.when(has_type(ISSUE), F.col("issue_number")).otherwise(F.col("number")),
+        "hour_start": hour_start(hour_number("created_at")),
+    }
+    events = detailed_events(lines, PULL_REQUEST, ISSUE).where(F.col("action").isin("opened", "reopened", "closed"))
+    actions = events.withColumns(item).dropna(subset=["repo_id", *item])
+    last = F.max(F.struct("created_at", (F.col("action") == "closed").alias("closes")))
+    states = actions.groupBy("repo_id", *item).agg((~last.closes).cast("long").alias("is_open"))
+    was_open = F.lag("is_open", default=0).over(Window.partitionBy("repo_id", "kind", "number").orderBy("hour_start"))
+    hours = states.withColumn("change", F.col("is_open") - was_open).groupBy("repo_id", "kind", "hour_start")
+    hours = hours.agg(F.count("*").alias("touched_items"), F.sum("change").alias("net_change"))
+    open_items = F.sum("net_change").over(Window.partitionBy("repo_id", "kind").orderBy("hour_start"))
+    return hours.select("repo_id", "kind", "hour_start", "touched_items", open_items.alias("open_items"), "net_change")

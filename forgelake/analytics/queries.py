@@ -38,6 +38,11 @@ def issue_first_response(spark: SparkSession, data_dir: str) -> DataFrame:
     return development.issue_first_response(read_dataset(spark, data_dir, "archive_lines"))
 
 
+def open_work_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The issues and pull requests that stand open in every repository, hour by hour."""
+    return development.open_work_backlog(read_dataset(spark, data_dir, "archive_lines"))
+
+
 def owner_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """All repository owners, ranked by activity."""
     return owners.owner_leaderboard(silver_history(spark, data_dir))

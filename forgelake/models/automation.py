@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 
 from forgelake.functions.events import CATEGORIES, is_declared_bot
 from forgelake.models.classifier import report_quality, train_classifier, with_score
+from forgelake.operators.frames import stack
+from forgelake.operators.joins import lookup
+from forgelake.operators.ranking import top_positions
+from forgelake.plans.gold import RANKING_SIZE, busiest_first, top_repos
 from forgelake.storage.folders import Folder
 from forgelake.storage.scratch import materialize
 
@@ -55,6 +59,19 @@ def score_accounts(accounts: DataFrame, model: PipelineModel) -> DataFrame:
     return with_score(accounts, model, "score").select("actor_login", "total_events", "score", predicted)
 
 
+def human_ranking(silver: DataFrame, scores: DataFrame) -> DataFrame:
+    """The 100 busiest repositories without the accounts `predicted` automated, and those accounts, by `kind`."""
+    excluded = materialize(scores.where("predicted").select("actor_login", "total_events"))
+    ranking = top_repos(lookup(silver, excluded, "actor_login", how="anti"))
+    repos = top_positions(ranking, busiest_first("repo_name"), RANKING_SIZE)
+    return stack(
+        [
+            repos.selectExpr("'repo' AS kind", "repo_name AS name", "position", *ranking.columns[1:]),
+            excluded.selectExpr("'excluded' AS kind", "actor_login AS name", "total_events"),
+        ]
+    )
+
+
 def _share(condition: Column) -> Column:
     return F.avg(condition.cast("double"))
 

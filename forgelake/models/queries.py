@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forgelake.models import embeddings
 from forgelake.models.anomalies import anomaly_scores
-from forgelake.models.automation import classify_accounts
+from forgelake.models.automation import classify_accounts, human_ranking
 from forgelake.models.churn import churn_scores
 from forgelake.models.forecast import forecast_volume
 from forgelake.models.recommendations import recommend_repos
@@ -23,6 +23,11 @@ def automated_account_classifier(spark: SparkSession, data_dir: str, lake: Lake
     return classify_accounts(silver_history(spark, data_dir), read_dataset(spark, data_dir, "actor_labels"), folder)
 
 
+def top_human_repos(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
+    """The busiest repositories without the accounts that the classifier finds automated, and those accounts."""
+    return human_ranking(silver_history(spark, data_dir), automated_account_classifier(spark, data_dir, lake))
+
+
 def actor_segments(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Accounts in five groups by the kind of work they do."""
     return segment_accounts(silver_history(spark, data_dir), (lake or Lake.fresh(spark)).models / "segments")

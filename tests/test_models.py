@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from forgelake.models import queries
 from forgelake.models.anomalies import anomaly_scores
-from forgelake.models.automation import behaviour, classify_accounts, score_accounts
+from forgelake.models.automation import behaviour, classify_accounts, human_ranking, score_accounts
 from forgelake.models.churn import churn_scores
 from forgelake.models.classifier import load_classifier
 from forgelake.models.embeddings import nearest_repos, repo_embeddings
@@ -44,6 +44,18 @@ def test_automated_accounts_outscore_others_on_held_out_labels(spark, lake, medi
     assert_same_rows(tuples(rescored), tuples(scored))
 
 
+def test_human_ranking_leaves_out_the_accounts_predicted_automated(spark):
+    pushes = [event(actor, "a/busy") for actor in ("bot", "bot", "bot", "ann")]
+    events = silver(spark, pushes + [event("ann", "z/app", "ForkEvent")] * 2)
+    schema = "actor_login string, total_events long, predicted boolean"
+    scores = small_table(spark, [("bot", 3, True), ("ann", 3, False)], schema)
+    assert sorted(tuples(human_ranking(events, scores))) == [
+        ("excluded", "bot", None, 3, None, None, None, None, None),
+        ("repo", "a/busy", 2, 1, 1, 0, 0, 0, 1),
+        ("repo", "z/app", 1, 2, 0, 0, 2, 0, 1),
+    ]
+
+
 def test_held_out_labels_do_not_influence_scores(spark, lake, odd_tables):
     events, labels = silver_history(spark, odd_tables), read_dataset(spark, odd_tables, "actor_labels")
     flipped = labels.withColumn("is_automated", F.col("is_automated") != F.col("held_out"))
@@ -151,6 +163,15 @@ def test_forecast_ignores_floods_and_outages(spark, lake):
     ]
 
 
+def test_forecast_counts_days_far_back(spark, lake):
+    """Six weeks at one level would be all that a window of twenty working days saw."""
+    events = [event(second=day * DAY) for day in range(140) for _ in range(3 if day < 98 else 1)]
+    forecast = forecast_volume(silver(spark, events), date(2024, 5, 26), lake.models)
+    assert set(tuples(forecast.where("hour = 0"), "forecast_events")) == {(3.0,)}
+    forecast = forecast_volume(silver(spark, events), date(2024, 5, 26), lake.models, half_life_days=7)
+    assert set(tuples(forecast.where("hour = 0"), "forecast_events")) == {(1.0,)}
+
+
 def test_embeddings_put_repositories_of_one_scene_together(spark):
     random = Random(6)
     events = [
