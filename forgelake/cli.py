@@ -14,11 +14,13 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from forgelake.hours import ArchiveHour, hours_between
-from forgelake.plans import etl
-from forgelake.plans.compaction import compact_days
+from forgelake.plans import etl, repairs, retention
+from forgelake.plans.compaction import compact_days, retired_folders
+from forgelake.plans.gold import TablesNotReplaced
 from forgelake.registry import named_queries
 from forgelake.session import build_session, small_table
 from forgelake.sources.archives import stream_archives
+from forgelake.sources.datasets import latest_date
 from forgelake.sources.fetch import ArchiveSource, fetch_hours
 from forgelake.storage.lake import Lake
 from forgelake.streaming.loads import ArchiveLoader
@@ -51,7 +53,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("forgelake").setLevel(logging.INFO)
     try:
         args.run(Lake(build_session(args.master, _SETTINGS), args.lake), args)
-    except (CommandFailed, WarehouseNotBuilt, AnalysisException, ValueError) as problem:
+    except (CommandFailed, TablesNotReplaced, WarehouseNotBuilt, AnalysisException, ValueError) as problem:
         log.error("%s", problem)
         return 1
     return 0
@@ -77,8 +79,51 @@ def _run_hour(lake: Lake, args: Namespace) -> None:
 
 def _backfill(lake: Lake, args: Namespace) -> None:
     """Take a range of hours through bronze and silver to gold."""
-    job = etl.resume_backfill if args.resumable else etl.backfill
-    _print(job(lake, args.first, args.last, args.source))
+    outcomes = etl.load_range(lake, hours_between(args.first, args.last), args.source, args.resumable)
+    _print(outcomes.orderBy("date", "hour"))
+    if outcomes.first().run_failed:
+        raise CommandFailed("some hours were not loaded")
+
+
+def _repair(lake: Lake, args: Namespace) -> None:
+    """Check the archives of a range of hours, fetch the damaged ones again and load them."""
+    repairs.list_damaged_archives(lake, hours_between(args.first, args.last))
+    statuses = repairs.repair_archives(lake, args.source)
+    _print(repairs.repair_report(lake, statuses, statuses))
+    if repairs.STILL_DAMAGED in statuses.values():
+        raise CommandFailed("some archives are still damaged")
+
+
+def _silver(lake: Lake, args: Namespace) -> None:
+    """Rebuild a range of hours of silver from stored bronze."""
+    repairs.rerun_silver(lake, hours_between(args.first, args.last))
+
+
+def _gold(lake: Lake, args: Namespace) -> None:
+    """Rebuild gold from a range of hours of stored silver."""
+    repairs.rerun_gold(lake, hours_between(args.first, args.last))
+
+
+def _rebuild_stale(lake: Lake, args: Namespace) -> None:
+    """Rebuild the hours of silver that no longer match bronze, and then gold."""
+    _print(repairs.rebuild_stale_layers(lake))
+
+
+def _erase(lake: Lake, args: Namespace) -> None:
+    """Remove every event of the given accounts from bronze and silver."""
+    requests = small_table(lake.spark, [(login,) for login in args.logins], "actor_login string")
+    _print(retention.erase_accounts(lake, requests).where("rewritten"))
+
+
+def _expire(lake: Lake, args: Namespace) -> None:
+    """Keep the latest days in bronze and silver, and only daily counts of the earlier ones."""
+    _print(retention.expire_days(lake, latest_date(lake.spark, args.lake), args.days))
+
+
+def _retired(lake: Lake, args: Namespace) -> None:
+    """List the folders of bronze and silver that are no longer read and may be deleted."""
+    for table in (lake.bronze, lake.silver):
+        _print(retired_folders(table).read())
 
 
 def _watch(lake: Lake, args: Namespace) -> None:
@@ -161,7 +206,15 @@ def _parser() -> ArgumentParser:
 
     backfill = command("backfill", _backfill, "first", "last")
     backfill.add_argument("--source", **source)
-    backfill.add_argument("--resumable", action="store_true", help="record finished hours and pass over them")
+    backfill.add_argument("--resumable", action="store_true", help="pass over the hours that earlier runs finished")
+
+    command("repair", _repair, "first", "last").add_argument("--source", required=True, **source)
+    command("silver", _silver, "first", "last")
+    command("gold", _gold, "first", "last")
+    command("rebuild-stale", _rebuild_stale)
+    command("erase", _erase).add_argument("logins", nargs="+")
+    command("expire", _expire).add_argument("days", type=int, help="retention period, the latest date included")
+    command("retired", _retired)
 
     watch = command("watch", _watch)
     watch.add_argument("--every", help="keep running and look this often, such as '1 minute'")

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from forgelake import schemas
 from forgelake.functions.times import file_hour_columns, parse_event_time
@@ -51,13 +52,33 @@ def rows_per_hour(events: DataFrame) -> dict[ArchiveHour, int]:
     return {ArchiveHour(date, hour): count for date, hour, count in counts}
 
 
+def hour_checksums(events: DataFrame) -> dict[ArchiveHour, str]:
+    """Per archive hour with rows, a value that changes with its events but not with their order. No row is shuffled."""
+    # The hash passes over nulls, so it is also told where they are.
+    digest = F.xxhash64(*schemas.EVENT_COLUMNS, *map(F.isnull, schemas.EVENT_COLUMNS)).cast("decimal(38, 0)")
+    sums = events.groupBy(*schemas.HOUR_COLUMNS).agg(F.count("*"), F.sum(digest)).collect()
+    return {ArchiveHour(date, hour): f"{count}:{total}" for date, hour, count, total in sums}
+
+
+def in_waves(
+    spark: SparkSession, hours: Collection[ArchiveHour], wave_hours: int | None = None
+) -> Iterator[list[ArchiveHour]]:
+    """`hours` in order, in portions that the executors can hold: a week, or on a large cluster four files per core."""
+    ordered, size = sorted(hours), wave_hours or max(7 * 24, 4 * spark.sparkContext.defaultParallelism)
+    return (ordered[start : start + size] for start in range(0, len(ordered), size))
+
+
 def load_bronze(lake: Lake, hours: Collection[ArchiveHour]) -> list[HourLoad]:
     """Replace `hours` in bronze by the events of their archives in the raw folder.
 
     Malformed lines are skipped and counted. One malformed time rejects its whole hour, because it suggests
     that the source changed its format. A rejected, damaged or missing hour keeps whatever it held before.
-    Each line is parsed once and written by the task that parsed it.
+    Each line is parsed once and written by the task that parsed it, and only one wave is held at a time.
     """
+    return [load for wave in in_waves(lake.spark, hours) for load in _load_wave(lake, wave)]
+
+
+def _load_wave(lake: Lake, hours: Collection[ArchiveHour]) -> list[HourLoad]:
     stock = take_stock(lake.raw, hours)
     with cached(parse_lines(stock.lines()).drop("line")) as parsed:
         counts = {file_name: figures for file_name, *figures in count_lines(parsed).collect()}

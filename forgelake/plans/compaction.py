@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from forgelake.session import scoped_settings, small_table
 from forgelake.storage.tables import EventTable, PartitionedTable
+from forgelake.storage.versions import SnapshotTable
 
 log = logging.getLogger(__name__)
 
@@ -27,13 +28,13 @@ def compact_days(
 
     The days are written aside and compared with the originals by row count and checksum. Each then takes
     over with a single rename, so after a stop every day is wholly in one layout or the other. The hourly
-    folders of moved days are no longer read; removing them is left to the storage's retention policy.
+    folders of moved days are no longer read, and are entered in `retired_folders`.
     """
     table.recover()
     due = set(table.hourly.leading_values()) - set(table.daily.leading_values())
     days = [(date,) for date in sorted(due) if dates is None or date in dates]
     original = table.hourly.read(days)
-    with (table.folder / "_compaction").temporary() as folder:
+    with table.compaction_folder.temporary() as folder:
         rewritten = PartitionedTable(folder, table.schema, ["date"])
         _write_days(original, rewritten, target_file_bytes)
         differing = {date for date, *_ in _fingerprints(original) ^ _fingerprints(rewritten.read())}
@@ -43,10 +44,22 @@ def compact_days(
         for date in moved:
             subfolder = rewritten.subfolder((date,))
             (folder / subfolder).move_to(table.daily.folder / subfolder)
-    log.info("compacted %d days; their folders in %s are no longer read", len(moved), table.hourly.folder.path)
+    record_retired_folders(table)
+    log.info("compacted %d days of %s", len(moved), table.folder.path)
     return moved
 
 
+def retired_folders(table: EventTable) -> SnapshotTable:
+    """The stored list of the table's folders that nothing reads any more, and that may be deleted."""
+    return SnapshotTable(table.folder / "retired", "path string")
+
+
+def record_retired_folders(table: EventTable) -> None:
+    days = [layout.folder / layout.subfolder(day) for layout, days in table.retired_days().items() for day in days]
+    paths = [folder.path for folder in days] + table.abandoned_folders()
+    retired_folders(table).replace(small_table(table.folder.spark, [(path,) for path in paths], "path string"))
+
+
 def daily_report(table: EventTable) -> DataFrame:
     """The rows, hours, ids, time span and number of files of each compacted day."""
     listing = [(folder.partition("=")[2], len(names)) for folder, names in table.daily.data_files().items()]

@@ -13,15 +13,28 @@ from time import sleep
 from typing import TypeVar
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from forgelake import schemas
 from forgelake.hours import ArchiveHour, hours_between
-from forgelake.plans.bronze import LOADED, MISSING, REJECTED, HourLoad, load_bronze, loaded_hours, rows_per_hour
+from forgelake.plans.bronze import (
+    DAMAGED,
+    LOADED,
+    MISSING,
+    REJECTED,
+    HourLoad,
+    in_hours,
+    in_waves,
+    load_bronze,
+    loaded_hours,
+    rows_per_hour,
+)
 from forgelake.plans.gold import build_gold, table_sizes
 from forgelake.plans.silver import build_silver
 from forgelake.session import small_table
-from forgelake.sources.fetch import ArchiveSource, fetch_hours
+from forgelake.sources.fetch import ArchiveSource, fetch_hours, landed_archives, refetch_hours
 from forgelake.storage.lake import Lake
+from forgelake.storage.tables import PartitionedTable
 
 log = logging.getLogger(__name__)
 
@@ -56,31 +69,29 @@ SILVER_RETRY = Retry(retries=2, wait_seconds=5)
 
 
 class HourLedger:
-    """The durable record of finished hours. An hour is entered only after bronze and silver are stored."""
+    """The durable record of what became of each hour. An hour is entered only after bronze and silver are stored."""
 
-    SCHEMA = "date string, hour int, finished_by int, status string, bronze_rows bigint, silver_rows bigint"
+    SCHEMA = "date string, hour int, run int, status string, bronze_rows bigint, silver_rows bigint"
 
     def __init__(self, lake: Lake):
-        self._folder = lake.control / "finished_hours"
+        self._entries = PartitionedTable(lake.control / "hour_outcomes", self.SCHEMA, ["run"])
 
-    def read(self) -> DataFrame:
-        if not self._folder.exists():
-            return small_table(self._folder.spark, [], self.SCHEMA)
-        return self._folder.read_table(self.SCHEMA)
+    def next_run(self) -> int:
+        return max(map(int, self._entries.leading_values()), default=0) + 1
 
-    def finishing_runs(self) -> dict[ArchiveHour, int]:
-        """The number of the run that finished each recorded hour."""
-        return {ArchiveHour(row.date, row.hour): row.finished_by for row in self.read().collect()}
+    def outcomes(self) -> DataFrame:
+        """The latest entry of every hour."""
+        latest = F.max(F.struct("run", "status", "bronze_rows", "silver_rows")).alias("latest")
+        return self._entries.read().groupBy(*schemas.HOUR_COLUMNS).agg(latest).select(*schemas.HOUR_COLUMNS, "latest.*")
+
+    def finished(self) -> DataFrame:
+        """The loaded and the rejected hours. Missing and damaged ones are left for a later run."""
+        return self.outcomes().where(F.col("status").isin(LOADED, REJECTED)).withColumnRenamed("run", "finished_by")
 
     def record(self, run: int, loads: Collection[HourLoad], silver_rows: dict[ArchiveHour, int]) -> None:
-        """Enter the loaded and the rejected hours. Missing and damaged ones are left for a later run."""
-        entries = [
-            (*load.hour, run, load.status, load.bronze_rows, silver_rows.get(load.hour, 0))
-            for load in loads
-            if load.status in (LOADED, REJECTED)
-        ]
-        table = small_table(self._folder.spark, entries, self.SCHEMA)
-        table.coalesce(1).write.mode("append").parquet(self._folder.path)
+        entries = [(*load.hour, run, load.status, load.bronze_rows, silver_rows.get(load.hour, 0)) for load in loads]
+        folder = self._entries.folder / self._entries.subfolder((run,))
+        small_table(folder.spark, entries, self.SCHEMA).drop("run").coalesce(1).write.parquet(folder.path, "append")
 
 
 def run_hour(
@@ -101,9 +112,7 @@ def run_hour(
     hours = [ArchiveHour.of(year, month, day, hour)]
 
     def fetch_and_load() -> str:
-        if source:
-            fetch_hours(hours, source, lake.raw)
-        [load] = load_bronze(lake, hours)
+        [load] = _fetch_into_bronze(lake, hours, source)
         if source and load.status == MISSING:
             raise ArchiveUnavailable(load.hour.file_name)
         return load.status
@@ -121,11 +130,29 @@ def run_hour(
     return layer_sizes(lake, hours).drop("event_count")
 
 
+def load_range(
+    lake: Lake,
+    hours: Sequence[ArchiveHour],
+    source: ArchiveSource | None = None,
+    resume: bool = False,
+    wave_hours: int | None = None,
+) -> DataFrame:
+    """Load `hours`, record what became of each, and make gold describe them unless none could be loaded.
+
+    With `resume`, the hours that earlier runs finished are passed over. Returns each hour's `status` and rows, and
+    `run_failed`, which is true in every row if any hour is not loaded.
+    """
+    statuses = finish_hours(lake, hours, source, wave_hours, resume)
+    if LOADED in statuses.values():
+        build_gold(lake, hours)
+    outcomes = in_hours(HourLedger(lake).outcomes(), hours).drop("run")
+    return outcomes.withColumn("run_failed", F.lit(any(status != LOADED for status in statuses.values())))
+
+
 def backfill(lake: Lake, first: ArchiveHour, last: ArchiveHour, source: ArchiveSource | None = None) -> DataFrame:
-    """Load every hour from `first` to `last` and make gold describe that range. Returns `layer_sizes`."""
+    """`load_range` for every hour from `first` to `last`. Returns `layer_sizes`; the outcomes are in the ledger."""
     hours = hours_between(first, last)
-    load_hours(lake, hours, source)
-    build_gold(lake, hours)
+    load_range(lake, hours, source)
     return layer_sizes(lake, hours)
 
 
@@ -136,46 +163,53 @@ def resume_backfill(
     source: ArchiveSource | None = None,
     wave_hours: int | None = None,
 ) -> DataFrame:
-    """`backfill` that passes over the hours which earlier runs finished. Returns the ledger."""
-    hours = hours_between(first, last)
-    finish_hours(lake, hours, source, wave_hours)
-    build_gold(lake, hours)
-    return HourLedger(lake).read()
+    """`backfill` that passes over the hours which earlier runs finished. Returns the ledger's finished hours."""
+    load_range(lake, hours_between(first, last), source, resume=True, wave_hours=wave_hours)
+    return HourLedger(lake).finished()
 
 
 def finish_hours(
-    lake: Lake, hours: Sequence[ArchiveHour], source: ArchiveSource | None = None, wave_hours: int | None = None
-) -> None:
-    """Load those of `hours` that the ledger lacks, and enter them in it after every wave.
+    lake: Lake,
+    hours: Collection[ArchiveHour],
+    source: ArchiveSource | None = None,
+    wave_hours: int | None = None,
+    resume: bool = False,
+) -> dict[ArchiveHour, str]:
+    """Take `hours` into bronze and silver and enter them in the ledger, wave by wave. Returns each hour's status.
 
-    A stop costs at most one wave. By default a wave is a week, or on a large cluster four files per core.
+    A stop costs at most one wave.
     """
     ledger = HourLedger(lake)
-    finished = ledger.finishing_runs()
-    run = max(finished.values(), default=0) + 1
-    remaining = [hour for hour in hours if hour not in finished]
-    wave_hours = wave_hours or max(7 * 24, 4 * lake.spark.sparkContext.defaultParallelism)
-    for start in range(0, len(remaining), wave_hours):
-        loads = load_hours(lake, remaining[start : start + wave_hours], source)
+    run, earlier = ledger.next_run(), in_hours(ledger.finished(), hours).collect() if resume else []
+    statuses = {ArchiveHour(entry.date, entry.hour): entry.status for entry in earlier}
+    for wave in in_waves(lake.spark, set(hours) - set(statuses), wave_hours):
+        loads = _fetch_into_bronze(lake, wave, source)
+        build_silver(lake, loaded_hours(loads))
         ledger.record(run, loads, rows_per_hour(lake.silver.read(loaded_hours(loads))))
+        statuses |= {load.hour: load.status for load in loads}
+    return statuses
 
 
-def load_hours(lake: Lake, hours: Collection[ArchiveHour], source: ArchiveSource | None = None) -> list[HourLoad]:
-    """Take `hours` into bronze and silver, first fetching what has not landed if a source is given."""
-    if source:
-        fetch_hours(hours, source, lake.raw)
-    loads = load_bronze(lake, hours)
-    build_silver(lake, loaded_hours(loads))
-    return loads
-
-
-def layer_sizes(lake: Lake, hours: Collection[ArchiveHour] | None = None) -> DataFrame:
-    """The stored `row_count` of bronze and silver in `hours` and of each gold table, with `event_count`."""
-    gold = {name: lake.gold.read(name) for name in schemas.GOLD_TABLES}
-    return count_layers(lake.bronze.read(hours), lake.silver.read(hours), gold)
-
+def layer_sizes(lake: Lake, hours: Collection[ArchiveHour] | None = None, bronze: DataFrame | None = None) -> DataFrame:
+    """The stored `row_count` of bronze and silver in `hours` and of each gold table, with `event_count`.
 
-def count_layers(bronze: DataFrame, silver: DataFrame, gold: dict[str, DataFrame]) -> DataFrame:
-    """`layer_sizes` of any tables."""
-    tables = {("bronze", "events"): bronze, ("silver", "events"): silver}
-    return table_sizes(tables | {("gold", name): rows for name, rows in gold.items()}, ("layer", "table_name"))
+    `bronze` stands in for the lake's own bronze table when the history is kept elsewhere.
+    """
+    tables = {
+        ("bronze", "events"): lake.bronze.read(hours) if bronze is None else in_hours(bronze, hours),
+        ("silver", "events"): lake.silver.read(hours),
+        **{("gold", name): lake.gold.read(name) for name in schemas.GOLD_TABLES},
+    }
+    return table_sizes(tables, ("layer", "table_name"))
+
+
+def _fetch_into_bronze(lake: Lake, hours: Collection[ArchiveHour], source: ArchiveSource | None) -> list[HourLoad]:
+    """`load_bronze`, asking the source for the files that have not landed or had landed damaged."""
+    if not source:
+        return load_bronze(lake, hours)
+    landed = landed_archives(lake.raw)
+    fetch_hours(hours, source, lake.raw)
+    loads = load_bronze(lake, hours)
+    damaged = [load.hour for load in loads if load.status == DAMAGED and load.hour.file_name in landed]
+    loads += load_bronze(lake, refetch_hours(damaged, source, lake.raw))
+    return list({load.hour: load for load in loads}.values())

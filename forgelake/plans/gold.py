@@ -7,7 +7,7 @@ repository or account is thus spread over all tasks, and only partial counts mee
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from contextlib import nullcontext
 
 from pyspark.sql import Column, DataFrame
@@ -26,6 +26,14 @@ from forgelake.storage.scratch import cached
 RANKING_SIZE = 100
 
 
+class TablesNotReplaced(RuntimeError):
+    """Some tables keep their older rows because their write failed. `errors` has the cause for each."""
+
+    def __init__(self, errors: Mapping[str, Exception]):
+        super().__init__("\n".join(f"{name} was not replaced: {error}" for name, error in errors.items()))
+        self.errors = errors
+
+
 def busiest_first(name: str, events: str = "total_events") -> list[Column]:
     """The order of every ranking: most events first, ties by name in code point order."""
     return [F.desc(events), F.asc(name)]
@@ -102,7 +110,21 @@ def build_gold(
     share_pairs = "top_repos" in tables and "top_contributors" in tables
     # Spark finds the cached pair counts inside each plan that starts with them: one shuffle serves both rankings.
     with cached(pair_counts(events)) if share_pairs else nullcontext():
-        run_together(lake.spark, lambda name: lake.gold.write(name, AGGREGATES[name](events)), tables)
+        replace_tables(lake.gold, lambda name: AGGREGATES[name](events), tables)
+
+
+def replace_tables(store: GoldStore, rows: Callable[[str], DataFrame], names: Sequence[str]) -> None:
+    """Replace the named tables side by side. Each succeeds or fails on its own, and every failure is raised."""
+
+    def attempt(name: str) -> Exception | None:
+        try:
+            store.write(name, rows(name))
+        except Exception as error:
+            return error
+
+    outcomes = zip(names, run_together(store.folder.spark, attempt, names))
+    if errors := {name: error for name, error in outcomes if error is not None}:
+        raise TablesNotReplaced(errors) from next(iter(errors.values()))
 
 
 def table_sizes(tables: Mapping[tuple[str, str], DataFrame], labels: tuple[str, str]) -> DataFrame:

@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 
 from forgelake.functions.times import is_bad_time
 from forgelake.hours import ArchiveHour
-from forgelake.plans import bronze, compaction, etl, gold, reissues
+from forgelake.plans import bronze, compaction, details, etl, gold, reissues, retention
 from forgelake.plans.deduplication import store_first_deliveries
 from forgelake.plans.ranking_history import update_ranking_history
 from forgelake.plans.repo_totals import RepoTotals
-from forgelake.plans.silver import build_silver, silver_history, to_silver
-from forgelake.sources.datasets import has_dataset, latest_date, read_dataset
+from forgelake.plans.silver import build_silver, silver_history
+from forgelake.sources.datasets import has_dataset, is_lake, latest_date, read_dataset
 from forgelake.storage.lake import Lake
 
 
@@ -63,11 +63,21 @@ def org_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold.org_summary(silver_history(spark, data_dir))
 
 
-def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many rows the history has in bronze, in silver and in each gold table."""
-    history = read_dataset(spark, data_dir, "bronze_events")
-    silver = to_silver(history)
-    return etl.count_layers(history, silver, {name: build(silver) for name, build in gold.AGGREGATES.items()})
+def layer_row_counts(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
+    """The stored rows of bronze, silver and each gold table. Unless `data_dir` is a lake, they are built first."""
+    if is_lake(spark, data_dir):
+        return etl.layer_sizes(Lake(spark, data_dir))
+    lake, history = lake or Lake.fresh(spark), read_dataset(spark, data_dir, "bronze_events")
+    build_silver(lake, bronze=history)
+    gold.build_gold(lake)
+    return etl.layer_sizes(lake, bronze=history)
+
+
+def payload_tables_build(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
+    """Store the tables of pull requests, reviews, issues and comments, and return all their rows."""
+    lake = lake or Lake.fresh(spark)
+    details.build_detail_tables(lake, read_dataset(spark, data_dir, "archive_lines"))
+    return details.all_details(lake)
 
 
 def reissue_preview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,18 +110,16 @@ def deduplicate_events(spark: SparkSession, data_dir: str, lake: Lake | None = N
 
 
 def gold_incremental_refresh(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
-    """Bring the all-time repository totals up to the latest date, seeding them from the earlier history.
+    """Bring the all-time repository totals up to the latest hour, seeding them from the days before.
 
-    A batch is named after its last date. It is offered a second time to confirm that it has been recorded.
+    The new hours are offered a second time, to confirm that they have been recorded.
     """
     totals = RepoTotals(lake or Lake.fresh(spark))
     silver, today = silver_history(spark, data_dir), latest_date(spark, data_dir)
     if not totals.applied_batches():
-        totals.apply(str(today - timedelta(days=1)), silver.where(F.col("date") < str(today)))
-    new_days = silver.where(F.col("date") > totals.applied_batches()[-1])
-    totals.apply(str(today), new_days)
-    if totals.apply(str(today), new_days):
-        raise RuntimeError(f"the receipt for {today} was not kept, so the day is now counted twice")
+        totals.refresh(silver, str(today - timedelta(days=1)))
+    if totals.refresh(silver, str(today)) and totals.refresh(silver, str(today)):
+        raise RuntimeError(f"the receipt for {today} was not kept")
     return totals.read()
 
 
@@ -128,6 +136,29 @@ def compact_bronze_days(spark: SparkSession, data_dir: str, lake: Lake | None =
     return compaction.daily_report(lake.bronze)
 
 
+def erase_accounts(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
+    """Store the history, erase the accounts of `erasure_requests` from it, and report on every hour."""
+    requests = read_dataset(spark, data_dir, "erasure_requests")
+    return retention.erase_accounts(_with_layers(lake or Lake.fresh(spark), data_dir), requests)
+
+
+def expire_old_events(
+    spark: SparkSession, data_dir: str, lake: Lake | None = None, retention_days: int = retention.RETENTION_DAYS
+) -> DataFrame:
+    """Store the history, replace its days before the retention period by daily counts, and report on every day."""
+    lake = _with_layers(lake or Lake.fresh(spark), data_dir)
+    return retention.expire_days(lake, latest_date(spark, data_dir), retention_days)
+
+
+def _with_layers(lake: Lake, data_dir: str) -> Lake:
+    """Fill a lake that has no bronze yet from the input history. Filling it again would bring removed events back."""
+    if not lake.bronze.folder.exists():
+        history = read_dataset(lake.spark, data_dir, "bronze_events")
+        build_silver(lake, bronze=history)
+        bronze.import_history(lake, history)
+    return lake
+
+
 def _import_history(lake: Lake, data_dir: str) -> list[ArchiveHour]:
     """Store the input history in bronze and return its hours, unless the lake's own bronze is the input."""
     if data_dir == lake.root.path and not has_dataset(lake.spark, data_dir, "bronze_events"):

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import hashlib
 import logging
+import re
+from collections import defaultdict
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +14,8 @@ from pyspark.sql import functions as F
 from forgelake import schemas
 from forgelake.functions.columns import sums
 from forgelake.functions.events import COUNTED_TYPES, type_counts
+from forgelake.hours import ArchiveHour, describe_hours
+from forgelake.plans.bronze import hour_checksums, in_hours
 from forgelake.plans.gold import RANKING_SIZE, busiest_first
 from forgelake.session import small_table
 from forgelake.storage.folders import Folder
@@ -21,6 +27,15 @@ log = logging.getLogger(__name__)
 TOTALS = f"repo_name string, {schemas.REPO_MEASURES}, last_date string"
 _PAIR = ["repo_name", "actor_login"]
 _PAIR_SCHEMA = "repo_name string, actor_login string"
+_ANY_DATE = "any"
+
+
+class _Coverage(NamedTuple):
+    """What the totals hold: a checksum per archive hour, a stamp of each date's files, and the step they began at."""
+
+    hours: dict[str, str]
+    files: dict[str, str]
+    first_step: int
 
 
 class RepoTotals:
@@ -46,38 +61,76 @@ class RepoTotals:
             return small_table(self._lake.spark, [], TOTALS)
         return self._totals_folder(steps - 1).read_table(TOTALS)
 
+    def refresh(self, silver: DataFrame, last_date: str) -> bool:
+        """Apply every archive hour up to `last_date` that the totals lack. Returns False if they were current.
+
+        Only newer hours are read, and the days whose files have changed. If an hour that was applied has other rows
+        now, as after a reload or an erasure, its old rows cannot be taken back and the totals are computed afresh.
+        """
+        step = len(self.applied_batches())
+        covered, files = self._coverage(step), _file_stamps(silver)
+        known = {ArchiveHour.parse(name): checksum for name, checksum in covered.hours.items()}
+        moved = {date for date, _ in files.items() ^ covered.files.items()}
+        events = suspects = silver.where(F.col("date") <= last_date)
+        trusted = {hour: checksum for hour, checksum in known.items() if not moved & {hour.date, _ANY_DATE}}
+        if trusted:
+            (newest_date, newest_hour), date = max(known), F.col("date")
+            is_newer = (date > newest_date) | ((date == newest_date) & (F.col("hour") > newest_hour))
+            suspects = events.where(is_newer | date.isin(list(moved)))
+        present = trusted | hour_checksums(suspects)
+        if present == known:
+            return False
+
+        changed = [hour for hour, checksum in known.items() if present.get(hour) != checksum]
+        if changed:
+            log.warning("%s changed after being counted; the totals start afresh", describe_hours(changed))
+        hours = {str(hour): checksum for hour, checksum in present.items()}
+        batch = in_hours(events, set(present) if changed else set(present) - set(known))
+        self._advance(step, last_date, batch, _Coverage(hours, files, step if changed else covered.first_step))
+        return True
+
     def apply(self, batch_name: str, silver: DataFrame) -> bool:
-        """Add a batch of silver rows and refresh the gold ranking. Returns False for a repeated batch.
+        """Add a batch of silver rows that the caller has cut, in place of `refresh`. Returns False for a repeat.
 
-        `batch_name`, such as the date, identifies the batch and must be usable as a file name.
+        `batch_name` identifies the batch and must be usable as a file name.
         """
         applied = self.applied_batches()
         if batch_name in applied:
             log.info("batch %s is already in the repository totals", batch_name)
             return False
-        step = len(applied)
-        with cached(self._pair_changes(silver, step)) as changes:
+        self._advance(len(applied), batch_name, silver, self._coverage(len(applied)))
+        return True
+
+    def _advance(self, step: int, batch_name: str, silver: DataFrame, coverage: _Coverage) -> None:
+        """Store the next totals and the gold ranking, and then the receipt that makes them count."""
+        earlier = range(coverage.first_step, step)
+        previous = self.read() if earlier else self.read().limit(0)
+        with cached(self._pair_changes(silver, earlier)) as changes:
             self._pairs_folder(step).write_table(changes.where("unique_contributors = 1").select(_PAIR))
-            merged = self.read().unionByName(changes.drop("actor_login")).groupBy("repo_name")
+            merged = previous.unionByName(changes.drop("actor_login")).groupBy("repo_name")
             measures = sums("total_events", *COUNTED_TYPES, "unique_contributors")
             totals = merged.agg(*measures, F.max("last_date").alias("last_date"))
             stored = self._totals_folder(step).write_table(totals)
+        self._totals_folder(step).write_json("_coverage", coverage)
         ranking = stored.drop("last_date").orderBy(busiest_first("repo_name")).limit(RANKING_SIZE)
         self._lake.gold.write("top_repos", ranking)
         self._receipts.write_json(f"{step:08d}-{batch_name}", {"batch": batch_name})
         return True
 
-    def _pair_changes(self, silver: DataFrame, step: int) -> DataFrame:
+    def _coverage(self, step: int) -> _Coverage:
+        return _Coverage(*self._totals_folder(step - 1).read_json("_coverage")) if step else _Coverage({}, {}, 0)
+
+    def _pair_changes(self, silver: DataFrame, earlier: range) -> DataFrame:
         """The batch per repository and account; `unique_contributors` is 1 for a pair not seen before."""
         pairs = silver.groupBy(_PAIR).agg(
             F.count("*").alias("total_events"),
             *type_counts(*COUNTED_TYPES),
             F.max(F.col("date").cast("date")).cast("string").alias("last_date"),
         )
-        if not step:
+        if not earlier:
             return pairs.withColumn("unique_contributors", F.lit(1))
-        earlier = [self._pairs_folder(number).path for number in range(step)]
-        known = self._lake.spark.read.schema(_PAIR_SCHEMA).parquet(*earlier)
+        paths = [self._pairs_folder(step).path for step in earlier]
+        known = self._lake.spark.read.schema(_PAIR_SCHEMA).parquet(*paths)
         known = known.withColumn("unique_contributors", F.lit(0))
         return pairs.join(known, _PAIR, "left").fillna({"unique_contributors": 1})
 
@@ -86,3 +139,12 @@ class RepoTotals:
 
     def _totals_folder(self, step: int) -> Folder:
         return self._folder / f"totals-{step % 2}"
+
+
+def _file_stamps(events: DataFrame) -> dict[str, str]:
+    """A digest of the file names behind each date. Files outside a date's folder may hold any date."""
+    digests = defaultdict(hashlib.sha256)
+    for path in sorted(events.inputFiles()):
+        folder = re.search(r"/date=([0-9-]+)/", path)
+        digests[folder[1] if folder else _ANY_DATE].update(path.encode())
+    return {date: digest.hexdigest()[:16] for date, digest in digests.items()}

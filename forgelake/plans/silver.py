@@ -50,7 +50,7 @@ def build_silver(
     if absent:
         log.warning("no bronze rows for %s", describe_hours(absent))
     if hours is None:
-        hours = {*present, *rows_per_hour(lake.silver.read())}
+        hours = {*present, *lake.silver.hours()}
     if bronze is not None:
         source = source.hint("rebalance", *schemas.HOUR_COLUMNS)
     lake.silver.replace(to_silver(source), hours, clustered=True)

@@ -45,6 +45,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in this one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 @contextmanager
 def scoped_settings(spark: SparkSession, settings: Mapping[str, str], override: bool = False) -> Iterator[None]:
     """Apply `settings` for the length of the block. Values the session has chosen win, unless `override`."""

@@ -10,8 +10,9 @@ from collections.abc import Collection
 from dataclasses import dataclass
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from forgelake import schemas
 from forgelake.functions.strict_json import is_json, opens_object, typed_value, with_document
@@ -78,15 +79,18 @@ def scan_archives(raw: Folder, hours: Collection[ArchiveHour]) -> DataFrame:
     """The `file_name` and `line` of every line in the archives of `hours`, which must be readable."""
     if not hours:
         return small_table(raw.spark, [], "file_name string, line string")
-    return _named_lines(raw.spark.read.text([(raw / hour.file_name).path for hour in hours]))
+    text = raw.spark.read.text([(raw / hour.file_name).path for hour in hours])
+    return text.select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("line"))
+
+
+def list_archives(raw: Folder) -> DataFrame:
+    """The `file_name` and `size_bytes` of the archives in the raw folder, without empty files and stray names."""
+    return _archive_files(raw.spark.read, raw)
 
 
 def stream_archives(raw: Folder) -> DataFrame:
-    """`scan_archives` as a stream of the files that land in the raw folder. Stray names are ignored."""
-    # A damaged file would fail its batch for ever, so it is read as far as it goes; the consumer drops it.
-    options = backlog_options(raw.spark) | {"pathGlobFilter": ARCHIVE_GLOB, "ignoreCorruptFiles": "true"}
-    raw.create()
-    return _named_lines(raw.spark.readStream.options(**options).text(raw.path))
+    """`list_archives` as a stream that names each file once, when it appears. It may still be growing then."""
+    return _archive_files(raw.spark.readStream.options(**backlog_options(raw.spark)), raw)
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -143,5 +147,8 @@ def ingest_archives(hours: Collection[ArchiveHour], source: ArchiveSource, raw:
     return only_events(parsed)
 
 
-def _named_lines(text: DataFrame) -> DataFrame:
-    return text.select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("line"))
+def _archive_files(reader: DataFrameReader | DataStreamReader, raw: Folder) -> DataFrame:
+    raw.create()
+    reader = reader.format("binaryFile").schema("path string, modificationTime timestamp, length long, content binary")
+    files = reader.option("pathGlobFilter", ARCHIVE_GLOB).load(raw.path)
+    return files.select(F.substring_index("path", "/", -1).alias("file_name"), F.col("length").alias("size_bytes"))

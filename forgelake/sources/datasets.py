@@ -16,15 +16,18 @@ from forgelake.sources.archives import take_stock
 from forgelake.sources.fetch import landed_archives
 from forgelake.storage.folders import Folder
 from forgelake.storage.lake import Lake
+from forgelake.storage.tables import HourlyTable
 
 DATASETS = {
     "bronze_events": schemas.BRONZE,
     "reissued_events": schemas.PARSED_EVENT,
     "archive_lines": "line_id bigint, file_name string, line string",
     "archive_chunks": "chunk_id bigint, file_name string, content binary",
+    "resent_chunks": "chunk_id bigint, file_name string, content binary",
     "landed_files": "file_name string",
     "backfill_requests": "request_id bigint, first_hour timestamp_ntz, last_hour timestamp_ntz",
     "actor_labels": "actor_login string, is_automated boolean, held_out boolean",
+    "erasure_requests": "request_id bigint, actor_login string, requested_at timestamp_ntz",
 }
 
 
@@ -38,6 +41,11 @@ def has_dataset(spark: SparkSession, data_dir: str, name: str) -> bool:
     return (Folder(spark, data_dir) / f"{name}.parquet").exists()
 
 
+def is_lake(spark: SparkSession, data_dir: str) -> bool:
+    """Whether the history in the folder is a lake's own bronze."""
+    return not has_dataset(spark, data_dir, "bronze_events") and Lake(spark, data_dir).bronze.folder.exists()
+
+
 def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     lake = Lake(spark, data_dir)
     if has_dataset(spark, data_dir, name):
@@ -47,21 +55,46 @@ def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     raise MissingDataset(data_dir, name)
 
 
-def stream_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A Parquet table as a stream of its files, those added later included."""
-    if not has_dataset(spark, data_dir, name):
-        raise MissingDataset(data_dir, name)
-    reader = spark.readStream.schema(DATASETS[name]).options(**backlog_options(spark))
+def stream_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`bronze_events` as a stream of its files, or of the hours that a lake holds when this is called."""
+    reader = spark.readStream.schema(schemas.BRONZE).options(**backlog_options(spark))
+    if is_lake(spark, data_dir):
+        return reader.parquet(_bronze_feed(Lake(spark, data_dir)).path)
+    if not has_dataset(spark, data_dir, "bronze_events"):
+        raise MissingDataset(data_dir, "bronze_events")
     # A stream takes a folder or a pattern; the braces make a pattern that also matches a single file.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    return reader.parquet(f"{data_dir}/{{bronze_events.parquet}}")
+
+
+def history_dates(spark: SparkSession, data_dir: str) -> list[str]:
+    """The archive dates of the history, in order. A lake gives them by its folder names."""
+    if is_lake(spark, data_dir):
+        return Lake(spark, data_dir).bronze.dates()
+    return sorted(day for (day,) in read_dataset(spark, data_dir, "bronze_events").select("date").distinct().collect())
 
 
 def latest_date(spark: SparkSession, data_dir: str) -> date:
-    """The newest archive date of the history, which reports take as today. An empty history gives 1970."""
-    [(latest,)] = read_dataset(spark, data_dir, "bronze_events").agg(F.max("date")).collect()
+    """The newest archive date with rows, which reports take as today. An empty history gives 1970."""
+    if is_lake(spark, data_dir):
+        bronze = Lake(spark, data_dir).bronze
+        latest = next((day for day in reversed(bronze.dates()) if not bronze.read([(day,)]).isEmpty()), None)
+    else:
+        [(latest,)] = read_dataset(spark, data_dir, "bronze_events").agg(F.max("date")).collect()
     return date.fromisoformat(latest or "1970-01-01")
 
 
+def _bronze_feed(lake: Lake) -> Folder:
+    """Copy each bronze hour once into a folder that all streams of the lake follow.
+
+    Bronze itself would deliver an hour again whenever a rerun or a compaction gives its rows new files.
+    """
+    feed = HourlyTable(lake.live / "bronze_feed", schemas.BRONZE)
+    feed.folder.create()
+    new_hours = set(lake.bronze.hours()) - set(feed.hours())
+    feed.replace(lake.bronze.read(new_hours), new_hours, clustered=True)
+    return feed.folder
+
+
 def _landed_files(lake: Lake) -> DataFrame:
     return small_table(lake.spark, [(name,) for name in landed_archives(lake.raw)], DATASETS["landed_files"])
 

@@ -11,7 +11,7 @@ from http.client import HTTPException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forgelake.hours import ARCHIVE_GLOB, ArchiveHour
+from forgelake.hours import ARCHIVE_GLOB, ArchiveHour, hours_of_files
 from forgelake.session import small_table
 from forgelake.sources.file_tasks import map_records, read_blocks, store_blocks
 from forgelake.storage.folders import Folder
@@ -58,8 +58,7 @@ def fetch_archives(wanted: DataFrame, landed: DataFrame, source: ArchiveSource,
     wanted = wanted.select("file_name").distinct()
     skipped = wanted.join(landed, "file_name", "left_semi")
     skipped = skipped.withColumns({"status": F.lit("skipped"), "attempts": F.lit(0)})
-    connections = min(source.max_connections, raw.spark.sparkContext.defaultParallelism)
-    pending = wanted.join(landed, "file_name", "left_anti").repartition(connections)
+    pending = wanted.join(landed, "file_name", "left_anti")
     outcomes = _download(pending, source, raw).unionByName(skipped, allowMissingColumns=True)
     failure = F.when(F.col("status") == "failed", F.concat_ws(": ", "file_name", "error"))
     report, seen = materialize_measured(outcomes, failures=F.collect_list(failure))
@@ -68,7 +67,16 @@ def fetch_archives(wanted: DataFrame, landed: DataFrame, source: ArchiveSource,
     return report
 
 
-def _download(pending: DataFrame, source: ArchiveSource, raw: Folder) -> DataFrame:
+def refetch_hours(hours: Collection[ArchiveHour], source: ArchiveSource, raw: Folder) -> list[ArchiveHour]:
+    """Download `hours` again. Only a whole and sound copy replaces a landed file. Returns the hours replaced."""
+    if not hours:
+        return []
+    wanted = small_table(raw.spark, [(hour.file_name,) for hour in hours], "file_name string")
+    outcomes = _download(wanted, source, raw, only_sound=True).where("status = 'fetched'")
+    return hours_of_files(outcome.file_name for outcome in outcomes.collect())
+
+
+def _download(pending: DataFrame, source: ArchiveSource, raw: Folder, only_sound: bool = False) -> DataFrame:
     address, attempts, wait_seconds, timeout_seconds, _ = astuple(source)
     if not address.startswith(("http://", "https://")):
         address = Folder(raw.spark, address).uri
@@ -80,7 +88,8 @@ def _download(pending: DataFrame, source: ArchiveSource, raw: Folder) -> DataFra
             if error:
                 time.sleep(wait_seconds)
             try:
-                size, digest = store_blocks(read_blocks(f"{base}/{name}", timeout_seconds), raw_uri, name)
+                blocks = read_blocks(f"{base}/{name}", timeout_seconds)
+                size, digest = store_blocks(blocks, raw_uri, name, only_sound)
                 return {"status": "fetched", "attempts": attempt, "size_bytes": size, "sha256": digest}
             except (OSError, HTTPException) as failure:
                 error = repr(failure)
@@ -89,4 +98,5 @@ def _download(pending: DataFrame, source: ArchiveSource, raw: Folder) -> DataFra
     def fetch_all(files: Iterator[dict]) -> Iterator[dict]:
         return (file | fetch(file["file_name"]) for file in files)
 
-    return map_records(pending, fetch_all, FETCH_REPORT)
+    connections = min(source.max_connections, raw.spark.sparkContext.defaultParallelism)
+    return map_records(pending.repartition(connections), fetch_all, FETCH_REPORT)

@@ -75,11 +75,15 @@ def open_file(uri: str) -> pa.NativeFile:
     return file_system.open_input_file(path)
 
 
-def store_blocks(blocks: Iterable[bytes], folder_uri: str, name: str) -> tuple[int, str]:
-    """Write a file that appears under `name` only when it is whole. Returns its size and SHA-256."""
+def store_blocks(blocks: Iterable[bytes], folder_uri: str, name: str, only_sound: bool = False) -> tuple[int, str]:
+    """Write a file that appears under `name` only when it is whole. Returns its size and SHA-256.
+
+    With `only_sound`, anything but a sound archive raises OSError and leaves an earlier file in place.
+    """
     file_system, folder = _open_file_system(folder_uri)
     file_system.create_dir(folder)
-    draft = f"{folder}/.{uuid4().hex}.draft"
+    draft_name = f".{uuid4().hex}.draft"
+    draft = f"{folder}/{draft_name}"
     size, digest = 0, hashlib.sha256()
     stream = file_system.open_output_stream(draft, compression=None)
     try:
@@ -88,6 +92,8 @@ def store_blocks(blocks: Iterable[bytes], folder_uri: str, name: str) -> tuple[i
                 stream.write(block)
                 digest.update(block)
                 size += len(block)
+        if only_sound and sound_text_bytes(f"{folder_uri}/{draft_name}") is None:
+            raise OSError(f"{name} arrived damaged")
     except BaseException:
         file_system.delete_file(draft)
         raise
@@ -95,6 +101,12 @@ def store_blocks(blocks: Iterable[bytes], folder_uri: str, name: str) -> tuple[i
     return size, digest.hexdigest()
 
 
+def sound_text_bytes(address: str) -> int | None:
+    """The unpacked size of a file that is not empty and wholly gzip of UTF-8 text; otherwise None."""
+    found = inspect_gzip(read_blocks(address))
+    return found.text_bytes if found.state == SOUND and (found.text_bytes or any(read_blocks(address))) else None
+
+
 def inspect_gzip(blocks: Iterable[bytes]) -> Inspection:
     """Check that the joined blocks are whole gzip members of UTF-8 text, and measure that text."""
     decoder = codecs.getincrementaldecoder("utf-8")()

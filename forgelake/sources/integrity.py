@@ -6,6 +6,7 @@ before the damage. A load wants neither, so files are checked first.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Collection, Iterator
 from itertools import groupby
 from operator import itemgetter
@@ -15,10 +16,11 @@ from pyspark.sql import functions as F
 
 from forgelake.functions.columns import or_zero
 from forgelake.session import small_table
-from forgelake.sources.file_tasks import SOUND, UNFINISHED, inspect_gzip, map_records, read_blocks
+from forgelake.sources.file_tasks import SOUND, UNFINISHED, inspect_gzip, map_records, read_blocks, sound_text_bytes
 from forgelake.storage.folders import Folder
 from forgelake.storage.lake import Lake
 from forgelake.storage.scratch import materialize, scratch_folder
+from forgelake.storage.versions import SnapshotTable
 
 _PART = (
     "file_name string, chunk_id bigint, state string, text_bytes bigint, line_feeds bigint, "
@@ -32,15 +34,28 @@ def sound_archives(raw: Folder, file_names: Collection[str]) -> dict[str, int]:
 
     def keep_sound(files: Iterator[dict]) -> Iterator[dict]:
         for file in files:
-            address = f"{raw_uri}/{file['file_name']}"
-            found = inspect_gzip(read_blocks(address))
-            if found.state == SOUND and (found.text_bytes or any(read_blocks(address))):
-                yield file | {"text_bytes": found.text_bytes}
+            if (text_bytes := sound_text_bytes(f"{raw_uri}/{file['file_name']}")) is not None:
+                yield file | {"text_bytes": text_bytes}
 
     files = small_table(raw.spark, [(name,) for name in file_names], "file_name string")
     return dict(map_records(files, keep_sound, "file_name string, text_bytes bigint").collect())
 
 
+def archive_digests(raw: Folder, file_names: Collection[str]) -> DataFrame:
+    """The `sha256` of each named file in the raw folder."""
+    raw_uri = raw.uri
+
+    def digest_all(files: Iterator[dict]) -> Iterator[dict]:
+        for file in files:
+            digest = hashlib.sha256()
+            for block in read_blocks(f"{raw_uri}/{file['file_name']}"):
+                digest.update(block)
+            yield file | {"sha256": digest.hexdigest()}
+
+    files = small_table(raw.spark, [(name,) for name in file_names], "file_name string")
+    return map_records(files, digest_all, "file_name string, sha256 string")
+
+
 def check_chunked_archives(chunks: DataFrame) -> DataFrame:
     """Judge archives that are held as rows of `file_name`, `chunk_id` and `content`, one row per file.
 
@@ -62,9 +77,15 @@ def check_chunked_archives(chunks: DataFrame) -> DataFrame:
         return materialize(_judge_files(settled.drop("resume_at").unionByName(rests)))
 
 
+def refetch_list(lake: Lake) -> SnapshotTable:
+    """The archives that are known to be damaged."""
+    return SnapshotTable(lake.control / "refetch", "file_name string")
+
+
 def list_for_refetch(verdicts: DataFrame, lake: Lake) -> DataFrame:
     """Store the names of the unsound files as the list of archives to fetch again."""
-    return (lake.control / "refetch").write_table(verdicts.where(~F.col("is_sound")).select("file_name"))
+    refetch_list(lake).replace(verdicts.where(~F.col("is_sound")).select("file_name"))
+    return refetch_list(lake).read()
 
 
 def _inspect_singly(chunks: DataFrame) -> DataFrame:

@@ -8,22 +8,27 @@ from forgelake import schemas
 from forgelake.storage.folders import Folder
 from forgelake.storage.scratch import new_folder
 from forgelake.storage.tables import EventTable
+from forgelake.storage.versions import SnapshotTable
 
 
 class GoldStore:
-    """The gold tables, each a Parquet folder that is replaced whole."""
+    """The gold tables. A replacement is written aside and takes over only once it is whole."""
 
     def __init__(self, folder: Folder):
         self.folder = folder
 
+    def table(self, name: str) -> SnapshotTable:
+        return SnapshotTable(self.folder / name, schemas.GOLD[name])
+
     def has(self, name: str) -> bool:
-        return bool((self.folder / name).glob("*.parquet"))
+        return self.table(name).current() is not None
 
     def read(self, name: str) -> DataFrame:
-        return (self.folder / name).read_table(schemas.GOLD[name])
+        """The present rows; none if the table was never written."""
+        return self.table(name).read()
 
     def write(self, name: str, rows: DataFrame) -> None:
-        (self.folder / name).write_table(rows)
+        self.table(name).replace(rows)
 
 
 class Lake:

@@ -10,6 +10,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forgelake.hours import ArchiveHour, hours_spanning
 from forgelake.schemas import HOUR_COLUMNS
 from forgelake.session import scoped_settings, small_table, struct_type
 from forgelake.storage.folders import Folder
@@ -30,11 +31,21 @@ def in_partitions(columns: Sequence[str], partitions: Collection[Partition]) ->
         return F.lit(False)
     [depth] = {len(partition) for partition in partitions}
     leading = [partition[0] for partition in partitions]
-    listed = ", ".join("'" + "/".join(map(str, partition)) + "'" for partition in partitions)
-    exact = F.expr(f"concat_ws('/', {', '.join(columns[:depth])}) IN ({listed})")
+    if tuple(columns[:depth]) == HOUR_COLUMNS and _is_hour_range(partitions):
+        (first_date, first_hour), (last_date, last_hour) = min(partitions), max(partitions)
+        date, hour = map(F.col, HOUR_COLUMNS)
+        exact = ((date > first_date) | (hour >= first_hour)) & ((date < last_date) | (hour <= last_hour))
+    else:
+        listed = ", ".join("'" + "/".join(map(str, partition)) + "'" for partition in partitions)
+        exact = F.expr(f"concat_ws('/', {', '.join(columns[:depth])}) IN ({listed})")
     return F.col(columns[0]).between(min(leading), max(leading)) & exact
 
 
+def _is_hour_range(partitions: Collection[Partition]) -> bool:
+    hours = {ArchiveHour(*partition) for partition in partitions}
+    return 1 < len(hours) == len(hours_spanning(hours))
+
+
 class Table(ABC):
     """A table that is read and written partition by partition.
 
@@ -71,12 +82,12 @@ class Table(ABC):
         A partition that gets no rows is emptied. Pass `clustered` if the rows of a partition already sit
         together, as when they were read from hourly files; that saves the shuffle.
         """
-        self.recover()
+        self._prepare(partitions)
         self._overwrite(rows, partitions, clustered)
 
     def revise(self, rows: DataFrame, partitions: Collection[Partition], change: str | None = None) -> None:
         """`replace`, taking effect wholly or not at all. `has_change` tells if a named change was made."""
-        self.recover()
+        self._prepare(partitions)
         if not partitions:
             return
         name = f"{change or uuid4().hex}.pending"
@@ -95,6 +106,10 @@ class Table(ABC):
         for name in self._pending_changes():
             self._publish(name)
 
+    def _prepare(self, partitions: Collection[Partition]) -> None:
+        """Runs before `partitions` are changed."""
+        self.recover()
+
     def _pending_changes(self) -> list[str]:
         return self._changes.glob("*.pending")
 
@@ -132,6 +147,12 @@ class PartitionedTable(Table):
             files[subfolder].append(name)
         return dict(files)
 
+    def append(self, rows: DataFrame) -> None:
+        """Add `rows` as new files. After a stop, some of them may be there and others not."""
+        with scoped_settings(rows.sparkSession, _WRITE_SETTINGS):
+            arranged = rows.select(*self.columns).hint("rebalance", *self.partition_by)
+            arranged.write.mode("append").partitionBy(*self.partition_by).parquet(self.folder.path)
+
     def leading_values(self) -> list[str]:
         """The stored values of the first partition column, those of an interrupted revision included."""
         listed = {name.partition("=")[2] for name in self.folder.glob(self._leading_glob(None))}
@@ -194,22 +215,71 @@ class DailyTable(PartitionedTable):
         self._combine(rows, days, lambda stored: stored.where(~in_partitions(HOUR_COLUMNS, hours)))
 
 
+class HourlyTable(PartitionedTable):
+    """Rows in one folder per archive hour."""
+
+    def __init__(self, folder: Folder, schema: str):
+        super().__init__(folder, schema, HOUR_COLUMNS)
+
+    def hours(self) -> list[ArchiveHour]:
+        """The hours that have a folder, emptied ones included."""
+        names = (path.removeprefix("date=").split("/hour=") for path in self.folder.glob("date=*/hour=*"))
+        return sorted(ArchiveHour(date, int(hour)) for date, hour in names)
+
+
 class EventTable(Table):
-    """Events by archive hour. A day is stored in `hourly` folders until compaction moves it to `daily`."""
+    """Events by archive hour. A day is stored in `hourly` folders until compaction moves it to `daily`.
+
+    The files of a day that was compacted or has expired are retired: they stay where they are and are never read.
+    """
 
     def __init__(self, folder: Folder, schema: str):
         super().__init__(folder, schema, HOUR_COLUMNS)
-        self.hourly = PartitionedTable(folder / "hourly", schema, HOUR_COLUMNS)
+        self.hourly = HourlyTable(folder / "hourly", schema)
         self.daily = DailyTable(folder / "daily", schema)
+        self.compaction_folder = folder / "_compaction"
+        self._expired = folder / "_expired"
+
+    def dates(self) -> list[str]:
+        """The stored dates, from folder names alone. A date may have been emptied since."""
+        return sorted({*self.hourly.leading_values(), *self.daily.leading_values()} - self.expired_dates())
+
+    def hours(self) -> list[ArchiveHour]:
+        """The stored hours, of which some may have been emptied. Only compacted days are read for this."""
+        compacted, expired = set(self.daily.leading_values()), self.expired_dates()
+        hours = [hour for hour in self.hourly.hours() if hour.date not in compacted and hour.date not in expired]
+        if days := [(date,) for date in compacted - expired]:
+            hours += [ArchiveHour(*partition) for partition in self.partitions_of(self.daily.read(days))]
+        return sorted(hours)
+
+    def expired_dates(self) -> set[str]:
+        return set(self._expired.glob("[0-9]*"))
+
+    def expire(self, dates: Collection[str]) -> None:
+        """Take `dates` out of the table for good."""
+        self.recover()
+        for date in sorted(set(dates) - self.expired_dates()):
+            self._expired.write_json(date, date)
+
+    def retired_days(self) -> dict[PartitionedTable, list[Partition]]:
+        """Per layout, the days whose files are no longer read."""
+        compacted, expired = set(self.daily.leading_values()), self.expired_dates()
+        hourly = (compacted | expired).intersection(self.hourly.leading_values())
+        retired = {self.hourly: hourly, self.daily: compacted & expired}
+        return {layout: [(date,) for date in sorted(dates)] for layout, dates in retired.items()}
+
+    def abandoned_folders(self) -> list[str]:
+        """The paths of the staging folders that stopped runs have left. Any that is still needed is published first."""
+        for table in (self, self.hourly, self.daily):
+            table.recover()
+        parents = self._changes, self.hourly._changes, self.daily._changes, self.compaction_folder
+        return [(parent / name).path for parent in parents for name in parent.glob("[0-9a-f]" * 32)]
 
     def _scan(self, partitions: Collection[Partition] | None) -> DataFrame:
-        compacted = set(self.daily.leading_values())
-        if not compacted:
+        compacted, expired = set(self.daily.leading_values()), self.expired_dates()
+        if not compacted and not expired:
             return self.hourly._scan(partitions)
-        if partitions is None:
-            dates = compacted.union(self.hourly.leading_values())
-        else:
-            dates = {date for date, _ in partitions}
+        dates = set(self.dates()) if partitions is None else {date for date, *_ in partitions} - expired
         by_hour = self.hourly._scan([(date,) for date in dates - compacted])
         return by_hour.unionByName(self.daily.read([(date,) for date in dates & compacted]))
 
@@ -221,3 +291,8 @@ class EventTable(Table):
         self.hourly.replace(rows.where(~is_compacted), in_hours, clustered)
         if in_days:
             self.daily.replace_hours(rows.where(is_compacted), in_days)
+
+    def _prepare(self, partitions: Collection[Partition]) -> None:
+        if expired := self.expired_dates().intersection(date for date, *_ in partitions):
+            raise ValueError(f"{self.folder.path} takes no more rows for the expired {', '.join(sorted(expired))}")
+        super()._prepare(partitions)

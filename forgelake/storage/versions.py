@@ -1,4 +1,4 @@
-"""Tables that a stream updates batch by batch, so that a repeated batch is recognised and does no harm.
+"""Tables that change in numbered versions, so that a failed write or a repeated batch does no harm.
 
 Folders are reused in turn and a folder counts only once its version stamp is written. Storage therefore stays
 bounded, and after a stop the last stamped state is intact.
@@ -29,21 +29,46 @@ class SnapshotTable:
         """The number of the present content; -1 before the first."""
         return max(_stamped(self._folder), default=-1)
 
-    def read(self) -> DataFrame:
+    def current(self) -> Folder | None:
+        """The folder of the present content, if there is any."""
         slots = _stamped(self._folder)
-        if not slots:
-            return small_table(self._folder.spark, [], self._schema)
-        return slots[max(slots)].read_table(self._schema)
+        return slots[max(slots)] if slots else None
+
+    def read(self) -> DataFrame:
+        slot = self.current()
+        return slot.read_table(self._schema) if slot else small_table(self._folder.spark, [], self._schema)
 
-    def replace(self, rows: DataFrame, version: int) -> None:
-        """Store `rows` unless the table has already reached `version`."""
-        present = self.version()
+    def replace(self, rows: DataFrame, version: int | None = None) -> None:
+        """Store `rows` as `version`, by default the next, unless the table has already reached it."""
+        slots = _stamped(self._folder)
+        present = max(slots, default=-1)
+        version = present + 1 if version is None else version
         if version > present:
-            in_use = _stamped(self._folder).get(present)
-            spare = next(slot for slot in (self._folder / "a", self._folder / "b") if slot != in_use)
+            spare = next(slot for slot in (self._folder / "a", self._folder / "b") if slot != slots.get(present))
             _write_stamped(spare, rows, version)
 
 
+class Journal:
+    """Numbered batches that wait to be folded into a table. Those up to the version `folded` no longer count."""
+
+    def __init__(self, folder: Folder, schema: str):
+        self._folder = folder
+        self._schema = schema
+
+    def versions(self, folded: int = -1) -> list[int]:
+        return sorted(version for version in _stamped(self._folder) if version > folded)
+
+    def batches(self, folded: int) -> dict[int, DataFrame]:
+        slots = _stamped(self._folder)
+        return {version: slot.read_table(self._schema) for version, slot in slots.items() if version > folded}
+
+    def append(self, rows: DataFrame, version: int, folded: int) -> None:
+        """Add a batch, unless `version` has been reached."""
+        waiting = self.versions(folded)
+        if version > max(waiting, default=folded):
+            _write_stamped(self._folder / str(len(waiting)), rows, version)
+
+
 class UpsertTable:
     """A keyed table for changes that fall all over it, where rewriting partitions would rewrite everything.
 
@@ -53,14 +78,13 @@ class UpsertTable:
 
     def __init__(self, folder: Folder, schema: str, keys: Sequence[str], fold_after: int = 24):
         self._base = SnapshotTable(folder / "base", schema)
-        self._changes = folder / "changes"
-        self._schema = schema
+        self._changes = Journal(folder / "changes", schema)
         self._keys = list(keys)
         self._fold_after = fold_after
 
     def read(self) -> DataFrame:
         base = self._base.read()
-        layers = {version: slot.read_table(self._schema) for version, slot in self._unfolded().items()}
+        layers = self._changes.batches(self._base.version())
         if self._base.version() >= 0:
             layers[-1] = base
         if len(layers) <= 1:
@@ -71,16 +95,10 @@ class UpsertTable:
 
     def upsert(self, rows: DataFrame, version: int) -> None:
         """Apply `rows`, at most one per key, unless the table has already reached `version`."""
-        batches = self._unfolded()
-        if version <= max(batches, default=self._base.version()):
-            return
-        _write_stamped(self._changes / str(len(batches)), rows, version)
-        if len(batches) + 1 >= self._fold_after:
-            self._base.replace(self.read(), version)
-
-    def _unfolded(self) -> dict[int, Folder]:
         folded = self._base.version()
-        return {version: slot for version, slot in _stamped(self._changes).items() if version > folded}
+        self._changes.append(rows, version, folded)
+        if len(waiting := self._changes.versions(folded)) >= self._fold_after:
+            self._base.replace(self.read(), waiting[-1])
 
 
 def _stamped(parent: Folder) -> dict[int, Folder]:

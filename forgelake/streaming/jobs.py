@@ -1,8 +1,9 @@
 """What all streaming jobs share.
 
-Events can arrive days late and none may be lost, so no job sets a watermark. State therefore grows with the
-number of keys; it is kept in RocksDB on the executors' disks and backed up to the job's checkpoint. A batch
-that is repeated after a stop leaves the stored tables as if it had run once.
+Events can arrive days late and none may be lost, so no job sets a watermark. Running totals keep one entry per key
+in RocksDB, backed up to the job's checkpoint. Jobs that would have to remember the events themselves keep no state,
+and consult the touched days of their stored table instead. A batch that is repeated after a stop leaves the stored
+tables as if it had run once.
 """
 
 from __future__ import annotations
@@ -10,11 +11,18 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from forgelake.session import scoped_settings
+from forgelake.functions.times import calendar_day
+from forgelake.session import is_local, scoped_settings
+from forgelake.storage.folders import Folder
 from forgelake.storage.lake import Lake
-from forgelake.storage.scratch import cached
+from forgelake.storage.scratch import cached, materialize, scratch_folder
+from forgelake.storage.tables import PartitionedTable
+
+# A cluster may have few executors when a stream first starts, so its present size is no guide.
+MIN_CLUSTER_STATE_PARTITIONS = 200
 
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -25,22 +33,29 @@ _STATE_SETTINGS = {
 
 
 class StreamJob(ABC):
-    """A stream that maintains stored tables in a lake, and picks up where it stopped when started again."""
+    """A stream that maintains stored tables in a lake, and picks up where it stopped when started again.
+
+    The first start fixes the number of `state_partitions` for good. By default that is the session's own choice of
+    shuffle partitions, or else one per core and on a cluster at least 200.
+    """
 
     name: str
+    is_stateful = True
 
-    def __init__(self, lake: Lake):
+    def __init__(self, lake: Lake, state_partitions: int | None = None):
         self.lake = lake
         self.folder = lake.live / self.name
+        self.state_partitions = state_partitions
 
     def start(self, arrivals: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Process `arrivals` every `interval`, such as "1 minute"; without one, stop once caught up."""
-        writer = self._writer(self.transform(arrivals))
+        store = self._store_cached if self.is_stateful else self.store
+        writer = self.transform(arrivals).writeStream.outputMode("update").foreachBatch(store)
         writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
         spark = arrivals.sparkSession
-        # The first start fixes the number of state partitions for good.
-        partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-        with scoped_settings(spark, _STATE_SETTINGS | partitions):
+        by_cores = max(spark.sparkContext.defaultParallelism, 1 if is_local(spark) else MIN_CLUSTER_STATE_PARTITIONS)
+        partitions = {"spark.sql.shuffle.partitions": str(self.state_partitions or by_cores)}
+        with scoped_settings(spark, _STATE_SETTINGS), scoped_settings(spark, partitions, bool(self.state_partitions)):
             return writer.option("checkpointLocation", (self.folder / "checkpoint").path).start()
 
     def catch_up(self, arrivals: DataFrame) -> DataFrame:
@@ -50,40 +65,15 @@ class StreamJob(ABC):
 
     @abstractmethod
     def transform(self, arrivals: DataFrame) -> DataFrame:
-        """The streaming query."""
+        """The streaming query. It emits the rows that a batch changed."""
 
     @abstractmethod
-    def read(self) -> DataFrame:
-        """The stored result so far."""
+    def store(self, changes: DataFrame, batch: int) -> None:
+        """Apply one batch. It may be called again with the same batch after a stop."""
 
     @abstractmethod
-    def _writer(self, output: DataFrame) -> DataStreamWriter:
-        """The sink."""
-
-
-class AppendJob(StreamJob):
-    """A job whose rows are final when emitted. Spark's file sink appends each exactly once."""
-
-    schema: str
-    partition_by: tuple[str, ...] = ()
-
     def read(self) -> DataFrame:
-        return (self.folder / "table").read_table(self.schema).drop(*self.partition_by)
-
-    def _writer(self, output: DataFrame) -> DataStreamWriter:
-        writer = output.writeStream.format("parquet").partitionBy(list(self.partition_by))
-        return writer.option("path", (self.folder / "table").path)
-
-
-class UpdateJob(StreamJob):
-    """A job that emits the rows which a batch changed, and stores them itself."""
-
-    # False suits a job without Spark state whose `store` reads the batch only once.
-    caches_batches = True
-
-    @abstractmethod
-    def store(self, changes: DataFrame, batch: int) -> None:
-        """Apply one batch. It may be called again with the same batch after a stop."""
+        """The stored result so far."""
 
     def _store_cached(self, changes: DataFrame, batch: int) -> None:
         with cached(changes):
@@ -93,6 +83,29 @@ class UpdateJob(StreamJob):
             with scoped_settings(changes.sparkSession, {"spark.sql.adaptive.enabled": "true"}, override=True):
                 self.store(changes, batch)
 
-    def _writer(self, output: DataFrame) -> DataStreamWriter:
-        store = self._store_cached if self.caches_batches else self.store
-        return output.writeStream.outputMode("update").foreachBatch(store)
+
+class DistinctRows:
+    """An append-only table that holds each row once, filed under the day of its column `time`."""
+
+    def __init__(self, folder: Folder, schema: str, time: str):
+        self.table = PartitionedTable(folder, f"{schema}, day string", ["day"])
+        self.time = time
+
+    def add(self, rows: DataFrame) -> None:
+        """Append the rows that the table lacks, nulls being equal. Repeating this, even after a stop, adds nothing.
+
+        Only the days of `rows` are read, and of those only the rows at the very same times are compared.
+        """
+        day = F.nvl(calendar_day(self.time).cast("string"), F.lit("none"))
+        with scratch_folder(rows.sparkSession) as scratch:
+            offered = materialize(rows.distinct().withColumn("day", day), scratch)
+            days = self.table.partitions_of(offered)
+            if self.table.data_files(days):
+                moments = materialize(offered.select(F.col(self.time).alias("moment")).distinct(), scratch)
+                stored = self.table.read(days).join(moments, F.col(self.time).eqNullSafe(F.col("moment")), "semi")
+                same_row = [offered[name].eqNullSafe(stored[name]) for name in rows.columns]
+                offered = offered.join(stored, same_row, "anti")
+            self.table.append(offered)
+
+    def read(self) -> DataFrame:
+        return self.table.read().drop("day")

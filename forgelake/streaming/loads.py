@@ -1,53 +1,92 @@
 """Streams that pass events on: from landing archives into the layers, and with repeats removed."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from forgelake import schemas
-from forgelake.functions.times import calendar_day, is_bad_time
-from forgelake.hours import hours_of_files
-from forgelake.operators.skew import first_occurrences
-from forgelake.plans.bronze import in_hours, to_bronze
+from forgelake.functions.times import is_bad_time
+from forgelake.hours import ArchiveHour, hours_of_files
+from forgelake.plans.bronze import in_waves, to_bronze
 from forgelake.plans.silver import to_silver
 from forgelake.quality.quarantine import bad_line_table, bad_lines, rejection_reason
-from forgelake.sources.archives import only_events, parse_lines, take_stock
-from forgelake.streaming.jobs import AppendJob, UpdateJob
+from forgelake.session import small_table
+from forgelake.sources.archives import list_archives, only_events, parse_lines, take_stock
+from forgelake.storage.scratch import cached
+from forgelake.storage.versions import SnapshotTable
+from forgelake.streaming.jobs import DistinctRows, StreamJob
+
+_RECEIPT = "file_name string, size_bytes bigint"
 
 
-class ArchiveLoader(UpdateJob):
-    """Turns the lines of `stream_archives` into bronze and silver rows.
+class ArchiveLoader(StreamJob):
+    """Turns the files that `stream_archives` names into bronze and silver rows.
 
-    Unlike the batch load, it quarantines an event with a malformed time singly and keeps the rest of the
-    hour. A file arrives whole in one batch and is one partition, so adding its rows by replacing that
-    partition is safe to repeat. A damaged file is reported and left to a later backfill.
+    A file is loaded whole or not at all, and then gets a receipt with its size. A file without a matching receipt,
+    because it was damaged, still landing or has been replaced, is tried again with each later hour and at each start.
+    Unlike the batch load, this quarantines an event with a malformed time singly and keeps the rest of the hour.
     """
 
     name = "archive_loader"
+    is_stateful = False
+
+    @property
+    def receipts(self) -> SnapshotTable:
+        return SnapshotTable(self.folder / "receipts", _RECEIPT)
+
+    def start(self, arrivals: DataFrame, interval: str | None = None) -> StreamingQuery:
+        if self.folder.exists():
+            self._load_due(through=None)
+        return super().start(arrivals, interval)
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
-        # A batch is usually a single file, which one task would otherwise have to parse alone.
-        parsed = parse_lines(arrivals.repartition(self.lake.spark.sparkContext.defaultParallelism))
-        # Only the lines bound for quarantine need their text from here on.
-        return parsed.withColumn("line", F.when(rejection_reason().isNotNull(), F.col("line")))
+        return arrivals.select("file_name")
 
     def store(self, changes: DataFrame, batch: int) -> None:
-        landed = hours_of_files(name for (name,) in changes.select("file_name").distinct().collect())
-        hours = take_stock(self.lake.raw, landed).readable
-        bronze = in_hours(to_bronze(only_events(changes).where(~is_bad_time("created_at"))), hours)
-        self.lake.bronze.replace(bronze, hours)
-        self.lake.silver.replace(to_silver(bronze), hours)
-        bad_line_table(self.lake).replace(in_hours(bad_lines(changes), hours), hours)
+        self._load_due(through=max(hours_of_files(name for (name,) in changes.collect()), default=None))
 
     def read(self) -> DataFrame:
         return self.lake.silver.read()
 
+    def _load_due(self, through: ArchiveHour | None) -> None:
+        sizes = dict(list_archives(self.lake.raw).subtract(self.receipts.read()).collect())
+        expired = self.lake.silver.expired_dates()
+        due = [hour for hour in hours_of_files(sizes) if hour <= (through or hour) and hour.date not in expired]
+        for wave in in_waves(self.lake.spark, due):
+            issued = [(hour.file_name, sizes[hour.file_name]) for hour in self._load(wave)]
+            new = small_table(self.lake.spark, issued, _RECEIPT)
+            self.receipts.replace(self.receipts.read().join(new, "file_name", "anti").union(new).coalesce(1))
+
+    def _load(self, hours: Collection[ArchiveHour]) -> list[ArchiveHour]:
+        """Replace the hours whose files are sound, and return them."""
+        stock = take_stock(self.lake.raw, hours)
+        # Only the lines bound for quarantine need their text from here on.
+        parsed = parse_lines(stock.lines()).withColumn("line", F.when(rejection_reason().isNotNull(), F.col("line")))
+        with cached(parsed):
+            bronze = to_bronze(only_events(parsed).where(~is_bad_time("created_at")))
+            self.lake.bronze.replace(bronze, stock.readable, clustered=True)
+            self.lake.silver.replace(to_silver(bronze), stock.readable, clustered=True)
+            bad_line_table(self.lake).replace(bad_lines(parsed), stock.readable, clustered=True)
+        return stock.readable
 
-class DistinctEvents(AppendJob):
+
+class DistinctEvents(StreamJob):
     """Passes each bronze event on once, however much later the source delivers it again."""
 
     name = "distinct_events"
-    schema = f"{schemas.EVENT}, day date"
-    partition_by = ("day",)
+    is_stateful = False
+
+    @property
+    def events(self) -> DistinctRows:
+        return DistinctRows(self.folder / "table", schemas.EVENT, "created_at")
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
-        return first_occurrences(arrivals.select(*schemas.EVENT_COLUMNS)).withColumn("day", calendar_day("created_at"))
+        return arrivals.select(*schemas.EVENT_COLUMNS)
+
+    def store(self, changes: DataFrame, batch: int) -> None:
+        self.events.add(changes)
+
+    def read(self) -> DataFrame:
+        return self.events.read()

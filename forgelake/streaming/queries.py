@@ -1,4 +1,4 @@
-"""Named streaming jobs over the files of the input table `bronze_events` in `data_dir`.
+"""Named streaming jobs over the files of the input table `bronze_events` in `data_dir`, or over a lake's bronze.
 
 Each catches up with the files that are there and returns its stored result. Called again with the same
 `lake`, it processes only the files that have been added since.
@@ -6,7 +6,7 @@ Each catches up with the files that are there and returns its stored result. Cal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forgelake.sources.datasets import stream_dataset
+from forgelake.sources.datasets import stream_history
 from forgelake.storage.lake import Lake
 from forgelake.streaming.jobs import StreamJob
 from forgelake.streaming.loads import DistinctEvents
@@ -50,4 +50,4 @@ def stream_first_contributions(spark: SparkSession, data_dir: str, lake: Lake |
 
 
 def _catch_up(job: type[StreamJob], spark: SparkSession, data_dir: str, lake: Lake | None) -> DataFrame:
-    return job(lake or Lake.fresh(spark)).catch_up(stream_dataset(spark, data_dir, "bronze_events"))
+    return job(lake or Lake.fresh(spark)).catch_up(stream_history(spark, data_dir))

@@ -1,78 +1,84 @@
 """Patterns in a stream of bronze rows: bursts of activity, surges of stars, and forks right after a star."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forgelake.functions.columns import sums
 from forgelake.functions.events import FORK, STAR, has_type, type_counts
 from forgelake.functions.times import calendar_day, seconds_between, time_slot
+from forgelake.operators.frames import stack
 from forgelake.operators.sequences import slot_spans, with_session_start
 from forgelake.operators.skew import first_occurrences
 from forgelake.plans.silver import timed, to_silver
-from forgelake.storage.scratch import materialize, materialize_measured, scratch_folder
+from forgelake.storage.scratch import materialize, scratch_folder
 from forgelake.storage.tables import PartitionedTable
-from forgelake.streaming.jobs import AppendJob, UpdateJob
+from forgelake.storage.versions import Journal
+from forgelake.streaming.jobs import DistinctRows, StreamJob
+
+_DAY_SECONDS = 86_400
 
 
-class RepoBursts(UpdateJob):
+class RepoBursts(StreamJob):
     """Bursts: runs of at least five events in a repository, with no pause above ten minutes.
 
-    A late event can join runs of any age, so the stored table is the state. It holds every run, however
-    short, under the day it ends. A batch is reduced to spans of time, merged with the stored runs near them,
-    and written back as one named revision.
+    A late event can join runs of any age, so the stored table is the state. It holds every run, however short, cut
+    at midnight. A batch only appends its own runs to a journal, and every `fold_after` batches the journal is merged
+    into the days that it touches. Reading joins what lies across midnight or still waits in the journal.
     """
 
     name = "repo_bursts"
-    schema = "repo_name string, start timestamp_ntz, end timestamp_ntz, events bigint, push_count bigint, day string"
-    caches_batches = False
+    schema = "repo_name string, day string, start timestamp_ntz, end timestamp_ntz, events bigint, push_count bigint"
+    is_stateful = False
     gap_seconds = 600
     min_events = 5
+    fold_after = 24
 
     @property
     def table(self) -> PartitionedTable:
         return PartitionedTable(self.folder / "table", self.schema, ["day"])
 
+    @property
+    def journal(self) -> Journal:
+        return Journal(self.folder / "journal", self.schema)
+
     def transform(self, arrivals: DataFrame) -> DataFrame:
-        return timed(to_silver(arrivals)).select("repo_name", "type", "created_at")
+        day = calendar_day("created_at").cast("string").alias("day")
+        return timed(to_silver(arrivals)).select("repo_name", "type", "created_at", day)
 
     def store(self, changes: DataFrame, batch: int) -> None:
-        table, revision = self.table, f"batch-{batch}"
-        table.recover()
-        if table.has_change(revision):
-            return
         measures = [F.count("*").alias("events"), *type_counts("push_count")]
-        spans = slot_spans(changes, ["repo_name"], "created_at", self.gap_seconds, *measures).drop("slot")
-        with scratch_folder(self.lake.spark) as scratch:
-            reach = calendar_day(F.min("start") - timedelta(seconds=self.gap_seconds)).cast("string")
-            spans, seen = materialize_measured(spans, scratch, first_day=reach)
-            if seen["first_day"] is None:
-                return
-            stored = table.read([(day,) for day in table.leading_values() if day >= seen["first_day"]])
-            reopened = materialize(self._runs_near(stored, spans), scratch)
-            merged = materialize(self._merge(reopened.drop("day").unionByName(spans)), scratch)
-            days = table.partitions_of(reopened.unionByName(merged))
-            untouched = table.read(days).join(reopened, ["repo_name", "start"], "left_anti")
-            table.revise(untouched.unionByName(merged), days, revision)
+        spans = slot_spans(changes, ["repo_name", "day"], "created_at", self.gap_seconds, *measures)
+        table, folded = self.table, self._folded()
+        table.recover()
+        self.journal.append(self._merge(spans, "repo_name", "day"), batch, folded)
+        if len(waiting := self.journal.batches(folded)) >= self.fold_after:
+            days = table.partitions_of(stack(waiting.values()))
+            runs = self._merge(stack([table.read(days), *waiting.values()]), "repo_name", "day")
+            table.revise(runs, days, f"through-{max(waiting)}")
 
     def read(self) -> DataFrame:
-        bursts = self.table.read().where(F.col("events") >= self.min_events).drop("day")
+        stored = self.table.read()
+        waiting = stack([stored.limit(0), *self.journal.batches(self._folded()).values()])
+        touched = waiting.select("repo_name", "day", F.lit(True).alias("touched")).distinct()
+        midnight = F.col("day").cast("timestamp_ntz")
+        margin = F.least(seconds_between(midnight, "start"), _DAY_SECONDS - seconds_between(midnight, "end"))
+        is_final = F.isnull("touched") & (margin > self.gap_seconds)
+        marked = stored.join(touched, ["repo_name", "day"], "left")
+        joined = self._merge(stack([marked.where(~is_final), waiting]), "repo_name")
+        runs = joined.unionByName(marked.where(is_final).select(joined.columns))
+        bursts = runs.where(F.col("events") >= self.min_events)
         return bursts.withColumnsRenamed({"start": "burst_start", "end": "burst_end"})
 
-    def _runs_near(self, stored: DataFrame, spans: DataFrame) -> DataFrame:
-        extents = spans.groupBy("repo_name").agg(F.min("start").alias("since"), F.max("end").alias("until"))
-        distance = F.greatest(seconds_between("end", "since"), seconds_between("until", "start"))
-        return stored.join(extents, "repo_name").where(distance <= self.gap_seconds).select(stored.columns)
+    def _folded(self) -> int:
+        folds = [batch for batch in self.journal.versions() if self.table.has_change(f"through-{batch}")]
+        return max(folds, default=-1)
 
-    def _merge(self, spans: DataFrame) -> DataFrame:
-        labelled = with_session_start(spans, ["repo_name"], self.gap_seconds)
-        runs = labelled.groupBy("repo_name", F.col("session_start").alias("start"))
-        runs = runs.agg(F.max("end").alias("end"), *sums("events", "push_count"))
-        return runs.withColumn("day", calendar_day("end").cast("string"))
+    def _merge(self, spans: DataFrame, *keys: str) -> DataFrame:
+        runs = with_session_start(spans, keys, self.gap_seconds).groupBy(*keys, F.col("session_start").alias("start"))
+        return runs.agg(F.max("end").alias("end"), *sums("events", "push_count"))
 
 
-class StarSurges(UpdateJob):
+class StarSurges(StreamJob):
     """An alert for each repository and sliding hour in which ten or more different accounts starred it."""
 
     name = "star_surges"
@@ -101,26 +107,49 @@ class StarSurges(UpdateJob):
         return self.table.read().drop("day")
 
 
-class ForksAfterStars(AppendJob):
-    """Each fork that an account made within an hour of starring the repository, whichever arrives first."""
+class ForksAfterStars(StreamJob):
+    """Each fork that an account made within an hour of starring the repository, whichever arrives first.
+
+    Stars and forks are kept in a table by day, and a batch is matched against the days around its own.
+    """
 
     name = "forks_after_stars"
-    schema = (
-        "actor_login string, repo_name string, starred_at timestamp_ntz, forked_at timestamp_ntz, "
-        "wait_seconds bigint"
-    )
+    schema = "actor_login string, repo_name string, starred_at timestamp_ntz, forked_at timestamp_ntz"
+    is_stateful = False
     max_wait_seconds = 3600
 
+    @property
+    def moments(self) -> DistinctRows:
+        schema = "actor_login string, repo_name string, type string, created_at timestamp_ntz"
+        return DistinctRows(self.folder / "moments", schema, "created_at")
+
+    @property
+    def matches(self) -> DistinctRows:
+        return DistinctRows(self.folder / "table", f"{self.schema}, wait_seconds bigint", "forked_at")
+
     def transform(self, arrivals: DataFrame) -> DataFrame:
-        pair = ["actor_login", "repo_name"]
-
-        def distinct_moments(event_type: str, name: str) -> DataFrame:
-            events = timed(to_silver(arrivals)).where(has_type(event_type))
-            moments = first_occurrences(events.select(*pair, F.col("created_at").alias(name)))
-            return moments.withColumn("slot", time_slot(name, self.max_wait_seconds))
-
-        # With the time slot in the join key, a star meets only the forks of its own and the next slot.
-        stars = distinct_moments(STAR, "starred_at").withColumn("slot", F.explode(F.array("slot", F.col("slot") + 1)))
-        wait = seconds_between("starred_at", "forked_at")
-        matches = stars.join(distinct_moments(FORK, "forked_at"), [*pair, "slot"])
-        return matches.where(wait.between(0, self.max_wait_seconds)).drop("slot").withColumn("wait_seconds", wait)
+        events = timed(to_silver(arrivals)).where(has_type(STAR, FORK))
+        return events.select("actor_login", "repo_name", "type", "created_at")
+
+    def store(self, changes: DataFrame, batch: int) -> None:
+        pair, table = ["actor_login", "repo_name"], self.moments.table
+        reach = F.expr(f"INTERVAL {self.max_wait_seconds} SECONDS")
+        near = F.sequence(calendar_day(F.col("created_at") - reach), calendar_day(F.col("created_at") + reach))
+        with scratch_folder(self.lake.spark) as scratch:
+            arrived = materialize(changes.distinct(), scratch)
+            self.moments.add(arrived)
+            days = table.partitions_of(arrived.select(F.explode(near.cast("array<string>")).alias("day")))
+            known = table.read(days).join(arrived.select(pair).distinct(), pair, "semi")
+            known = known.withColumn("slot", time_slot("created_at", self.max_wait_seconds))
+
+            def side(event_type: str, name: str) -> DataFrame:
+                return known.where(has_type(event_type)).select(*pair, "slot", F.col("created_at").alias(name))
+
+            # With the time slot in the join key, a star meets only the forks of its own and the next slot.
+            stars = side(STAR, "starred_at").withColumn("slot", F.explode(F.array("slot", F.col("slot") + 1)))
+            wait = seconds_between("starred_at", "forked_at")
+            met = stars.join(side(FORK, "forked_at"), [*pair, "slot"]).where(wait.between(0, self.max_wait_seconds))
+            self.matches.add(met.drop("slot").withColumn("wait_seconds", wait))
+
+    def read(self) -> DataFrame:
+        return self.matches.read()

@@ -18,7 +18,7 @@ from forgelake.plans.gold import RANKING_SIZE, busiest_first
 from forgelake.plans.silver import timed, to_silver
 from forgelake.storage.tables import PartitionedTable
 from forgelake.storage.versions import SnapshotTable, UpsertTable
-from forgelake.streaming.jobs import UpdateJob
+from forgelake.streaming.jobs import StreamJob
 
 
 def _with_first_sightings(events: DataFrame, pair: Sequence[str]) -> DataFrame:
@@ -27,7 +27,7 @@ def _with_first_sightings(events: DataFrame, pair: Sequence[str]) -> DataFrame:
     return events.unionByName(firsts, allowMissingColumns=True)
 
 
-class HourlyActivity(UpdateJob):
+class HourlyActivity(StreamJob):
     """Events, pushes and exact distinct accounts per clock hour."""
 
     name = "hourly_activity"
@@ -56,7 +56,7 @@ class HourlyActivity(UpdateJob):
         return self.table.read().drop("day")
 
 
-class TopContributors(UpdateJob):
+class TopContributors(StreamJob):
     """The 100 busiest accounts of the whole stream.
 
     Totals never fall, so the new ranking lies within the old one and the accounts that the batch changed.
@@ -91,7 +91,7 @@ class TopContributors(UpdateJob):
         return self.table.read()
 
 
-class ContributionRegister(UpdateJob):
+class ContributionRegister(StreamJob):
     """When each account first and last pushed to each repository or worked on its pull requests."""
 
     name = "contribution_register"

@@ -1,4 +1,4 @@
-"""The warehouse: copies of the gold tables in a database of Spark's catalog."""
+"""The warehouse: copies of the gold tables, and the star schema, in a database of Spark's catalog."""
 
 from __future__ import annotations
 
@@ -11,13 +11,14 @@ from typing import Any
 from pyspark.sql import DataFrame
 
 from forgelake import schemas
-from forgelake.plans.gold import table_sizes
-from forgelake.session import run_together, small_table, struct_type
+from forgelake.plans.gold import replace_tables, table_sizes
+from forgelake.storage.folders import Folder
 from forgelake.storage.lake import GoldStore, Lake
+from forgelake.warehouse.star import StarSchema
 
 log = logging.getLogger(__name__)
 
-_current_database = Lock()
+_catalog_lock = Lock()
 
 
 class WarehouseNotBuilt(RuntimeError):
@@ -36,40 +37,42 @@ class Warehouse:
         self._spark = lake.spark
         self._files = GoldStore(lake.warehouse)
         self.database = database or f"forgelake_{hashlib.sha256(lake.root.uri.encode()).hexdigest()[:12]}"
-        self._spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?) LOCATION ?", [self.database, self._location()])
 
     def rebuild(self, gold: GoldStore | None = None, tables: Sequence[str] = schemas.GOLD_TABLES) -> DataFrame:
         """Create or replace `tables` from gold, by default the lake's own, and report on each.
 
-        A table whose gold output is missing is `skipped` with a warning, and keeps its older content.
+        A table whose gold output is missing is `skipped` with a warning, and keeps its older content. So does a
+        table whose write fails; `TablesNotReplaced` then names it.
         """
         gold = gold or self._lake.gold
-
-        def load(name: str) -> tuple[tuple[str, str], DataFrame]:
-            if gold.has(name):
-                writer = gold.read(name).write.format("parquet").option("path", self._location(name))
-                writer.mode("overwrite").saveAsTable(self._qualified(name))
-                return (name, "loaded"), self._spark.table(self._qualified(name))
+        present = [name for name in tables if gold.has(name)]
+        for name in sorted(set(tables) - set(present)):
             log.warning("gold has no %s; the warehouse keeps its older table", name)
-            older = self.table(name) if self._files.has(name) else small_table(self._spark, [], schemas.GOLD[name])
-            return (name, "skipped"), older
-
-        return table_sizes(dict(run_together(self._spark, load, tables)), ("table_name", "status"))
+        try:
+            replace_tables(self._files, gold.read, present)
+        finally:
+            with _catalog_lock:
+                self._attach_copies(tables)
+        report = {(name, "loaded" if name in present else "skipped"): self._files.read(name) for name in tables}
+        return table_sizes(report, ("table_name", "status"))
 
     def missing_tables(self) -> list[str]:
         """The tables that have never been loaded. The warehouse is ready when there are none."""
-        return [name for name in schemas.GOLD_TABLES if not self._attach(name)]
+        return [name for name in schemas.GOLD_TABLES if not self._files.has(name)]
 
     def table(self, name: str) -> DataFrame:
-        if not self._attach(name):
+        folder = self._files.table(name).current()
+        if not folder:
             raise WarehouseNotBuilt(f"the warehouse has no table {name}: run a load, then rebuild the warehouse")
-        return self._spark.table(self._qualified(name))
+        return folder.read_table(schemas.GOLD[name])
 
     def sql(self, text: str, parameters: dict[str, Any] | list | None = None) -> DataFrame:
-        """Run Spark SQL in which the gold tables go by their plain names, binding `:name` or `?` markers."""
-        self.missing_tables()
+        """Run Spark SQL in which the tables go by their plain names, binding `:name` or `?` markers."""
         catalog = self._spark.catalog
-        with _current_database:
+        with _catalog_lock:
+            self._attach_copies(schemas.GOLD_TABLES)
+            for name, definition in StarSchema(self._lake).stored_tables().items():
+                self._attach(name, *definition)
             previous = catalog.currentDatabase()
             catalog.setCurrentDatabase(self.database)
             try:
@@ -77,19 +80,20 @@ class Warehouse:
             finally:
                 catalog.setCurrentDatabase(previous)
 
-    def _attach(self, name: str) -> bool:
-        """Make the catalog see a table's present files, which another session may have written."""
-        if not self._files.has(name):
-            return False
-        catalog, table = self._spark.catalog, self._qualified(name)
-        if catalog.tableExists(table):
-            catalog.refreshTable(table)
+    def _attach_copies(self, names: Sequence[str]) -> None:
+        home = self._lake.warehouse.qualified_path
+        self._spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?) LOCATION ?", [self.database, home])
+        for name in names:
+            if folder := self._files.table(name).current():
+                self._attach(name, folder, schemas.GOLD[name])
+
+    def _attach(self, name: str, folder: Folder, schema: str, partition_by: Sequence[str] = ()) -> None:
+        """Point a table's name at its present files, which another session may have written."""
+        table, location = f"`{self.database}`.{name}", [folder.qualified_path]
+        if self._spark.catalog.tableExists(table):
+            self._spark.sql(f"ALTER TABLE {table} SET LOCATION ?", location)
         else:
-            catalog.createTable(table, self._location(name), "parquet", struct_type(schemas.GOLD[name]))
-        return True
-
-    def _qualified(self, name: str) -> str:
-        return f"`{self.database}`.{name}"
-
-    def _location(self, name: str = "") -> str:
-        return (self._lake.warehouse / name).qualified_path
+            layout = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
+            self._spark.sql(f"CREATE TABLE {table} ({schema}) USING parquet {layout} LOCATION ?", location)
+        if partition_by:
+            self._spark.catalog.recoverPartitions(table)

@@ -1,7 +1,7 @@
 """Named queries that are answered from the warehouse, over the input tables in `data_dir`.
 
-Each first takes the history through gold into the warehouse tables it reads. To query a warehouse that is
-already built, call `serving` and `dashboard` directly.
+If `data_dir` is a lake, its warehouse answers as it stands. Otherwise the input history is first taken through
+gold into the warehouse of `lake`, or without one of a fresh lake in the shared folder.
 """
 
 from collections.abc import Sequence
@@ -9,13 +9,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forgelake.plans.gold import build_gold
+from forgelake.plans.gold import RANKING_SIZE, build_gold
 from forgelake.plans.silver import silver_history
 from forgelake.schemas import GOLD_TABLES
-from forgelake.sources.datasets import latest_date
+from forgelake.sources.datasets import history_dates, is_lake, latest_date
 from forgelake.storage.lake import Lake
 from forgelake.warehouse import dashboard, serving
 from forgelake.warehouse.catalog import Warehouse
+from forgelake.warehouse.star import StarSchema
 
 REPO_SHARES_SQL = """
     WITH repos AS (
@@ -31,6 +32,14 @@ REPO_SHARES_SQL = """
     LEFT JOIN top_contributors AS owners ON owners.actor_login = repos.repo_owner
 """
 
+NAMED_FACTS_SQL = """
+    SELECT date, actor_key, actor_login, repo_key, repo_name, type, events, org_events
+    FROM fact_activity JOIN dim_accounts USING (actor_key) JOIN dim_repos USING (repo_key)
+"""
+
+# Fresh lakes take turns in one catalog database, so that a session does not collect one for each query.
+SCRATCH_DATABASE = "forgelake_scratch"
+
 _HEADLINE_TABLES = ("top_repos", "event_distribution", "top_contributors")
 
 
@@ -39,66 +48,91 @@ def warehouse_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     silver, latest = silver_history(spark, data_dir), latest_date(spark, data_dir).isoformat()
     older, newer = Lake.fresh(spark), Lake.fresh(spark)
     build_gold(older, silver=silver.where(F.col("date") < latest))
-    warehouse = Warehouse(older)
+    warehouse = Warehouse(older, SCRATCH_DATABASE)
     warehouse.rebuild()
     build_gold(newer, silver=silver, tables=[name for name in GOLD_TABLES if name != "org_summary"])
     return warehouse.rebuild(newer.gold)
 
 
-def dashboard_refresh(spark: SparkSession, data_dir: str, repos: int = dashboard.DEFAULT_REPOS) -> DataFrame:
+def dashboard_refresh(
+    spark: SparkSession, data_dir: str, repos: int = dashboard.DEFAULT_REPOS, lake: Lake | None = None
+) -> DataFrame:
     """The data behind every dashboard chart."""
-    return dashboard.dashboard_panels(_history_warehouse(spark, data_dir, _HEADLINE_TABLES), repos)
+    serving.require_between("repos", repos, dashboard.MIN_REPOS, dashboard.MAX_REPOS)
+    return dashboard.dashboard_panels(_warehouse(spark, data_dir, lake, _HEADLINE_TABLES), repos)
 
 
-def summary_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def summary_stats(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """The headline figures."""
-    return serving.summary_stats(_history_warehouse(spark, data_dir, _HEADLINE_TABLES))
+    return serving.summary_stats(_warehouse(spark, data_dir, lake, _HEADLINE_TABLES))
 
 
-def serve_top_repos(spark: SparkSession, data_dir: str, limit: int = serving.DEFAULT_LIMIT) -> DataFrame:
+def serve_top_repos(
+    spark: SparkSession, data_dir: str, limit: int = serving.DEFAULT_LIMIT, lake: Lake | None = None
+) -> DataFrame:
     """The busiest repositories in rank order."""
-    return serving.top_repos(_history_warehouse(spark, data_dir, ["top_repos"]), limit)
+    serving.require_between("limit", limit, 1, RANKING_SIZE)
+    return serving.top_repos(_warehouse(spark, data_dir, lake, ["top_repos"]), limit)
 
 
-def serve_top_contributors(spark: SparkSession, data_dir: str, limit: int = serving.DEFAULT_LIMIT) -> DataFrame:
+def serve_top_contributors(
+    spark: SparkSession, data_dir: str, limit: int = serving.DEFAULT_LIMIT, lake: Lake | None = None
+) -> DataFrame:
     """The busiest accounts in rank order."""
-    return serving.top_contributors(_history_warehouse(spark, data_dir, ["top_contributors"]), limit)
+    serving.require_between("limit", limit, 1, RANKING_SIZE)
+    return serving.top_contributors(_warehouse(spark, data_dir, lake, ["top_contributors"]), limit)
 
 
-def serve_event_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def serve_event_distribution(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """The stored events per type, largest first."""
-    return serving.event_distribution(_history_warehouse(spark, data_dir, ["event_distribution"]))
+    return serving.event_distribution(_warehouse(spark, data_dir, lake, ["event_distribution"]))
 
 
-def serve_hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+def serve_hourly_activity(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """The stored activity per hour of the day, in hour order."""
-    return serving.hourly_activity(_history_warehouse(spark, data_dir, ["hourly_activity"]))
+    return serving.hourly_activity(_warehouse(spark, data_dir, lake, ["hourly_activity"]))
 
 
-def most_common_event(spark: SparkSession, data_dir: str) -> DataFrame:
+def most_common_event(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """The event type with most events."""
-    return serving.most_common_event(_history_warehouse(spark, data_dir, ["event_distribution"]))
+    return serving.most_common_event(_warehouse(spark, data_dir, lake, ["event_distribution"]))
 
 
-def top_event_types(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_event_types(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """The ten most frequent event types."""
-    return dashboard.top_event_types(_history_warehouse(spark, data_dir, ["event_distribution"]))
+    return dashboard.top_event_types(_warehouse(spark, data_dir, lake, ["event_distribution"]))
 
 
-def contributor_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def contributor_profile(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Events against distinct repositories for the twenty busiest accounts."""
-    return dashboard.contributor_profile(_history_warehouse(spark, data_dir, ["top_contributors"]))
+    return dashboard.contributor_profile(_warehouse(spark, data_dir, lake, ["top_contributors"]))
 
 
-def warehouse_sql_query(spark: SparkSession, data_dir: str) -> DataFrame:
+def warehouse_sql_query(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Ask in SQL for each top repository's share of events, and whether its owner is a top contributor."""
-    return _history_warehouse(spark, data_dir).sql(REPO_SHARES_SQL, {"separator": "/"})
-
-
-def _history_warehouse(spark: SparkSession, data_dir: str, tables: Sequence[str] = GOLD_TABLES) -> Warehouse:
-    """A new warehouse whose `tables` describe the whole history."""
-    lake = Lake.fresh(spark)
-    build_gold(lake, silver=silver_history(spark, data_dir), tables=tables)
-    warehouse = Warehouse(lake)
+    return _warehouse(spark, data_dir, lake, _HEADLINE_TABLES).sql(REPO_SHARES_SQL, {"separator": "/"})
+
+
+def star_schema_load(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
+    """Bring the star schema up to the latest date, and return its facts with their names.
+
+    The days that it lacks are loaded, and its newest day again, since that may have grown. The latest date is a
+    load of its own, as it is in daily operation.
+    """
+    home = lake or Lake.fresh(spark)
+    star, silver = StarSchema(home), silver_history(spark, data_dir)
+    due = sorted(set(history_dates(spark, data_dir)) - set(star.facts.leading_values()[:-1]))
+    if due[:-1]:
+        star.load(silver, due[:-1])
+    star.load(silver, due[-1:])
+    return Warehouse(home).sql(NAMED_FACTS_SQL)
+
+
+def _warehouse(spark: SparkSession, data_dir: str, lake: Lake | None, tables: Sequence[str]) -> Warehouse:
+    if is_lake(spark, data_dir):
+        return Warehouse(Lake(spark, data_dir))
+    home = lake or Lake.fresh(spark)
+    build_gold(home, silver=silver_history(spark, data_dir), tables=tables)
+    warehouse = Warehouse(home, None if lake else SCRATCH_DATABASE)
     warehouse.rebuild(tables=tables)
     return warehouse

@@ -11,6 +11,7 @@ from forgelake.sources.datasets import DATASETS
 
 SPARK_TYPES = {
     "VARCHAR": "string",
+    "VARCHAR[]": "array<string>",
     "BIGINT": "bigint",
     "INTEGER": "int",
     "DOUBLE": "double",

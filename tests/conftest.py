@@ -31,14 +31,20 @@ def lake(spark, tmp_path):
     return Lake(spark, str(tmp_path / "lake"))
 
 
+def sample(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def small_sample():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return sample("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_sample():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return sample("sf0.01")
 
 
 @pytest.fixture(scope="session")

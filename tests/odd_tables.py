@@ -55,6 +55,8 @@ def write_odd_tables(folder: Path, seed: int = 7) -> str:
         landed_files=[("2024-03-10-3.json.gz",), ("2024-03-10-04.json.gz",), ("2024-01-01-2.json.gz",)],
         backfill_requests=[(number, _bound(random), _bound(random)) for number in range(30)],
         actor_labels=[(name, _maybe(random, name.endswith("]")), random.random() < 0.3) for name in NAMES],
+        resent_chunks=[(0, chunks[0][0], b"<html>")],
+        erasure_requests=[(number, name, None) for number, name in enumerate(["ann", "ann", "", None, "%", "rare7"])],
     )
 
 

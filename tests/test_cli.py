@@ -54,3 +54,22 @@ def test_plain_mistakes_end_with_a_message(run, caplog):
     run("query", "top_repos", status=1)
     run("backfill", "2024-01-02-0", "2024-01-01-0", status=1)
     assert "rebuild the warehouse" in caplog.text and "reversed" in caplog.text
+
+
+def test_a_backfill_with_gaps_fails_and_the_lake_can_be_maintained(lake, run, tmp_path):
+    # The error page is made up for this test.
+    source, span = tmp_path / "source", ("2024-01-01-23", "2024-01-02-0")
+    land(lake.raw, hour(23), [line("ann")])
+    land(lake.raw, hour(24), b"<html>")
+    land(source, hour(24), [line("bob"), line("cy")])
+    run("gold", *span, status=1)
+    assert [entry["status"] for entry in run("backfill", *span, status=1)] == ["loaded", "damaged"]
+    assert [entry["status"] for entry in run("repair", *span, "--source", str(source))] == ["repaired"]
+    assert [entry["erased_rows"] for entry in run("erase", "cy")] == [1]
+    run("silver", *span)
+    assert [layer["event_count"] for layer in run("query", "layer_row_counts")] == [2, 2, 1, 1, 1, 1, 1]
+    run("gold", *span)
+    assert lake.gold.read("top_contributors").count() == 2
+    assert [day["status"] for day in sorted(run("expire", "1"), key=str)] == ["expired", "kept"]
+    assert len(run("retired")) == 2
+    assert [entry["gold_events"] for entry in run("rebuild-stale")] == [1]

@@ -140,3 +140,27 @@ def test_quarantine_follows_the_latest_version_of_each_hour(lake):
     land(lake.raw, hour(1), [line()])
     stored = quarantine_lines(scan_archives(lake.raw, [hour(0), hour(1)]), lake)
     assert tuples(stored, "reason", "line") == [("not_json", "junk")] * 2
+
+
+def test_a_range_loads_in_waves_and_records_every_outcome(lake, monkeypatch):
+    for number, content in {0: [line(), line(None)], 1: [line(created_at="soon")], 2: b"<html>", 4: ["junk"]}.items():
+        land(lake.raw, hour(number), content)
+    waves = []
+    monkeypatch.setattr(etl, "load_bronze", lambda lake, hours: waves.append(len(hours)) or load_bronze(lake, hours))
+
+    outcomes = etl.load_range(lake, [hour(number) for number in range(5)], wave_hours=2)
+
+    statuses = [(0, "loaded", 2, 1), (1, "rejected", 0, 0), (2, "damaged", 0, 0)]
+    statuses += [(3, "missing", 0, 0), (4, "loaded", 0, 0)]
+    assert waves == [2, 2, 1]
+    assert sorted(tuples(outcomes.drop("date"))) == [(*status, True) for status in statuses]
+    assert sorted(tuples(etl.HourLedger(lake).outcomes().drop("date", "run"))) == statuses
+
+    backfill(lake, hour(50), hour(52))
+    assert tuples(lake.gold.read("top_repos"), "total_events") == [(1,)]
+
+
+def test_a_load_with_a_source_replaces_a_damaged_download(lake, tmp_path):
+    land(lake.raw, hour(1), b"<html>")
+    land(tmp_path / "source", hour(1), [line()])
+    assert run_hour(lake, source=ArchiveSource(str(tmp_path / "source"))).first().row_count == 1

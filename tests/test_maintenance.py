@@ -117,6 +117,12 @@ def test_compaction_stopped_between_days_leaves_a_complete_table(loaded, monkeyp
     assert compaction.compact_days(loaded.bronze) == []
 
 
+def test_compaction_lists_the_folders_that_it_retires(loaded):
+    compaction.compact_days(loaded.bronze, ["2024-01-02"])
+    retired = loaded.bronze.hourly.folder / "date=2024-01-02"
+    assert tuples(compaction.retired_folders(loaded.bronze).read()) == [(retired.path,)]
+
+
 def test_hours_of_a_compacted_day_can_still_be_replaced(spark, loaded):
     compaction.compact_days(loaded.bronze)
     new = [event(id="x", second=3600), event(id="y", second=48 * 3600)]
@@ -146,6 +152,21 @@ def test_refresh_of_a_lake_takes_in_every_day_since_the_last_one(spark, loaded):
     assert tuples(totals) == [("ann/app", 7, 7, 0, 0, 0, 2, "2024-01-04")]
 
 
+def test_refresh_after_every_hour_and_after_a_reload_equals_totals_at_once(spark, lake, caplog):
+    def load_and_refresh(*events):
+        import_history(lake, bronze(spark, events))
+        totals = queries.gold_incremental_refresh(spark, lake.root.path, lake)
+        return tuples(totals, "total_events", "unique_contributors")
+
+    assert load_and_refresh(event(second=7200)) == [(1, 1)]
+    assert load_and_refresh(event("bob", second=10_800)) == [(2, 2)]
+    assert load_and_refresh(event(second=86_400)) == [(3, 2)]
+    assert load_and_refresh(event("late")) == [(4, 3)]
+    assert "afresh" not in caplog.text
+    assert load_and_refresh(event(second=10_800)) == [(4, 2)]
+    assert "2024-01-01-3 changed" in caplog.text
+
+
 def test_repo_totals_survive_repeats_and_stops(spark, lake, monkeypatch):
     days = [silver(spark, [event(actor, second=86400 * day) for actor in ("ann", f"new{day}")]) for day in range(3)]
     totals = RepoTotals(lake)

@@ -4,13 +4,17 @@ from pathlib import Path
 
 import pytest
 
+from forgelake import backfill
 from forgelake.definitions import sql_definitions
 from forgelake.quality.quarantine import bad_line_table
 from forgelake.registry import named_queries
 from forgelake.sources.archives import stream_archives
+from forgelake.sources.datasets import stream_history
 from forgelake.streaming import queries
 from forgelake.streaming.loads import ArchiveLoader
-from tests.builders import event, hour, land, line, packed, write_table
+from forgelake.streaming.signals import RepoBursts
+from forgelake.streaming.totals import ContributionRegister
+from tests.builders import event, hour, land, line, packed, parquet_files, write_table
 from tests.comparison import assert_matches_sql, run_sql, tuples
 
 STREAMS = {name: query for name, query in named_queries().items() if query.__module__ == queries.__name__}
@@ -45,6 +49,8 @@ def test_stream_matches_its_definition_after_restarts(spark, lake, odd_tables, d
     result = STREAMS[name](spark, deliver(unordered[2::3]), lake)
     assert_matches_sql(result, sql_definitions()[name], odd_tables)
     assert not result.isEmpty()
+    if name in ("stream_deduplicate_events", "stream_fork_after_star"):
+        assert not list(Path(lake.live.path).glob("*/checkpoint/state"))
 
 
 def test_a_late_event_joins_two_runs_across_midnight(spark, lake, deliver):
@@ -79,3 +85,41 @@ def test_landing_archives_reach_the_layers_once(lake, caplog):
     assert sorted(row.id for row in lake.bronze.read().collect()) == list("aabc")
     assert sorted(row.reason for row in bad_line_table(lake).read().collect()) == ["bad_time", "incomplete", "not_json"]
     assert "damaged archives: 2024-01-01-3" in caplog.text
+
+
+def test_a_file_that_finishes_landing_later_is_loaded_whole_and_once(lake):
+    loader, whole = ArchiveLoader(lake), packed([line(id=str(number)) for number in range(5000)])
+    for number, unfinished in enumerate([whole[: len(whole) // 2], b"", packed([line()])]):
+        land(lake.raw, hour(number), unfinished)
+    assert loader.catch_up(stream_archives(lake.raw)).count() == 1
+    for number in range(3):
+        land(lake.raw, hour(number), whole)
+    assert loader.catch_up(stream_archives(lake.raw)).count() == 15_000
+    files = parquet_files(lake.silver.folder)
+    loader.catch_up(stream_archives(lake.raw))
+    assert parquet_files(lake.silver.folder) == files
+
+
+def test_bursts_are_folded_in_turn_and_a_late_row_rewrites_nothing(spark, lake, odd_tables, deliver, monkeypatch):
+    monkeypatch.setattr(RepoBursts, "fold_after", 2)
+    late, *rows = run_sql("SELECT * FROM bronze_events ORDER BY repo_name = 'hot/app' DESC", odd_tables)
+    for part in (rows[0::2], rows[1::2]):
+        queries.stream_repo_bursts(spark, deliver(part), lake)
+    forget_last_commit(lake)
+    folded = parquet_files(RepoBursts(lake).table.folder)
+    bursts = queries.stream_repo_bursts(spark, deliver([late]), lake)
+    assert folded and parquet_files(RepoBursts(lake).table.folder) == folded
+    assert_matches_sql(bursts, sql_definitions()["stream_repo_bursts"], odd_tables)
+
+
+def test_a_stream_over_a_lake_takes_each_hour_once(spark, lake):
+    for number in range(2):
+        land(lake.raw, hour(number), [line(f"user{number}")])
+        backfill(lake, hour(0), hour(number))
+        activity = queries.stream_hourly_activity(spark, lake.root.path, lake)
+        assert tuples(activity, "total_events", "unique_actors") == [(number + 1, number + 1)]
+
+
+def test_the_number_of_state_partitions_can_be_chosen(spark, lake, deliver):
+    ContributionRegister(lake, state_partitions=3).catch_up(stream_history(spark, deliver([event()])))
+    assert len(list(Path(lake.live.path).glob("*/checkpoint/state/0/[0-9]*"))) == 3

@@ -1,13 +1,16 @@
 """Rebuilding the warehouse and serving from it."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from forgelake import Lake, Warehouse, schemas
-from forgelake.plans.gold import build_gold
-from forgelake.warehouse import dashboard, serving
+from forgelake.definitions import sql_definitions
+from forgelake.plans.gold import TablesNotReplaced, build_gold
+from forgelake.warehouse import dashboard, queries, serving
 from forgelake.warehouse.catalog import WarehouseNotBuilt
-from tests.builders import event, silver
-from tests.comparison import tuples
+from forgelake.warehouse.star import BrokenReference, StarSchema
+from tests.builders import event, parquet_files, silver
+from tests.comparison import assert_matches_sql, tuples
 
 EVENTS = [
     *[event(f"user{number:03d}", f"repo{number:03d}", "WatchEvent", 7200) for number in range(120)],
@@ -67,9 +70,10 @@ def test_a_catalog_that_never_saw_the_tables_finds_them_in_the_lake(served_lake)
     assert Warehouse(served_lake, "another_catalog").sql("SELECT * FROM top_repos").count() == 100
 
 
-def test_an_unbuilt_warehouse_says_so(lake):
+def test_an_unbuilt_warehouse_says_so(lake, caplog):
     unbuilt = Warehouse(lake)
     assert set(tuples(unbuilt.rebuild(), "status", "row_count")) == {("skipped", 0)}
+    assert "gold has no org_summary" in caplog.text
     assert unbuilt.missing_tables() == list(schemas.GOLD_TABLES)
     with pytest.raises(WarehouseNotBuilt, match="rebuild the warehouse"):
         dashboard.dashboard_panels(unbuilt)
@@ -83,3 +87,55 @@ def test_new_gold_is_served_only_after_a_rebuild(spark, lake):
     assert tuples(serving.summary_stats(warehouse)) == [(0, 0, 0, None)]
     warehouse.rebuild()
     assert tuples(serving.summary_stats(warehouse)) == [(1, 1, 1, "PushEvent")]
+
+
+def test_failed_writes_leave_the_old_rows_in_gold_and_in_the_warehouse(spark, lake):
+    # The failures are made up for this test.
+    warehouse, newer = Warehouse(lake), silver(spark, [event("bob")])
+    build_gold(lake, silver=silver(spark, [event()]))
+    warehouse.rebuild()
+    with pytest.raises(TablesNotReplaced) as failure:
+        build_gold(lake, silver=newer.repartition(2).withColumn("is_org_event", F.raise_error("type").cast("boolean")))
+    assert {"top_contributors", "org_summary"} <= set(failure.value.errors)
+    assert tuples(lake.gold.read("top_contributors"), "actor_login") == [("ann",)]
+
+    build_gold(lake, silver=newer)
+    for path in parquet_files(lake.gold.table("top_contributors").current()):
+        path.write_bytes(b"not a table")
+    with pytest.raises(TablesNotReplaced, match="top_contributors"):
+        warehouse.rebuild()
+    assert tuples(spark.table(f"{warehouse.database}.top_contributors"), "actor_login") == [("ann",)]
+
+    build_gold(lake, silver=newer)
+    warehouse.rebuild()
+    assert tuples(spark.table(f"{warehouse.database}.top_contributors"), "actor_login") == [("bob",)]
+
+
+def test_named_queries_over_a_lake_serve_its_warehouse_as_it_stands(spark, served_lake):
+    served_lake.bronze.folder.create()
+    files = parquet_files(served_lake.root)
+    assert tuples(queries.summary_stats(spark, served_lake.root.path)) == [(122, 100, 100, "WatchEvent")]
+    assert parquet_files(served_lake.root) == files
+    with pytest.raises(ValueError, match="1 to 100"):
+        queries.serve_top_repos(spark, "no such folder", 0)
+
+
+def test_star_schema_matches_its_definition(spark, odd_tables):
+    facts = queries.star_schema_load(spark, odd_tables)
+    assert_matches_sql(facts.drop("actor_key", "repo_key"), sql_definitions()["daily_activity"], odd_tables)
+
+
+def test_star_keys_never_change_and_a_rerun_replaces_only_its_day(spark, lake):
+    star = StarSchema(lake)
+    events = silver(spark, [event("zed"), event("zed", org=""), event("", second=86_400), event("zed", second=86_400)])
+    star.load(events, ["2024-01-01"])
+    first_day = parquet_files(star.facts.folder)
+    for _ in range(2):
+        star.load(events, ["2024-01-02"])
+
+    facts = Warehouse(lake).sql(queries.NAMED_FACTS_SQL)
+    expected = [("2024-01-01", 1, "zed", 2, 1), ("2024-01-02", 1, "zed", 1, 0), ("2024-01-02", 2, "", 1, 0)]
+    assert sorted(tuples(facts, "date", "actor_key", "actor_login", "events", "org_events")) == expected
+    assert first_day < parquet_files(star.facts.folder)
+    with pytest.raises(BrokenReference, match="actor_key 9"):
+        star.dimensions["dim_accounts"].check(facts.withColumn("actor_key", F.lit(9)))
