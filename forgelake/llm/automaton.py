@@ -150,7 +150,8 @@ def _determinise(source: _Nondeterministic, anchored: bool) -> Automaton:
         if len(subsets) > MAX_STATES:
             raise ValueError(f"the patterns need over {MAX_STATES} states; use fewer counted repeats")
     accepts = [sum(1 << i for i, final in enumerate(source.finals) if final in subset) for subset in subsets]
-    return Automaton(bytes(byte_classes.ravel().tolist()), np.reshape(transitions, (len(subsets), -1)), np.array(accepts))
+    table = np.reshape(transitions, (len(subsets), -1))
+    return Automaton(bytes(byte_classes.ravel().tolist()), table, np.array(accepts))
 
 
 def _minimise(automaton: Automaton) -> Automaton:

@@ -105,8 +105,8 @@ def edit_clusters(
         leaders = members.where("doc_id = leader").select("doc_id", "digest")
         distinct = lookup(texts, leaders, "doc_id", "digest", how="semi").select("doc_id", "text").distinct()
         distinct = materialize(distinct, scratch)
-        postings = distinct.select("doc_id", F.posexplode(bands)).select("doc_id", F.xxhash64("pos", "col").alias("key"))
-        postings = materialize(postings, scratch)
+        banded = distinct.select("doc_id", F.posexplode(bands).alias("band", "samples"))
+        postings = materialize(banded.select("doc_id", F.xxhash64("band", "samples").alias("key")), scratch)
 
         def verified(pairs: DataFrame) -> DataFrame:
             allowed = F.floor(max_edit_share * F.greatest(F.length("text_a"), F.length("text_b")))

@@ -100,7 +100,8 @@ def cheapest_boundary(opened: DataFrame, subset_size: int) -> int:
     sets = opened.groupBy("doc_id", "size").agg(F.count("*").alias("prefix"), F.sum(scanned).alias("scanned"))
     subsets = math.prod(F.greatest(F.col("prefix") - i, F.lit(0)) / (i + 1) for i in range(subset_size))
     # Four classes for each doubling of the size make at most 128 rows.
-    classes = sets.groupBy(F.ceil(4 * F.log2("size"))).agg(F.max("size"), F.sum(SUBSET_COST * subsets - F.col("scanned")))
+    classes = sets.groupBy(F.ceil(4 * F.log2("size")))
+    classes = classes.agg(F.max("size"), F.sum(SUBSET_COST * subsets - F.col("scanned")))
     best, extra_cost = (0.0, 0), 0.0
     for _, size, change in sorted(classes.collect()):
         extra_cost += change
@@ -117,26 +118,10 @@ class _Join:
 
     def __init__(self, docs: DataFrame, similarity: Similarity, scratch: Folder):
         self.similarity, self.scratch = similarity, scratch
-        docs, percent, size = docs.select("doc_id", "text"), similarity.percent, F.col("size")
+        docs = docs.select("doc_id", "text")
         self.members = linking.copy_groups(describe_sets(docs, similarity.width), scratch)
-        shared = shared_counts(docs, similarity.width, self.members.agg(F.sum("size")).first()[0] or 0)
-        leaders = self.members.where("doc_id = leader").join(shared, "doc_id")
-        hopeful = materialize(leaders.where(100 * F.col("shared") >= percent * size).select("doc_id", "digest"), scratch)
-
-        sets = describe_sets(lookup(docs, hopeful, "doc_id", how="semi"), similarity.width, with_shingles=True)
-        sets = sets.join(hopeful, ["doc_id", "digest"], "semi").dropDuplicates(["doc_id"])
-        self.sets = materialize(sets.select("doc_id", "size", "shingles"), scratch)
-
-        postings = with_group_size(self.sets.withColumn("key", F.explode("shingles")), "key", "holders", at_least=2)
-        by_rarity = F.sort_array(F.collect_list(F.struct("holders", "key"))).key
-        ranked = postings.groupBy("doc_id", "size").agg(by_rarity.alias("keys"), F.count("*").alias("shared"))
-        length = F.col("shared") - F.ceil(percent * size / 100) + similarity.common
-        prefixes = ranked.where(100 * F.col("shared") >= percent * size).select(
-            "doc_id", "size", "shared", F.posexplode(F.slice("keys", 1, length.cast("int"))).alias("position", "key")
-        )
-        rest, novelty = F.col("shared") - F.col("position"), 1 - F.col("shared") / size
-        prefixes = prefixes.select("key", "doc_id", "size", rest.alias("rest"), novelty.alias("novelty"))
-        self.prefixes = materialize(prefixes, scratch)
+        self.sets = materialize(self._hopeful_sets(docs), scratch)
+        self.prefixes = materialize(self._prefix_postings(), scratch)
 
     def candidates(self, clustered: DataFrame) -> DataFrame:
         """Every pair of different clusters that may link."""
@@ -161,10 +146,33 @@ class _Join:
         is_link = 100 * F.col("intersection") >= self.similarity.percent * F.col("union")
         return materialize(compared.where(is_link), self.scratch)
 
+    def _hopeful_sets(self, docs: DataFrame) -> DataFrame:
+        """The sets of the leaders that share enough. Shingling their texts again is cheaper than storing every set."""
+        width = self.similarity.width
+        shared = shared_counts(docs, width, self.members.agg(F.sum("size")).first()[0] or 0)
+        hopeful = self.members.where("doc_id = leader").join(shared, "doc_id").where(self._shares_enough())
+        hopeful = materialize(hopeful.select("doc_id", "digest"), self.scratch)
+        sets = describe_sets(lookup(docs, hopeful, "doc_id", how="semi"), width, with_shingles=True)
+        return sets.join(hopeful, ["doc_id", "digest"], "semi").dropDuplicates(["doc_id"]).drop("digest")
+
+    def _prefix_postings(self) -> DataFrame:
+        """Shingles that only one set has would open its prefix and meet nothing, so they are counted but left out."""
+        size, shared = F.col("size"), F.col("shared")
+        postings = with_group_size(self.sets.withColumn("key", F.explode("shingles")), "key", "holders", at_least=2)
+        by_rarity = F.sort_array(F.collect_list(F.struct("holders", "key"))).key
+        ranked = postings.groupBy("doc_id", "size").agg(by_rarity.alias("keys"), F.count("*").alias("shared"))
+        length = shared - F.ceil(self.similarity.percent * size / 100) + self.similarity.common
+        prefix = F.posexplode(F.slice("keys", 1, length.cast("int"))).alias("position", "key")
+        rest, novelty = (shared - F.col("position")).alias("rest"), (1 - shared / size).alias("novelty")
+        return ranked.where(self._shares_enough()).select("*", prefix).select("key", "doc_id", "size", rest, novelty)
+
+    def _shares_enough(self) -> Column:
+        return 100 * F.col("shared") >= self.similarity.percent * F.col("size")
+
     def _may_link(self) -> Column:
         """Whether enough shingles follow in both sets, if this is one of the first few that they have in common."""
         overlap = F.least(F.least("rest_x", "rest_y") + self.similarity.common - 1, "size_x", "size_y")
-        return (100 + self.similarity.percent) * overlap >= self.similarity.percent * (F.col("size_x") + F.col("size_y"))
+        return 100 * overlap >= self.similarity.percent * (F.col("size_x") + F.col("size_y") - overlap)
 
     def _subsets(self, small: DataFrame) -> DataFrame:
         """One posting per set and subset of its prefix, with the `rest` of the subset's last shingle."""

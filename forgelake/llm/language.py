@@ -72,7 +72,8 @@ def train_language_model(
     for language in range(len(languages)):
         aside[np.flatnonzero(labels == language)[_CALIBRATION_SHARE - 1 :: _CALIBRATION_SHARE]] = True
     random = np.random.default_rng(seed)
-    model = LanguageModel(tuple(languages.tolist()), *_descend(examples[~aside], labels[~aside], len(languages), random))
+    embeddings, weights = _descend(examples[~aside], labels[~aside], len(languages), random)
+    model = LanguageModel(tuple(languages.tolist()), embeddings, weights)
     return _calibrate(model, examples[aside], labels[aside], precision, random) if aside.any() else model
 
 

@@ -71,16 +71,21 @@ class Lexicon:
 
 
 def learn_lexicon(examples: DataFrame, scratch: Folder, max_terms: int = MAX_TERMS) -> Lexicon:
-    """The at most `max_terms` best-supported words of `examples`: rows of a unique `example`, `text` and `is_toxic`.
-
-    A label says that some of a document's words are toxic, not which. So each toxic document vouches only for its
-    few strongest stems; otherwise every word of a much-copied toxic text would pass for toxic.
-    """
+    """The `max_terms` best-supported words, at most, of `examples`: rows of `example`, `text` and `is_toxic`."""
     counted = _mentions(examples).groupBy("word").agg(F.count_if("is_toxic").alias("toxic"), F.count("*").alias("seen"))
     counts, totals = materialize_measured(counted, scratch, toxic=F.sum("toxic"), seen=F.sum("seen"))
     toxic_total, seen_total = (totals["toxic"] or 0) + 1, (totals["seen"] or 0) + 2
-    base = toxic_total / seen_total
-    stem = F.left("word", F.lit(STEM_LETTERS)).alias("stem")
+    words = materialize(_supported_words(counts, toxic_total / seen_total), scratch)
+    vouched = words.join(_vouched_stems(examples, words), "stem", "semi")
+    terms = vouched.orderBy(F.desc("support"), F.desc("seen"), "word").limit(max_terms).toArrow()
+
+    toxic_mass = pc.sum(terms.filter(pc.field("log_odds") >= MIN_LOG_ODDS)["toxic"], min_count=0).as_py() / toxic_total
+    by_stem = terms.select(["stem", "stem_log_odds"]).drop_null().rename_columns(["stem", "log_odds"])
+    return Lexicon(terms.select(["word", "log_odds"]), by_stem, min(math.log1p(-toxic_mass), -_MIN_NEUTRAL_COST))
+
+
+def _supported_words(counts: DataFrame, base: float) -> DataFrame:
+    """The toxic words, and the harmless forms of toxic stems, which must not inherit the stem's score."""
 
     def share(prior: Column) -> Column:
         return (F.col("toxic") + PRIOR_STRENGTH * prior) / (F.col("seen") + PRIOR_STRENGTH)
@@ -88,25 +93,31 @@ def learn_lexicon(examples: DataFrame, scratch: Folder, max_terms: int = MAX_TER
     def log_odds(estimate: Column) -> Column:
         return F.log(estimate / (1 - estimate)) - math.log(base / (1 - base))
 
-    stems = counts.groupBy(stem).agg(*sums("toxic", "seen"))
-    stems = stems.select("stem", share(F.lit(base)).alias("prior"), _support(base).alias("stem_support"))
-    stems = stems.where((log_odds(F.col("prior")) >= MIN_LOG_ODDS) & (F.col("stem_support") >= MIN_SUPPORT))
-    words = lookup(counts.select("*", stem), materialize(stems, scratch), "stem", how="left").withColumns(
-        {"log_odds": log_odds(share(F.nvl("prior", F.lit(base)))), "support": F.greatest(_support(base), "stem_support")}
+    words = counts.withColumn("stem", F.left("word", F.lit(STEM_LETTERS)))
+    stems = (
+        words.groupBy("stem")
+        .agg(*sums("toxic", "seen"))
+        .select("stem", share(F.lit(base)).alias("prior"), _support(base).alias("stem_support"))
+        .withColumn("stem_log_odds", log_odds(F.col("prior")))
+        .where((F.col("stem_log_odds") >= MIN_LOG_ODDS) & (F.col("stem_support") >= MIN_SUPPORT))
+    )
+    return (
+        lookup(words, stems, "stem", how="left")
+        .withColumn("log_odds", log_odds(share(F.nvl("prior", F.lit(base)))))
+        .withColumn("support", F.greatest(_support(base), "stem_support"))
+        .where((F.col("support") >= MIN_SUPPORT) & ((F.col("log_odds") >= MIN_LOG_ODDS) | F.isnotnull("prior")))
     )
-    is_toxic_word = F.col("log_odds") >= MIN_LOG_ODDS
-    # Harmless forms of a toxic stem are listed too, so that they do not inherit its score.
-    words = materialize(words.where((F.col("support") >= MIN_SUPPORT) & (is_toxic_word | F.isnotnull("prior"))), scratch)
 
-    suspects = lookup(_mentions(examples.where("is_toxic")), words.where(is_toxic_word), "word")
-    strongest = suspects.groupBy("example", "stem").agg(F.max("log_odds").alias("strength"))
-    vouched = top_per_group(strongest, ["example"], [F.desc("strength"), "stem"], WITNESSES).select("stem").distinct()
-    terms = words.join(vouched, "stem", "semi").orderBy(F.desc("support"), F.desc("seen"), "word").limit(max_terms)
-    terms = terms.withColumn("stem_log_odds", log_odds(F.col("prior"))).toArrow()
 
-    toxic_mass = pc.sum(terms.filter(pc.field("log_odds") >= MIN_LOG_ODDS)["toxic"], min_count=0).as_py() / toxic_total
-    by_stem = terms.select(["stem", "stem_log_odds"]).drop_null().rename_columns(["stem", "log_odds"])
-    return Lexicon(terms.select(["word", "log_odds"]), by_stem, min(math.log1p(-toxic_mass), -_MIN_NEUTRAL_COST))
+def _vouched_stems(examples: DataFrame, words: DataFrame) -> DataFrame:
+    """The stems that are among the few strongest of some toxic document.
+
+    A label says that some of a document's words are toxic, not which. Without this step, every word of a much-copied
+    toxic text would pass for toxic.
+    """
+    suspects = lookup(_mentions(examples.where("is_toxic")), words.where(F.col("log_odds") >= MIN_LOG_ODDS), "word")
+    strongest = suspects.groupBy("example", "stem").agg(F.max("log_odds").alias("strength"))
+    return top_per_group(strongest, ["example"], [F.desc("strength"), "stem"], WITNESSES).select("stem").distinct()
 
 
 def _support(base: float) -> Column:

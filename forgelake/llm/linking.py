@@ -55,7 +55,8 @@ def open_buckets(postings: DataFrame) -> DataFrame:
 
 def meetings(opened: DataFrame) -> DataFrame:
     """Every two postings of an open bucket that lie in different clusters, once. Columns end in `_x` and `_y`."""
-    probes, members = suffixed(opened.where("is_outsider"), "x", "key", "members"), suffixed(opened, "y", "key", "members")
+    probes = suffixed(opened.where("is_outsider"), "x", "key", "members")
+    members = suffixed(opened, "y", "key", "members")
     return tiled_join(probes, members, ["key"], "members").where("NOT is_outsider_y OR cluster_x < cluster_y")
 
 

@@ -137,7 +137,8 @@ def _repeated_words(words: Column) -> Column:
         """Each repeated window covers up to three words that no earlier one did."""
         return _total(F.transform(starts, lambda start, i: F.least(start - F.get(starts, i - 1), F.lit(3))))
 
-    tags = F.transform(F.sequence(F.lit(0), F.size(words) - 3), lambda at: F.shiftleft(F.xxhash64(*window(at)), 32) + at)
+    places = F.sequence(F.lit(0), F.size(words) - 3)
+    tags = F.transform(places, lambda at: F.shiftleft(F.xxhash64(*window(at)), 32) + at)
     alike = _twins(tags, lambda one, other: F.shiftright(one.bitwiseXOR(other), 32) == 0)
     suspects = F.transform(alike, lambda tag: tag.bitwiseAND(2**31 - 1).cast("int"))
     spelled = F.transform(suspects, lambda at: F.struct(F.concat_ws(" ", *window(at)).alias("words"), at.alias("at")))

@@ -22,6 +22,7 @@ from forgelake.llm.batches import with_computed
 from forgelake.llm.columns import unused_name, whole_text
 from forgelake.llm.lexicon import MAX_TERMS, MIN_LOG_ODDS, Lexicon, Words, learn_lexicon
 from forgelake.llm.segments import maximal_segments
+from forgelake.storage.folders import Folder
 from forgelake.storage.scratch import materialize, scratch_folder
 
 MAX_EXAMPLES = 200_000
@@ -79,17 +80,8 @@ def train_toxicity_model(
     a third of the examples, under a lexicon learned from the others; the final lexicon is learned from all. Without
     examples of both kinds no word is toxic.
     """
-    verdicts = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id")
-    verdicts = verdicts.agg(F.max(F.col("toxic").cast("boolean")).alias("is_toxic"))
-    texts = docs.select("doc_id", whole_text("text").alias("text")).withColumn("digest", F.xxhash64("text"))
     with scratch_folder(docs.sparkSession) as scratch:
-        # Both broadcasts hold at most `max_examples` rows, so no text is shuffled.
-        sampled = texts.join(F.broadcast(verdicts.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)), "doc_id")
-        distinct = sampled.groupBy(F.col("digest").alias("example")).agg(
-            F.min("doc_id").alias("doc_id"), F.max("is_toxic").alias("is_toxic")
-        )
-        examples = texts.join(F.broadcast(materialize(distinct, scratch)), "doc_id").select("example", "text", "is_toxic")
-
+        examples = _examples(docs, labels, max_examples, scratch)
         is_aside = F.pmod("example", F.lit(3)) == 0
         trial_lexicon = learn_lexicon(examples.where(~is_aside), scratch, max_terms)
         trial = _with_segments(examples.where(is_aside), trial_lexicon, "text", "found")
@@ -97,7 +89,19 @@ def train_toxicity_model(
         tail = _fit_tail(trial.where("NOT is_toxic").select("found.*"))
         evidence = F.round(F.least(_evidence(_passages(F.col("found"), tail)), F.lit(_MAX_EVIDENCE)), 1)
         histogram = trial.select(evidence.alias("evidence"), "is_toxic").groupBy("evidence", "is_toxic").count()
-        return ToxicityModel(learn_lexicon(examples, scratch, max_terms), tail, *_fit_curve(sorted(histogram.collect())))
+        slope, midpoint = _fit_curve(sorted(histogram.collect()))
+        return ToxicityModel(learn_lexicon(examples, scratch, max_terms), tail, slope, midpoint)
+
+
+def _examples(docs: DataFrame, labels: DataFrame, max_examples: int, scratch: Folder) -> DataFrame:
+    """The distinct texts of the sampled labels. No text is shuffled: both broadcasts hold at most `max_examples`."""
+    verdicts = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id")
+    verdicts = verdicts.agg(F.max(F.col("toxic").cast("boolean")).alias("is_toxic"))
+    sampled = verdicts.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
+    texts = docs.select("doc_id", whole_text("text").alias("text")).withColumn("example", F.xxhash64("text"))
+    distinct = texts.join(F.broadcast(sampled), "doc_id").groupBy("example")
+    distinct = materialize(distinct.agg(F.min("doc_id").alias("doc_id"), F.max("is_toxic").alias("is_toxic")), scratch)
+    return texts.drop("example").join(F.broadcast(distinct), "doc_id").drop("doc_id")
 
 
 def _with_segments(docs: DataFrame, lexicon: Lexicon, text: str, name: str) -> DataFrame:
@@ -135,7 +139,8 @@ def _evidence(passages: Column) -> Column:
     """The summed surprise, -ln p, of the significant passages, or that of the best one if none is significant."""
     surprises = F.transform(passages.p_value, lambda p: -F.log(p))
     significant = F.filter(surprises, lambda surprise: surprise >= -math.log(SIGNIFICANCE))
-    return F.greatest(F.aggregate(significant, F.lit(0.0), lambda total, surprise: total + surprise), F.array_max(surprises))
+    summed = F.aggregate(significant, F.lit(0.0), lambda total, surprise: total + surprise)
+    return F.greatest(summed, F.array_max(surprises))
 
 
 def _probability(passages: Column, model: ToxicityModel) -> Column:

@@ -42,8 +42,8 @@ def test_ids_equal_those_of_tiktoken(vocabulary, library, texts):
 
 
 def test_pieces_of_every_width_merge_alike(vocabulary, library):
-    random = Random(1)
-    texts = ["".join(random.choices(letters, k=size)) for letters in ("a", "ab", "etaoiné") for size in range(1, 700, 7)]
+    random, alphabets = Random(1), ("a", "ab", "etaoiné")
+    texts = ["".join(random.choices(letters, k=size)) for letters in alphabets for size in range(1, 700, 7)]
     assert encode(vocabulary, texts) == [library.encode_ordinary(text) for text in texts]
 
 

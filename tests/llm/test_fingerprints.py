@@ -4,6 +4,7 @@ import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from forgelake.llm.fingerprints import EditEmbedding, edit_clusters, fingerprint, likeness, within_edits
 from tests.llm.corpus import by_id, documents, prose
@@ -45,7 +46,7 @@ def test_likeness_falls_with_the_edits_anywhere_in_a_text(spark):
     text, other = prose(random, 20_000), prose(random, 20_000)
     docs = documents(spark, [text, "x" + text, text[:90_000] + other[90_000:], other, None])
     prints = docs.select("doc_id", fingerprint("text").alias("own"))
-    compared = prints.selectExpr("*", f"'{by_id(prints, 'own')[0]}' AS first").withColumn("near", likeness("own", "first"))
+    compared = prints.withColumn("near", likeness("own", F.lit(by_id(prints, "own")[0])))
     same, shifted, new_ending, unrelated, empty = by_id(compared, "near")
     # With an alphabet of ten characters, two unrelated walks write the same one about a fifth of the time.
     assert same == 1 and shifted > 0.9 and 0.6 < new_ending < 0.9 and unrelated < 0.3 and empty < 0.05

@@ -49,14 +49,15 @@ def test_components_equal_brute_force(spark, similarity):
 
 @pytest.mark.parametrize(
     "similarity",
-    [Similarity(boundary=0), Similarity(boundary=10**6), Similarity(subset_size=3, boundary=34), Similarity(percent=50)],
+    [Similarity(boundary=0), Similarity(boundary=10**6), Similarity(subset_size=3, boundary=34), Similarity(50)],
     ids=["only lists", "only subsets", "triples", "half"],
 )
 def test_no_link_is_lost_on_either_side_of_the_boundary(spark, similarity):
     links, members = jaccard_links(documents(spark, TEXTS), similarity)
     leaders = {number: SETS.index(own) for number, own in enumerate(SETS) if own}
     assert dict(members.collect()) == leaders
-    assert sorted(tuples(links)) == [link for link in true_links(similarity.percent) if {*link[:2]} <= {*leaders.values()}]
+    between_leaders = [link for link in true_links(similarity.percent) if {*link[:2]} <= {*leaders.values()}]
+    assert sorted(tuples(links)) == between_leaders
 
 
 def test_shared_shingles_are_counted_across_tasks_and_buckets(spark):

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from forgelake.llm.mixing import Recipe, _key, mix, plan_mix
 from tests.llm.corpus import by_id, documents
 
+RECIPE = Recipe((5, 2, 1))
+
 
 @pytest.fixture(scope="module")
 def docs(spark):
@@ -18,7 +20,7 @@ def docs(spark):
 
 @pytest.fixture(scope="module")
 def plan(docs):
-    return plan_mix(docs, Recipe((5, 2, 1))).join(docs.select("doc_id", _key(Recipe(())).alias("key")), "doc_id").collect()
+    return plan_mix(docs, RECIPE).join(docs.select("doc_id", _key(RECIPE).alias("key")), "doc_id").collect()
 
 
 def test_capped_sources_pass_their_excess_on_by_weight(plan):
@@ -39,7 +41,7 @@ def test_selection_equals_one_sort_and_running_sum(plan, source):
 
 
 def test_mix_repeats_rows_as_planned_under_any_partitioning(docs, plan):
-    mixed = mix(docs.repartition(5), Recipe((5, 2, 1)))
+    mixed = mix(docs.repartition(5), RECIPE)
     assert mixed.columns == docs.columns
     assert Counter(row.doc_id for row in mixed.collect()) == +Counter({row.doc_id: row.copies for row in plan})
 

@@ -5,7 +5,8 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from forgelake.llm import bpe, fingerprints, jaccard, language, mixing, personal_data, quality, queries, secrets, toxicity
+from forgelake.llm import bpe, jaccard, language, mixing, personal_data, quality, queries, secrets, toxicity
+from forgelake.llm.fingerprints import edit_clusters
 from tests.comparison import tuples
 from tests.llm.corpus import ODD_TEXTS, documents
 
@@ -30,7 +31,8 @@ def docs(spark, request):
     count = len(ODD_TEXTS)
     plain = documents(spark, ODD_TEXTS, langs=["aa", None] * count, sources=[None, "web", ""] * count)
     nameless = plain.where("doc_id < 4").withColumn("doc_id", F.lit(None).cast("long"))
-    not_utf8 = plain.where("doc_id = 0").withColumns({"doc_id": F.lit(99), "text": F.unhex(F.lit("61FF62")).cast("string")})
+    # The byte that is not UTF-8 is made up for the test.
+    not_utf8 = plain.where("doc_id = 0").withColumns({"doc_id": F.lit(99), "text": F.lit(b"a\xffb").cast("string")})
     rows = plain.union(plain).union(nameless).union(not_utf8).coalesce(2)
     rows = rows.withColumns({name: F.lit("mine") for name in CLASHING + RESULTS})
     return rows if request.param == "odd" else rows.where("false")
@@ -46,7 +48,7 @@ def test_annotators_keep_every_row_and_replace_only_their_result(docs, result):
     assert not [row for row in rows if row[0] in (None, "mine")]
 
 
-@pytest.mark.parametrize("cluster", [jaccard.jaccard_components, fingerprints.edit_clusters])
+@pytest.mark.parametrize("cluster", [jaccard.jaccard_components, edit_clusters])
 def test_clusterings_have_one_row_per_id(docs, cluster):
     assert sorted(tuples(cluster(docs), "doc_id")) == sorted(set(tuples(docs.where("doc_id IS NOT NULL"), "doc_id")))
 

@@ -16,8 +16,8 @@ def counted_by_hand(text: str) -> tuple:
     windows = list(zip(words, words[1:], words[2:]))
     seen = Counter(windows)
     repeated = len({at + step for at, window in enumerate(windows) if seen[window] > 1 for step in range(3)})
-    counts = len(words), len("".join(words)), len(re.findall("[#*$%&|<>]", text)), len(lines) - len(set(lines)), repeated
-    return *counts, len(words) < 50 or 2 * repeated > len(words)
+    counts = len(words), len("".join(words)), len(re.findall("[#*$%&|<>]", text)), len(lines) - len(set(lines))
+    return *counts, repeated, len(words) < 50 or 2 * repeated > len(words)
 
 
 def test_counts_equal_those_made_by_hand(spark):
