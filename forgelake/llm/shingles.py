@@ -19,6 +19,7 @@ SHINGLE_WORDS = 5
 BUCKET_SHINGLES = 2**20
 
 _BLOCK_BYTES = 2**23
+_BUCKETS_PER_TALLY = 4
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -51,7 +52,8 @@ def describe_sets(docs: DataFrame, width: int, with_shingles: bool = False) -> D
 
     def describe(texts: pa.Array) -> list:
         shingles, offsets = shingle_sets(texts, width)
-        columns = [np.diff(offsets), [blake2b(own, digest_size=16).digest() for own in np.split(shingles, offsets[1:-1])]]
+        digests = [blake2b(own, digest_size=16).digest() for own in np.split(shingles, offsets[1:-1])]
+        columns = [np.diff(offsets), digests]
         return [*columns, pa.ListArray.from_arrays(offsets.astype(np.int32), shingles)] if with_shingles else columns
 
     schema = "size long, digest binary" + (", shingles array<long>" if with_shingles else "")
@@ -64,7 +66,8 @@ def shared_counts(docs: DataFrame, width: int, total_shingles: int) -> DataFrame
     This is the one step that shuffles every shingle of the corpus, so they travel in parcels of about five bytes
     per shingle: 32 bits of the hash, and the compressed owner. Other bits choose one of many small buckets, in which
     a rare collision can only raise a count. A shingle that repeats within a block of text is counted on the spot and
-    sent once, so not even a shingle of every document makes a bucket large.
+    sent once, so not even a shingle of every document makes a bucket large. The owners of shared shingles return in
+    parcels too, to be counted by id.
     """
     buckets = total_shingles // BUCKET_SHINGLES + 1
 
@@ -78,19 +81,22 @@ def shared_counts(docs: DataFrame, width: int, total_shingles: int) -> DataFrame
                 if owners.size:
                     yield _parcels(np.concatenate([shingles for shingles, _ in sets]), owners, buckets)
 
+    def credit_owners(parcels: pa.Table) -> pa.Table:
+        owners = np.sort(_sharing_owners(parcels))
+        tallies = (owners.view(np.uint64) * _MIXER >> np.uint64(32)) % np.uint64(buckets // _BUCKETS_PER_TALLY + 1)
+        credits = [{"tally": tally, "owners": _pack_ids(owners[members])} for tally, members in _groups(tallies)]
+        return pa.Table.from_pylist(credits, pa.schema({"tally": pa.int64(), "owners": pa.binary()}))
+
     rows = docs.select(F.col("doc_id").cast("long"), whole_text("text").alias("text")).dropna(subset="doc_id")
     parcels = rows.mapInArrow(pack, "bucket long, lone binary, owners binary, repeated binary, credited binary")
-    counts = parcels.groupBy("bucket").applyInArrow(_count_bucket, "doc_id long, shared long")
-    return counts.groupBy("doc_id").agg(F.sum("shared").alias("shared"))
+    credits = parcels.groupBy("bucket").applyInArrow(credit_owners, "tally long, owners binary")
+    return credits.groupBy("tally").applyInArrow(_count_credits, "doc_id long, shared long")
 
 
 def _parcels(shingles: np.ndarray, owners: np.ndarray, buckets: int) -> pa.RecordBatch:
     """Per bucket: the shingles met once with their owners, those met repeatedly, and the owners of the latter."""
-    bucket = ((shingles >> 32) % buckets).astype(np.min_scalar_type(buckets))
-    order = np.argsort(bucket, kind="stable")
-    used, firsts = np.unique(bucket[order], return_index=True)
     parcels = []
-    for number, members in zip(used.tolist(), np.split(order, firsts[1:])):
+    for number, members in _groups((shingles >> 32) % buckets):
         marks, own = shingles[members].astype(np.uint32), owners[members]
         repeats = _repeats(marks)
         parcels.append(
@@ -105,11 +111,22 @@ def _parcels(shingles: np.ndarray, owners: np.ndarray, buckets: int) -> pa.Recor
     return pa.RecordBatch.from_pylist(parcels)
 
 
-def _count_bucket(parcels: pa.Table) -> pa.Table:
+def _groups(numbers: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each distinct number with its positions, in order."""
+    order = np.argsort(numbers.astype(np.min_scalar_type(numbers.max(initial=0))), kind="stable")
+    distinct, firsts = np.unique(numbers[order], return_index=True)
+    return zip(distinct.tolist(), np.split(order, firsts[1:]))
+
+
+def _sharing_owners(parcels: pa.Table) -> np.ndarray:
+    """One id for every shared shingle of a bucket and each row that has it."""
     marks = np.frombuffer(b"".join(parcels["lone"].to_pylist() + parcels["repeated"].to_pylist()), np.uint32)
     owners = _unpack_ids(parcels["owners"])
-    sharing = np.concatenate([owners[_repeats(marks)[: len(owners)]], _unpack_ids(parcels["credited"])])
-    return pa.table(list(np.unique(sharing, return_counts=True)), ["doc_id", "shared"])
+    return np.concatenate([owners[_repeats(marks)[: len(owners)]], _unpack_ids(parcels["credited"])])
+
+
+def _count_credits(credits: pa.Table) -> pa.Table:
+    return pa.table(list(np.unique(_unpack_ids(credits["owners"]), return_counts=True)), ["doc_id", "shared"])
 
 
 def _repeats(marks: np.ndarray) -> np.ndarray:
