@@ -121,7 +121,7 @@ class _Join:
         docs = docs.select("doc_id", "text")
         self.members = linking.copy_groups(describe_sets(docs, similarity.width), scratch)
         self.sets = materialize(self._hopeful_sets(docs), scratch)
-        self.prefixes = materialize(self._prefix_postings(), scratch)
+        self.prefixes = materialize(self._viable(materialize(self._prefix_postings(), scratch)), scratch)
 
     def candidates(self, clustered: DataFrame) -> DataFrame:
         """Every pair of different clusters that may link."""
@@ -166,13 +166,26 @@ class _Join:
         rest, novelty = (shared - F.col("position")).alias("rest"), (1 - shared / size).alias("novelty")
         return ranked.where(self._shares_enough()).select("*", prefix).select("key", "doc_id", "size", rest, novelty)
 
+    def _viable(self, postings: DataFrame) -> DataFrame:
+        """The postings early enough in their set to link it with the smallest set of their list.
+
+        Without this, texts that fill most of one template and differ in the rest would all meet, and none link.
+        """
+        lists = postings.groupBy("key").agg(F.min("size").alias("smallest"), F.count("*").alias("members"))
+        listed = lookup(postings, lists.where("members > 1"), "key")
+        overlap = F.col("rest") + self.similarity.common - 1
+        return listed.where(self._links(overlap, F.col("size") + F.col("smallest"))).select(postings.columns)
+
+    def _links(self, overlap: Column, sizes: Column) -> Column:
+        return 100 * overlap >= self.similarity.percent * (sizes - overlap)
+
     def _shares_enough(self) -> Column:
         return 100 * F.col("shared") >= self.similarity.percent * F.col("size")
 
     def _may_link(self) -> Column:
         """Whether enough shingles follow in both sets, if this is one of the first few that they have in common."""
         overlap = F.least(F.least("rest_x", "rest_y") + self.similarity.common - 1, "size_x", "size_y")
-        return 100 * overlap >= self.similarity.percent * (F.col("size_x") + F.col("size_y") - overlap)
+        return self._links(overlap, F.col("size_x") + F.col("size_y"))
 
     def _subsets(self, small: DataFrame) -> DataFrame:
         """One posting per set and subset of its prefix, with the `rest` of the subset's last shingle."""

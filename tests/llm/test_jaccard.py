@@ -75,10 +75,11 @@ def test_boundary_moves_with_the_cost_of_the_lists(spark):
     assert [boundary(length) for length in (2, 20, 100, 10_000)] == [0, 8, 40, 400]
 
 
-def test_a_crowd_of_near_copies_is_not_paired_up(spark, monkeypatch):
+def test_neither_near_copies_nor_texts_of_one_template_are_paired_up(spark, monkeypatch):
     random, met, meetings = Random(19), [], linking.meetings
-    base, passage = prose(random, 150), prose(random, 60)
-    texts = [reworded(random, base, 1) for _ in range(1500)] + [f"{passage} {prose(random, 60)}" for _ in range(1500)]
+    base, template = prose(random, 150), prose(random, 100)
+    texts = [reworded(random, base, 1) for _ in range(1500)]
+    texts += [f"{template} {number} {prose(random, 20 + number % 40)}" for number in range(1500)]
 
     def counted_meetings(opened):
         met.append(meetings(opened).count())
