@@ -8,6 +8,7 @@ executor are never read.
 from __future__ import annotations
 
 import json
+import os
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import chain
@@ -119,6 +120,8 @@ class _Encoder:
     """One task's tokenizer, which counts what it has encoded."""
 
     def __init__(self, definition: str, end_id: int):
+        # A task has one core, but the library would start a thread with its own cache for each core of the machine.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
         self.tokenizer.no_truncation()
@@ -129,6 +132,9 @@ class _Encoder:
         self.token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
         self.id_bytes = 2 if len(self.token_bytes) <= 2**16 else 4
         self.by_chunks = _is_plain_byte_level(json.loads(definition))
+        if self.by_chunks:
+            # Distinct chunks never hit the library's word cache, and it outlives the tokenizer in a reused worker.
+            self.tokenizer.model._resize_cache(0)
         self.documents_seen = self.tokens_seen = 0
 
     def documents(self, batches: Iterable[pa.RecordBatch]) -> Iterator[Documents]:
@@ -162,4 +168,5 @@ def _is_plain_byte_level(definition: dict) -> bool:
     expected = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
     splitter = {"use_regex": True, **(definition["pre_tokenizer"] or {})}
     only_special = all(token["special"] for token in definition["added_tokens"])
-    return expected.items() <= splitter.items() and only_special and not definition["normalizer"]
+    is_bare_bpe = definition["model"].get("type") == "BPE" and not definition["normalizer"]
+    return expected.items() <= splitter.items() and only_special and is_bare_bpe
