@@ -52,7 +52,10 @@ def slices(values: pa.Array, size: int = SLICE_BYTES) -> Iterator[pa.Array]:
     """Consecutive slices of whole texts or lists, so that working memory does not grow with the Arrow batch."""
     is_list = pa.types.is_list(values.type)
     offsets = values.offsets.to_numpy().astype(np.int64) if is_list else raw_bytes(values)[1]
-    return (values[first:end] for first, end in row_ranges(offsets, size))
+    for first, end in row_ranges(offsets, size):
+        yield values[first:end]
+        # Arrow's allocator would keep what the slice needed for the life of the worker, out of numpy's reach.
+        pa.default_memory_pool().release_unused()
 
 
 def code_points(texts: pa.Array) -> Ragged:
