@@ -39,7 +39,7 @@ def lockstep_pairs(
         is_aside = F.array_contains("aside.repo_name", F.col("repo_name"))
         marked = lookup(stars, accounts.drop("stars"), "actor").withColumn("is_aside", is_aside).drop("aside")
 
-        single = _single_meetings(marked, step_seconds).withColumn("counted", F.lit(1))
+        single = _single_meetings(materialize(marked, scratch), step_seconds).withColumn("counted", F.lit(1))
         double = _double_meetings(accounts, min_repos).withColumn("counted", F.lit(0))
         pairs = single.unionByName(double).groupBy(_PAIR).agg(F.sum("counted").alias("counted"))
         for side in "ab":
@@ -88,9 +88,10 @@ def _accounts(stars: DataFrame, min_repos: int, crowd_stars: int) -> DataFrame:
 def _single_meetings(stars: DataFrame, step_seconds: int) -> DataFrame:
     """A row per pair of accounts and repository on which they are in step, unless both have set that star aside."""
     keys = ["repo_name", "slot"]
-    probes = stars.where("NOT is_aside").drop("crowd").withColumn("slot", F.explode(_around(F.col("slot"))))
-    probes = lookup(probes, stars.select(*keys, "crowd").distinct(), *keys)
-    met = tiled_join(suffixed(probes, "a", *keys, "crowd"), suffixed(stars, "b", *keys, "crowd"), keys, "crowd")
+    probes = stars.where("NOT is_aside").withColumn("slot", F.explode(_around(F.col("slot"))))
+    sizes = probes.groupBy(keys).agg(F.count("*").alias("probes")).join(stars.select(*keys, "crowd").distinct(), keys)
+    left, right = (lookup(suffixed(rows, side, *keys), sizes, *keys) for rows, side in ((probes, "a"), (stars, "b")))
+    met = tiled_join(left, right, keys, "crowd", left_size="probes")
     in_step = _in_step(F.col("second_a"), F.col("second_b"), step_seconds)
     met = met.where("is_aside_b OR actor_a < actor_b").where(in_step)
     return met.select(F.least(*_PAIR).alias("actor_a"), F.greatest(*_PAIR).alias("actor_b"))

@@ -25,20 +25,26 @@ def with_group_size(rows: DataFrame, key: str, name: str, at_least: int = 1) ->
 
 
 def tiled_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], group_size: str, tile_rows: int = TILE_ROWS
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    group_size: str,
+    tile_rows: int = TILE_ROWS,
+    left_size: str | None = None,
 ) -> DataFrame:
     """An inner join on `keys` that cuts each large group into tiles of about `tile_rows` by `tile_rows`.
 
     Adaptive execution splits a partition that is large going in, but not one that is small going in and
     large coming out. `group_size` names a column on both sides that estimates a key's rows per side; it
-    must be equal for equal keys. Other column names must differ between the sides.
+    must be equal for equal keys. If the left side may have far fewer, `left_size` names such a column for
+    it, so that a large group is not copied for a few left rows. Other column names must differ between the sides.
     """
-    tiles = F.greatest(F.ceil(F.col(group_size) / tile_rows), F.lit(1))
+    sizes = {"left_tile": left_size or group_size, "right_tile": group_size}
+    tiles = {name: F.greatest(F.ceil(F.col(size) / tile_rows), F.lit(1)) for name, size in sizes.items()}
 
     def spread(side: DataFrame, own: str, other: str) -> DataFrame:
-        placed = side.withColumn(own, F.pmod(F.xxhash64(*side.columns), tiles))
-        return placed.withColumn(other, F.explode(F.sequence(F.lit(0), tiles - 1))).drop(group_size)
+        placed = side.withColumn(own, F.pmod(F.xxhash64(*side.columns), tiles[own]))
+        return placed.withColumn(other, F.explode(F.sequence(F.lit(0), tiles[other] - 1))).drop(*sizes.values())
 
-    on = [*keys, "left_tile", "right_tile"]
-    joined = spread(left, "left_tile", "right_tile").join(spread(right, "right_tile", "left_tile"), on)
-    return joined.drop("left_tile", "right_tile")
+    on = [*keys, *sizes]
+    return spread(left, "left_tile", "right_tile").join(spread(right, "right_tile", "left_tile"), on).drop(*sizes)

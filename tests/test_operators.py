@@ -90,6 +90,8 @@ def test_tiled_join_meets_every_pair_exactly_once(spark):
     left, right = (small_table(spark, members, f"key string, size bigint, {side} int") for side in "ab")
     expected = [(a[0], a[2], b[2]) for a, b in product(members, members) if a[0] == b[0]]
     assert_same_rows(tuples(tiled_join(left, right, ["key"], "size", tile_rows=5)), expected)
+    left, right = (side.withColumn("few", F.lit(7)) for side in (left, right))
+    assert_same_rows(tuples(tiled_join(left, right, ["key"], "size", tile_rows=5, left_size="few")), expected)
 
 
 def test_count_up_covers_short_and_long_runs(spark):
