@@ -66,11 +66,13 @@ class RepoTotals:
 
         Only newer hours are read, and the days whose files have changed. If an hour that was applied has other rows
         now, as after a reload or an erasure, its old rows cannot be taken back and the totals are computed afresh.
+        Expired days stay counted; since they cannot be read again, such a change then raises ValueError.
         """
         step = len(self.applied_batches())
         covered, files = self._coverage(step), _file_stamps(silver)
         known = {ArchiveHour.parse(name): checksum for name, checksum in covered.hours.items()}
-        moved = {date for date, _ in files.items() ^ covered.files.items()}
+        expired = self._lake.bronze.expired_dates()
+        moved = {date for date, _ in files.items() ^ covered.files.items()} - expired
         events = suspects = silver.where(F.col("date") <= last_date)
         trusted = {hour: checksum for hour, checksum in known.items() if not moved & {hour.date, _ANY_DATE}}
         if trusted:
@@ -82,6 +84,8 @@ class RepoTotals:
             return False
 
         changed = [hour for hour, checksum in known.items() if present.get(hour) != checksum]
+        if changed and expired.intersection(hour.date for hour in known):
+            raise ValueError(f"{describe_hours(changed)} changed, and totals with expired days cannot start afresh")
         if changed:
             log.warning("%s changed after being counted; the totals start afresh", describe_hours(changed))
         hours = {str(hour): checksum for hour, checksum in present.items()}
@@ -115,7 +119,6 @@ class RepoTotals:
         ranking = stored.drop("last_date").orderBy(busiest_first("repo_name")).limit(RANKING_SIZE)
         self._lake.gold.write("top_repos", ranking)
         self._receipts.write_json(f"{step:08d}-{batch_name}", {"batch": batch_name})
-        return True
 
     def _coverage(self, step: int) -> _Coverage:
         return _Coverage(*self._totals_folder(step - 1).read_json("_coverage")) if step else _Coverage({}, {}, 0)

@@ -5,7 +5,7 @@ from datetime import date
 import pyarrow.parquet as pq
 import pytest
 
-from forgelake.plans import compaction, retention
+from forgelake.plans import compaction, queries, retention
 from forgelake.plans.bronze import import_history
 from forgelake.plans.silver import build_silver
 from forgelake.session import small_table
@@ -68,3 +68,16 @@ def test_expiry_keeps_each_summary_once_despite_a_stop(spark, loaded, monkeypatc
     assert parquet_files(loaded.bronze.hourly.folder) == events_before
     with pytest.raises(ValueError, match="expired 2024-01-01"):
         import_history(loaded, bronze(spark, HISTORY[:1]))
+
+
+def test_all_time_totals_keep_expired_days(spark, loaded):
+    def total_events() -> int:
+        return queries.gold_incremental_refresh(spark, loaded.root.path, loaded).first().total_events
+
+    assert total_events() == 4
+    retention.expire_days(loaded, date(2024, 1, 3), 1)
+    import_history(loaded, bronze(spark, [event(second=3 * DAY)]))
+    assert total_events() == 5
+    import_history(loaded, bronze(spark, [event("bob", second=3 * DAY)]))
+    with pytest.raises(ValueError, match="2024-01-04-0 changed"):
+        total_events()
