@@ -107,7 +107,8 @@ class _Nondeterministic:
             elif kind in (_parser.LITERAL, _parser.NOT_LITERAL, _parser.IN, _parser.ANY):
                 one_byte = _compiler.compile(_parser.SubPattern(_parser.State(), [(kind, value)]), flags)
                 allowed = frozenset(b"".join(one_byte.findall(bytes(range(SEPARATOR[0])))))
-                self.moves[state].append((allowed, state := next(self.numbers)))
+                origin, state = state, next(self.numbers)
+                self.moves[origin].append((allowed, state))
             else:
                 raise ValueError(f"{kind} cannot be part of a finite automaton")
         return state

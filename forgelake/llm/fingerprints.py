@@ -90,12 +90,16 @@ def likeness(one: ColumnOrName, other: ColumnOrName) -> Column:
 
 
 def edit_clusters(
-    docs: DataFrame, max_edit_share: float = 0.1, band_samples: int = 8, embedding: EditEmbedding = EditEmbedding()
+    docs: DataFrame,
+    max_edit_share: float = 0.05,
+    band_samples: int = 8,
+    embedding: EditEmbedding = EditEmbedding(walks=24),
 ) -> DataFrame:
     """Each `doc_id` with its `cluster_id`: the smallest id that it reaches through near copies.
 
     Two texts are linked if they agree in a band of `band_samples` samples and their edit distance is at most
     `max_edit_share` of the longer one. No link is false, and equal texts are always linked, null and empty ones too.
+    A true link is missed if no band agrees. That grows likelier with the number of edits, and rarer with more walks.
     Rows that share an id are one document, and rows without one are left out. Other columns are ignored.
     """
     texts = docs.select("doc_id", whole_text("text").alias("text")).withColumn("digest", F.sha2("text", 256))

@@ -59,7 +59,7 @@ _MAILBOX = "[A-Za-z0-9._%+-]"
 DETECTORS = (
     Detector("email", rf"{_MAILBOX}++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+", run=_MAILBOX),
     Detector("ip", r"[0-9]+(?:\.[0-9]+){3}", _is_ip_address, run="[0-9]"),
-    Detector("card", r"[0-9](?:[ -]?[0-9])+", _is_card_number),
+    Detector("card", r"[0-9](?:[ -]?[0-9])++", _is_card_number),
     Detector("phone", r"\+[0-9][ ().0-9-]+[0-9]", lambda text: 10 <= len(_digits(text)) <= 15),
 )
 KINDS = tuple(detector.kind for detector in DETECTORS)

@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from forgelake.llm.fingerprints import EditEmbedding, edit_clusters, fingerprint, likeness, within_edits
-from tests.llm.corpus import by_id, documents, prose
+from tests.llm.corpus import by_id, documents, prose, reworded
 
 
 def edit_distance(one: str, other: str) -> int:
@@ -52,6 +52,15 @@ def test_likeness_falls_with_the_edits_anywhere_in_a_text(spark):
     assert same == 1 and shifted > 0.9 and 0.6 < new_ending < 0.9 and unrelated < 0.3 and empty < 0.05
 
 
+def test_bands_find_nine_in_ten_reworded_copies(spark):
+    random = Random(21)
+    originals = [prose(random, 200, "south") for _ in range(100)]
+    docs = documents(spark, originals + [reworded(random, text, 4) for text in originals])
+    clusters = by_id(edit_clusters(docs), "cluster_id")
+    assert all(cluster in (number, number - 100) for number, cluster in enumerate(clusters))
+    assert len(set(clusters)) <= 110
+
+
 def test_near_copies_cluster_and_a_shared_opening_does_not(spark):
     random = Random(17)
     bases = [prose(random, 150) for _ in range(3)]
