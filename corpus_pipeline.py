@@ -2,13 +2,18 @@
 
 Every stage takes a session, the documents that the stage before it kept, and the data folder. Its result is written
 as Parquet and read again, so a lost executor never repeats more than one stage.
+
+    spark-submit --conf spark.checkpoint.dir=hdfs:///scratch corpus_pipeline.py hdfs:///corpus hdfs:///tokens
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgelake.llm import bpe, jaccard, mixing, personal_data, queries, toxicity
-from forgelake.storage.scratch import materialize, scratch_folder
+from forgelake.session import build_session
+from forgelake.storage.scratch import materialize, new_folder, scratch_folder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,11 +50,20 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's `documents`. Only the last stage's table stays in the shared folder."""
-    docs = queries.read_table(spark, sf_dir)
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to the folder's `documents`. The result goes to the new folder `output`, or the shared one."""
+    docs, output = queries.read_table(spark, sf_dir), output or new_folder(spark).path
+    *earlier, (_, last) = STAGES
     with scratch_folder(spark) as scratch:
-        for _, stage in STAGES[:-1]:
+        for _, stage in earlier:
             docs = materialize(stage(spark, docs, sf_dir), scratch)
-        _, last = STAGES[-1]
-        return materialize(last(spark, docs, sf_dir))
+        last(spark, docs, sf_dir).write.parquet(output)
+    return spark.read.parquet(output)
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description="Turn raw documents into training tokens.")
+    parser.add_argument("data", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the result, as Parquet")
+    args = parser.parse_args()
+    run(build_session(), args.data, args.output)
