@@ -55,9 +55,10 @@ def open_buckets(postings: DataFrame) -> DataFrame:
 
 def meetings(opened: DataFrame) -> DataFrame:
     """Every two postings of an open bucket that lie in different clusters, once. Columns end in `_x` and `_y`."""
-    probes = suffixed(opened.where("is_outsider"), "x", "key", "members")
-    members = suffixed(opened, "y", "key", "members")
-    return tiled_join(probes, members, ["key"], "members").where("NOT is_outsider_y OR cluster_x < cluster_y")
+    probes = suffixed(opened.where("is_outsider"), "x", "key", "members", "outsiders")
+    members = suffixed(opened, "y", "key", "members", "outsiders")
+    met = tiled_join(probes, members, ["key"], "members", left_size="outsiders")
+    return met.where("NOT is_outsider_y OR cluster_x < cluster_y")
 
 
 def with_both(pairs: DataFrame, table: DataFrame) -> DataFrame:
