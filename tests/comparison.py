@@ -24,7 +24,7 @@ SPARK_TYPES = {
 def connect(data_dir: str):
     """An in-process DuckDB connection with the input tables as views."""
     connection = duckdb.connect()
-    for name in DATASETS:
+    for name in (*DATASETS, "documents"):
         path = Path(data_dir) / f"{name}.parquet"
         if path.exists():
             files = path / "*.parquet" if path.is_dir() else path
