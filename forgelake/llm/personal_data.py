@@ -84,13 +84,17 @@ def find_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
 
 
 def redact_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Put a marker such as `[EMAIL]` in place of every identifier. Other texts, null included, stay as they are."""
+    """Put a marker such as `[EMAIL]` in place of every identifier. Other texts, null included, stay as they are.
+
+    An identifier can hide its neighbour, as when its digits lengthen a card number. A changed text is therefore
+    searched again until nothing is found.
+    """
 
     def redact(texts: pa.Array) -> list[list]:
         changed = [None] * len(texts)
         for row, source in _suspects(texts):
-            if spans := identifiers(source)[0]:
-                changed[row] = redacted(source, spans)
+            while spans := identifiers(source)[0]:
+                source = changed[row] = redacted(source, spans)
         return [changed]
 
     name = unused_name()

@@ -1,6 +1,7 @@
 """Every address and number in this file is made up for the test."""
 
 import re
+from random import Random
 
 import pytest
 from hypothesis import given, settings
@@ -78,3 +79,12 @@ def test_redaction_replaces_identifiers_and_nothing_else(spark):
     texts = ["é jo@example.org and 192.0.2.7.", "x" * 10**6 + " jo (at) example (dot) org!", *ODD_TEXTS]
     expected = ["é [EMAIL] and [IP].", "x" * 10**6 + " [EMAIL]!", *ODD_TEXTS]
     assert by_id(redact_personal_data(documents(spark, texts)), "text") == expected
+
+
+def test_redaction_leaves_nothing_that_a_second_search_would_find(spark):
+    random = Random(22)
+    parts = [*PARTS, *DISGUISES, "4111 1111 1111 1111 ", "192.0.2.7", "9@example.org"]
+    texts = ["4111 1111 1111 1111 192.0.2.7", *["".join(random.choices(parts, k=8)) for _ in range(3000)]]
+    redacted = redact_personal_data(documents(spark, texts))
+    assert by_id(redacted, "text")[0] == "[CARD] [IP]"
+    assert not any(by_id(find_personal_data(redacted), "identifiers"))
