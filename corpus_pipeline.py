@@ -17,8 +17,8 @@ from forgelake.storage.scratch import materialize, new_folder, scratch_folder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that a model learned from the folder's `labels` does not reject. Null and empty texts stay."""
-    return toxicity.drop_toxic(docs, queries.toxicity_model(docs, sf_dir))
+    """The documents that a model of the folder's labelled `documents` does not reject. Null and empty texts stay."""
+    return toxicity.drop_toxic(docs, queries.toxicity_model(queries.read_table(spark, sf_dir), sf_dir))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -42,6 +42,16 @@ def test_every_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
     )
 
 
+def test_a_batch_without_labels_is_judged_by_what_the_folder_teaches(spark, tmp_path):
+    random = Random(21)
+    toxic = [f"{prose(random, 30)} grubwit {prose(random, 20)} slumpkin" for _ in range(51)]
+    clean = [prose(random, 80) for _ in range(251)]
+    labels = [(number, 1, int(number < 50)) for number in range(300)]
+    folder = write_tables(tmp_path, documents(spark, [*toxic[1:], *clean[1:]]), labels)
+    kept = corpus_pipeline.drop_toxic(spark, documents(spark, [clean[0], toxic[0]]), folder)
+    assert [row.text for row in kept.collect()] == [clean[0]]
+
+
 def test_an_empty_corpus_gives_an_empty_table(spark, tmp_path):
     tokens = corpus_pipeline.run(spark, write_tables(tmp_path, documents(spark, []), []))
     assert tokens.isEmpty() and tokens.columns == ["doc_id", "lang", "source", "n_chars", "token_ids", "n_tokens"]
