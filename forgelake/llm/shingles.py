@@ -14,9 +14,12 @@ from pyspark.sql import functions as F
 from forgelake.llm.arrays import Ragged, offsets_of, raw_bytes, slices
 from forgelake.llm.batches import with_computed
 from forgelake.llm.columns import whole_text
+from forgelake.operators.joins import with_group_size
 
 SHINGLE_WORDS = 5
 BUCKET_SHINGLES = 2**20
+# With more buckets, a block of text has under 40 shingles for each, and a parcel costs more than their plain rows.
+MAX_BUCKETS = 2**15
 
 _BLOCK_BYTES = 2**23
 _BUCKETS_PER_TALLY = 4
@@ -63,13 +66,25 @@ def describe_sets(docs: DataFrame, width: int, with_shingles: bool = False) -> D
 def shared_counts(docs: DataFrame, width: int, total_shingles: int) -> DataFrame:
     """Per `doc_id`, an upper bound on how many of its shingles are `shared` with another row. Zeros are left out.
 
-    This is the one step that shuffles every shingle of the corpus, so they travel in parcels of about five bytes
-    per shingle: 32 bits of the hash, and the compressed owner. Other bits choose one of many small buckets, in which
-    a rare collision can only raise a count. A shingle that repeats within a block of text is counted on the spot and
-    sent once, so not even a shingle of every document makes a bucket large. The owners of shared shingles return in
-    parcels too, to be counted by id.
+    This is the one step that shuffles every shingle of the corpus. They travel in parcels, one per block of text and
+    bucket, as long as those are well filled. Blocks and buckets both grow with the corpus, so a larger one sends a
+    row per shingle instead, which keeps the work linear.
     """
+    rows = docs.select(F.col("doc_id").cast("long"), whole_text("text").alias("text")).dropna(subset="doc_id")
     buckets = total_shingles // BUCKET_SHINGLES + 1
+    if buckets <= MAX_BUCKETS:
+        return _count_in_parcels(rows, width, buckets)
+    postings = describe_sets(rows, width, with_shingles=True).select("doc_id", F.explode("shingles").alias("key"))
+    return with_group_size(postings, "key", "holders", at_least=2).groupBy("doc_id").agg(F.count("*").alias("shared"))
+
+
+def _count_in_parcels(rows: DataFrame, width: int, buckets: int) -> DataFrame:
+    """A parcel takes about five bytes per shingle: 32 bits of the hash, and the compressed owner.
+
+    Other bits choose one of many small buckets, in which a rare collision can only raise a count. A shingle that
+    repeats within a block of text is counted on the spot and sent once, so not even a shingle of every document makes
+    a bucket large. The owners of shared shingles return in parcels too, to be counted by id.
+    """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -87,7 +102,6 @@ def shared_counts(docs: DataFrame, width: int, total_shingles: int) -> DataFrame
         credits = [{"tally": tally, "owners": _pack_ids(owners[members])} for tally, members in _groups(tallies)]
         return pa.Table.from_pylist(credits, pa.schema({"tally": pa.int64(), "owners": pa.binary()}))
 
-    rows = docs.select(F.col("doc_id").cast("long"), whole_text("text").alias("text")).dropna(subset="doc_id")
     parcels = rows.mapInArrow(pack, "bucket long, lone binary, owners binary, repeated binary, credited binary")
     credits = parcels.groupBy("bucket").applyInArrow(credit_owners, "tally long, owners binary")
     return credits.groupBy("tally").applyInArrow(_count_credits, "doc_id long, shared long")

@@ -11,6 +11,7 @@ from forgelake.llm import jaccard, linking, queries, shingles
 from forgelake.llm.jaccard import Similarity, cheapest_boundary, jaccard_components, jaccard_links
 from tests.comparison import tuples
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, reworded, smallest_reachable
+from tests.test_plans import plan_of
 
 
 def shingle_set(text: str | None) -> frozenset:
@@ -60,8 +61,10 @@ def test_no_link_is_lost_on_either_side_of_the_boundary(spark, similarity):
     assert sorted(tuples(links)) == between_leaders
 
 
-def test_shared_shingles_are_counted_across_tasks_and_buckets(spark):
-    counts = shingles.shared_counts(documents(spark, TEXTS).repartition(7), 5, 300 * shingles.BUCKET_SHINGLES)
+@pytest.mark.parametrize("buckets, in_parcels", [(300, True), (10**7, False)])
+def test_shared_shingles_are_counted_across_tasks_and_buckets(spark, buckets, in_parcels):
+    counts = shingles.shared_counts(documents(spark, TEXTS).repartition(7), 5, buckets * shingles.BUCKET_SHINGLES)
+    assert ("MapInArrow" in plan_of(counts)) == in_parcels
     shared = {a: len(own & frozenset().union(*SETS[:a], *SETS[a + 1 :])) for a, own in enumerate(SETS)}
     assert dict(counts.collect()) == {number: count for number, count in shared.items() if count}
 
