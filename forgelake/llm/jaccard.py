@@ -86,12 +86,19 @@ def jaccard_links(docs: DataFrame, similarity: Similarity = Similarity()) -> tup
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """One row, with all its columns, for the smallest id of each component. Rows without an id all stay."""
-    firsts = jaccard_components(docs, similarity).where("doc_id = component_id").select("doc_id")
+    """One row, with all its columns, for the smallest id of each component. Rows without an id all stay.
+
+    The ids that go are a written table. While Spark can broadcast it, only rows that share an id are shuffled.
+    """
+    copies = jaccard_components(docs, similarity).where("doc_id != component_id").select("doc_id")
+    repeated = docs.groupBy("doc_id").count().where("count > 1").select("doc_id")
+    repeated = materialize(repeated.join(copies, "doc_id", "anti"))
     row = unused_name()
-    rows = docs.select("doc_id", F.struct("*").alias(row)).join(firsts, "doc_id", "semi")
-    single = rows.groupBy("doc_id").agg(F.min_by(row, F.xxhash64(F.to_json(row))).alias(row))
-    return single.select(f"{row}.*").union(docs.where("doc_id IS NULL"))
+    rows = docs.select("doc_id", F.struct("*").alias(row))
+    untouched = lookup(rows, materialize(copies.union(repeated)), "doc_id", how="anti")
+    rivals = lookup(rows, repeated, "doc_id", how="semi")
+    chosen = rivals.groupBy("doc_id").agg(F.min_by(row, F.xxhash64(F.to_json(row))).alias(row))
+    return untouched.union(chosen).select(f"{row}.*")
 
 
 def cheapest_boundary(opened: DataFrame, subset_size: int) -> int:

@@ -99,6 +99,13 @@ def test_one_row_of_each_group_stays(spark):
     assert sorted(tuples(kept), key=repr) == [rows[1], *rows[3:]]
 
 
+def test_texts_with_an_id_of_their_own_stay_without_a_shuffle(spark):
+    docs = documents(spark, ["a b", "A b", "c d"])
+    kept = jaccard.drop_near_duplicates(docs.union(docs.where("doc_id = 1")))
+    assert sorted(row.doc_id for row in kept.collect()) == [0, 2]
+    assert "ShuffleQueryStage" not in plan_of(kept)
+
+
 def test_components_match_their_definition(spark, medium_sample):
     with duckdb.connect() as connection:
         connection.sql(f"CREATE VIEW documents AS SELECT * FROM '{medium_sample}/documents.parquet'")
