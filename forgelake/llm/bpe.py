@@ -23,6 +23,7 @@ from forgelake.llm.columns import whole_text
 # A piece goes into the narrowest matrix that holds it, so at most a third of a row is padding.
 WIDTHS = (2, 3, 4, 6, 8, 12, 16, 24, 32, 48, 64, 96, 128, 192, 256, 384, 512)
 MATRIX_CELLS = 2**18
+BLOCK_BYTES = 2**23
 PAD = -1
 NO_MERGE = np.iinfo(np.int32).max
 
@@ -38,7 +39,7 @@ def encode_documents(
     """
 
     def encode(texts: pa.Array) -> Iterator[list]:
-        for ids, offsets in encode_in_chunks(texts, vocabulary.encode):
+        for ids, offsets in encode_in_chunks(texts, vocabulary.encode, BLOCK_BYTES):
             columns = [token_column(ids, offsets, packed), np.diff(offsets)]
             yield [*columns, vocabulary.decode(ids, offsets)] if round_trip else columns
 

@@ -26,9 +26,14 @@ _LETTER = np.isin(_BYTES, list(string.ascii_letters.encode()))
 _ENDS_WORD = np.isin(_BYTES, list(f"{string.punctuation}\n".encode()))
 
 
-def encode_in_chunks(texts: pa.Array, encode: Callable[[pa.Array], Ragged]) -> Iterator[Ragged]:
-    """The ids that `encode` would give `texts`, for consecutive slices of them."""
-    for block in slices(texts, BLOCK_BYTES):
+def encode_in_chunks(
+    texts: pa.Array, encode: Callable[[pa.Array], Ragged], block_bytes: int = BLOCK_BYTES
+) -> Iterator[Ragged]:
+    """The ids that `encode` would give `texts`, for consecutive slices of them.
+
+    Equal chunks within `block_bytes` of text are encoded once, so larger blocks take less time and more memory.
+    """
+    for block in slices(texts, block_bytes):
         chunks, text_bounds = zip(*map(_cut, slices(block)))
         numbers, distinct = _number(chunks)
         firsts = offsets_of([len(part) for part in chunks])
