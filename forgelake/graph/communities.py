@@ -21,14 +21,16 @@ MIN_GAIN = 0.01
 REFINEMENTS = 2
 
 
-def communities(silver: DataFrame, resolution: float = 1.0, refinements: int = REFINEMENTS) -> DataFrame:
+def communities(
+    silver: DataFrame, resolution: float = 1.0, refinements: int = REFINEMENTS, stored_pairs: bool = False
+) -> DataFrame:
     """Every account and repository with its number of `links` and its `community`, declared bots aside.
 
     A `resolution` above 1 demands that much more than chance of the ties between two communities before they merge,
-    and so gives smaller ones. Merging always runs until it has converged.
+    and so gives smaller ones. Merging always runs until it has converged. For `stored_pairs` see `Network.of`.
     """
     with scratch_folder(silver.sparkSession) as scratch:
-        network = Network.of(silver.where(~is_declared_bot()), scratch)
+        network = Network.of(silver.where(~is_declared_bot()), scratch, stored_pairs)
         labels = _move_nodes(network, network.nodes.withColumn("target", F.col("node")), scratch)
         labels = _merge_communities(network, labels, resolution, scratch)
         for _ in range(refinements):
@@ -53,12 +55,12 @@ def _move_nodes(network: Network, labels: DataFrame, scratch: Folder) -> DataFra
 
 
 def _merge_communities(network: Network, labels: DataFrame, resolution: float, scratch: Folder) -> DataFrame:
-    """Merge whole communities, level by level, on the shrinking graph of the ties between them."""
-    ties = both_directions(network.links, "actor", "repo").withColumn("weight", F.lit(1))
+    """Merge whole communities, level by level, on the shrinking graph of the ties between them, each kept once."""
+    ties = network.links.selectExpr("actor AS one", "repo AS other", "1 AS weight")
+    pair = F.least("one", "other").alias("one"), F.greatest("one", "other").alias("other")
     moves = labels
     while True:
-        ties = relabel(ties, moves, "node", "neighbour").groupBy("node", "neighbour").agg(*sums("weight"))
-        ties = materialize(ties, scratch)
+        ties = materialize(relabel(ties, moves, "one", "other").groupBy(*pair).agg(*sums("weight")), scratch)
         mergers = _mergers(ties, network.link_count, resolution)
         moves, seen = materialize_measured(mergers, scratch, gain=or_zero(F.sum("gain")))
         labels = relabel(labels, moves, "target")
@@ -69,15 +71,21 @@ def _merge_communities(network: Network, labels: DataFrame, resolution: float, s
 def _mergers(ties: DataFrame, link_count: int, resolution: float) -> DataFrame:
     """The communities that join their best neighbour now, each with its `gain` in modularity."""
     ends = 2.0 * max(link_count, 1)
-    shares = ties.groupBy("node").agg((F.sum("weight") / ends).alias("share"))
-    options = lookup(ties.where("node != neighbour"), shares, "node")
-    options = lookup(options, shares.toDF("neighbour", "other_share"), "neighbour")
+    shares = both_directions(ties, "one", "other").groupBy("node").agg((F.sum("weight") / ends).alias("share"))
+    between = ties.where("one != other")
+    for end in ("one", "other"):
+        between = lookup(between, shares.toDF(end, f"{end}_share"), end)
+    sized = {end: F.struct(F.col(end).alias("id"), F.col(f"{end}_share").alias("share")) for end in ("one", "other")}
+    options = both_directions(between.withColumns(sized), "one", "other").selectExpr(
+        "node.share", "neighbour.share AS other_share", "weight", "node.id AS node", "neighbour.id AS neighbour"
+    )
     option = F.struct(
         (2 * (F.col("weight") / ends - resolution * F.col("share") * F.col("other_share"))).alias("gain"),
         F.xxhash64("neighbour").alias("lot"),
         F.expr("share < other_share OR (share = other_share AND node < neighbour)").alias("is_larger"),
         F.col("neighbour").alias("target"),
     )
-    wishes = options.groupBy("node").agg(F.max(option).alias("best")).where("best.gain > 0 AND best.is_larger")
+    gainful = options.select("node", option.alias("option")).where("option.gain > 0")
+    wishes = gainful.groupBy("node").agg(F.max("option").alias("best")).where("best.is_larger")
     wishes = wishes.select("node", "best.target", "best.gain")
     return lookup(wishes, wishes.select(F.col("node").alias("target")), "target", how="anti")

@@ -28,10 +28,16 @@ class Network:
     link_count: int
 
     @classmethod
-    def of(cls, silver: DataFrame, scratch: Folder) -> Network:
-        """Link each account to the repositories in which it has an event."""
-        pairs = silver.select(F.col("actor_login").alias("actor"), F.col("repo_name").alias("repo")).distinct()
-        links, seen = materialize_measured(pairs, scratch, links=F.count("*"))
+    def of(cls, silver: DataFrame, scratch: Folder, stored_pairs: bool = False) -> Network:
+        """Link each account to the repositories in which it has an event.
+
+        Pass `stored_pairs` if `silver` is a written table with each such pair once; that saves a shuffle and a copy.
+        """
+        links = silver.select(F.col("actor_login").alias("actor"), F.col("repo_name").alias("repo"))
+        if stored_pairs:
+            seen = {"links": links.count()}
+        else:
+            links, seen = materialize_measured(links.distinct(), scratch, links=F.count("*"))
         numbered = with_position(link_ends(links), ["name", "kind"], scratch)
         nodes = materialize(numbered.withColumnRenamed("position", "node"), scratch)
         for side in SIDES:

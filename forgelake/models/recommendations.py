@@ -4,6 +4,9 @@ An account's peers are the accounts of its community, and it is offered the repo
 peers work. Each community has one chart, so neither accounts nor repositories are ever compared in pairs. Where
 a chart offers too little, the most popular repositories of all fill the list.
 
+An ordinary account's list is made in one row, from the heads of the two charts. An account that knows many
+repositories may have to read far down the charts, so its offers are rows that are spread over tasks.
+
 Inside the job a repository goes by its place in the order of popularity, the number `repo`.
 """
 
@@ -12,7 +15,7 @@ from __future__ import annotations
 import logging
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forgelake.functions.times import since_days_before
@@ -33,11 +36,19 @@ RECOMMENDATIONS = 10
 # would let communities grow with the network, until they say little about one member.
 PEER_SCALE_LINKS = 1000
 
+# An account in more repositories than this is a roamer. The limit chooses how a list is made, not what it holds.
+ROAMER_REPOS = 200
+
 _PAIR = ["actor_login", "repo"]
 
 
 def recommend_repos(
-    silver: DataFrame, today: date, folder: Folder, count: int = RECOMMENDATIONS, peer_scale: int = PEER_SCALE_LINKS
+    silver: DataFrame,
+    today: date,
+    folder: Folder,
+    count: int = RECOMMENDATIONS,
+    peer_scale: int = PEER_SCALE_LINKS,
+    roamer_repos: int = ROAMER_REPOS,
 ) -> DataFrame:
     """Recommend from the rows before the week that ends `today`, and test the lists against that week.
 
@@ -47,25 +58,39 @@ def recommend_repos(
     with scratch_folder(silver.sparkSession) as scratch:
         training = silver.where(~is_last_week)
         history = materialize(training.select("actor_login", "repo_name").distinct(), scratch)
-        actors = materialize(history.groupBy("actor_login").agg(F.count("*").alias("repos")), scratch)
+        actors = history.groupBy("actor_login").agg(F.count("*").alias("repos"))
+        roamers = materialize(actors.where(F.col("repos") > roamer_repos), scratch)
         popularity = history.groupBy("repo_name").agg(F.count("*").alias("actors"))
         catalogue = with_position(popularity, busiest_first("repo_name", "actors"), scratch)
         catalogue = materialize(catalogue.withColumnRenamed("position", "repo"), scratch)
         known = materialize(lookup(history, catalogue, "repo_name").select(_PAIR), scratch)
 
         resolution = max(known.count() / peer_scale, 1.0)
-        peers = communities(history, resolution, refinements=0).where(F.col("kind") == "actor")
-        peers = peers.select(F.col("name").alias("actor_login"), "links", "community")
-        favourites = materialize(_best(_peer_favourites(peers, known, count, scratch), count), scratch)
+        peers = communities(history, resolution, refinements=0, stored_pairs=True).where(F.col("kind") == "actor")
+        peers = peers.select(F.col("name").alias("actor_login"), "community")
+        ordinary = lookup(known, roamers, "actor_login", how="anti").groupBy("actor_login")
+        ordinary = ordinary.agg(F.collect_list("repo").alias("known")).join(peers, "actor_login", "left")
+        ordinary = materialize(ordinary, scratch)
+        roaming = materialize(lookup(known, roamers, "actor_login", how="semi"), scratch)
+        roaming_peers = materialize(peers.join(roamers, "actor_login"), scratch)
+        votes = ordinary.where(F.isnotnull("community")).select("community", F.explode("known").alias("repo"))
+        votes = votes.unionByName(lookup(roaming, roaming_peers, "actor_login").select(votes.columns))
+        votes = materialize(votes.groupBy("community", "repo").count(), scratch)
+
+        favourites = _peer_favourites(roaming_peers, votes, roaming, count, scratch)
+        favourites = materialize(_best(favourites, count), scratch)
         served = favourites.where(F.col("position") == count)
-        fillers = _popular_unseen(actors.join(served, "actor_login", "left_anti"), known, count)
+        fillers = _popular_unseen(roamers.join(served, "actor_login", "left_anti"), roaming, count)
         offers = favourites.drop("position").unionByName(fillers).groupBy(_PAIR).agg(F.max("score").alias("score"))
-        lists = lookup(_best(offers, count), catalogue, "repo")
+        lists = lookup(_best(offers, count), catalogue, "repo").drop("repo", "actors")
+        lists = lists.unionByName(_ordinary_lists(ordinary, votes, catalogue, roamer_repos + count, count))
         stored = (folder / "recommendations").write_table(lists.select("actor_login", "position", "repo_name", "score"))
 
         visited = materialize(silver.where(is_last_week).select("actor_login", "repo_name").distinct(), scratch)
-        hits = stored.join(visited, visited.columns, "left_semi").select("actor_login").distinct().count()
-        baseline_hits = _baseline_hits(lookup(visited, catalogue, "repo_name"), known, count)
+        hits = _hits(visited, stored)
+        visited = materialize(lookup(visited, catalogue, "repo_name").select(_PAIR), scratch)
+        baseline_hits = _ordinary_baseline_hits(visited.where(F.col("repo") <= roamer_repos + count), ordinary, count)
+        baseline_hits += _baseline_hits(lookup(visited, roamers, "actor_login", how="semi"), roaming, count)
     log.info("recommendations hit for %d accounts, the most-popular baseline for %d", hits, baseline_hits)
     quality = small_table(folder.spark, [(hits, baseline_hits)], "hits bigint, baseline_hits bigint")
     (folder / "quality").write_table(quality)
@@ -76,16 +101,37 @@ def _best(offers: DataFrame, count: int) -> DataFrame:
     return top_per_group(offers, ["actor_login"], busiest_first("repo", "score"), count)
 
 
-def _peer_favourites(peers: DataFrame, known: DataFrame, count: int, scratch: Folder) -> DataFrame:
+def _ordinary_lists(accounts: DataFrame, votes: DataFrame, catalogue: DataFrame, depth: int, count: int) -> DataFrame:
+    """The lists of the `accounts`, which know so few repositories that the first `depth` places of a chart suffice."""
+
+    def chart(place: str, score: Column) -> Column:
+        entry = F.struct(F.col(place).cast("int").alias("place"), "repo", "repo_name", score.alias("score"))
+        return F.sort_array(F.collect_list(entry))
+
+    def new_entries(name: str, seen: Column) -> Column:
+        head = F.slice(F.coalesce(name, F.array()), 1, F.size("known") + count)
+        return F.filter(head, lambda entry: ~F.array_contains(seen, entry["repo"]))
+
+    heads = lookup(top_per_group(votes, ["community"], busiest_first("repo", "count"), depth), catalogue, "repo")
+    charts = heads.groupBy("community").agg(chart("position", F.col("count")).alias("chart"))
+    popular = catalogue.where(F.col("repo") <= depth).agg(chart("repo", -F.col("repo")))
+    readers = lookup(accounts, charts, "community", how="left").withColumn("popular", popular.scalar())
+    readers = readers.withColumn("favourites", new_entries("chart", F.col("known")))
+    offers = F.concat("favourites", new_entries("popular", F.concat("known", "favourites.repo")))
+    listed = readers.select("actor_login", F.posexplode(F.slice(offers, 1, count)).alias("index", "offer"))
+    return listed.selectExpr("actor_login", "index + 1 AS position", "offer.repo_name", "double(offer.score) AS score")
+
+
+def _peer_favourites(peers: DataFrame, votes: DataFrame, known: DataFrame, count: int, scratch: Folder) -> DataFrame:
     """At least the first `count` entries of its community's chart that are new to each account.
 
     The score is the number of peers in the repository. An account that knows n repositories finds its new
     entries within the first n + `count`, so no more of the chart is read for it.
     """
-    votes = lookup(known, peers, "actor_login").groupBy("community", "repo").count()
+    votes = lookup(votes, peers.select("community").distinct(), "community", how="semi")
     charts = with_position(votes, ["community", F.desc("count"), "repo"], scratch)
     extents = charts.groupBy("community").agg(F.min("position").alias("top"), F.count("*").alias("entries"))
-    readers = lookup(peers, extents, "community").withColumn("depth", F.least(F.col("links") + count, "entries"))
+    readers = lookup(peers, extents, "community").withColumn("depth", F.least(F.col("repos") + count, "entries"))
     places = count_up(readers, "depth", "place").selectExpr("actor_login", "top + place - 1 AS position")
     offers = lookup(places, charts, "position").select(*_PAIR, F.col("count").cast("double").alias("score"))
     return offers.join(known, _PAIR, "left_anti")
@@ -100,6 +146,20 @@ def _popular_unseen(actors: DataFrame, known: DataFrame, count: int) -> DataFram
     return places.select(*_PAIR, (-F.col("repo")).cast("double").alias("score")).join(known, _PAIR, "left_anti")
 
 
+def _hits(visited: DataFrame, lists: DataFrame) -> int:
+    """The accounts that visited a repository of their list."""
+    offered = lists.groupBy("actor_login").agg(F.collect_list("repo_name").alias("offered"))
+    found = lookup(visited, offered, "actor_login").where(F.array_contains("offered", F.col("repo_name")))
+    return found.select("actor_login").distinct().count()
+
+
+def _ordinary_baseline_hits(visited: DataFrame, accounts: DataFrame, count: int) -> int:
+    """`_baseline_hits` for the `accounts` that have their repositories in the array `known`."""
+    finds = lookup(visited, accounts, "actor_login").where(~F.array_contains("known", F.col("repo")))
+    passed_over = F.size(F.filter("known", lambda repo: repo < F.col("repo")))
+    return finds.where(F.col("repo") - passed_over <= count).select("actor_login").distinct().count()
+
+
 def _baseline_hits(visited: DataFrame, known: DataFrame, count: int) -> int:
     """The accounts that visited one of the `count` most popular repositories that were new to them."""
     finds = visited.join(known, _PAIR, "left_anti").groupBy("actor_login").agg(F.min("repo").alias("find"))
