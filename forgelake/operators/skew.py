@@ -1,20 +1,37 @@
 """Keeping hot keys away from single tasks."""
 
 from collections.abc import Callable, Iterable, Iterator
+from math import ceil
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forgelake.functions.columns import or_zero, sums
 from forgelake.operators.joins import lookup
 from forgelake.storage.scratch import materialize_measured
 
 # A key with no more rows than this is small enough to be sorted whole in one task.
 HOT_KEY_ROWS = 20_000
 
+# The rows that one task groups and sorts in memory.
+TASK_ROWS = 250_000
+
 Step = Callable[[DataFrame], DataFrame]
 
 
+def spread_by(rows: DataFrame, key: str, row_count: int) -> DataFrame:
+    """Partition about `row_count` rows by `key`, over more tasks the more rows there are.
+
+    Adaptive execution sizes tasks by compressed bytes and never makes more than the session's shuffle partitions,
+    so left to itself it gives each task a share that grows with the input.
+    """
+    tasks = ceil(row_count / TASK_ROWS)
+    if tasks <= 1:
+        return rows.repartition(key)
+    return rows.repartition(max(tasks, rows.sparkSession.sparkContext.defaultParallelism), key)
+
+
 def by_key_size(rows: DataFrame, key: str, whole: Step, sliced: Step, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Apply `whole` to the rows of ordinary keys and `sliced` to those of hot keys, and unite the results.
 
@@ -22,12 +39,17 @@ def by_key_size(rows: DataFrame, key: str, whole: Step, sliced: Step, hot_rows:
     aggregations need no further shuffle. Only the few hot keys pay for the extra shuffles of `sliced`. Their
     list is written down, so Spark broadcasts it only if its size allows.
     """
-    sizes = rows.groupBy(key).count()
-    hot_keys, seen = materialize_measured(sizes.where(F.col("count") > hot_rows).select(key), keys=F.count("*"))
-    if not seen["keys"]:
-        return whole(rows.repartition(key))
+    sizes = rows.groupBy(key).count().withColumn("is_hot", F.col("count") > hot_rows)
+    is_hot = F.col("is_hot")
+    # All ordinary keys shrink to one row, so one pass both lists the hot keys and counts the other rows.
+    tally = sizes.groupBy(is_hot, F.when(is_hot, F.col(key)).alias(key)).agg(*sums("count"))
+    ordinary_rows = or_zero(F.sum(F.when(~is_hot, F.col("count"))))
+    tally, seen = materialize_measured(tally, hot_keys=F.count_if(is_hot), ordinary_rows=ordinary_rows)
+    if not seen["hot_keys"]:
+        return whole(spread_by(rows, key, seen["ordinary_rows"]))
+    hot_keys = tally.where(is_hot).select(key)
     ordinary, hot = (lookup(rows, hot_keys, key, how=how).select(rows.columns) for how in ("anti", "semi"))
-    return whole(ordinary.repartition(key)).unionByName(sliced(hot))
+    return whole(spread_by(ordinary, key, seen["ordinary_rows"])).unionByName(sliced(hot))
 
 
 def first_occurrences(stream: DataFrame) -> DataFrame:
