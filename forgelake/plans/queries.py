@@ -4,6 +4,7 @@ A query that stores tables puts them in `lake`, or without one in a fresh lake i
 """
 
 from datetime import timedelta
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -151,11 +152,20 @@ def expire_old_events(
 
 
 def _with_layers(lake: Lake, data_dir: str) -> Lake:
-    """Fill a lake that has no bronze yet from the input history. Filling it again would bring removed events back."""
-    if not lake.bronze.folder.exists():
-        history = read_dataset(lake.spark, data_dir, "bronze_events")
-        build_silver(lake, bronze=history)
-        bronze.import_history(lake, history)
+    """Fill a lake that has no bronze yet from the input history. Filling it again would bring removed events back.
+
+    Silver is made from the stored bronze, whose rows are already gathered by hour. A marker names the layer that is
+    due, so a rerun finishes a filling that was stopped.
+    """
+    markers = lake.control / "filling"
+    if not lake.bronze.folder.exists() and not markers.glob("bronze/*.json"):
+        (markers / "bronze").write_json(f"{uuid4().hex}.json", data_dir)
+    for name in (markers / "bronze").glob("*.json"):
+        bronze.import_history(lake, read_dataset(lake.spark, data_dir, "bronze_events"))
+        (markers / "bronze" / name).move_to(markers / "silver" / name)
+    for name in (markers / "silver").glob("*.json"):
+        build_silver(lake)
+        (markers / "silver" / name).move_to(markers / "done" / name)
     return lake
 
 

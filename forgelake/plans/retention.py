@@ -9,12 +9,13 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forgelake.functions.columns import or_zero
 from forgelake.operators.joins import lookup
 from forgelake.plans.compaction import record_retired_folders
 from forgelake.schemas import HOUR_COLUMNS
 from forgelake.session import small_table
 from forgelake.storage.lake import Lake
-from forgelake.storage.scratch import materialize, scratch_folder
+from forgelake.storage.scratch import materialize_measured, scratch_folder
 from forgelake.storage.tables import Partition, PartitionedTable, Table
 
 log = logging.getLogger(__name__)
@@ -22,8 +23,12 @@ log = logging.getLogger(__name__)
 RETENTION_DAYS = 14
 DAILY_SUMMARY = "date string, repo_name string, type string, events bigint"
 
+# Accounts that take no more memory than this, about a million, are sent to every task, so that no event has to move.
+BROADCAST_BYTES = 64 * 2**20
+_ENTRY_BYTES = 48
 
-def erase_accounts(lake: Lake, requests: DataFrame) -> DataFrame:
+
+def erase_accounts(lake: Lake, requests: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """Rewrite the hours of bronze and silver that hold an `actor_login` of `requests`, without those rows.
 
     Logins compare exactly, and a null matches nothing. Retired copies of those hours are rewritten too. Each rewrite
@@ -32,12 +37,15 @@ def erase_accounts(lake: Lake, requests: DataFrame) -> DataFrame:
     """
     hours = lake.bronze.hours()
     with scratch_folder(lake.spark) as scratch:
-        accounts = materialize(requests.select("actor_login").dropna().distinct(), scratch)
-        _erase(lake.silver, accounts)
-        erased = _erase(lake.bronze, accounts)
+        logins = requests.select("actor_login").dropna().distinct()
+        size = or_zero(F.sum(F.octet_length("actor_login") + _ENTRY_BYTES))
+        accounts, seen = materialize_measured(logins, scratch, size=size)
+        broadcast = seen["size"] <= broadcast_bytes
+        _erase(lake.silver, accounts, broadcast)
+        erased = _erase(lake.bronze, accounts, broadcast)
         for table in (lake.bronze, lake.silver):
             for layout, days in table.retired_days().items():
-                _erase(layout, accounts, days)
+                _erase(layout, accounts, broadcast, days)
             if leftovers := table.abandoned_folders():
                 log.warning("stopped runs left copies that may hold erased rows; delete %s", ", ".join(leftovers))
 
@@ -84,12 +92,16 @@ def expire_days(lake: Lake, today: date, retention_days: int = RETENTION_DAYS) -
     return report.fillna(0)
 
 
-def _erase(table: Table, accounts: DataFrame, within: Collection[Partition] | None = None) -> dict[Partition, int]:
+def _erase(
+    table: Table, accounts: DataFrame, broadcast: bool, within: Collection[Partition] | None = None
+) -> dict[Partition, int]:
     """Returns the rows removed per partition. Finding them reads only the login column."""
     table.recover()
+    if broadcast:
+        accounts = F.broadcast(accounts)
     found = lookup(table.read(within), accounts, "actor_login", how="semi").groupBy(*table.partition_by).count()
     removed = {tuple(partition): count for *partition, count in found.collect()}
-    table.revise(lookup(table.read(removed), accounts, "actor_login", how="anti"), removed)
+    table.revise(lookup(table.read(removed), accounts, "actor_login", how="anti"), removed, clustered=broadcast)
     return removed
 
 

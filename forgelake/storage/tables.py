@@ -21,6 +21,12 @@ Partition = tuple[str | int, ...]
 # Opening a file costs more than filling a small one, so small partitions are spread over all cores.
 _WRITE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 
+# A task sorts what it has read before writing it by partition, and rows take ten times their stored size in memory.
+_CLUSTERED_SETTINGS = {**_WRITE_SETTINGS, "spark.sql.files.maxPartitionBytes": "32m"}
+
+# A staged revision is a second copy of its partitions, so it is packed tightly.
+_STAGING_SETTINGS = {**_CLUSTERED_SETTINGS, "spark.sql.parquet.compression.codec": "zstd"}
+
 
 def in_partitions(columns: Sequence[str], partitions: Collection[Partition]) -> Column:
     """A filter for the listed partitions, which may all leave out the same last columns.
@@ -85,15 +91,18 @@ class Table(ABC):
         self._prepare(partitions)
         self._overwrite(rows, partitions, clustered)
 
-    def revise(self, rows: DataFrame, partitions: Collection[Partition], change: str | None = None) -> None:
+    def revise(
+        self, rows: DataFrame, partitions: Collection[Partition], change: str | None = None, clustered: bool = False
+    ) -> None:
         """`replace`, taking effect wholly or not at all. `has_change` tells if a named change was made."""
         self._prepare(partitions)
         if not partitions:
             return
         name = f"{change or uuid4().hex}.pending"
+        rows = rows.select(*self.columns)
         with self._changes.temporary() as staging:
-            with scoped_settings(rows.sparkSession, _WRITE_SETTINGS):
-                staging.write_table(rows.select(*self.columns).hint("rebalance", *self.partition_by))
+            with scoped_settings(rows.sparkSession, _STAGING_SETTINGS):
+                staging.write_table(rows if clustered else rows.hint("rebalance", *self.partition_by))
             entry = {"rows": staging.path.rpartition("/")[2], "partitions": sorted(partitions)}
             self._changes.write_json(name, entry)
             self._publish(name)
@@ -193,7 +202,7 @@ class PartitionedTable(Table):
         before = self.data_files(partitions)
         rows = rows.select(*self.columns)
         arranged = rows if clustered else rows.hint("rebalance", *self.partition_by)
-        with scoped_settings(rows.sparkSession, _WRITE_SETTINGS):
+        with scoped_settings(rows.sparkSession, _CLUSTERED_SETTINGS if clustered else _WRITE_SETTINGS):
             writer = arranged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             writer.partitionBy(*self.partition_by).parquet(self.folder.path)
         # Every write names its files afresh, so a partition with its old file names got no rows.

@@ -4,13 +4,15 @@ from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from forgelake.plans import compaction, queries, retention
 from forgelake.plans.bronze import import_history
 from forgelake.plans.silver import build_silver
-from forgelake.session import small_table
+from forgelake.session import scoped_settings, small_table
 from tests.builders import Stop, bronze, event, parquet_files, stop
 from tests.comparison import tuples
+from tests.shuffles import shuffled_bytes
 
 DAY = 86_400
 HISTORY = [
@@ -52,6 +54,45 @@ def test_erasure_survives_a_stop_and_leaves_no_copy(spark, loaded, monkeypatch):
     assert other_hours and other_hours <= parquet_files(loaded.root)
 
 
+@pytest.fixture
+def erasure_tables(spark, tmp_path):
+    """Two hours of 2,000 events each, whose long ids do not compress. Half of the events are to be erased."""
+    events = bronze(spark, [event(actor, second=second) for actor in ("ann", "bob") for second in (0, 3600)])
+    events = events.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(1000))))
+    events = events.withColumn("id", F.sha2(F.concat_ws("/", "actor_login", "hour", "copy"), 512)).drop("copy")
+    events.write.parquet(str(tmp_path / "in/bronze_events.parquet"))
+    requests = small_table(spark, [(1, "ann")], "request_id bigint, actor_login string")
+    requests.write.parquet(str(tmp_path / "in/erasure_requests.parquet"))
+    return str(tmp_path / "in")
+
+
+ERASURE_REPORT = [("2024-01-01", hour, True, 1000, 1000, 1000, 1) for hour in (0, 1)]
+
+
+def test_storing_and_erasing_shuffle_the_events_once(spark, lake, erasure_tables):
+    def erase() -> None:
+        assert sorted(tuples(queries.erase_accounts(spark, erasure_tables, lake))) == ERASURE_REPORT
+
+    with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}, override=True):
+        assert shuffled_bytes(spark, erase) < 1.5 * 4000 * 128
+
+
+def test_accounts_too_many_to_broadcast_are_erased_alike(spark, loaded):
+    retention.erase_accounts(loaded, small_table(spark, [("ann",)], "actor_login string"), broadcast_bytes=0)
+    stored = [row for path in parquet_files(loaded.root) for row in pq.ParquetFile(path).read().to_pylist()]
+    assert {row.get("actor_login") for row in stored} == {"bob", "Ann", None}
+    assert (loaded.bronze.read().count(), loaded.silver.read().count()) == (4, 3)
+
+
+@pytest.mark.parametrize("layer", ["bronze", "silver"])
+def test_a_rerun_finishes_storing_the_history(spark, lake, erasure_tables, monkeypatch, layer):
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(getattr(lake, layer), "replace", stop)
+        queries.erase_accounts(spark, erasure_tables, lake)
+    assert sorted(tuples(queries.erase_accounts(spark, erasure_tables, lake))) == ERASURE_REPORT
+    assert queries.erase_accounts(spark, erasure_tables, lake).where("rewritten").isEmpty()
+
+
 def test_expiry_keeps_each_summary_once_despite_a_stop(spark, loaded, monkeypatch):
     today, events_before = date(2024, 1, 3), parquet_files(loaded.bronze.hourly.folder)
     with monkeypatch.context() as patch, pytest.raises(Stop):
