@@ -3,42 +3,79 @@
 Each repository starts as a random direction and repeatedly moves towards the repositories that accounts visit
 just before or after it (Rychalska et al., 2021). Unlike Word2Vec this needs no model on one machine: a
 step is a join and a sum, whatever the number of repositories.
+
+Pulls are mutual, so a repository's pulls say both who moves it and whom it moves. They stay in one block with its
+vector, and a step shuffles only the vectors on their way to the neighbours.
 """
 
-from pyspark.sql import Column, DataFrame
+from contextlib import ExitStack
+from math import ceil
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forgelake.functions.columns import sums
 from forgelake.graph.network import both_directions
-from forgelake.operators.joins import lookup, with_group_size
+from forgelake.operators.joins import lookup
 from forgelake.operators.sequences import with_previous
+from forgelake.operators.skew import by_key_size
 from forgelake.plans.gold import busiest_first
 from forgelake.plans.silver import timed
-from forgelake.storage.scratch import materialize, scratch_folder
+from forgelake.storage.folders import Folder
+from forgelake.storage.scratch import cached, materialize, materialize_measured, scratch_folder
 
 DIMENSIONS = 32
 STEPS = 3
 
+# A repository with more events is a hub. Its pulls stay spread over tasks and are summed where they arise.
+HUB_EVENTS = 1000
+
+# The pulls that one task holds. A repository's own row, with its sums, takes as much room as four.
+BLOCK_PULLS = 5_000_000
+
 
-def repo_embeddings(silver: DataFrame, dimensions: int = DIMENSIONS, steps: int = STEPS) -> DataFrame:
+def repo_embeddings(
+    silver: DataFrame, dimensions: int = DIMENSIONS, steps: int = STEPS, hub_events: int = HUB_EVENTS
+) -> DataFrame:
     """Every repository with a unit `vector`, and the number of `neighbours` it was learned from.
 
     A repository without neighbours keeps its random direction and resembles no other.
     """
-    axes = [f"x{axis}" for axis in range(dimensions)]
-    pulled = [F.expr(f"float(sum({axis} * weight / length)) AS {axis}") for axis in axes]
-    with scratch_folder(silver.sparkSession) as scratch:
-        hops = materialize(_hops(silver), scratch)
-        pulls = materialize(_pulls(hops, silver.select(F.col("repo_name").alias("node"))), scratch)
-        start = [(F.xxhash64(F.lit(axis), "node") / 2.0**63).alias(axis) for axis in axes]
-        points = pulls.where("node = neighbour").select("node", F.lit(0).alias("neighbours"), *start)
+    with scratch_folder(silver.sparkSession) as scratch, ExitStack() as caches:
+
+        def hold(rows: DataFrame) -> DataFrame:
+            """Spark relies on the partitioning of a cache only once it is filled."""
+            caches.enter_context(cached(rows)).count()
+            return rows
+
+        events = silver.groupBy(F.col("repo_name").alias("node")).count()
+        nodes, repos = materialize_measured(events, scratch, count=F.count("*"))
+        hubs = materialize(nodes.where(F.col("count") > hub_events).select("node"), scratch)
+        votes, hops = materialize_measured(_votes(_hops(silver), scratch), scratch, count=F.count("*"))
+        blocks = ceil((2 * hops["count"] + 4 * repos["count"]) / BLOCK_PULLS)
+        blocks = max(blocks, silver.sparkSession.sparkContext.defaultParallelism)
+
+        nodes = nodes.selectExpr("node", "node AS neighbour")
+        ends = both_directions(votes, "origin", "repo_name").unionByName(nodes, allowMissingColumns=True)
+        ends = lookup(ends, hubs.selectExpr("node AS neighbour", "true AS to_hub"), "neighbour", how="left")
+        pulls = hold(_pulls(lookup(ends, hubs, "node", how="anti").repartition(blocks, "node")))
+        hub_pulls = materialize(_hub_pulls(lookup(ends, hubs, "node", how="semi")), scratch)
+
+        # A starting direction follows from the name, so the first step sends no vectors.
+        start = F.array(*[F.xxhash64(F.lit(f"x{axis}"), "neighbour") / 2.0**63 for axis in range(dimensions)])
+        received, hub_received = pulls.withColumn("vector", start), hub_pulls.withColumn("vector", start)
+        learned = nodes.select("node", F.lit(0).alias("neighbours"), start.alias("vector"))
         for _ in range(steps):
-            sources = points.select(F.col("node").alias("neighbour"), _length(axes).alias("length"), *axes)
-            moved = lookup(pulls, sources, "neighbour").groupBy("node")
-            points = materialize(moved.agg((F.count("*") - 1).alias("neighbours"), *pulled), scratch)
-        vector = F.array(*[(F.col(axis) / F.col("length")).cast("float") for axis in axes]).alias("vector")
-        unit = points.withColumn("length", _length(axes)).select(F.col("node").alias("repo_name"), "neighbours", vector)
-        return materialize(unit)
+            points = hold(_move(received, dimensions))
+            hub_points = materialize(_move(hub_received, dimensions), scratch)
+            learned = points.unionByName(hub_points)
+            sent = pulls.join(points.hint("shuffle_hash"), "node").unionByName(lookup(hub_pulls, hub_points, "node"))
+            sent = sent.select(F.col("neighbour").alias("node"), "weight", "vector", "to_hub")
+            received = sent.where(F.isnull("to_hub")).repartition(blocks, "node")
+            hub_received = sent.where("to_hub")
+
+        unit = F.array(*[F.expr(f"float(x{axis} / length)") for axis in range(dimensions)]).alias("vector")
+        return materialize(_with_axes(learned, dimensions).select(F.col("node").alias("repo_name"), "neighbours", unit))
 
 
 def nearest_repos(embeddings: DataFrame, repo_name: str, count: int = 10) -> DataFrame:
@@ -52,29 +89,61 @@ def nearest_repos(embeddings: DataFrame, repo_name: str, count: int = 10) -> Dat
     return scored.orderBy(busiest_first("repo_name", "similarity")).limit(count)
 
 
-def _length(axes: list[str]) -> Column:
-    return F.expr("sqrt(" + " + ".join(f"{axis} * {axis}" for axis in axes) + ")")
+def _with_axes(rows: DataFrame, dimensions: int) -> DataFrame:
+    """Unpack `vector` into the columns `x0`, `x1` and so on, and add its `length`."""
+    unpacked = rows.selectExpr("*", *[f"vector[{axis}] AS x{axis}" for axis in range(dimensions)])
+    squares = " + ".join(f"x{axis} * x{axis}" for axis in range(dimensions))
+    return unpacked.withColumn("length", F.expr(f"sqrt({squares})"))
+
+
+def _move(received: DataFrame, dimensions: int) -> DataFrame:
+    """Each `node` at the weighted sum of the directions it received, one of which is its own."""
+    pulled = F.array(*[F.expr(f"float(sum(x{axis} * weight / length))") for axis in range(dimensions)])
+    by_node = _with_axes(received, dimensions).groupBy("node")
+    return by_node.agg((F.count("*") - 1).alias("neighbours"), pulled.alias("vector"))
 
 
 def _hops(silver: DataFrame) -> DataFrame:
-    """Each account's distinct moves from an `origin` to another repository."""
+    """Each account's moves from an `origin` to another repository."""
     moves = with_previous(timed(silver), ["actor_login"], ["created_at", "repo_name"])
     hops = moves.select("actor_login", F.col("previous.repo_name").alias("origin"), "repo_name")
-    return hops.where("origin != repo_name").distinct()
+    return hops.where("origin != repo_name")
+
+
+def _votes(hops: DataFrame, scratch: Folder) -> DataFrame:
+    """Each account's distinct hops with their `weight`.
+
+    Every account has the same total weight, so one that roams everywhere says little about any pair.
+    """
+
+    def whole(rows: DataFrame) -> DataFrame:
+        return rows.distinct().withColumn("count", F.count("*").over(Window.partitionBy("actor_login")))
+
+    def sliced(rows: DataFrame) -> DataFrame:
+        distinct = materialize(rows.distinct(), scratch)
+        return lookup(distinct, materialize(distinct.groupBy("actor_login").count(), scratch), "actor_login")
+
+    counted = by_key_size(materialize(hops, scratch), "actor_login", whole, sliced)
+    return counted.select("origin", "repo_name", (1 / F.col("count")).alias("weight"))
 
 
-def _pulls(hops: DataFrame, repos: DataFrame) -> DataFrame:
+def _pulls(ends: DataFrame) -> DataFrame:
     """The `weight` with which each `neighbour` pulls each `node`.
 
-    Every account has the same total weight, so one that roams everywhere says little about any pair. A
-    repository also pulls itself, as strongly as its strongest neighbour, which stops pairs from swapping.
+    A repository also pulls itself, as strongly as its strongest neighbour, which stops pairs from swapping. The
+    pulls of a node end up side by side, so the copies of its vector compress to one per block in a shuffle.
     """
-    votes = with_group_size(hops, "actor_login", "hops")
-    votes = votes.select("origin", "repo_name", (1 / F.col("hops")).alias("weight"))
-    ties = both_directions(votes, "origin", "repo_name").groupBy("node", "neighbour").agg(*sums("weight"))
-    inertia = (
-        ties.unionByName(repos, allowMissingColumns=True)
-        .groupBy("node")
-        .agg(F.col("node").alias("neighbour"), F.coalesce(F.max("weight"), F.lit(1.0)).alias("weight"))
-    )
-    return ties.unionByName(inertia)
+    # One sort serves all three windows. Grouping the votes first would hold the block in memory a second time.
+    in_order = Window.partitionBy("node").orderBy("neighbour")
+    weight = F.sum("weight").over(in_order.rangeBetween(Window.currentRow, Window.currentRow))
+    is_repeat = F.lag("neighbour").over(in_order).eqNullSafe(F.col("neighbour"))
+    ties = ends.withColumns({"weight": weight, "is_repeat": is_repeat}).where("NOT is_repeat").drop("is_repeat")
+    strongest = F.max("weight").over(Window.partitionBy("node"))
+    return ties.withColumn("weight", F.coalesce("weight", strongest, F.lit(1.0)))
+
+
+def _hub_pulls(ends: DataFrame) -> DataFrame:
+    """`_pulls`, without gathering those of one node in one task."""
+    ties = ends.groupBy("node", "neighbour", "to_hub").agg(*sums("weight"))
+    inertia = ties.groupBy("node").agg(F.coalesce(F.max("weight"), F.lit(1.0)).alias("weight"))
+    return ties.where("node != neighbour").unionByName(inertia.selectExpr("*", "node AS neighbour", "true AS to_hub"))
