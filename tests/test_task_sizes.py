@@ -4,12 +4,13 @@ import re
 
 import pytest
 
+from forgelake.analytics.accounts import sessions
 from forgelake.analytics.journeys import type_transitions
 from forgelake.analytics.sketches import gap_quantiles
 from tests.test_plans import plan_of
 
 
-@pytest.mark.parametrize("job", [gap_quantiles, type_transitions])
+@pytest.mark.parametrize("job", [gap_quantiles, type_transitions, sessions])
 @pytest.mark.parametrize("hot_events", [0, 100_000])
 def test_a_task_sorts_a_bounded_number_of_events(spark, job, hot_events):
     events = spark.range(-hot_events, 5_000_000).selectExpr(
