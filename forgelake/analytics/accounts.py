@@ -13,7 +13,7 @@ from forgelake.functions.columns import leader, or_zero, sums
 from forgelake.functions.events import type_counts
 from forgelake.functions.times import calendar_day, week_start
 from forgelake.operators.sequences import slot_spans, with_session_start
-from forgelake.operators.skew import HOT_KEY_ROWS, by_key_size
+from forgelake.operators.skew import HOT_KEY_ROWS, Spread, by_key_size
 from forgelake.plans.silver import timed
 
 ACTIVE_WINDOWS_DAYS = (1, 7, 28)
@@ -89,7 +89,7 @@ def sessions(silver: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS, hot_rows
     def whole(events: DataFrame) -> DataFrame:
         return totals(with_session_start(work(events), ["actor_login"], gap_seconds))
 
-    def sliced(events: DataFrame) -> DataFrame:
+    def sliced(events: DataFrame, spread: Spread) -> DataFrame:
         spans = slot_spans(events, ["actor_login"], "created_at", gap_seconds)
         labels = with_session_start(spans, ["actor_login"], gap_seconds).drop("start", "end")
         return totals(work(events).join(labels, ["actor_login", "slot"]))

@@ -18,7 +18,7 @@ from forgelake.functions.columns import sums
 from forgelake.graph.network import both_directions
 from forgelake.operators.joins import lookup
 from forgelake.operators.sequences import with_previous
-from forgelake.operators.skew import by_key_size
+from forgelake.operators.skew import Spread, by_key_size
 from forgelake.plans.gold import busiest_first
 from forgelake.plans.silver import timed
 from forgelake.storage.folders import Folder
@@ -119,8 +119,8 @@ def _votes(hops: DataFrame, scratch: Folder) -> DataFrame:
     def whole(rows: DataFrame) -> DataFrame:
         return rows.distinct().withColumn("count", F.count("*").over(Window.partitionBy("actor_login")))
 
-    def sliced(rows: DataFrame) -> DataFrame:
-        distinct = materialize(rows.distinct(), scratch)
+    def sliced(rows: DataFrame, spread: Spread) -> DataFrame:
+        distinct = materialize(spread(rows, *rows.columns).distinct(), scratch)
         return lookup(distinct, materialize(distinct.groupBy("actor_login").count(), scratch), "actor_login")
 
     counted = by_key_size(materialize(hops, scratch), "actor_login", whole, sliced)

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forgelake.functions.times import calendar_day, hour_number, seconds_between, time_slot
-from forgelake.operators.skew import HOT_KEY_ROWS, by_key_size
+from forgelake.operators.skew import HOT_KEY_ROWS, Spread, by_key_size
 
 
 def with_previous(
@@ -43,12 +43,14 @@ def asof_join(left: DataFrame, right: DataFrame, key: str, time: str, hot_rows:
         so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
         return rows.distinct().withColumn("match", latest.over(so_far)).where(F.isnotnull("question"))
 
-    def sliced(rows: DataFrame) -> DataFrame:
-        timeline = rows.groupBy(key, time).agg(F.min("match").alias("match")).withColumn("day", calendar_day(time))
+    def sliced(rows: DataFrame, spread: Spread) -> DataFrame:
+        rows = spread(rows, key, time)
+        moments = rows.groupBy(key, time).agg(F.min("match").alias("match"))
+        timeline = spread(moments.withColumn("day", calendar_day(time)), key, "day")
         filled = timeline.withColumn("match", latest.over(Window.partitionBy(key, "day").orderBy(time)))
         earlier_days = Window.partitionBy(key).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
         closings = timeline.groupBy(key, "day").agg(F.max("match").alias("match"))
-        carried = closings.select(key, "day", latest.over(earlier_days).alias("carried"))
+        carried = spread(closings, key).select(key, "day", latest.over(earlier_days).alias("carried"))
         answers = filled.join(carried, [key, "day"]).select(key, time, F.coalesce("match", "carried").alias("match"))
         return rows.where(F.isnotnull("question")).drop("match").distinct().join(answers, [key, time])
 
@@ -92,13 +94,14 @@ def _with_neighbour(
     def whole(steps: DataFrame) -> DataFrame:
         return steps.distinct().withColumn(name, neighbour.over(within_key))
 
-    def sliced(steps: DataFrame) -> DataFrame:
+    def sliced(steps: DataFrame, spread: Spread) -> DataFrame:
         within_hour = Window.partitionBy(*keys, "step_hour").orderBy(sorting)
         links = {name: neighbour.over(within_hour), "ends_hour": F.lead(order[0]).over(within_hour).isNull()}
-        linked = steps.distinct().withColumn("step_hour", hour_number(order[0])).withColumns(links)
+        by_hour = spread(steps.withColumn("step_hour", hour_number(order[0])), *keys, "step_hour")
+        linked = by_hour.distinct().withColumns(links)
         opens_hour = F.isnull(name)
         bridged = (
-            linked.where(opens_hour | F.col("ends_hour"))
+            spread(linked.where(opens_hour | F.col("ends_hour")), *keys)
             .withColumn("bridge", neighbour.over(within_key))
             .where(opens_hour)
             .select(*steps.columns, F.col("bridge").alias(name))

@@ -1,13 +1,14 @@
 """Keeping hot keys away from single tasks."""
 
 from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 from math import ceil
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forgelake.functions.columns import or_zero, sums
+from forgelake.functions.columns import ColumnOrName, or_zero, sums
 from forgelake.operators.joins import lookup
 from forgelake.storage.scratch import materialize_measured
 
@@ -18,38 +19,45 @@ HOT_KEY_ROWS = 20_000
 TASK_ROWS = 250_000
 
 Step = Callable[[DataFrame], DataFrame]
+# `spread_by` with the row count filled in.
+Spread = Callable[..., DataFrame]
+SlicedStep = Callable[[DataFrame, Spread], DataFrame]
 
 
-def spread_by(rows: DataFrame, key: str, row_count: int) -> DataFrame:
-    """Partition about `row_count` rows by `key`, over more tasks the more rows there are.
+def spread_by(rows: DataFrame, *keys: ColumnOrName, row_count: int) -> DataFrame:
+    """Partition about `row_count` rows by `keys`, over more tasks the more rows there are.
 
     Adaptive execution sizes tasks by compressed bytes and never makes more than the session's shuffle partitions,
     so left to itself it gives each task a share that grows with the input.
     """
     tasks = ceil(row_count / TASK_ROWS)
     if tasks <= 1:
-        return rows.repartition(key)
-    return rows.repartition(max(tasks, rows.sparkSession.sparkContext.defaultParallelism), key)
+        return rows.repartition(*keys)
+    return rows.repartition(max(tasks, rows.sparkSession.sparkContext.defaultParallelism), *keys)
 
 
-def by_key_size(rows: DataFrame, key: str, whole: Step, sliced: Step, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+def by_key_size(rows: DataFrame, key: str, whole: Step, sliced: SlicedStep, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Apply `whole` to the rows of ordinary keys and `sliced` to those of hot keys, and unite the results.
 
     Both steps must compute the same thing. `whole` gets its rows partitioned by `key`, so its windows and
     aggregations need no further shuffle. Only the few hot keys pay for the extra shuffles of `sliced`. Their
     list is written down, so Spark broadcasts it only if its size allows.
+
+    `sliced` also gets a function `spread(rows, *keys)` for those shuffles, which takes more tasks the more rows
+    the hot keys have. In a long history they can have most of them.
     """
     sizes = rows.groupBy(key).count().withColumn("is_hot", F.col("count") > hot_rows)
     is_hot = F.col("is_hot")
     # All ordinary keys shrink to one row, so one pass both lists the hot keys and counts the other rows.
     tally = sizes.groupBy(is_hot, F.when(is_hot, F.col(key)).alias(key)).agg(*sums("count"))
-    ordinary_rows = or_zero(F.sum(F.when(~is_hot, F.col("count"))))
-    tally, seen = materialize_measured(tally, hot_keys=F.count_if(is_hot), ordinary_rows=ordinary_rows)
-    if not seen["hot_keys"]:
-        return whole(spread_by(rows, key, seen["ordinary_rows"]))
+    in_hot, in_ordinary = (or_zero(F.sum(F.when(kind, F.col("count")))) for kind in (is_hot, ~is_hot))
+    tally, seen = materialize_measured(tally, hot=in_hot, ordinary=in_ordinary)
+    if not seen["hot"]:
+        return whole(spread_by(rows, key, row_count=seen["ordinary"]))
     hot_keys = tally.where(is_hot).select(key)
     ordinary, hot = (lookup(rows, hot_keys, key, how=how).select(rows.columns) for how in ("anti", "semi"))
-    return whole(spread_by(ordinary, key, seen["ordinary_rows"])).unionByName(sliced(hot))
+    spread = partial(spread_by, row_count=seen["hot"])
+    return whole(spread_by(ordinary, key, row_count=seen["ordinary"])).unionByName(sliced(hot, spread))
 
 
 def first_occurrences(stream: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from forgelake.analytics.accounts import sessions
-from forgelake.analytics.journeys import type_transitions
+from forgelake.analytics.journeys import push_before_pull_request, type_transitions
 from forgelake.analytics.sketches import gap_quantiles
 from tests.test_plans import plan_of
 
@@ -21,3 +21,33 @@ def test_a_task_sorts_a_bounded_number_of_events(spark, job, hot_events):
     )
     tasks = re.findall(r"hashpartitioning\(actor_login#\d+, (\d+)\), REPARTITION_BY_NUM", plan_of(job(events)))
     assert tasks and min(map(int, tasks)) >= 20
+
+
+@pytest.fixture
+def hot_history(spark):
+    """Five million events, all of hot accounts in hot repositories."""
+    return spark.range(5_000_000).selectExpr(
+        "string(id % 10) AS actor_login",
+        "string(id % 7) AS repo_name",
+        "if(id % 3 = 0, 'PushEvent', 'PullRequestEvent') AS type",
+        "timestampadd(MINUTE, id, TIMESTAMP_NTZ '2014-01-01') AS created_at",
+    )
+
+
+def shuffles(frame) -> list[tuple[str, int]]:
+    """The key columns and the number of tasks of each shuffle in the plan."""
+    found = re.findall(r"Arguments: hashpartitioning\((.*), (\d+)\), [A-Z]", plan_of(frame))
+    return [(re.sub(r"#\d+L?", "", keys), int(tasks)) for keys, tasks in found]
+
+
+@pytest.mark.parametrize(
+    "job, groupings",
+    [
+        (type_transitions, ["actor_login, repo_name, step_hour", "actor_login, repo_name"]),
+        (gap_quantiles, ["actor_login, type, step_hour", "actor_login, type"]),
+        (push_before_pull_request, ["repo_name, created_at", "repo_name, day"]),
+    ],
+)
+def test_a_task_sorts_a_bounded_number_of_hot_events(hot_history, job, groupings):
+    found = {(keys, tasks >= 20) for keys, tasks in shuffles(job(hot_history)) if keys in groupings}
+    assert found == {(keys, True) for keys in groupings}
