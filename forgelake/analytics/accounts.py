@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from forgelake.functions.columns import leader, or_zero, sums
 from forgelake.functions.events import type_counts
-from forgelake.functions.times import calendar_day, week_start
+from forgelake.functions.times import calendar_day, time_slot, week_start
 from forgelake.operators.sequences import slot_spans, with_session_start
 from forgelake.operators.skew import HOT_KEY_ROWS, Spread, by_key_size
 from forgelake.plans.silver import timed
@@ -19,6 +19,9 @@ from forgelake.plans.silver import timed
 ACTIVE_WINDOWS_DAYS = (1, 7, 28)
 SESSION_GAP_SECONDS = 1800
 
+# A hot account's session is counted in at most this many parts. They share no repository, so their counts add up.
+_SESSION_PARTS = 10_000
+
 
 def rolling_active_actors(silver: DataFrame) -> DataFrame:
     """Per archive date: the accounts active in the last 1, 7 and 28 days, and those seen for the first time.
@@ -74,13 +77,14 @@ def sessions(silver: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS, hot_rows
     A hot account's sessions are found on its time slots and joined back to its work per slot and repository,
     so the endless session of an automated account is counted by many tasks.
     """
+    session = ["actor_login", "session_start"]
 
     def work(events: DataFrame) -> DataFrame:
         measures = [F.count("*").alias("events"), *type_counts("push_count")]
         return slot_spans(events, ["actor_login", "repo_name"], "created_at", gap_seconds, *measures)
 
-    def totals(labelled: DataFrame) -> DataFrame:
-        return labelled.groupBy("actor_login", "session_start").agg(
+    def totals(labelled: DataFrame, *within: str) -> DataFrame:
+        return labelled.groupBy(*session, *within).agg(
             F.max("end").alias("session_end"),
             *sums("events", "push_count"),
             F.count_distinct("repo_name").alias("unique_repos"),
@@ -90,9 +94,17 @@ def sessions(silver: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS, hot_rows
         return totals(with_session_start(work(events), ["actor_login"], gap_seconds))
 
     def sliced(events: DataFrame, spread: Spread) -> DataFrame:
-        spans = slot_spans(events, ["actor_login"], "created_at", gap_seconds)
-        labels = with_session_start(spans, ["actor_login"], gap_seconds).drop("start", "end")
-        return totals(work(events).join(labels, ["actor_login", "slot"]))
+        slot, on = time_slot("created_at", gap_seconds), ["actor_login", "slot"]
+        spans = slot_spans(spread(events, "actor_login", slot), ["actor_login"], "created_at", gap_seconds)
+        labels = with_session_start(spread(spans, "actor_login"), ["actor_login"], gap_seconds).drop("start", "end")
+        pieces = work(spread(events, "actor_login", "repo_name", slot))
+        # A hash join holds only the labels, however many repositories a slot has.
+        labelled = spread(pieces, *on).join(spread(labels, *on).hint("shuffle_hash"), on)
+        parts = labelled.withColumn("part", F.pmod(F.xxhash64("repo_name"), F.lit(_SESSION_PARTS)))
+        subtotals = spread(totals(spread(parts, *session, "part"), "part"), *session)
+        return subtotals.groupBy(session).agg(
+            F.max("session_end").alias("session_end"), *sums("events", "push_count", "unique_repos")
+        )
 
     return by_key_size(timed(silver), "actor_login", whole, sliced, hot_rows)
 

@@ -1,12 +1,14 @@
 """Jobs that sort each account's events take more tasks for more events, whatever the session's partition count."""
 
 import re
+from datetime import datetime
 
 import pytest
 
 from forgelake.analytics.accounts import sessions
 from forgelake.analytics.journeys import push_before_pull_request, type_transitions
 from forgelake.analytics.sketches import gap_quantiles
+from tests.comparison import tuples
 from tests.test_plans import plan_of
 
 
@@ -51,3 +53,21 @@ def shuffles(frame) -> list[tuple[str, int]]:
 def test_a_task_sorts_a_bounded_number_of_hot_events(hot_history, job, groupings):
     found = {(keys, tasks >= 20) for keys, tasks in shuffles(job(hot_history)) if keys in groupings}
     assert found == {(keys, True) for keys in groupings}
+
+
+def test_every_shuffle_of_hot_sessions_takes_more_tasks_for_more_events(hot_history):
+    ordinary = hot_history.withColumn("actor_login", hot_history.created_at.cast("date").cast("string"))
+    assert min(tasks for _, tasks in shuffles(sessions(hot_history.union(ordinary)))) >= 20
+
+
+def test_sessions_counted_by_many_tasks_count_each_repository_once(spark):
+    events = spark.range(4 * 86_400).selectExpr(
+        "'busy' AS actor_login",
+        "string(id % 25000) AS repo_name",
+        "if(id % 3 = 0, 'PushEvent', 'ForkEvent') AS type",
+        "TIMESTAMP_NTZ '2024-01-01' + INTERVAL 1 SECOND * if(id < 86400, id, id + 1800) AS created_at",
+    )
+    assert sorted(tuples(sessions(events))) == [
+        ("busy", datetime(2024, 1, 1), datetime(2024, 1, 1, 23, 59, 59), 86_400, 28_800, 25_000),
+        ("busy", datetime(2024, 1, 2, 0, 30), datetime(2024, 1, 5, 0, 29, 59), 259_200, 86_400, 25_000),
+    ]
